@@ -1,0 +1,41 @@
+"""The live jobs by name, and how each is wired to the tables of a season folder."""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from pitchside.sources.tables import read_table, stream_table
+from pitchside.streaming import matches, metrics, monitoring, players, ratings
+from pitchside.streaming.job import LiveJob
+
+
+class Wiring(NamedTuple):
+    """A job with the tables that it follows as streams and those that it reads once, in argument order."""
+
+    job: type[LiveJob]
+    streams: tuple[str, ...]
+    tables: tuple[str, ...] = ()
+
+
+JOBS = {
+    "match-metrics": Wiring(metrics.MatchMetrics, ("feed_lines",), ("players",)),
+    "running-metrics": Wiring(metrics.RunningMetrics, ("feed_lines",), ("players",)),
+    "match-ratings": Wiring(ratings.MatchRatings, ("feed_lines",), ("players",)),
+    "player-profiles": Wiring(ratings.PlayerProfiles, ("feed_lines",), ("players",)),
+    "chemistry": Wiring(ratings.Chemistry, ("feed_lines",), ("players",)),
+    "finalised-matches": Wiring(matches.FinalisedMatches, ("match_events",), ("match_headers", "players")),
+    "team-totals": Wiring(matches.TeamTotals, ("match_events", "match_headers")),
+    "match-momentum": Wiring(matches.MatchMomentum, ("match_events",)),
+    "player-bursts": Wiring(players.PlayerBursts, ("match_events",), ("players",)),
+    "foul-alerts": Wiring(players.FoulAlerts, ("match_events",), ("players",)),
+    "top-scorers": Wiring(players.TopScorers, ("match_events",), ("players",)),
+    "feed-lag": Wiring(monitoring.FeedLag, ("match_events",)),
+}
+
+
+def open_job(spark: SparkSession, name: str, season_folder: str, job_folder: str, **options) -> LiveJob:
+    """The named job, following the season's tables and keeping its own tables and checkpoint in `job_folder`."""
+    wiring = JOBS[name]
+    streams = [stream_table(spark, season_folder, table) for table in wiring.streams]
+    tables = [read_table(spark, season_folder, table) for table in wiring.tables]
+    return wiring.job(*streams, *tables, job_folder, **options)
