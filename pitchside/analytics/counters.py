@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.analytics.events import once, with_marks
+from pitchside.analytics.events import with_marks
 from pitchside.analytics.register import of_known_players
 from pitchside.functions.events import COUNTERS, sums, tallies
 from pitchside.functions.metrics import EFFICIENCIES, efficiencies, ratio
 
 MATCH_PLAYER = ("match_id", "player_id")
 
+_ID_RANGE_BITS = 12
+
 # Share of a player's actions -> the counter of that kind of action.
 _ACTIONS = {
     "pass_share": "passes",
@@ -29,8 +31,17 @@ def count_marks(marked: DataFrame, keys: Sequence[str], counters: Sequence[str]
 
 
 def count_events(events: DataFrame, keys: Sequence[str], counters: Sequence[str] = COUNTERS) -> DataFrame:
-    """`n_events` and the counters for each key, over the events that name a player, registered or not."""
-    return count_marks(once(with_marks(events.where("player_id IS NOT NULL")), *keys, "marks"), keys, counters)
+    """`n_events` and the counters for each key, over the events that name a player, registered or not.
+
+    Dropping copies by `event_id` would shuffle every event and scatter each key's rows for a second full shuffle.
+    Instead a key's events travel as sets, one per range of 4,096 ids. A set absorbs copies in the map tasks and
+    cannot outgrow its range, so a heavy key spreads over many of them.
+    """
+    marked = with_marks(events.where("player_id IS NOT NULL"))
+    sets = marked.groupBy(*keys, F.expr(f"event_id >> {_ID_RANGE_BITS}")).agg(
+        F.expr(f"collect_set((event_id & {2**_ID_RANGE_BITS - 1}) << 32 | marks) AS marked")
+    )
+    return count_marks(sets.selectExpr(*keys, "explode(marked) AS marks"), keys, counters)
 
 
 def match_counters(events: DataFrame, players: DataFrame) -> DataFrame:

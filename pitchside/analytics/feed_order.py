@@ -13,13 +13,13 @@ _OPENS_RUN = "NOT (previous_match <=> match_id)"
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC", "ignoreNullFields": "false"}
 
 
-def _in_feed_order(events: DataFrame) -> OrderedGroups:
-    return OrderedGroups.whole(events, _FEED_ORDER).scan(previous_match=previous("match_id"))
+def _in_feed_order(events: DataFrame, deliveries: DataFrame) -> OrderedGroups:
+    return OrderedGroups.whole(events, _FEED_ORDER, sizes=deliveries).scan(previous_match=previous("match_id"))
 
 
 def match_boundaries(events: DataFrame) -> DataFrame:
     """One row per unbroken run of a match's events, and whether it resumes an earlier run."""
-    numbered = _in_feed_order(once(events, "seq", "match_id")).scan(run_no=Total(f"int({_OPENS_RUN})"), position=Total("1"))
+    numbered = _in_feed_order(once(events, "seq", "match_id"), events).scan(run_no=Total(f"int({_OPENS_RUN})"), position=Total("1"))
     runs = materialize(
         numbered.rows()
         .groupBy("run_no", "match_id")
@@ -37,7 +37,7 @@ def _feed_lines(events: DataFrame, matches: DataFrame, *carried: str) -> DataFra
     header_nos = matches.select("match_id", "header_no")
     with_header = lookup(once(events, "seq", "match_id", *carried), header_nos, ["match_id"], "left", sizes=events)
     sends_header = f"({_OPENS_RUN} AND header_no IS NOT NULL)"
-    numbered = _in_feed_order(with_header).scan(event_pos=Total(f"1 + int({sends_header})")).rows()
+    numbered = _in_feed_order(with_header, events).scan(event_pos=Total(f"1 + int({sends_header})")).rows()
     lines = numbered.selectExpr("*", f"explode(IF({sends_header}, array('header', 'event'), array('event'))) AS kind")
     return lines.selectExpr("*", "event_pos - int(kind = 'header') AS line_pos")
 

@@ -9,7 +9,7 @@ from pitchside.analytics.counters import MATCH_PLAYER, count_marks
 from pitchside.analytics.events import once, with_marks
 from pitchside.analytics.register import player_ids
 from pitchside.analytics.sheets import first_headers, participants
-from pitchside.functions.events import is_late, raises, sums
+from pitchside.functions.events import counts_as, is_late, sums
 from pitchside.operators.joins import lookup
 
 LINEUP_SIZE = 11
@@ -94,7 +94,7 @@ def lineup_mismatches(events: DataFrame, headers: DataFrame) -> DataFrame:
 
 def score_gaps(events: DataFrame, listed: DataFrame) -> DataFrame:
     """Each team's reported score against the goals of its participants and the own goals of their opponents."""
-    goals = with_marks(events).where(f"{raises('goals')} OR {raises('own_goals')}")
+    goals = with_marks(events).where(f"{counts_as('goals')} OR {counts_as('own_goals')}")
     scored = count_marks(once(goals, *MATCH_PLAYER, "marks"), MATCH_PLAYER, ("goals", "own_goals"))
     teams = (
         listed.join(scored, list(MATCH_PLAYER), "left")

@@ -60,25 +60,30 @@ _RULES = {**_MATCH_RULES, "passes": (PASS, "true"), "duels": (DUEL, "true")}
 
 COUNTERS = tuple(_MATCH_RULES)
 
-_BITS = {name: 1 << position for position, name in enumerate(_RULES)}
-_MASKS = {
-    **_BITS,
-    "goals": _BITS["sot_goal"] | _BITS["pen_goals"],
-    "normal_passes": _BITS["np"] | _BITS["anp"],
-    "shots": _BITS["total_shots"],
-    "fouls": _BITS["mfoul"],
+# Further counters, each the sum of rules that exclude one another.
+_COMBINED = {
+    "goals": ("sot_goal", "pen_goals"),
+    "normal_passes": ("np", "anp"),
+    "shots": ("total_shots",),
+    "fouls": ("mfoul",),
 }
+_BITS = {name: 1 << position for position, name in enumerate(_RULES)}
+
+
+def counts_as(counter: str) -> str:
+    """A SQL condition on `event_code`, `sub_event_code` and `tag_ids`: the event raises the counter."""
+    rules = [_RULES[name] for name in _COMBINED.get(counter, [counter])]
+    return " OR ".join(f"(event_code = {code} AND ({condition}))" for code, condition in rules)
 
 
 def marks() -> Column:
-    """The counters that an event raises, from `event_code`, `sub_event_code` and `tag_ids`."""
-    bits = [f"IF(event_code = {code} AND ({rule}), {_BITS[name]}, 0)" for name, (code, rule) in _RULES.items()]
-    return F.expr(f"{' | '.join(bits)} AS marks")
+    """All the counters that an event raises, as the bits of one integer."""
+    return F.expr(" | ".join(f"IF({counts_as(name)}, {bit}, 0)" for name, bit in _BITS.items())).alias("marks")
 
 
 def raises(counter: str) -> str:
-    """A SQL condition on `marks`: the event raises the counter."""
-    return f"((marks & {_MASKS[counter]}) != 0)"
+    """The same condition as `counts_as`, read from `marks`."""
+    return f"((marks & {sum(_BITS[name] for name in _COMBINED.get(counter, [counter]))}) != 0)"
 
 
 def increment(counter: str) -> str:

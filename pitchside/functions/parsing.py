@@ -1,9 +1,11 @@
 """Strict readers for text and JSON values. Whatever is not exactly of the asked form becomes null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
@@ -56,24 +58,36 @@ def json_list_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "array<variant>")
 
 
-def _sole_value(text: Column, schema: str, seal_format: str) -> Column:
-    """Parse a text that holds one JSON value and nothing else.
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _sole_value(text: Column, schema: str, seal: str, seal_of: Callable[[Column], Column]) -> Column:
+    """Parse a text that is one JSON value of the schema and nothing else.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    element of an array whose second element, the seal, holds a hash of the text and cannot be forged by it.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the middle of
+    three array elements. The outer two, the seals, hold a hash of the text and so cannot be forged by it.
     """
-    opening, closing = seal_format.split("#")
-    seal = F.concat(F.lit(opening), F.xxhash64(text).cast("string"), F.lit(closing))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), f"array<{schema}>", STRICT_JSON)
-    sealed = F.filter(F.array(parsed), lambda values: (F.size(values) == 2) & (F.to_json(F.get(values, 1)) == seal))
-    return F.get(F.get(sealed, 0), 0)
+    digest = F.xxhash64(text)
+    opening, closing = seal.split("#")
+    pieces = [f'{{"values":[{opening}', digest, f"{closing},", text, f",{opening}", digest, f"{closing}]}}"]
+    parsed = F.from_json(F.concat(*map(F.lit, pieces)), f"values array<{schema}>, fault string", _STRICT_JSON)
+
+    def middle(wrapper: Column) -> Column:
+        first, value, last = (F.get(wrapper["values"], position) for position in range(3))
+        sealed = (F.size(wrapper["values"]) == 3) & (seal_of(first) == digest) & (seal_of(last) == digest)
+        return F.when(sealed & wrapper["fault"].isNull(), value)
+
+    return using(parsed, middle)
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object."""
-    return _sole_value(text, "struct<_seal: bigint>", '{"_seal":#}').isNotNull()
+def json_object(text: Column, *fields: str) -> Column:
+    """The fields of a text that is exactly one JSON object in which none of them has a value of another type."""
+    schema = f"struct<{', '.join([*fields, '_seal: bigint'])}>"
+    return _sole_value(text, schema, '{"_seal":#}', lambda seal: seal["_seal"])
 
 
 def json_array(text: Column) -> Column:
     """The elements, as variants, of a text that is exactly one complete JSON array."""
-    return _sole_value(text, "array<variant>", "[#]")
+    return _sole_value(text, "array<variant>", "[#]", lambda seal: F.get(seal, 0).try_cast("bigint"))

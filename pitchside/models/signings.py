@@ -57,7 +57,7 @@ class AffinityModel:
             .agg((F.sum(F.col("affinity") - mean) / (F.count("*") + BIAS_PRIOR_PAIRS)).alias("bias"))
         )
         # ALS takes 32-bit ids, so the players are numbered.
-        numbered = OrderedGroups.whole(biases, ["node"]).scan(id=Total("1")).rows()
+        numbered = OrderedGroups.whole(materialize(biases), ["node"]).scan(id=Total("1")).rows()
         nodes = materialize(numbered.selectExpr("node", "(int(id) AS id, bias) AS player"))
         if not pairs:
             return cls(nodes.selectExpr("node AS player_id", "array(0D) AS seeks", "array(0D) AS offers"))

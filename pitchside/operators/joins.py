@@ -8,19 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 
-from pitchside.operators.skew import find_heavy_keys
+from pitchside.operators.skew import find_heavy_keys, fits_broadcast
 
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which rests on file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+_EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType)
 
 
 class SaltedFacts:
@@ -38,11 +30,13 @@ class SaltedFacts:
         """An inner, left, semi or anti join. Only the dimension rows of heavy keys are copied."""
         if self._heavy is None:
             return self._facts.join(dimension, self._keys, how)
-        # The salt depends on the row alone, so a retried task deals its rows out the same way.
-        salt = F.coalesce(F.pmod(F.xxhash64(*self._facts.columns), F.col("_tasks")), F.lit(0))
-        facts = self._heavy.tag(self._facts).withColumn("_salt", salt).drop("_tasks")
-        every_salt = F.expr("explode(sequence(0L, coalesce(_tasks, 1) - 1))")
-        copies = self._heavy.tag(dimension).withColumn("_salt", every_salt).drop("_tasks")
+        # A retried task must deal its rows out the same way, so the salt rests on exact values and not on
+        # doubles, whose last digits depend on the order of summation.
+        exact = [field.name for field in self._facts.schema if isinstance(field.dataType, _EXACT_TYPES)]
+        salt = F.coalesce(F.pmod(F.xxhash64(*exact), F.col("_pieces")), F.lit(0))
+        facts = self._heavy.tag(self._facts).withColumn("_salt", salt).drop("_pieces")
+        every_salt = F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))")
+        copies = self._heavy.tag(dimension).withColumn("_salt", every_salt).drop("_pieces")
         return facts.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
 

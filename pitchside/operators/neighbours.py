@@ -69,7 +69,7 @@ def nearest_neighbours(points: DataFrame, count: int, curves: int = CURVES, leaf
     rank = f"((position - 1) % {size}L)"
     leaf = F.expr(f"greatest({rank} DIV {small + 1}, ({rank} - {larger_leaves}L) DIV {small})")
     found = (
-        OrderedGroups.whole(placed, ["curve", "z_order", "id"])
+        OrderedGroups.whole(materialize(placed), ["curve", "z_order", "id"])
         .scan(position=Total("1"))
         .rows()
         .select("curve", leaf.alias("leaf"), "id", "vector")

@@ -1,19 +1,26 @@
 """Running values over ordered groups of any size.
 
 A plain window sends a whole group to one task. Here only ordinary groups go that way. Heavy groups are
-cut into consecutive blocks by range partitioning; each block is scanned on its own, and a one-row summary
-per block carries the running value across the cuts.
+cut into blocks of consecutive rows; each block is scanned on its own, and a one-row summary per block
+carries the running value across the cuts. The rows are shuffled once either way.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchside.files import materialize
-from pitchside.operators.skew import find_heavy_keys
-from pitchside.session import shuffle_partitions
+from pitchside.operators.skew import PIECES_PER_TASK, attach_bounded, find_heavy_keys
+from pitchside.session import heavy_key_rows, shuffle_partitions
+
+MAX_BLOCKS = 16_384
+
+_BLOCK_COLUMNS = ("_is_cut", "_block")
+_DRAWS_PER_BLOCK = 16
+_LEAST_BLOCK_ROWS = 500
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def _rows_so_far(window: WindowSpec, inclusive: bool) -> WindowSpec:
@@ -34,7 +41,7 @@ class Total:
         return F.expr(f"sum({self.value})")
 
     def resume(self, carried: Column, local: Column) -> Column:
-        return carried + local
+        return F.coalesce(carried + local, local)
 
 
 @dataclass(frozen=True)
@@ -62,81 +69,95 @@ def previous(value: str) -> Latest:
     return Latest(value, inclusive=False)
 
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int) -> DataFrame:
-    """Range bounds differ between evaluations, so the block numbers are written down once."""
-    return materialize(rows.repartitionByRange(blocks, *keys, *order).withColumn("_block", F.spark_partition_id()))
+def _block_no(rows: DataFrame, columns: Sequence[str], size: int, blocks: int) -> Column:
+    """Number about `blocks` equally full ranges of the columns, for rows of about the given `size`.
+
+    The bounds are drawn once and become a literal, so that every task, retried or not, cuts in the same places.
+    """
+    position, blocks = F.struct(*columns), min(blocks, MAX_BLOCKS)
+    drawn = rows.select(position.alias("at")).sample(min(1.0, _DRAWS_PER_BLOCK * blocks / size), seed=0)
+    every = max(1, min(_DRAWS_PER_BLOCK, size // blocks))
+    found = drawn.agg(F.expr(f"filter(sort_array(collect_set(at)), (at, i) -> (i + 1) % {every} = 0) AS bounds"))
+    text, count = found.select(F.to_json("bounds", _EXACT_JSON), F.size("bounds")).first()
+    bounds = F.from_json(F.lit(text), found.schema["bounds"].dataType, _EXACT_JSON)
+
+    def bisect(passed: Column, stride: Column) -> Column:
+        return F.when(position > F.get(bounds, passed + stride - 1), passed + stride).otherwise(passed)
+
+    strides = [1 << power for power in reversed(range(max(1, count.bit_length())))]
+    return F.aggregate(F.lit(strides), F.lit(0), bisect)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and ordered, ascending and without ties, by `order`.
 
-    >>> OrderedGroups.of(passes, ["player_id"], ["ts", "event_id"]).scan(pass_no=Total("1")).rows()
+    For example: `OrderedGroups.of(passes, ["player_id"], ["ts", "event_id"]).scan(pass_no=Total("1")).rows()`.
+    Both constructors take as `sizes` a cheaper frame in which keys and order are spread about as in the rows.
     """
 
+    frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    ordinary: DataFrame | None
-    blocked: DataFrame | None
+    has_blocks: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
-    ) -> "OrderedGroups":
-        """Group the rows. `sizes` may name a cheaper frame in which the keys are about as frequent."""
-        heavy = find_heavy_keys(rows if sizes is None else sizes, keys)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None) -> Self:
+        """Group the rows, and cut the heavy groups into blocks."""
+        sizes = rows if sizes is None else sizes
+        heavy = find_heavy_keys(sizes, keys)
         if heavy is None:
-            return cls(keys, order, rows, None)
-        tagged = heavy.tag(rows)
-        blocked = _cut_into_blocks(tagged.where("_tasks IS NOT NULL").drop("_tasks"), keys, order, heavy.tasks)
-        return cls(keys, order, tagged.where("_tasks IS NULL").drop("_tasks"), blocked)
+            return cls(rows, keys, order)
+        is_heavy = F.col("_pieces").isNotNull()
+        block = _block_no(heavy.tag(sizes).where(is_heavy), [*keys, *order], heavy.total_rows, heavy.total_pieces)
+        blocked = heavy.tag(rows).withColumns({"_is_cut": is_heavy, "_block": F.when(is_heavy, block)})
+        return cls(blocked.drop("_pieces"), keys, order, has_blocks=True)
 
     @classmethod
-    def whole(cls, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
-        """Order all rows as one group, which is always cut into blocks."""
-        keyed = rows.withColumn("_whole", F.lit(True))
-        blocks = shuffle_partitions(rows.sparkSession)
-        return cls(["_whole"], order, None, _cut_into_blocks(keyed, [], order, blocks))
-
-    def scan(self, **columns: Running) -> "OrderedGroups":
-        """Add or replace running columns. A later scan may use them and needs no further shuffle."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        return self._apply(
-            lambda rows: rows.withColumns({name: running.over(window) for name, running in columns.items()}),
-            lambda rows: self._scan_blocks(rows, columns),
-        )
-
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Derive columns or drop rows between two scans. The step must keep the columns it is given."""
-        return self._apply(step, step)
+    def whole(cls, rows: DataFrame, order: Sequence[str], sizes: DataFrame | None = None) -> Self:
+        """Order all rows as one group."""
+        sizes = rows if sizes is None else sizes
+        size = sizes.count()
+        least_rows = min(_LEAST_BLOCK_ROWS, heavy_key_rows(rows.sparkSession))
+        blocks = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), size // least_rows)
+        if blocks < 2:
+            return cls(rows, [], order)
+        blocked = rows.withColumns({"_is_cut": F.lit(True), "_block": _block_no(sizes, order, size, blocks)})
+        return cls(blocked, [], order, has_blocks=True)
+
+    def scan(self, *within: str, **columns: Running) -> Self:
+        """Add running columns, which restart wherever one of the `within` columns takes a new value.
+
+        A later scan may use the new columns, and needs no further shuffle of the rows.
+        """
+        keys = [*self.keys, *within]
+        window = Window.partitionBy(*keys, *(_BLOCK_COLUMNS if self.has_blocks else ())).orderBy(*self.order)
+        local = self.frame.withColumns({name: running.over(window) for name, running in columns.items()})
+        if not self.has_blocks:
+            return replace(self, frame=local)
+        resumed = {name: running.resume(F.col(f"_carried.{name}"), F.col(name)) for name, running in columns.items()}
+        carried = attach_bounded(local, self._carried(keys, columns), [*keys, "_block"])
+        return replace(self, frame=carried.withColumns(resumed).drop("_carried"))
+
+    def derive(self, **columns: str) -> Self:
+        """Add or replace columns, given as SQL expressions, between two scans."""
+        return replace(self, frame=self.frame.withColumns({name: F.expr(sql) for name, sql in columns.items()}))
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
-        if self.blocked is None:
-            return self.ordinary
-        blocked = self.blocked.drop("_block", "_whole")
-        return blocked if self.ordinary is None else self.ordinary.unionByName(blocked)
-
-    def _apply(self, to_ordinary: Callable, to_blocked: Callable) -> "OrderedGroups":
-        return replace(
-            self,
-            ordinary=None if self.ordinary is None else to_ordinary(self.ordinary),
-            blocked=None if self.blocked is None else to_blocked(self.blocked),
-        )
-
-    def _scan_blocks(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        block = F.struct(*self.keys, "_block").alias("_slice")
-        summaries = rows.groupBy(*self.keys, "_block").agg(
-            *[running.summarize(self.order).alias(f"_carried_{name}") for name, running in columns.items()]
+        return self.frame.drop(*_BLOCK_COLUMNS) if self.has_blocks else self.frame
+
+    def _carried(self, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        """The running values with which each block continues its group: at most one row per cut."""
+        summaries = (
+            self.frame.where("_is_cut")
+            .groupBy(*keys, "_block")
+            .agg(*[running.summarize(self.order).alias(name) for name, running in columns.items()])
         )
-        across = Window.partitionBy(*self.keys).orderBy("_block")
-        earlier = {f"_carried_{name}": type(running) for name, running in columns.items()}
-        carried = summaries.select(block, *[kind(name, False).over(across).alias(name) for name, kind in earlier.items()])
-        within = Window.partitionBy("_slice").orderBy(*self.order)
-        resumed = {
-            name: running.resume(F.col(f"_carried_{name}"), running.over(within)) for name, running in columns.items()
-        }
-        return rows.select("*", block).join(carried, "_slice").withColumns(resumed).drop("_slice", *earlier)
+        across = Window.partitionBy(*keys).orderBy("_block")
+        earlier = [replace(running, value=name, inclusive=False).over(across).alias(name) for name, running in columns.items()]
+        carried = F.when(F.row_number().over(across) > 1, F.struct(*earlier))
+        return summaries.select(*keys, "_block", carried.alias("_carried")).where("_carried IS NOT NULL")
 
 
 def as_of(

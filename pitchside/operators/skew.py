@@ -1,4 +1,4 @@
-"""Find the keys that hold too many rows for one task."""
+"""Size up frames and their keys, to decide how work is spread. Results never depend on these estimates."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,36 +11,60 @@ from pitchside.session import heavy_key_rows, shuffle_partitions
 
 # A key outside the heaviest 10,000 holds under a 10,000th of the rows, and takes the ordinary route.
 MAX_HEAVY_KEYS = 10_000
+# Pieces are hashed to tasks, and several pieces per task even out the collisions.
+PIECES_PER_TASK = 4
+
 _WITNESSES_PER_HEAVY_KEY = 1_000
+_BYTES_PER_NARROW_ROW = 8
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which rests on file sizes and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
+def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join, by broadcast, a table whose size does not depend on the data. Null keys match each other."""
+    aliases = {key: f"_other_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_key, "left").drop(*aliases.values())
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """At most MAX_HEAVY_KEYS keys, each with the number of tasks that its rows should be spread over."""
+    """At most MAX_HEAVY_KEYS keys, with the number of pieces to split each into, and estimates for all together."""
 
     keys: Sequence[str]
     table: DataFrame
-    tasks: int
+    total_rows: int
+    total_pieces: int
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add the column `_tasks`, which is null for ordinary keys. A null key can be heavy too."""
-        aliases = [f"_heavy_{key}" for key in self.keys]
-        same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in zip(self.keys, aliases)))
-        return rows.join(F.broadcast(self.table.toDF(*aliases, "_tasks")), same_key, "left").drop(*aliases)
+        """Add the column `_pieces`, which is null for ordinary keys."""
+        return attach_bounded(rows, self.table, self.keys)
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """Estimate the size of every key in one Spark job; None if no key is heavy.
-
-    The estimate decides only which task handles a row. Results are the same whatever it says.
-    """
+    """The keys, null included, that hold too many rows for one task; None if there are none. Runs a job."""
     spark = rows.sparkSession
     limit = heavy_key_rows(spark)
-    witnesses = min(limit, _WITNESSES_PER_HEAVY_KEY)
-    sizes = rows.select(*keys).sample(witnesses / limit, seed=0).groupBy(*keys).count()
-    heaviest = sizes.where(f"count > {witnesses}").orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
+    if estimated_bytes(rows) < limit * _BYTES_PER_NARROW_ROW:
+        return None
+    share = min(1.0, _WITNESSES_PER_HEAVY_KEY / limit)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("size"))
+    heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_HEAVY_KEYS).collect()
     if not heaviest:
         return None
-    most = shuffle_partitions(spark)
-    spread = [(*row[:-1], min(most, ceil(row[-1] / witnesses))) for row in heaviest]
-    return HeavyKeys(keys, spark.createDataFrame(spread, sizes.schema), min(most, sum(row[-1] for row in spread)))
+
+    def pieces(size: int) -> int:
+        return PIECES_PER_TASK * min(tasks, ceil(size / limit))
+
+    tasks, total = shuffle_partitions(spark), sum(size for *_, size in heaviest)
+    table = spark.createDataFrame([(*key, pieces(size)) for *key, size in heaviest], sizes.schema)
+    return HeavyKeys(keys, table.withColumnRenamed("size", "_pieces"), total, pieces(total))

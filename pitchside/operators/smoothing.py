@@ -6,8 +6,7 @@ restarts every STRETCH rows from the closing value of the stretch before. What c
 weighs 2^-STRETCH, far below the resolution of a double.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pitchside.operators.scan import OrderedGroups, Total, previous
 
@@ -16,27 +15,17 @@ STRETCH = 512
 
 def smooth_by_halves(groups: OrderedGroups, value: str, start: str) -> DataFrame:
     """Add `step` (from 1), `before` and `after` to each row. `start` is read in a group's first row."""
-
-    def sum_within_stretches(rows: DataFrame) -> DataFrame:
-        stretch = Window.partitionBy(*groups.keys, "_stretch").orderBy("step")
-        scaled = f"pow(2, _offset) * IF(step = 1, {value} + {start}, {value})"
-        placed = rows.selectExpr("*", f"(step - 1) DIV {STRETCH} AS _stretch", f"(step - 1) % {STRETCH} AS _offset")
-        return placed.withColumns(
-            {
-                "before": Total(scaled, inclusive=False).over(stretch) / F.expr("pow(2, _offset)"),
-                "after": Total(scaled).over(stretch) / F.expr("pow(2, _offset + 1)"),
-            }
-        )
-
-    rows = (
+    scaled = f"_scale * IF(step = 1, {value} + {start}, {value})"
+    return (
         groups.scan(step=Total("1"))
-        .transform(sum_within_stretches)
-        .scan(_opening=previous(f"IF(_offset = {STRETCH - 1}, after, NULL)"))
+        .derive(_stretch=f"(step - 1) DIV {STRETCH}", _scale=f"pow(2, (step - 1) % {STRETCH})")
+        .scan("_stretch", _earlier=Total(scaled, inclusive=False))
+        .derive(_own=f"(_earlier + {scaled}) / _scale / 2")
+        .scan(_opening=previous(f"IF(step % {STRETCH} = 0, _own, NULL)"))
+        .derive(
+            before=f"IF(step = 1, {start}, (_earlier + coalesce(_opening, 0)) / _scale)",
+            after="_own + coalesce(_opening, 0) / _scale / 2",
+        )
         .rows()
+        .drop("_stretch", "_scale", "_earlier", "_own", "_opening")
     )
-    return rows.withColumns(
-        {
-            "before": F.expr(f"IF(step = 1, {start}, before + coalesce(_opening, 0) / pow(2, _offset))"),
-            "after": F.expr("after + coalesce(_opening, 0) / pow(2, _offset + 1)"),
-        }
-    ).drop("_stretch", "_offset", "_opening")

@@ -6,89 +6,43 @@ Everything here works row by row, and so serves batches and streams alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions import parsing
-from pitchside.functions.parsing import json_integer_at, json_list_at
+from pitchside.functions.parsing import feed_time, json_integer_at, json_list_at, json_object, using
 
-# Nested parts are variants, so that one odd element does not spoil its neighbours. `eventId` is one so that
-# a key with a null value can be told from a missing key.
-EVENT_SCHEMA = "id bigint, eventId variant, subEventId bigint, tags variant, playerId bigint, matchId bigint, ts string"
-HEADER_SCHEMA = "wyId bigint, kickoff string, teamsData variant, eventId variant"
-_ROUTING_SCHEMA = "id bigint, eventId variant, matchId bigint, wyId bigint, teamsData variant"
+# The keys of an event line and of a header line.
+_EVENT_SCALARS = "id: bigint, eventId: bigint, subEventId: bigint, playerId: bigint, matchId: bigint, ts: string"
+_EVENT_TAGS = "tags: array<struct<id: bigint>>"
+_HEADER = "wyId bigint, kickoff string, teamsData variant"
 
 TYPED_HEADER = """header_no bigint, match_id bigint, kickoff timestamp,
     teams_data map<string, struct<side: string, score: bigint, formation: struct<
         lineup: array<struct<player_id: bigint>>,
         substitutions: array<struct<player_in: bigint, player_out: bigint, sub_minute: bigint>>>>>"""
 
+_IS_EVENT = "event_id IS NOT NULL AND event_code IS NOT NULL AND match_id IS NOT NULL"
 
-def _parse(lines: DataFrame, schema: str) -> DataFrame:
-    """Add `is_object` and the schema's fields. The generator stops later filters from parsing a line again."""
-    text = F.col("line_text")
-    parsed = F.struct(
-        parsing.is_json_object(text).alias("is_object"), F.from_json(text, schema, parsing.STRICT_JSON).alias("fields")
-    )
-    return lines.select("line_no", "line_text", F.inline(F.array(parsed))).select("*", "fields.*").drop("fields")
-
-
-def _teams() -> Column:
-    return F.try_variant_get("teamsData", "$", "map<string, variant>")
 
+def _event(text: Column) -> Column:
+    """The event fields of a line that is one JSON object, each null if it is missing or of the wrong type.
 
-def _is_event() -> Column:
-    return F.expr("is_object AND id IS NOT NULL AND matchId IS NOT NULL") & _event_code().isNotNull()
+    Nearly all lines fit the schema and are parsed once. The few that do not are read again, tag by tag, so that
+    one odd value does not spoil its neighbours.
+    """
 
+    def named(fields: Column, tag_ids: Column) -> Column:
+        names = {"id": "event_id", "matchId": "match_id", "playerId": "player_id", "eventId": "event_code"}
+        names |= {"subEventId": "sub_event_code", "ts": "ts"}
+        scalars = [fields[key].alias(name) for key, name in names.items()]
+        return F.when(fields.isNotNull(), F.struct(*scalars, tag_ids.alias("tag_ids")))
 
-def _is_header() -> Column:
-    return F.expr("is_object AND eventId IS NULL AND wyId IS NOT NULL") & _teams().isNotNull()
+    def tag_by_tag(fields: Column) -> Column:
+        return named(fields, F.transform(json_list_at(fields["tags"], "$"), lambda tag: json_integer_at(tag, "id")))
 
+    fitting = using(json_object(text, _EVENT_SCALARS, _EVENT_TAGS), lambda fields: named(fields, fields["tags"]["id"]))
+    lenient = F.when(json_object(text).isNotNull(), F.from_json(text, f"struct<{_EVENT_SCALARS}, tags: variant>"))
+    return F.coalesce(fitting, using(lenient, tag_by_tag))
 
-def _event_code() -> Column:
-    return parsing.json_integer(F.col("eventId"))
 
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its `kind`, and each sound event or header its `match_id` and its own `record_id`."""
-    kind = (
-        F.when(F.col("line_text").isNull() | F.col("line_text").rlike(r"\A[ \t\r\n]*\z"), "blank")
-        .when(~F.col("is_object"), "malformed")
-        .when(_is_event(), "event")
-        .when(F.col("eventId").isNotNull(), "bad_event")
-        .when(_is_header(), "header")
-        .otherwise("bad_header")
-    )
-    return (
-        _parse(lines, _ROUTING_SCHEMA)
-        .withColumn("kind", kind)
-        .selectExpr(
-            "line_no",
-            "line_text",
-            "kind",
-            "CASE kind WHEN 'event' THEN matchId WHEN 'header' THEN wyId END AS match_id",
-            "CASE kind WHEN 'event' THEN id WHEN 'header' THEN wyId END AS record_id",
-        )
-    )
-
-
-def event_lines(lines: DataFrame) -> DataFrame:
-    """One typed row per event line, repeats included."""
-    tag_ids = F.transform(json_list_at(F.col("tags"), "$"), lambda tag: json_integer_at(tag, "id"))
-    return (
-        _parse(lines, EVENT_SCHEMA)
-        .where(_is_event())
-        .select(
-            F.col("id").alias("event_id"),
-            "line_no",
-            F.col("matchId").alias("match_id"),
-            F.col("playerId").alias("player_id"),
-            _event_code().alias("event_code"),
-            F.col("subEventId").alias("sub_event_code"),
-            parsing.feed_time(F.col("ts")).alias("ts"),
-            F.coalesce(F.array_compact(tag_ids), F.array()).alias("tag_ids"),
-        )
-    )
-
-
-def _typed_team(team: Column) -> Column:
+def _team(team: Column) -> Column:
     lineup = F.transform(
         json_list_at(team, "$.formation.lineup"),
         lambda entry: F.struct(json_integer_at(entry, "playerId").alias("player_id")),
@@ -108,17 +62,61 @@ def _typed_team(team: Column) -> Column:
     )
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """One row per header line, repeats included, shaped like a stored header with `line_no` as `header_no`."""
-    # Headers are rare. Only a line that spells the key out, or could hide it in escapes, is worth parsing.
+def _header(text: Column) -> Column:
+    """The header in a JSON object, or null unless it has an integer `wyId` and an object `teamsData`."""
+
+    def typed(fields: Column) -> Column:
+        teams = F.try_variant_get(fields["teamsData"], "$", "map<string, variant>")
+        header = F.struct(
+            fields["wyId"].alias("match_id"),
+            feed_time(fields["kickoff"]).alias("kickoff"),
+            F.transform_values(teams, lambda _, team: _team(team)).alias("teams_data"),
+        )
+        return F.when(fields["wyId"].isNotNull() & teams.isNotNull(), header)
+
+    return using(F.from_json(text, _HEADER), typed)
+
+
+def _has_event_key(text: Column) -> Column:
+    return F.array_contains(F.json_object_keys(text), "eventId")
+
+
+def _unpacked(record: Column) -> Column:
+    """A struct's fields as columns. Being a generator, it keeps later filters from parsing the line again."""
+    return F.inline(F.array(record))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its `kind`, and each sound event or header its `match_id` and its own `record_id`."""
     text = F.col("line_text")
+    header_match = _header(text)["match_id"]
+    kind = (
+        F.when(F.expr(_IS_EVENT), "event")
+        .when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), "blank")
+        .when(json_object(text).isNull(), "malformed")
+        .when(_has_event_key(text), "bad_event")
+        .when(header_match.isNull(), "bad_header")
+        .otherwise("header")
+    )
+    match_id = F.when(F.col("kind") == "event", F.col("match_id")).when(F.col("kind") == "header", header_match)
     return (
-        _parse(lines.where(text.contains("teamsData") | text.contains("\\u")), HEADER_SCHEMA)
-        .where(_is_header())
-        .select(
-            F.col("line_no").alias("header_no"),
-            F.col("wyId").alias("match_id"),
-            parsing.feed_time(F.col("kickoff")).alias("kickoff"),
-            F.transform_values(_teams(), lambda _, team: _typed_team(team)).alias("teams_data"),
-        )
+        lines.select("line_no", "line_text", _unpacked(_event(text)))
+        .withColumn("kind", kind)
+        .withColumn("match_id", match_id)
+        .selectExpr("line_no", "line_text", "kind", "match_id", "IF(kind = 'event', event_id, match_id) AS record_id")
     )
+
+
+def event_lines(lines: DataFrame) -> DataFrame:
+    """One typed row per event line, repeats included."""
+    events = lines.select("line_no", _unpacked(_event(F.col("line_text")))).where(_IS_EVENT)
+    return events.withColumns({"ts": feed_time(F.col("ts")), "tag_ids": F.coalesce(F.array_compact("tag_ids"), F.array())})
+
+
+def header_lines(lines: DataFrame) -> DataFrame:
+    """One row per header line, repeats included, shaped like a stored header with `line_no` as `header_no`."""
+    text = F.col("line_text")
+    # Headers are rare. Only a line that spells the key out, or could hide it in escapes, is worth parsing.
+    candidates = lines.where(text.contains("teamsData") | text.contains("\\u"))
+    header = F.when(json_object(text).isNotNull() & ~_has_event_key(text), _header(text))
+    return candidates.select(F.col("line_no").alias("header_no"), _unpacked(header)).where("match_id IS NOT NULL")

@@ -7,7 +7,7 @@ from pitchside.analytics.counters import MATCH_PLAYER
 from pitchside.analytics.events import with_marks
 from pitchside.analytics.register import of_known_players, with_profile
 from pitchside.functions import utc
-from pitchside.functions.events import FOUL, OWN_GOAL, SHOT, is_late, raises, sums, tallies
+from pitchside.functions.events import FOUL, OWN_GOAL, SHOT, counts_as, is_late, sums, tallies
 from pitchside.operators.picks import top_per_key
 from pitchside.sources.store import Table, Transaction
 from pitchside.streaming.deliveries import new_events
@@ -82,7 +82,7 @@ class TopScorers(LiveJob):
     scorers = Table("scorers", "player_id bigint, player_name string, goals bigint, pen_goals bigint", ("player_id",))
 
     def __init__(self, events: DataFrame, players: DataFrame, folder: str, horizon: str | None = None):
-        super().__init__(new_events(with_marks(events).where(raises("goals")), ("player_id", "marks"), horizon), folder)
+        super().__init__(new_events(with_marks(events).where(counts_as("goals")), ("player_id", "marks"), horizon), folder)
         self.players = players
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
