@@ -10,7 +10,7 @@ from pitchside.analytics.ratings import MATCH_ORDER
 from pitchside.analytics.register import with_profile
 from pitchside.files import materialize
 from pitchside.functions.metrics import START_CHEMISTRY, best_first, chemistry_term
-from pitchside.operators.pairs import both_directions, pairs_in_tiles
+from pitchside.operators.pairs import both_directions, pairs_within
 from pitchside.operators.picks import top_per_key
 from pitchside.operators.scan import OrderedGroups, Total
 
@@ -22,13 +22,8 @@ def chemistry_terms(history: DataFrame, *carried: str) -> DataFrame:
 
     The players of a match are those of one header, two team sheets, so the pairs grow linearly with the matches.
     """
-    rated = history.select("match_id", "player_id", "team_id", "delta", *carried)
-    first, second = [
-        rated.toDF("match_id", f"p{side}", *[f"{name}{side}" for name in ("team_id", "delta", *carried)]) for side in (1, 2)
-    ]
     return (
-        first.join(second.hint("shuffle_hash"), "match_id")
-        .where("p1 < p2")
+        pairs_within(history, "match_id", "player_id", "team_id", "delta", *carried)
         .withColumn("same_team", F.expr("team_id1 = team_id2"))
         .withColumn("term", chemistry_term(F.col("delta1"), F.col("delta2"), F.col("same_team")))
     )
@@ -72,7 +67,7 @@ def mean_chemistry(change: str, members: str) -> Column:
 def squad_matrix(ratings: DataFrame, chemistry: DataFrame) -> DataFrame:
     """The chemistry of every ordered pair in each club's current squad, whether or not the two have met."""
     squads = materialize(ratings.where("team_id IS NOT NULL").select("team_id", "player_id"))
-    pairs = pairs_in_tiles(squads, "team_id", "player_id").join(chemistry, list(PAIR), "left")
+    pairs = pairs_within(squads, "team_id", "player_id").join(chemistry, list(PAIR), "left")
     valued = pairs.selectExpr(
         "team_id", *PAIR, "chemistry IS NOT NULL AS met", f"coalesce(chemistry, {START_CHEMISTRY}D) AS chemistry"
     )
@@ -82,9 +77,14 @@ def squad_matrix(ratings: DataFrame, chemistry: DataFrame) -> DataFrame:
 def best_partners(chemistry: DataFrame, players: DataFrame, count: int = 3) -> DataFrame:
     """Each player's team-mates with the highest chemistry."""
     mates = both_directions(chemistry.where("n_together >= 1"), "subject", "player_id")
-    best = top_per_key(mates, ["subject"], best_first("chemistry", "player_id"), count)
+    best = materialize(top_per_key(mates, ["subject"], best_first("chemistry", "player_id"), count))
     return with_profile(best, players, "player_name").selectExpr(
-        "subject AS player_id", "place", "player_id AS partner_id", "player_name AS partner_name", "n_together", "chemistry"
+        "subject AS player_id",
+        "place",
+        "player_id AS partner_id",
+        "player_name AS partner_name",
+        "n_together",
+        "chemistry",
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.events import with_marks
-from pitchside.analytics.register import of_known_players
-from pitchside.functions.events import COUNTERS, sums, tallies
+from pitchside.analytics.register import of_known_players, player_ids
+from pitchside.functions.events import COUNTERS, event_type, sums, tallies
 from pitchside.functions.metrics import EFFICIENCIES, efficiencies, ratio
 
 MATCH_PLAYER = ("match_id", "player_id")
@@ -31,22 +31,31 @@ def count_marks(marked: DataFrame, keys: Sequence[str], counters: Sequence[str]
 
 
 def count_events(events: DataFrame, keys: Sequence[str], counters: Sequence[str] = COUNTERS) -> DataFrame:
-    """`n_events` and the counters for each key, over the events that name a player, registered or not.
+    """`n_events` and the counters for each key, with the copies of an event counted once.
 
     Dropping copies by `event_id` would shuffle every event and scatter each key's rows for a second full shuffle.
-    Instead a key's events travel as sets, one per range of 4,096 ids. A set absorbs copies in the map tasks and
-    cannot outgrow its range, so a heavy key spreads over many of them.
+    Instead a key's events travel as sets, one per range of 4,096 ids, with each event packed into one number.
+    A set absorbs copies in the map tasks and cannot outgrow its range, so a heavy key spreads over many of them.
     """
-    marked = with_marks(events.where("player_id IS NOT NULL"))
-    sets = marked.groupBy(*keys, F.expr(f"event_id >> {_ID_RANGE_BITS}")).agg(
-        F.expr(f"collect_set((event_id & {2**_ID_RANGE_BITS - 1}) << 32 | marks) AS marked")
-    )
-    return count_marks(sets.selectExpr(*keys, "explode(marked) AS marks"), keys, counters)
+    id_range = F.expr(f"event_id >> {_ID_RANGE_BITS}")
+    packed = F.expr(f"((event_id & {2**_ID_RANGE_BITS - 1}) << 32) | marks")
+    sets = with_marks(events, counters).groupBy(*keys, id_range).agg(F.collect_set(packed).alias("packed"))
+    return count_marks(sets.selectExpr(*keys, "explode(packed) AS marks"), keys, counters)
 
 
-def match_counters(events: DataFrame, players: DataFrame) -> DataFrame:
+def match_counters(events: DataFrame, players: DataFrame, counters: Sequence[str] = COUNTERS) -> DataFrame:
     """The counters of every registered player in every match in which they have an event."""
-    return of_known_players(count_events(events, MATCH_PLAYER).drop("n_events"), players, sizes=events)
+    return of_known_players(count_events(events, MATCH_PLAYER, counters).drop("n_events"), players, sizes=events)
+
+
+def event_type_counts(events: DataFrame, players: DataFrame) -> DataFrame:
+    """Events and acting players of each kind in each match."""
+    per_player = count_events(events.select("*", event_type()), (*MATCH_PLAYER, "event_type"), counters=())
+    return (
+        of_known_players(per_player, players, sizes=events)
+        .groupBy("match_id", "event_type")
+        .agg(*sums("n_events"), F.count("*").alias("n_players"))
+    )
 
 
 def season_metrics(events: DataFrame, players: DataFrame) -> DataFrame:
@@ -56,7 +65,7 @@ def season_metrics(events: DataFrame, players: DataFrame) -> DataFrame:
         count_events(events, MATCH_PLAYER, counters)
         .groupBy("player_id")
         .agg(F.count("*").alias("n_matches"), *sums(*counters))
-        .join(players, "player_id", "left_semi")
+        .join(player_ids(players), "player_id", "left_semi")
         .withColumn("n_actions", F.expr(" + ".join(_ACTIONS.values())))
     )
     shares = [ratio(F.col(counter), F.col("n_actions")).alias(share) for share, counter in _ACTIONS.items()]

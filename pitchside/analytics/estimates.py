@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.analytics.counters import count_events
 from pitchside.analytics.events import once
-from pitchside.analytics.register import with_profile
+from pitchside.analytics.register import profiles, with_profile
 from pitchside.files import materialize
 from pitchside.functions import utc
 from pitchside.operators.joins import lookup
@@ -18,18 +19,23 @@ PERCENTILE_STEPS = 250
 
 
 def active_players(events: DataFrame) -> DataFrame:
-    """Per week and event code: events, and estimates of the players active that week and in the season so far."""
-    acted = once(events.where("player_id IS NOT NULL"), utc.week_start("ts").alias("week_start"), "event_code", "player_id")
-    weekly = acted.groupBy("week_start", "event_code").agg(
-        F.count("*").alias("n_events"), F.hll_sketch_agg("player_id", HLL_BITS).alias("players")
-    )
+    """Per week and event code: events, and estimates of the players active that week and in the season so far.
+
+    A sketch ignores copies, so it is built straight from the deliveries. Only the weekly sketches meet in a window.
+    """
+    acted = events.where("player_id IS NOT NULL").withColumn("week_start", utc.week_start("ts"))
+    weekly = ["week_start", "event_code"]
     weeks_so_far = Window.partitionBy("event_code").orderBy("week_start")
-    return weekly.withColumns(
-        {
-            "active_players": F.hll_sketch_estimate("players"),
-            "players_to_date": F.hll_sketch_estimate(F.hll_union_agg("players").over(weeks_so_far)),
-        }
-    ).drop("players")
+    estimates = (
+        acted.groupBy(*weekly)
+        .agg(F.hll_sketch_agg("player_id", HLL_BITS).alias("players"))
+        .select(
+            *weekly,
+            F.hll_sketch_estimate("players").alias("active_players"),
+            F.hll_sketch_estimate(F.hll_union_agg("players").over(weeks_so_far)).alias("players_to_date"),
+        )
+    )
+    return count_events(acted, weekly, counters=()).join(estimates, weekly)
 
 
 def performance_quantiles(performances: DataFrame, players: DataFrame) -> DataFrame:
@@ -43,7 +49,7 @@ def performance_quantiles(performances: DataFrame, players: DataFrame) -> DataFr
     )
 
 
-def _share_up_to(grid: Column) -> Column:
+def _share_up_to(grid: str) -> Column:
     return F.size(F.filter(grid, lambda point: point <= F.col("level"))) / PERCENTILE_STEPS
 
 
@@ -52,18 +58,26 @@ def rating_percentiles(ratings: DataFrame, players: DataFrame) -> DataFrame:
 
     Each group is summed up in a grid of evenly spaced quantiles, against which every player is placed.
     """
-    rated = with_profile(ratings.where("n_matches >= 1").select("player_id", "rating"), players, "player_role")
-    rated = materialize(rated.selectExpr("*", "round(rating, 9) AS level", "struct(player_role) AS role_or_none"))
+    rated = materialize(
+        ratings.where("n_matches >= 1")
+        .join(profiles(players, "player_role"), "player_id")
+        .selectExpr("player_id", "player_role", "rating", "round(rating, 9) AS level")
+    )
     shares = f"array({', '.join(f'{step / PERCENTILE_STEPS}D' for step in range(1, PERCENTILE_STEPS + 1))})"
-    grid = F.expr(f"percentile_approx(level, {shares}, {QUANTILE_ACCURACY}) AS grid")
-    return lookup(rated, rated.groupBy("role_or_none").agg(grid), ["role_or_none"]).select(
-        "player_id",
-        "player_role",
-        "rating",
-        rated.agg(grid).scalar().alias("overall_grid"),
-        _share_up_to(F.col("grid")).alias("role_share"),
-        "level",
-    ).select("player_id", "player_role", "rating", _share_up_to(F.col("overall_grid")).alias("overall_share"), "role_share")
+    grid = F.expr(f"percentile_approx(level, {shares}, {QUANTILE_ACCURACY})")
+    # Inside a struct, a missing role is a join key like any other.
+    keyed = rated.withColumn("role_key", F.struct("player_role"))
+    return (
+        lookup(keyed, keyed.groupBy("role_key").agg(grid.alias("role_grid")), ["role_key"])
+        .withColumn("overall_grid", rated.agg(grid).scalar())
+        .select(
+            "player_id",
+            "player_role",
+            "rating",
+            _share_up_to("overall_grid").alias("overall_share"),
+            _share_up_to("role_grid").alias("role_share"),
+        )
+    )
 
 
 def frequent_sequences(events: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -74,12 +88,13 @@ def frequent_sequences(events: DataFrame, min_share: float = 0.001) -> DataFrame
     actions = once(events, "match_id", "ts", "event_code", "sub_event_code").selectExpr(
         "event_id", "match_id", "ts", "concat(event_code, ':', coalesce(string(sub_event_code), '')) AS third_action"
     )
-    runs = (
+    counts = materialize(
         OrderedGroups.of(actions, ["match_id"], ["ts", "event_id"], sizes=events)
         .scan(second_action=previous("third_action"))
         .scan(first_action=previous("second_action"))
         .rows()
         .where("first_action IS NOT NULL")
+        .groupBy("first_action", "second_action", "third_action")
+        .agg(F.count("*").alias("est_count"))
     )
-    counts = materialize(runs.groupBy("first_action", "second_action", "third_action").agg(F.count("*").alias("est_count")))
     return counts.where(F.col("est_count") / counts.agg(F.sum("est_count")).scalar() >= min_share)

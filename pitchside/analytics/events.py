@@ -1,11 +1,13 @@
 """Event-level tables. Rows that share an `event_id` are copies, and count once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.register import of_known_players, player_ids, with_profile
 from pitchside.analytics.sheets import rosters
-from pitchside.functions.events import event_type, marks
+from pitchside.functions.events import ALL_COUNTERS, marks
 from pitchside.functions.utc import minutes_between
 from pitchside.operators.joins import lookup
 
@@ -17,10 +19,10 @@ def once(events: DataFrame, *columns: Column | str) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
-def with_marks(events: DataFrame) -> DataFrame:
-    """Add `marks` to events that have either stored `tags` or flattened `tag_ids`."""
+def with_marks(events: DataFrame, counters: Sequence[str] = ALL_COUNTERS) -> DataFrame:
+    """Add `marks` for the counters to events that have either stored `tags` or flattened `tag_ids`."""
     flattened = events if "tag_ids" in events.columns else events.withColumn("tag_ids", F.col("tags.id"))
-    return flattened.select("*", marks())
+    return flattened.select("*", marks(counters))
 
 
 def event_tags(events: DataFrame, players: DataFrame) -> DataFrame:
@@ -46,15 +48,6 @@ def unknown_player_events(events: DataFrame, players: DataFrame) -> DataFrame:
     return unknown.distinct().selectExpr(*_OUTLINE, "IF(player_id IS NULL, 'no_player', 'no_profile') AS reason")
 
 
-def event_type_counts(events: DataFrame, players: DataFrame) -> DataFrame:
-    """Events and acting players of each kind in each match."""
-    typed = of_known_players(events.select("event_id", "match_id", "player_id", event_type()), players).distinct()
-    per_player = typed.groupBy("match_id", "event_type", "player_id").count()
-    return per_player.groupBy("match_id", "event_type").agg(
-        F.sum("count").alias("n_events"), F.count("*").alias("n_players")
-    )
-
-
 def events_with_match(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Every event with its match's header, the match minute and the player's team, where these are known."""
     placed = lookup(once(events, "match_id", "player_id", "ts"), rosters(matches), ["match_id"], "left", sizes=events)

@@ -19,9 +19,10 @@ def _in_feed_order(events: DataFrame, deliveries: DataFrame) -> OrderedGroups:
 
 def match_boundaries(events: DataFrame) -> DataFrame:
     """One row per unbroken run of a match's events, and whether it resumes an earlier run."""
-    numbered = _in_feed_order(once(events, "seq", "match_id"), events).scan(run_no=Total(f"int({_OPENS_RUN})"), position=Total("1"))
     runs = materialize(
-        numbered.rows()
+        _in_feed_order(once(events, "seq", "match_id"), events)
+        .scan(run_no=Total(f"int({_OPENS_RUN})"), position=Total("1"))
+        .rows()
         .groupBy("run_no", "match_id")
         .agg(
             F.min_by("event_id", "position").alias("first_event_id"),
@@ -71,8 +72,8 @@ def _header_json() -> Column:
 def feed_json(events: DataFrame, matches: DataFrame) -> DataFrame:
     """The interleaved feed as JSON lines (`line_no`, `line_text`), in the form that the live jobs read."""
     lines = _feed_lines(events, matches, "player_id", "event_code", "sub_event_code", "tags", "ts")
-    event_text = F.when(F.col("kind") == "event", _event_json())
-    lines = materialize(lines.select(F.col("line_pos").alias("line_no"), "kind", "match_id", event_text.alias("line_text")))
+    event_text = F.when(F.col("kind") == "event", _event_json()).alias("line_text")
+    lines = materialize(lines.select(F.col("line_pos").alias("line_no"), "kind", "match_id", event_text))
     header_texts = matches.select("match_id", _header_json().alias("line_text"))
     header_lines = lookup(lines.where("kind = 'header'").drop("line_text"), header_texts, ["match_id"])
     return lines.where("kind = 'event'").unionByName(header_lines).select("line_no", "line_text")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.ratings import REGULAR_MATCHES
-from pitchside.analytics.register import FORMATION, ROLES, places_for_role, with_profile, with_team_name
+from pitchside.analytics.register import FORMATION, ROLES, places_for_role, profiles, team_names, with_profile
 from pitchside.files import materialize
 from pitchside.functions import utc
 from pitchside.functions.events import sums
@@ -18,10 +18,10 @@ FORM_PERIOD = 30 * utc.DAY
 
 def role_leaderboard(ratings: DataFrame, players: DataFrame, teams: DataFrame, count: int = 10) -> DataFrame:
     """The best-rated regular players of each role, with their clubs."""
-    regulars = with_profile(ratings.where(F.col("n_matches") >= REGULAR_MATCHES), players, "player_role", "player_name")
-    eligible = regulars.where(F.col("player_role").isin(*ROLES))
+    with_role = profiles(players, "player_role", "player_name").where(F.col("player_role").isin(*ROLES))
+    eligible = ratings.where(F.col("n_matches") >= REGULAR_MATCHES).join(with_role, "player_id")
     leaders = top_per_key(eligible, ["player_role"], best_first("rating", "player_id"), count)
-    return with_team_name(leaders, teams).select(
+    return leaders.join(team_names(teams), "team_id", "left").select(
         "player_role", "place", "player_id", "player_name", "team_name", "n_matches", "rating"
     )
 
@@ -32,8 +32,9 @@ def team_of_the_week(performances: DataFrame, players: DataFrame) -> DataFrame:
         F.count("*").alias("n_matches"), F.avg("player_perf").alias("mean_perf")
     )
     places = places_for_role()
-    eligible = with_profile(weekly, players, "player_role").where(places.isNotNull())
-    best = top_per_key(eligible, ["week_start", "player_role"], best_first("mean_perf", "player_id"), max(FORMATION.values()))
+    eligible = weekly.join(profiles(players, "player_role").where(places.isNotNull()), "player_id")
+    order = best_first("mean_perf", "player_id")
+    best = top_per_key(eligible, ["week_start", "player_role"], order, max(FORMATION.values()))
     return best.where(F.col("place") <= places).select(
         "week_start", "player_role", "place", "player_id", "n_matches", "mean_perf"
     )
@@ -58,7 +59,7 @@ def player_form(history: DataFrame) -> DataFrame:
 
     The sliding 30 days are a running total in which each match enters at its kickoff and leaves 30 days later.
     """
-    scored = history.select("*", F.expr(f"{exact('player_perf')} AS scored"), utc.shifted("kickoff", FORM_PERIOD).alias("expiry"))
+    scored = history.withColumns({"scored": exact("player_perf"), "expiry": utc.shifted("kickoff", FORM_PERIOD)})
     timeline = scored.selectExpr(
         "player_id",
         "match_id",
@@ -93,12 +94,13 @@ def per90_rates(appearances: DataFrame) -> DataFrame:
         return f"least(greatest({minute}, 0), {MATCH_MINUTES})"
 
     on, off = within_match("IF(started, 0, minute_on)"), within_match(f"coalesce(minute_off, {MATCH_MINUTES})")
-    timed = appearances.where("started OR minute_on IS NOT NULL").withColumn("minutes", F.expr(f"greatest({off} - {on}, 0)"))
-    rates = {"goals_90": "sot_goal + pen_goals", "shots_90": "total_shots", "key_passes_90": "kp", "fouls_90": "mfoul"}
-    return timed.groupBy("player_id").agg(
-        F.count("*").alias("n_matches"),
-        F.sum("minutes").alias("minutes_played"),
-        *[F.expr(f"try_divide(sum({count}) * {MATCH_MINUTES}, sum(minutes)) AS {name}") for name, count in rates.items()],
+    minutes = F.expr(f"sum(greatest({off} - {on}, 0))")
+    counts = {"goals_90": "sot_goal + pen_goals", "shots_90": "total_shots", "key_passes_90": "kp", "fouls_90": "mfoul"}
+    rates = [F.try_divide(F.sum(F.expr(count)) * MATCH_MINUTES, minutes).alias(name) for name, count in counts.items()]
+    return (
+        appearances.where("started OR minute_on IS NOT NULL")
+        .groupBy("player_id")
+        .agg(F.count("*").alias("n_matches"), minutes.alias("minutes_played"), *rates)
     )
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.analytics.counters import MATCH_PLAYER, count_marks
+from pitchside.analytics.counters import MATCH_PLAYER, count_events, count_marks
 from pitchside.analytics.events import once, with_marks
 from pitchside.analytics.register import player_ids
 from pitchside.analytics.sheets import first_headers, participants
@@ -15,6 +15,7 @@ from pitchside.operators.joins import lookup
 LINEUP_SIZE = 11
 
 _HEADER = ("header_no", "match_id")
+_PART = ("team_id", "started", "sub_minute")
 
 
 def _faulty_headers(headers: DataFrame, players: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
@@ -25,11 +26,10 @@ def _faulty_headers(headers: DataFrame, players: DataFrame, teams: DataFrame) ->
         "coalesce(team.formation.lineup.player_id, array()) AS lineup",
         "coalesce(team.formation.substitutions, array()) AS changes",
     )
-    named = sheets.selectExpr(
-        *_HEADER, "team_key", "explode(array_compact(concat(lineup, changes.player_in, changes.player_out))) AS player_id"
-    )
+    ids = "array_compact(concat(lineup, changes.player_in, changes.player_out))"
+    named = sheets.selectExpr(*_HEADER, f"explode(array_distinct({ids})) AS player_id")
     team_keys = teams.selectExpr("string(team_id) AS team_key").distinct()
-    teams_naming = named.distinct().groupBy(*_HEADER, "player_id").count()
+    teams_naming = named.groupBy(*_HEADER, "player_id").count()
     return {
         "repeated_match": headers.join(firsts, "header_no", "left_anti"),
         "not_two_teams": headers.where("NOT (size(teams_data) <=> 2)"),
@@ -64,7 +64,7 @@ def header_revisions(headers: DataFrame) -> DataFrame:
 
     def parts(end: str) -> DataFrame:
         chosen = headers.join(ends.selectExpr(f"{end} AS header_no"), "header_no", "left_semi")
-        return participants(chosen).selectExpr(*MATCH_PLAYER, f"(team_id, started, sub_minute) AS {end}")
+        return participants(chosen).select(*MATCH_PLAYER, F.struct(*_PART).alias(end))
 
     return (
         parts("old")
@@ -73,22 +73,22 @@ def header_revisions(headers: DataFrame) -> DataFrame:
         .selectExpr(
             *MATCH_PLAYER,
             "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
-            *[f"{end}.{name} AS {end}_{name}" for name in ("team_id", "started", "sub_minute") for end in ("old", "new")],
+            *[f"{end}.{name} AS {end}_{name}" for name in _PART for end in ("old", "new")],
         )
     )
 
 
 def lineup_mismatches(events: DataFrame, headers: DataFrame) -> DataFrame:
     """Participants without events, and players with events who are on no team sheet."""
-    acting = once(events.where("player_id IS NOT NULL"), *MATCH_PLAYER).groupBy(*MATCH_PLAYER).count()
+    acting = count_events(events.where("player_id IS NOT NULL"), MATCH_PLAYER, counters=())
     listed = participants(first_headers(headers)).select(*MATCH_PLAYER, "team_id")
-    one_sided = listed.join(acting, list(MATCH_PLAYER), "full").where("team_id IS NULL OR count IS NULL")
+    one_sided = listed.join(acting, list(MATCH_PLAYER), "full").where("team_id IS NULL OR n_events IS NULL")
     announced = headers.selectExpr("match_id", "true AS announced").distinct()
     return lookup(one_sided, announced, ["match_id"], "left", sizes=events).selectExpr(
         *MATCH_PLAYER,
-        "CASE WHEN count IS NULL THEN 'no_events' WHEN announced THEN 'not_on_sheet' ELSE 'no_header' END AS issue",
+        "CASE WHEN n_events IS NULL THEN 'no_events' WHEN announced THEN 'not_on_sheet' ELSE 'no_header' END AS issue",
         "team_id",
-        "coalesce(count, 0) AS n_events",
+        "coalesce(n_events, 0) AS n_events",
     )
 
 
@@ -114,26 +114,28 @@ def score_gaps(events: DataFrame, listed: DataFrame) -> DataFrame:
 
 def delivery_report(events: DataFrame, headers: DataFrame, players: DataFrame) -> DataFrame:
     """For each match: how many headers and rows came, and how many events were repeated, late or nobody's."""
-    span = [F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts"), F.expr("max(last_received) AS last_received")]
-    per_player = (
-        events.groupBy("event_id", *MATCH_PLAYER, "ts", "received_at")
-        .count()
-        .groupBy(*MATCH_PLAYER)
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("n_events"),
-            F.count_if(is_late()).alias("late_events"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.max("received_at").alias("last_received"),
-        )
-    )
+    per_player = count_events(events.withColumn("late", is_late()), (*MATCH_PLAYER, "late"), counters=())
     registered = player_ids(players).withColumn("known", F.lit(True))
-    deliveries = lookup(per_player, registered, ["player_id"], "left", sizes=events).selectExpr(
-        "*",
-        "IF(player_id IS NULL, n_events, 0) AS null_player_events",
-        "IF(player_id IS NOT NULL AND known IS NULL, n_events, 0) AS unknown_events",
+    kinds = {
+        "n_events": "true",
+        "late_events": "late",
+        "null_player_events": "player_id IS NULL",
+        "unknown_events": "player_id IS NOT NULL AND known IS NULL",
+    }
+    counted = (
+        lookup(per_player, registered, ["player_id"], "left", sizes=events)
+        .groupBy("match_id")
+        .agg(*[F.expr(f"sum(n_events) FILTER (WHERE {kind}) AS {name}") for name, kind in kinds.items()])
+    )
+    delivered = events.groupBy("match_id").agg(
+        F.count("*").alias("n_rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max("received_at").alias("last_received"),
+    )
+    announced = headers.groupBy("match_id").agg(F.count("*").alias("n_headers"))
+    return (
+        announced.join(delivered.join(counted, "match_id"), "match_id", "full")
+        .select("match_id", "n_headers", "n_rows", *kinds, "first_ts", "last_ts", "last_received")
+        .fillna(0)
     )
-    counts = ("n_headers", "n_rows", "n_events", "late_events", "null_player_events", "unknown_events")
-    sent = deliveries.unionByName(headers.selectExpr("match_id", "1L AS n_headers"), allowMissingColumns=True)
-    return sent.groupBy("match_id").agg(*sums(*counts), *span)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.analytics.counters import MATCH_PLAYER
@@ -18,6 +18,8 @@ from pitchside.operators.smoothing import smooth_by_halves
 MATCH_ORDER = ("kickoff", "match_id")
 REGULAR_MATCHES = 5
 
+_STEPS_PER_CHECKPOINT = 3
+
 
 def appearances(participants: DataFrame, counters: DataFrame, players: DataFrame) -> DataFrame:
     """The registered participants with their counters (0 without events), `factor`, `contrib` and `player_perf`."""
@@ -67,6 +69,16 @@ def current_ratings(history: DataFrame, players: DataFrame) -> DataFrame:
     return rated.fillna({"n_matches": 0, "rating": START_RATING})
 
 
+def opponents_mean(value: str, otherwise: float) -> Column:
+    """The mean of a column over the rows of the match's other teams. One header bounds the size of these windows."""
+    match, team = Window.partitionBy("match_id"), Window.partitionBy("match_id", "team_id")
+    return metrics.ratio(
+        F.sum(value).over(match) - F.sum(value).over(team),
+        F.count("*").over(match) - F.count("*").over(team),
+        otherwise,
+    )
+
+
 def opponent_adjusted(performances: DataFrame, steps: int = 10, pull: float = 0.5) -> DataFrame:
     """Each player's mean performance, credited with how far their opponents' strength lies above the overall mean.
 
@@ -74,18 +86,14 @@ def opponent_adjusted(performances: DataFrame, steps: int = 10, pull: float = 0.
     """
     overall = performances.agg(F.avg("player_perf")).first()[0] or 0.0
     played = SaltedFacts(performances.select(*MATCH_PLAYER, "team_id", "player_perf"), ["player_id"])
-    match, team = Window.partitionBy("match_id"), Window.partitionBy("match_id", "team_id")
-    opponents = metrics.ratio(
-        F.sum("strength").over(match) - F.sum("strength").over(team),
-        F.count("*").over(match) - F.count("*").over(team),
-        otherwise=overall,
+    credited = (F.col("player_perf") + pull * (opponents_mean("strength", overall) - overall)).alias("credited")
+    plain = performances.groupBy("player_id").agg(
+        F.count("*").alias("n_matches"), F.avg("player_perf").alias("mean_perf")
     )
-    credited = (F.col("player_perf") + pull * (opponents - overall)).alias("credited")
-    plain = performances.groupBy("player_id").agg(F.count("*").alias("n_matches"), F.avg("player_perf").alias("mean_perf"))
     strengths = plain.selectExpr("player_id", "mean_perf AS strength")
     for step in range(1, steps + 1):
         faced = played.join(strengths.hint("shuffle_hash")).select("player_id", credited)
         strengths = faced.groupBy("player_id").agg(F.avg("credited").alias("strength"))
-        if step % 3 == 0:
+        if step % _STEPS_PER_CHECKPOINT == 0:
             strengths = materialize(strengths)
     return plain.join(strengths.withColumnRenamed("strength", "adjusted_perf"), "player_id")

@@ -44,10 +44,14 @@ def of_known_players(rows: DataFrame, players: DataFrame, sizes: DataFrame | Non
     return lookup(rows, player_ids(players), ["player_id"], "left_semi", sizes).select(*rows.columns)
 
 
+def profiles(players: DataFrame, *details: str) -> DataFrame:
+    """Each registered `player_id` once, with the named columns as stored."""
+    return first_per_key(players.select("player_id", "row_no", *details), ["player_id"], "row_no").drop("row_no")
+
+
 def with_profile(rows: DataFrame, players: DataFrame, *details: str, sizes: DataFrame | None = None) -> DataFrame:
-    """The rows whose `player_id` is registered, with the named columns of the player's profile."""
-    profiles = first_per_key(players.select("player_id", "row_no", *details), ["player_id"], "row_no")
-    return lookup(rows, profiles.drop("row_no"), ["player_id"], sizes=sizes).select(*rows.columns, *details)
+    """The rows, however many a player has, whose `player_id` is registered, with the named profile columns."""
+    return lookup(rows, profiles(players, *details), ["player_id"], sizes=sizes).select(*rows.columns, *details)
 
 
 def with_team_name(rows: DataFrame, teams: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def pair_lookup_as_of(requests: DataFrame, history: DataFrame, players: DataFram
     """The two ratings and the chemistry for each request, from the matches that kicked off before it."""
     terms = chemistry_terms(history, "kickoff").selectExpr(*PAIR, "kickoff1 AS kickoff", "match_id", "term")
     probes = requests.selectExpr(*_REQUEST_ORDER, *_ASKED_PAIR)
-    met = as_of(probes, terms, PAIR, _REQUEST_ORDER, MATCH_ORDER, meetings=Total("int(term IS NOT NULL)"), change=Total("term"))
+    so_far = {"meetings": Total("int(term IS NOT NULL)"), "change": Total("term")}
+    met = as_of(probes, terms, PAIR, _REQUEST_ORDER, MATCH_ORDER, **so_far)
     valid = "rating_a IS NOT NULL AND rating_b IS NOT NULL AND p1 != p2"
     return (
         _ratings_when_asked(requests, history, players)
@@ -118,14 +119,16 @@ def lineup_points(requests: DataFrame, performances: DataFrame) -> DataFrame:
     Each player's share is their running total at the end of the period less that at its start.
     """
     probes = (
-        requests.select("*", utc.week_start("asked_at").alias("week_start"), utc.shifted("asked_at", SCORING_PERIOD).alias("ends_at"))
+        requests.withColumn("week_start", utc.week_start("asked_at"))
+        .withColumn("ends_at", utc.shifted("asked_at", SCORING_PERIOD))
         .selectExpr("*", f"explode_outer({_MEMBERS}) AS player_id")
         .selectExpr("request_id", "week_start", "player_id", "stack(2, asked_at, false, ends_at, true) AS (at, is_end)")
     )
-    facts = performances.selectExpr("player_id", *MATCH_ORDER, f"{exact('player_perf')} AS scored", "1 AS played")
-    so_far = as_of(probes, facts, ["player_id"], ("at", "request_id"), MATCH_ORDER, games=Total("played"), total=Total("scored"))
+    facts = performances.select("player_id", *MATCH_ORDER, exact("player_perf").alias("scored"))
+    so_far = {"games": Total("int(scored IS NOT NULL)"), "total": Total("scored")}
     scored = materialize(
-        so_far.groupBy("request_id", "week_start")
+        as_of(probes, facts, ["player_id"], ("at", "request_id"), MATCH_ORDER, **so_far)
+        .groupBy("request_id", "week_start")
         .agg(
             F.expr("sum(IF(is_end, games, -games)) AS n_appearances"),
             F.expr("double(sum(IF(is_end, total, -total))) AS points"),

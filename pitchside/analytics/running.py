@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchside.analytics.career import PASS_COUNTS
 from pitchside.analytics.counters import MATCH_PLAYER
 from pitchside.analytics.events import once, with_marks
-from pitchside.analytics.register import of_known_players, with_profile
+from pitchside.analytics.register import with_profile
 from pitchside.functions.events import DUEL, FREE_KICK, PASS, increment
 from pitchside.functions.metrics import duel_efficiency, free_kick_efficiency, pass_accuracy
 from pitchside.operators.scan import OrderedGroups, Total
@@ -34,13 +34,25 @@ class RunningMetric:
 
 
 PASS_ACCURACY = RunningMetric(
-    "pass_acc", PASS, ("player_id",), dict(zip(PASS_COUNTS, ("anp", "akp", "normal_passes", "kp"))), pass_accuracy
+    name="pass_acc",
+    event_code=PASS,
+    keys=("player_id",),
+    counts=dict(zip(PASS_COUNTS, ("anp", "akp", "normal_passes", "kp"), strict=True)),
+    formula=pass_accuracy,
 )
 DUEL_EFFICIENCY = RunningMetric(
-    "duel_eff", DUEL, MATCH_PLAYER, {name: name for name in ("dwc", "dnc", "total_duels")}, duel_efficiency
+    name="duel_eff",
+    event_code=DUEL,
+    keys=MATCH_PLAYER,
+    counts={name: name for name in ("dwc", "dnc", "total_duels")},
+    formula=duel_efficiency,
 )
 FREE_KICK_EFFICIENCY = RunningMetric(
-    "fkick_eff", FREE_KICK, MATCH_PLAYER, {name: name for name in ("eff_k", "penalty", "total_kicks")}, free_kick_efficiency
+    name="fkick_eff",
+    event_code=FREE_KICK,
+    keys=MATCH_PLAYER,
+    counts={name: name for name in ("eff_k", "penalty", "total_kicks")},
+    formula=free_kick_efficiency,
 )
 
 
@@ -50,21 +62,24 @@ def running_counts(
     """Add the counts as they stand after each marked event. A count that is a column already starts from it."""
     raised = {f"raised_{name}": Total(increment(counter)) for name, counter in counts.items()}
     opening = {name: f"coalesce({name}, 0)" if name in events.columns else "0" for name in counts}
-    scanned = OrderedGroups.of(events, keys, order, sizes).scan(**raised).rows()
-    return scanned.withColumns({name: F.expr(f"{start} + raised_{name}") for name, start in opening.items()}).drop(*raised)
+    standing = {name: f"{start} + raised_{name}" for name, start in opening.items()}
+    return OrderedGroups.of(events, keys, order, sizes).scan(**raised).derive(**standing).rows().drop(*raised)
 
 
 def _trace(metric: RunningMetric, events: DataFrame, players: DataFrame) -> DataFrame:
     delivered = events.where(f"event_code = {metric.event_code} AND player_id IS NOT NULL")
     opening = [name for name in metric.counts if name in PASS_COUNTS]
-    known = with_profile(once(with_marks(delivered), *MATCH_PLAYER, "ts", "marks"), players, *opening, sizes=delivered)
+    marked = once(with_marks(delivered, list(metric.counts.values())), *MATCH_PLAYER, "ts", "marks")
+    known = with_profile(marked, players, *opening, sizes=delivered)
     counted = running_counts(known, metric.keys, ["ts", "event_id"], metric.counts, delivered)
     return counted.withColumn(metric.name, metric.value())
 
 
 def running_pass_accuracy(events: DataFrame, players: DataFrame) -> DataFrame:
     """Career pass counts and accuracy after every pass, starting from the register's opening values."""
-    return _trace(PASS_ACCURACY, events, players).select("event_id", "player_id", "match_id", "ts", *PASS_COUNTS, "pass_acc")
+    return _trace(PASS_ACCURACY, events, players).select(
+        "event_id", "player_id", "match_id", "ts", *PASS_COUNTS, "pass_acc"
+    )
 
 
 def running_duel_efficiency(events: DataFrame, players: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ All rows about one match come from a single header row, so groups keyed by match
 They also keep the partitioning of `first_headers`, which is the only shuffle here.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.parsing import integer
@@ -95,8 +95,12 @@ def substitutions(matches: DataFrame) -> DataFrame:
     )
 
 
+def team_of() -> Column:
+    """An aggregate over one match's participants: the map from player to team, so that events need only one join."""
+    return F.expr("map_from_entries(collect_list((player_id, team_id))) AS team_of")
+
+
 def rosters(matches: DataFrame) -> DataFrame:
-    """One row per match with the map `team_of` from participant to team, so that events need only one join."""
-    team_of = F.expr("map_from_entries(collect_list((player_id, team_id))) AS team_of")
-    teams = participants(matches).groupBy("match_id").agg(team_of)
+    """One row per match, even one that names nobody, with the map `team_of`."""
+    teams = participants(matches).groupBy("match_id").agg(team_of())
     return matches.select("match_id", "header_no", "kickoff").join(teams, "match_id", "left")

@@ -1,12 +1,13 @@
 """Reports about teams in their matches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.counters import MATCH_PLAYER, count_marks
 from pitchside.analytics.events import once, with_marks
 from pitchside.analytics.register import of_known_players, with_team_name
-from pitchside.analytics.sheets import participants, substitutions
+from pitchside.analytics.sheets import participants, substitutions, team_of
+from pitchside.files import materialize
 from pitchside.functions.events import COUNTERS, sums
 from pitchside.functions.metrics import efficiencies, pass_accuracy
 from pitchside.functions.utc import minutes_between
@@ -14,6 +15,9 @@ from pitchside.operators.joins import lookup
 
 IMPACT_MINUTES = 15
 
+_PASSING = ("anp", "akp", "normal_passes", "kp")
+_TEAM_MINUTE = ["match_id", "team_id", "minute"]
+
 
 def team_match_report(appearances: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's ratios, goals, fouls, mean performance and best player in each match."""
@@ -36,36 +40,40 @@ def team_match_report(appearances: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def _counts_per_team_minute(events: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Events, shots and passes of each team's registered participants in each minute of a match."""
+    counters = ("shots", *_PASSING)
+    listed = of_known_players(participants(matches), players).groupBy("match_id", "kickoff").agg(team_of())
+    marked = once(with_marks(events, counters), *MATCH_PLAYER, "ts", "marks")
+    placed = lookup(marked, materialize(listed), ["match_id"], sizes=events).withColumns(
+        {"team_id": F.expr("team_of[player_id]"), "minute": minutes_between("kickoff", "ts")}
+    )
+    return count_marks(placed, _TEAM_MINUTE, counters)
+
+
 def substitution_impact(events: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
     """A team's events, shots and pass accuracy in the quarter hours before and after each substitution.
 
     Substitutions fall on whole match minutes, so events are summed per minute and the periods are equi-joined.
     """
-    passing = ("anp", "akp", "normal_passes", "kp")
-    listed = of_known_players(participants(matches).select(*MATCH_PLAYER, "team_id", "kickoff"), players)
-    played = lookup(once(with_marks(events), *MATCH_PLAYER, "ts", "marks"), listed, MATCH_PLAYER, sizes=events)
-    team_minute = ["match_id", "team_id", "minute"]
-    per_minute = count_marks(played.withColumn("minute", minutes_between("kickoff", "ts")), team_minute, ("shots", *passing))
-
     substitution = ("match_id", "team_id", "sub_no", "sub_minute")
     minutes = f"explode(sequence(sub_minute - {IMPACT_MINUTES}L, sub_minute + {IMPACT_MINUTES - 1}L)) AS minute"
     periods = {"before": "minute < sub_minute", "after": "minute >= sub_minute"}
-    totals = (
+
+    def total(counter: str, period: str) -> Column:
+        return F.expr(f"coalesce(sum({counter}) FILTER (WHERE {periods[period]}), 0)")
+
+    def accuracy(period: str) -> Column:
+        return pass_accuracy(*[total(counter, period) for counter in _PASSING])
+
+    return (
         substitutions(matches)
         .selectExpr(*substitution, minutes)
-        .join(per_minute, team_minute, "left")
+        .join(_counts_per_team_minute(events, matches, players), _TEAM_MINUTE, "left")
         .groupBy(*substitution)
         .agg(
-            *[
-                F.expr(f"coalesce(sum({name}) FILTER (WHERE {within}), 0) AS {name}_{period}")
-                for name in ("n_events", "shots", *passing)
-                for period, within in periods.items()
-            ]
+            *[total("n_events", period).alias(f"events_{period}") for period in periods],
+            *[total("shots", period).alias(f"shots_{period}") for period in periods],
+            *[accuracy(period).alias(f"pass_acc_{period}") for period in periods],
         )
     )
-    return totals.select(
-        *substitution,
-        *[F.col(f"n_events_{period}").alias(f"events_{period}") for period in periods],
-        *[f"shots_{period}" for period in periods],
-        *[pass_accuracy(*[F.col(f"{name}_{period}") for name in passing]).alias(f"pass_acc_{period}") for period in periods],
-    )

@@ -4,6 +4,8 @@ The rules are evaluated once, next to the scan, into one integer per event (`mar
 counter that the event raises. Shuffles and streaming state then carry that integer instead of tag lists.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +38,9 @@ def _has(tag: int) -> str:
     return f"(array_contains(tag_ids, {tag}) IS TRUE)"
 
 
-# Counter -> (event code, condition on tags and sub-code).
+# Counter -> (event code, condition on tags and sub-code). Passes are inaccurate (np), key (kp), accurate but not
+# key (anp), or accurate and key (akp). Duels are won (dwc), neutral (dnc) or lost (dlc). eff_k counts effective
+# free kicks, sot_goal goals from shots, and mfoul fouls.
 _MATCH_RULES = {
     "np": (PASS, f"{_has(INACCURATE)} AND NOT {_has(ACCURATE)}"),
     "kp": (PASS, f"{_has(KEY_PASS)} AND ({_has(ACCURATE)} OR NOT {_has(INACCURATE)})"),
@@ -58,7 +62,9 @@ _MATCH_RULES = {
 }
 _RULES = {**_MATCH_RULES, "passes": (PASS, "true"), "duels": (DUEL, "true")}
 
+# The counters published per match and player, and those with the plain counts of passes and duels added.
 COUNTERS = tuple(_MATCH_RULES)
+ALL_COUNTERS = tuple(_RULES)
 
 # Further counters, each the sum of rules that exclude one another.
 _COMBINED = {
@@ -70,20 +76,25 @@ _COMBINED = {
 _BITS = {name: 1 << position for position, name in enumerate(_RULES)}
 
 
+def _rule_names(counter: str) -> tuple[str, ...]:
+    return _COMBINED.get(counter, (counter,))
+
+
 def counts_as(counter: str) -> str:
     """A SQL condition on `event_code`, `sub_event_code` and `tag_ids`: the event raises the counter."""
-    rules = [_RULES[name] for name in _COMBINED.get(counter, [counter])]
+    rules = [_RULES[name] for name in _rule_names(counter)]
     return " OR ".join(f"(event_code = {code} AND ({condition}))" for code, condition in rules)
 
 
-def marks() -> Column:
-    """All the counters that an event raises, as the bits of one integer."""
-    return F.expr(" | ".join(f"IF({counts_as(name)}, {bit}, 0)" for name, bit in _BITS.items())).alias("marks")
+def marks(counters: Iterable[str] = ALL_COUNTERS) -> Column:
+    """Those of the counters that an event raises, as the bits of one integer. Tags are read only if they matter."""
+    names = dict.fromkeys(name for counter in counters for name in _rule_names(counter))
+    return F.expr(" | ".join(f"IF({counts_as(name)}, {_BITS[name]}, 0)" for name in names) or "0").alias("marks")
 
 
 def raises(counter: str) -> str:
     """The same condition as `counts_as`, read from `marks`."""
-    return f"((marks & {sum(_BITS[name] for name in _COMBINED.get(counter, [counter]))}) != 0)"
+    return f"((marks & {sum(_BITS[name] for name in _rule_names(counter))}) != 0)"
 
 
 def increment(counter: str) -> str:

@@ -97,6 +97,6 @@ def best_first(score: str, tie_break: str) -> list[Column]:
     return [F.round(score, 9).desc(), F.col(tie_break)]
 
 
-def exact(value: str) -> str:
-    """A SQL cast to fixed point, in which differences of long running sums lose no digits."""
-    return f"CAST({value} AS DECIMAL(37, 18))"
+def exact(column: str) -> Column:
+    """A double in fixed point, in which differences of long running sums lose no digits."""
+    return F.col(column).cast("decimal(37, 18)")

@@ -56,7 +56,10 @@ def season_summary(store: Store) -> DataFrame:
         .groupBy("player_id")
         .agg(F.count("*").alias("partners"), F.avg("chemistry").alias("mean_chemistry"))
     )
-    summary = store.read(RATED_PROFILES).join(played, "player_id", "left").join(met, "player_id", "left")
-    return summary.fillna(0, ["n_matches", "partners"]).select(
-        "player_id", "goals", "fouls", "pass_acc", "duel_eff", "n_matches", "mean_perf", "rating", "partners", "mean_chemistry"
+    return (
+        store.read(RATED_PROFILES)
+        .join(played, "player_id", "left")
+        .select("player_id", "goals", "fouls", "pass_acc", "duel_eff", "n_matches", "mean_perf", "rating")
+        .join(met, "player_id", "left")
+        .fillna(0, ["n_matches", "partners"])
     )

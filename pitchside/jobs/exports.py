@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pitchside.analytics.register import opening_profiles
 from pitchside.files import materialize
 from pitchside.sources.exports import accepted_records, parse_export, rejected_lines
-from pitchside.sources.schemas import LINES, PERSONAL_DETAILS, PROFILE, TEAM, ddl
+from pitchside.sources.schemas import CAREER_FIGURES, LINES, PERSONAL_DETAILS, PROFILE, TEAM, ddl
 from pitchside.sources.store import Store, Table, Transaction
 
 PROFILES = Table("profiles", ddl(PROFILE), ("player_id",))
@@ -17,7 +17,10 @@ REJECTED_TEAM_LINES = Table("rejected_team_lines", f"{LINES}, reason string")
 LAST_MERGE = Table("last_merge", f"{ddl(PROFILE)}, merge_action string", ("player_id",))
 
 
-def _accept(tables: Transaction, lines: DataFrame, fields: Mapping[str, str], id_field: str, rejects: Table) -> DataFrame:
+def _accept(
+    tables: Transaction, lines: DataFrame, fields: Mapping[str, str], id_field: str, rejects: Table
+) -> DataFrame:
+    """Put the export's unusable lines in `rejects`, and return one record per id from the others."""
     parsed = materialize(parse_export(lines, fields, id_field))
     tables.replace(rejects, rejected_lines(parsed))
     return accepted_records(parsed, id_field)
@@ -44,11 +47,11 @@ def load_register(store: Store, players: DataFrame) -> None:
 def changed_profiles(stored: DataFrame, exported: DataFrame) -> DataFrame:
     """The profiles that an export adds or alters. It alters personal details, and never career figures."""
     same_details = " AND ".join(f"{name} <=> stored.{name}" for name in PERSONAL_DETAILS)
-    merged = [name if name in PERSONAL_DETAILS else f"IF(stored IS NULL, {name}, stored.{name}) AS {name}" for name in PROFILE]
+    kept = [f"IF(stored IS NULL, {name}, stored.{name}) AS {name}" for name in (*CAREER_FIGURES, "rating")]
     return (
         exported.join(stored.selectExpr("player_id", "struct(*) AS stored"), "player_id", "left")
         .where(f"stored IS NULL OR NOT ({same_details})")
-        .selectExpr(*merged, "IF(stored IS NULL, 'inserted', 'updated') AS merge_action")
+        .selectExpr("player_id", *PERSONAL_DETAILS, *kept, "IF(stored IS NULL, 'inserted', 'updated') AS merge_action")
     )
 
 
@@ -56,7 +59,7 @@ def merge_players(store: Store, lines: DataFrame) -> None:
     """Upsert a player export into the profile table. Only new and altered profiles are written."""
     with store.transaction() as tables:
         exported = _accept(tables, lines, PROFILE, "player_id", REJECTED_PLAYER_LINES)
-        tables.add(PROFILES, tables.replace(LAST_MERGE, changed_profiles(tables.read(PROFILES), exported)))
+        tables.replace(LAST_MERGE, changed_profiles(tables.read(PROFILES), exported), also_into=PROFILES)
 
 
 def merge_report(store: Store) -> DataFrame:

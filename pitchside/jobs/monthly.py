@@ -2,20 +2,24 @@
 
 A load needs the stored tables and the month's own data, nothing earlier. Each month is one commit that
 also records the month as loaded, so a run resumes after the last one and no month is applied twice.
+While a season is under way, pass today's date as `until` to leave the unfinished month for a later run.
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.career import CAREER_SCHEMA, advance_careers, opening_careers
 from pitchside.analytics.chemistry import PAIR, advance_chemistry, chemistry_terms
-from pitchside.analytics.counters import count_events
-from pitchside.analytics.ratings import latest_ratings, rating_history
+from pitchside.analytics.counters import MATCH_PLAYER, count_events
+from pitchside.analytics.ratings import appearances, latest_ratings, rating_history
+from pitchside.analytics.sheets import participants
 from pitchside.files import materialize, scratch_scope
 from pitchside.functions.utc import month_start
+from pitchside.operators.joins import lookup
+from pitchside.season import Season
 from pitchside.sources.store import Store, Table, Transaction
 
 CAREERS = Table("careers", CAREER_SCHEMA, ("player_id",))
@@ -26,13 +30,28 @@ CHEMISTRY_VERSIONS = Table(
     "chemistry_versions", f"{CHEMISTRY.schema}, load_month date, new_meetings bigint, chemistry_before double"
 )
 
+# The entries of a store's progress that list the months loaded.
+CAREER_MONTHS = "career_months"
+CHEMISTRY_MONTHS = "chemistry_months"
 
-def _load_months(store: Store, ledger: str, rows: DataFrame, load: Callable[[Transaction, date, DataFrame], None]) -> None:
-    """Call `load` for each `load_month` of the rows that comes after the last one in the ledger."""
-    loaded = store.progress.get(ledger, [])
+
+def _is_due(time: str, loaded: list[str], until: date | None) -> Column:
+    """Whether a time lies after the loaded months and before the month of `until`, as bounds that reach the scan."""
+    due = F.lit(True)
+    if loaded:
+        last = date.fromisoformat(loaded[-1])
+        due &= F.col(time) >= datetime(last.year + last.month // 12, last.month % 12 + 1, 1, tzinfo=UTC)
+    if until:
+        due &= F.col(time) < datetime(until.year, until.month, 1, tzinfo=UTC)
+    return due
+
+
+def _load_months(
+    store: Store, ledger: str, rows: DataFrame, load: Callable[[Transaction, date, DataFrame], None]
+) -> None:
+    """Call `load` for each `load_month` of the rows in turn, and commit it together with its entry in the ledger."""
     with scratch_scope(store.spark):
-        pending = rows.where(F.col("load_month") > date.fromisoformat(loaded[-1])) if loaded else rows
-        by_month = materialize(pending.hint("rebalance", "load_month"), "load_month")
+        by_month = materialize(rows.hint("rebalance", "load_month"), "load_month")
         for (month,) in sorted(by_month.select("load_month").distinct().collect()):
             with store.transaction() as tables:
                 load(tables, month, by_month.where(F.col("load_month") == month))
@@ -42,28 +61,35 @@ def _load_months(store: Store, ledger: str, rows: DataFrame, load: Callable[[Tra
 def _load_careers(tables: Transaction, month: date, counters: DataFrame) -> None:
     advanced = advance_careers(tables.read(CAREERS), counters, "n_events", how="inner")
     versions = advanced.withColumnRenamed("n_events", "new_events").withColumn("load_month", F.lit(month))
-    tables.add(CAREERS, tables.add(CAREER_VERSIONS, versions))
+    tables.add(CAREER_VERSIONS, versions, also_into=CAREERS)
+
 
+def load_career_months(store: Store, season: Season, until: date | None = None) -> None:
+    """Add whole months of events, by the time they were received, to the careers, and keep each version.
 
-def load_career_months(store: Store, events: DataFrame, players: DataFrame) -> None:
-    """Add whole months of events, by the time they were received, to the careers, and keep each version."""
-    if not store.has(CAREERS):
-        with store.transaction() as tables:
-            tables.replace(CAREERS, opening_careers(players))
+    Players who have joined the register since the last run start from their opening figures.
+    """
+    with store.transaction() as tables:
+        tables.add(CAREERS, opening_careers(season.players).join(tables.read(CAREERS), "player_id", "left_anti"))
+    events = season.events.where(_is_due("received_at", store.progress.get(CAREER_MONTHS, []), until))
     counters = count_events(events.withColumn("load_month", month_start("received_at")), ["load_month", "player_id"])
-    _load_months(store, "career_months", counters, _load_careers)
+    _load_months(store, CAREER_MONTHS, counters, _load_careers)
 
 
 def _load_chemistry(tables: Transaction, month: date, performances: DataFrame) -> None:
     history = materialize(rating_history(performances, standing=tables.read(RATINGS)))
     tables.add(RATINGS, latest_ratings(history))
-    versions = advance_chemistry(tables.read(CHEMISTRY), chemistry_terms(history)).withColumn("load_month", F.lit(month))
-    tables.add(CHEMISTRY, tables.add(CHEMISTRY_VERSIONS, versions))
+    advanced = advance_chemistry(tables.read(CHEMISTRY), chemistry_terms(history))
+    tables.add(CHEMISTRY_VERSIONS, advanced.withColumn("load_month", F.lit(month)), also_into=CHEMISTRY)
 
 
-def load_chemistry_months(store: Store, appearances: DataFrame) -> None:
+def load_chemistry_months(store: Store, season: Season, until: date | None = None) -> None:
     """Apply whole months of matches, by kickoff, to ratings and chemistry, and log every pair's change."""
-    performances = appearances.select(
-        "match_id", "player_id", "team_id", "kickoff", "player_perf", month_start("kickoff").alias("load_month")
+    loaded = store.progress.get(CHEMISTRY_MONTHS, [])
+    matches, events = season.matches.where(_is_due("kickoff", loaded, until)), season.events
+    if loaded:
+        events = lookup(events, matches.select("match_id"), ["match_id"], "left_semi")
+    performances = appearances(participants(matches), count_events(events, MATCH_PLAYER), season.players).select(
+        *MATCH_PLAYER, "team_id", "kickoff", "player_perf", month_start("kickoff").alias("load_month")
     )
-    _load_months(store, "chemistry_months", performances, _load_chemistry)
+    _load_months(store, CHEMISTRY_MONTHS, performances, _load_chemistry)

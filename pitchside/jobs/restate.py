@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.counters import MATCH_PLAYER, count_events
-from pitchside.analytics.events import once
 from pitchside.analytics.ratings import appearances, rating_history
 from pitchside.files import materialize
 from pitchside.functions.events import is_late
@@ -20,15 +19,24 @@ LAST_RESTATEMENT = Table(
 )
 
 
-def _performances(season: Season, events: DataFrame) -> DataFrame:
-    scored = appearances(season.participants, count_events(events, MATCH_PLAYER), season.players)
-    return scored.select(*MATCH_PLAYER, "team_id", "kickoff", "player_perf")
+def _scored(season: Season, listed: DataFrame, events: DataFrame) -> DataFrame:
+    return appearances(listed, count_events(events, MATCH_PLAYER), season.players)
 
 
 def rate_provisionally(store: Store, season: Season) -> None:
     """Store the rating history that the season's events give without the late ones."""
     with store.transaction() as tables:
-        tables.replace(RATING_HISTORY, rating_history(materialize(_performances(season, season.events.where(~is_late())))))
+        scored = _scored(season, season.participants, season.events.where(~is_late()))
+        performances = materialize(scored.select(*MATCH_PLAYER, "team_id", "kickoff", "player_perf"))
+        tables.replace(RATING_HISTORY, rating_history(performances))
+
+
+def _rescored(season: Season) -> DataFrame:
+    """The appearances that have `late_events`, with the `player_perf` that all their events give."""
+    late = materialize(count_events(season.events.where(is_late()), MATCH_PLAYER, counters=()))
+    listed = season.participants.join(late.withColumnRenamed("n_events", "late_events"), list(MATCH_PLAYER))
+    scored = _scored(season, listed, lookup(season.events, late, MATCH_PLAYER, "left_semi"))
+    return materialize(scored.select(*MATCH_PLAYER, "late_events", "player_perf"))
 
 
 def restate_ratings(store: Store, season: Season) -> None:
@@ -38,13 +46,9 @@ def restate_ratings(store: Store, season: Season) -> None:
     onward are written.
     """
     with store.transaction() as tables:
-        late = once(season.events.where(is_late()), *MATCH_PLAYER).groupBy(*MATCH_PLAYER).agg(F.count("*").alias("late_events"))
-        late = materialize(late)
-        rescored = _performances(season, lookup(season.events, late, MATCH_PLAYER, "left_semi")).join(late, list(MATCH_PLAYER))
-
-        stored = tables.read(RATING_HISTORY)
+        stored, rescored = tables.read(RATING_HISTORY), _rescored(season)
         restarts = materialize(
-            stored.join(late, list(MATCH_PLAYER))
+            stored.join(rescored, list(MATCH_PLAYER), "left_semi")
             .groupBy("player_id")
             .agg(F.min("match_no").alias("restart_no"), F.min_by("prev_rating", "match_no").alias("rating"))
         )
@@ -53,9 +57,10 @@ def restate_ratings(store: Store, season: Season) -> None:
             .where("match_no >= restart_no")
             .withColumnsRenamed({"player_perf": "provisional_perf", "rating": "provisional_rating"})
             .drop("match_no", "prev_rating", "delta")
-            .join(rescored.drop("team_id", "kickoff"), list(MATCH_PLAYER), "left")
+            .join(rescored, list(MATCH_PLAYER), "left")
             .withColumn("player_perf", F.coalesce("player_perf", "provisional_perf"))
             .fillna({"late_events": 0})
         )
-        restated = rating_history(affected, standing=restarts).withColumn("match_no", F.expr("restart_no + match_no - 1"))
-        tables.add(RATING_HISTORY, tables.replace(LAST_RESTATEMENT, restated))
+        rerated = rating_history(affected, standing=restarts)
+        restated = rerated.withColumn("match_no", F.expr("restart_no + match_no - 1"))
+        tables.replace(LAST_RESTATEMENT, restated, also_into=RATING_HISTORY)

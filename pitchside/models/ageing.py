@@ -1,6 +1,6 @@
 """How ratings change with age."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.analytics.register import ROLES, with_profile
@@ -25,8 +25,9 @@ def age_curves(history: DataFrame, players: DataFrame) -> DataFrame:
     )
     role = Window.partitionBy("player_role")
 
-    def projection(value: str, basis: str):
-        return F.try_divide(F.expr(f"sum(n * ({value}) * {basis})").over(role), F.expr(f"sum(n * {basis} * {basis})").over(role))
+    def projection(value: str, basis: str) -> Column:
+        along, length = F.expr(f"sum(n * ({value}) * {basis})"), F.expr(f"sum(n * {basis} * {basis})")
+        return F.try_divide(along.over(role), length.over(role))
 
     fitted = (
         ages.withColumns({"mean_x": projection("x", "1"), "level": projection("y", "1")})

@@ -22,7 +22,8 @@ def class_probabilities(
     """
     class_no = F.array_position(F.lit(list(classes)), F.col(label)) - 1
     prior = training.sparkSession.range(len(classes), numPartitions=1).select("id", *[F.lit(0.0) for _ in features])
-    examples = training.select(class_no.alias("label"), *features).union(prior).select("label", feature_vector(features))
-    model = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4).fit(examples)
+    examples = training.select(class_no.alias("label"), *features).union(prior)
+    regression = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4)
+    model = regression.fit(examples.select("label", feature_vector(features)))
     scored = model.transform(cases.select("*", feature_vector(features)))
     return scored.select(*cases.columns, vector_to_array("probability").alias("probabilities"))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.analytics.chemistry import prematch_strength
+from pitchside.analytics.ratings import opponents_mean
 from pitchside.analytics.sheets import team_sheets
 from pitchside.files import materialize
-from pitchside.functions.metrics import START_CHEMISTRY, START_RATING, ratio
+from pitchside.functions.metrics import START_CHEMISTRY, START_RATING
 from pitchside.models.fitting import class_probabilities, feature_vector
 from pitchside.operators.scan import OrderedGroups, Total
 
@@ -41,13 +42,11 @@ def starter_form(history: DataFrame) -> DataFrame:
 
 def forecast_performances(history: DataFrame, cut_off: datetime = CUT_OFF) -> DataFrame:
     """Each starter's performance from the cut-off on, beside its forecast by ridge regression."""
-    match, team = Window.partitionBy("match_id"), Window.partitionBy("match_id", "team_id")
-    opponent_form = ratio(
-        F.sum("form").over(match) - F.sum("form").over(team),
-        F.count("*").over(match) - F.count("*").over(team),
-        otherwise=START_RATING,
-    )
-    cases = materialize(starter_form(history).withColumns({"team_form": F.avg("form").over(team), "opponent_form": opponent_form}))
+    surroundings = {
+        "team_form": F.avg("form").over(Window.partitionBy("match_id", "team_id")),
+        "opponent_form": opponents_mean("form", otherwise=START_RATING),
+    }
+    cases = materialize(starter_form(history).repartition("match_id").withColumns(surroundings))
     training = cases.where(F.col("kickoff") < cut_off)
     lowest, highest = training.agg(F.min("player_perf"), F.max("player_perf")).first()
     if lowest == highest:
@@ -55,10 +54,12 @@ def forecast_performances(history: DataFrame, cut_off: datetime = CUT_OFF) -> Da
     else:
         examples = training.select(feature_vector(_PERFORMANCE_FEATURES), "player_perf")
         model = LinearRegression(labelCol="player_perf", regParam=0.001, solver="normal").fit(examples)
-        terms = [F.col(name) * float(weight) for name, weight in zip(_PERFORMANCE_FEATURES, model.coefficients)]
+        weights = zip(_PERFORMANCE_FEATURES, model.coefficients.toArray().tolist(), strict=True)
+        terms = [F.col(name) * weight for name, weight in weights]
         # Rounding removes the last digits, which depend on the order in which tasks finish.
         forecast = F.round(sum(terms, F.lit(model.intercept)), 9)
-    return cases.where(F.col("kickoff") >= cut_off).select("match_id", "player_id", "player_perf", forecast.alias("predicted_perf"))
+    later = cases.where(F.col("kickoff") >= cut_off)
+    return later.select("match_id", "player_id", "player_perf", forecast.alias("predicted_perf"))
 
 
 def _fixtures(history: DataFrame, matches: DataFrame) -> DataFrame:
@@ -87,4 +88,5 @@ def forecast_outcomes(history: DataFrame, matches: DataFrame, cut_off: datetime
         scored = later.withColumn("probabilities", F.lit([1 / len(OUTCOMES)] * len(OUTCOMES)))
     else:
         scored = class_probabilities(training, later, _OUTCOME_FEATURES, "outcome", OUTCOMES)
-    return scored.selectExpr("match_id", "outcome", *[f"probabilities[{no}] AS p_{name}" for no, name in enumerate(OUTCOMES)])
+    chances = [f"probabilities[{no}] AS p_{name}" for no, name in enumerate(OUTCOMES)]
+    return scored.selectExpr("match_id", "outcome", *chances)

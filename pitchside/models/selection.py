@@ -14,12 +14,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.analytics.register import FORMATION, ROLES, places_for_role, with_profile
+from pitchside.analytics.register import FORMATION, ROLES, places_for_role, profiles
 from pitchside.files import materialize
 from pitchside.functions.metrics import START_CHEMISTRY
-from pitchside.operators.graph import at_both_ends
 from pitchside.operators.joins import lookup
-from pitchside.operators.pairs import both_directions
+from pitchside.operators.pairs import at_both_ends, both_directions
 from pitchside.operators.picks import top_per_key
 
 PLAYERS = sum(FORMATION.values())
@@ -53,8 +52,10 @@ def _climb(short_list: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
     return short_list[_CANDIDATE].assign(merit=merit, strength=strength)[picked]
 
 
-def _pairs_within(pairs: DataFrame, players: DataFrame) -> DataFrame:
-    teams = at_both_ends(pairs.select("p1", "p2", "bonus"), players.selectExpr("player_id AS node", "team_id"), "team_id")
+def _club_pairs(pairs: DataFrame, players: DataFrame) -> DataFrame:
+    """The pairs of which both are among the players and belong to the same club."""
+    nodes = players.selectExpr("player_id AS node", "team_id")
+    teams = at_both_ends(pairs.select("p1", "p2", "bonus"), nodes, "team_id")
     return teams.where("team_id1 = team_id2").selectExpr("team_id1 AS team_id", "p1", "p2", "bonus")
 
 
@@ -77,8 +78,9 @@ def _challengers(squads: DataFrame, elevens: DataFrame, pairs: DataFrame, per_ro
         filter(holders, holder -> holder.player_role = player_role),
         holder -> holder.merit + coalesce(bonus_with[holder.player_id], 0)))""")
     others = squads.join(elevens, "player_id", "left_anti").join(ties, "player_id", "left")
+    tried = lookup(others, holders, ["team_id"], sizes=squads).withColumn("gain", gain)
     # Twice the search's threshold, so that rounding cannot send back a swap that the search will refuse.
-    gaining = lookup(others, holders, ["team_id"], sizes=squads).withColumn("gain", gain).where(F.col("gain") > 2 * LEAST_GAIN)
+    gaining = tried.where(F.col("gain") > 2 * LEAST_GAIN)
     return top_per_key(gaining, ["team_id", "player_role"], [F.desc("gain"), "player_id"], per_role).select(*_CANDIDATE)
 
 
@@ -86,14 +88,15 @@ def best_elevens(
     ratings: DataFrame, chemistry: DataFrame, players: DataFrame, per_role: int = SHORT_LIST_PER_ROLE
 ) -> DataFrame:
     """A 4-4-2 for each club that no single swap improves and that is no weaker than its best-rated players."""
-    rated = with_profile(ratings.where("team_id IS NOT NULL"), players, "player_role")
+    rated = ratings.where("team_id IS NOT NULL").join(profiles(players, "player_role"), "player_id")
     squads = materialize(rated.where(F.col("player_role").isin(*ROLES)).select(*_CANDIDATE))
-    pairs = materialize(_pairs_within(chemistry.withColumn("bonus", (F.col("chemistry") - START_CHEMISTRY) / PAIRS), squads))
+    bonuses = chemistry.select("p1", "p2", ((F.col("chemistry") - START_CHEMISTRY) / PAIRS).alias("bonus"))
+    pairs = materialize(_club_pairs(materialize(bonuses), squads))
 
     settled = []
     short_lists = _best_rated(squads, per_role)
     while True:
-        grouped = short_lists.groupBy("team_id").cogroup(_pairs_within(pairs, short_lists).groupBy("team_id"))
+        grouped = short_lists.groupBy("team_id").cogroup(_club_pairs(pairs, short_lists).groupBy("team_id"))
         elevens = materialize(grouped.applyInPandas(_climb, _PICKED))
         challengers = materialize(_challengers(squads, elevens, pairs, per_role))
         settled.append(elevens.join(challengers, "team_id", "left_anti"))

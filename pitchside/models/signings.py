@@ -15,9 +15,8 @@ from pitchside.analytics.chemistry import PAIR
 from pitchside.analytics.register import with_profile
 from pitchside.files import materialize
 from pitchside.functions.metrics import best_first
-from pitchside.operators.graph import at_both_ends
 from pitchside.operators.joins import lookup
-from pitchside.operators.pairs import both_directions
+from pitchside.operators.pairs import at_both_ends, both_directions
 from pitchside.operators.picks import top_per_key
 from pitchside.operators.scan import OrderedGroups, Total
 from pitchside.session import shuffle_partitions
@@ -25,6 +24,9 @@ from pitchside.session import shuffle_partitions
 RANK = 8
 # A bias counts half once a player has met this many others.
 BIAS_PRIOR_PAIRS = 25
+
+# A vector holds two places for the mean and the biases, and then the factors.
+_LENGTH = RANK + 2
 _PAIRS_PER_BLOCK = 50_000
 
 
@@ -34,7 +36,7 @@ def pair_affinities(terms: DataFrame) -> DataFrame:
 
 
 def _dot(left: str, right: str) -> Column:
-    return F.expr(" + ".join(f"{left}[{no}] * {right}[{no}]" for no in range(RANK + 2)))
+    return F.expr(" + ".join(f"{left}[{no}] * {right}[{no}]" for no in range(_LENGTH)))
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class AffinityModel:
             f"(affinity - {mean!r}D - player1.bias - player2.bias) / {spread!r}D AS rating",
         )
         blocks = min(shuffle_partitions(affinities.sparkSession), pairs // _PAIRS_PER_BLOCK + 1)
-        als = ALS(rank=RANK, maxIter=iterations, regParam=regularisation, numUserBlocks=blocks, numItemBlocks=blocks, seed=0)
+        als = ALS(rank=RANK, maxIter=iterations, regParam=regularisation, seed=0).setNumBlocks(blocks)
         model = als.fit(both_directions(residuals, "user", "item"))
         vectors = (
             nodes.select("node", "player.*")
@@ -97,7 +99,8 @@ def recommend_signings(terms: DataFrame, ratings: DataFrame, players: DataFrame,
     """
     affinities = materialize(pair_affinities(terms))
     members = materialize(ratings.where("team_id IS NOT NULL").join(AffinityModel.fit(affinities).vectors, "player_id"))
-    squads = members.groupBy("team_id").agg(F.array(*[F.avg(F.col("seeks")[no]) for no in range(RANK + 2)]).alias("seeks"))
+    mean_seeks = F.array(*[F.avg(F.col("seeks")[no]) for no in range(_LENGTH)])
+    squads = members.groupBy("team_id").agg(mean_seeks.alias("seeks"))
 
     meetings = both_directions(affinities.select(*PAIR), "member", "player_id")
     scouted = materialize(
@@ -109,6 +112,5 @@ def recommend_signings(terms: DataFrame, ratings: DataFrame, players: DataFrame,
     outsiders = lookup(scouted, offered, ["player_id"]).where("team_id != current_team_id")
     scored = lookup(outsiders, squads, ["team_id"], sizes=scouted).withColumn("expected_gain", _dot("seeks", "offers"))
     best = top_per_key(scored.drop("seeks", "offers"), ["team_id"], best_first("expected_gain", "player_id"), count)
-    return with_profile(best, players, "player_name", "player_role").select(
-        "team_id", "place", "player_id", "player_name", "player_role", "current_team_id", "rating", "members_met", "expected_gain"
-    )
+    listed = best.select("team_id", "place", "player_id", "current_team_id", "rating", "members_met", "expected_gain")
+    return with_profile(materialize(listed), players, "player_name", "player_role")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pitchside.analytics.counters import STYLE_METRICS
 from pitchside.analytics.ratings import REGULAR_MATCHES
-from pitchside.analytics.register import ROLES, with_profile
+from pitchside.analytics.register import ROLES, profiles
 from pitchside.files import materialize
 from pitchside.functions.metrics import START_RATING
 from pitchside.models.fitting import class_probabilities, feature_vector
@@ -27,7 +27,8 @@ def similar_players(metrics: DataFrame, count: int = 5) -> DataFrame:
     """For each regular player, the players whose season metrics lie nearest to theirs."""
     regulars = metrics.where(F.col("n_actions") >= RELIABLE_ACTIONS)
     points = regulars.select(F.col("player_id").alias("id"), F.array(*STYLE_METRICS).alias("vector"))
-    return nearest_neighbours(points, count).selectExpr("id AS player_id", "place", "neighbour AS similar_id", "distance")
+    nearest = nearest_neighbours(points, count)
+    return nearest.selectExpr("id AS player_id", "place", "neighbour AS similar_id", "distance")
 
 
 def _fit_styles(players: DataFrame, styles: int) -> KMeansModel:
@@ -52,7 +53,7 @@ def _fit_styles(players: DataFrame, styles: int) -> KMeansModel:
 
 def style_clusters(metrics: DataFrame, styles: int = STYLES) -> DataFrame:
     """Each player's style, and the distance from their metrics to the mean metrics of that style."""
-    players = materialize(metrics.where(F.col("n_actions") >= SKETCHY_ACTIONS).select("player_id", "n_actions", *STYLE_METRICS))
+    players = materialize(metrics.where(F.col("n_actions") >= SKETCHY_ACTIONS))
     if players.isEmpty():
         return players.selectExpr("player_id", "n_actions", "0 AS cluster_id", "0D AS distance")
     model = _fit_styles(players, styles).setPredictionCol("cluster_id")
@@ -86,7 +87,7 @@ def classify_roles(metrics: DataFrame, players: DataFrame) -> DataFrame:
 
     Every player gets a prediction. A fifth are `held_out` of training, so that accuracy can be read off them.
     """
-    regulars = with_profile(metrics.where(F.col("n_actions") >= RELIABLE_ACTIONS), players, "player_role")
+    regulars = metrics.where(F.col("n_actions") >= RELIABLE_ACTIONS).join(profiles(players, "player_role"), "player_id")
     cases = materialize(
         regulars.select(
             "player_id",
@@ -99,5 +100,6 @@ def classify_roles(metrics: DataFrame, players: DataFrame) -> DataFrame:
     predicted = F.lit(DEFAULT_ROLE)
     if not training.isEmpty():
         cases = class_probabilities(training, cases, _ROLE_FEATURES, "known_role", ROLES)
-        predicted = F.element_at(F.lit(list(ROLES)), F.expr("int(array_position(probabilities, array_max(probabilities)))"))
+        likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)))")
+        predicted = F.element_at(F.lit(list(ROLES)), likeliest)
     return cases.select("player_id", "known_role", "held_out", predicted.alias("predicted_role"))

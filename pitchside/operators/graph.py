@@ -4,24 +4,17 @@ Joins from edges to nodes are salted or broadcast and sums per node are combined
 hub costs no more than its share of the edges. Loops write their state to the shared folder.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.files import materialize
+from pitchside.operators.components import connected_components
 from pitchside.operators.joins import SaltedFacts, lookup
-from pitchside.operators.pairs import both_directions
+from pitchside.operators.pairs import at_both_ends, both_directions
 
 STEPS_PER_CHECKPOINT = 5
 
 
-def at_both_ends(edges: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
-    """Add the `value` of the nodes (`node`, value) at either end of each edge, as value1 and value2."""
-    with_first = lookup(edges, nodes.selectExpr("node AS p1", f"{value} AS {value}1"), ["p1"])
-    return lookup(with_first, nodes.selectExpr("node AS p2", f"{value} AS {value}2"), ["p2"], sizes=edges)
-
-
 def toward_hubs(edges: DataFrame) -> DataFrame:
     """Point each edge from its end of lower degree (`tail`) to the other (`head`).
 
@@ -46,32 +39,6 @@ def triangles(edges: DataFrame) -> DataFrame:
     return closed.selectExpr("sort_array(array(a, b, c)) AS nodes", "array(ab, ac, bc) AS weights")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each node with an edge: its `component`, named after the lowest node, and the component's `size`.
-
-    Each step merges every node into the neighbour that comes first in a fresh pseudo-random order. The graph
-    shrinks by a constant share per step whatever its diameter (Bögeholz et al., "In-database connected
-    component analysis", 2020), and the loop runs until no edge is left.
-    """
-    edges = edges.select("p1", "p2")
-    merges = []
-    for step in count():
-        first = F.expr(f"IF(xxhash64({step}, p1) < xxhash64({step}, p2), p1, p2) AS leader")
-        offers = edges.select(F.explode(F.array("p1", "p2")).alias("node"), first)
-        merges.append(materialize(offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({step}, leader)) AS root"))))
-        contracted = at_both_ends(edges, merges[-1], "root").where("root1 != root2")
-        edges = materialize(contracted.selectExpr("least(root1, root2) AS p1", "greatest(root1, root2) AS p2").distinct())
-        if edges.isEmpty():
-            break
-    roots = merges.pop()
-    for merge in reversed(merges):
-        onward = lookup(merge, roots.selectExpr("node AS root", "root AS final"), ["root"], "left")
-        roots = onward.selectExpr("node", "coalesce(final, root) AS root")
-    roots = materialize(roots)
-    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, ["root"]).select("node", "component", "size")
-
-
 def weighted_degrees(edges: DataFrame) -> DataFrame:
     """For each node of edges (`p1`, `p2`, `weight`): its `degree` and the `volume` that their weights sum to."""
     arcs = both_directions(edges, "node", "other")
@@ -103,8 +70,8 @@ def _after_best_moves(edges: DataFrame, members: DataFrame, total_weight: float,
     """Let half of the nodes, so that neighbours seldom swap places, join the label that gains the most modularity."""
     arcs = both_directions(edges, "node", "other").where(f"pmod(xxhash64({step // 2}, node), 2) = {step % 2}")
     ties = lookup(arcs, members.selectExpr("node AS other", "label"), ["other"]).select("node", "label", "weight")
-    options = ties.union(members.selectExpr("node", "label", "0D")).groupBy("node", "label").agg(F.sum("weight").alias("tie"))
-    options = materialize(options)
+    staying = members.selectExpr("node", "label", "0D AS weight")
+    options = materialize(ties.union(staying).groupBy("node", "label").agg(F.sum("weight").alias("tie")))
     volumes = members.groupBy("label").agg(F.sum("volume").alias("label_volume"))
     homes = members.withColumnRenamed("label", "home")
     priced = lookup(lookup(options, volumes, ["label"]), homes, ["node"], sizes=options)

@@ -33,11 +33,9 @@ class SaltedFacts:
         # A retried task must deal its rows out the same way, so the salt rests on exact values and not on
         # doubles, whose last digits depend on the order of summation.
         exact = [field.name for field in self._facts.schema if isinstance(field.dataType, _EXACT_TYPES)]
-        salt = F.coalesce(F.pmod(F.xxhash64(*exact), F.col("_pieces")), F.lit(0))
-        facts = self._heavy.tag(self._facts).withColumn("_salt", salt).drop("_pieces")
-        every_salt = F.expr("explode(sequence(0L, coalesce(_pieces, 1) - 1))")
-        copies = self._heavy.tag(dimension).withColumn("_salt", every_salt).drop("_pieces")
-        return facts.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+        facts = self._heavy.with_pieces(self._facts).withColumn("_salt", F.pmod(F.xxhash64(*exact), "_pieces"))
+        copies = self._heavy.with_pieces(dimension).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
+        return facts.drop("_pieces").join(copies.drop("_pieces"), [*self._keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

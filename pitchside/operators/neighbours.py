@@ -45,6 +45,7 @@ def _on_curves(batches: Iterator[pd.DataFrame], curves: int, radius: float) -> I
 
 
 def _search_leaf(leaf: pd.DataFrame, count: int) -> pd.DataFrame:
+    leaf = leaf.sort_values("id")
     ids, vectors = leaf["id"].to_numpy(), np.stack(leaf["vector"])
     squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in vectors.T)
     np.fill_diagonal(squared, np.inf)
@@ -54,7 +55,9 @@ def _search_leaf(leaf: pd.DataFrame, count: int) -> pd.DataFrame:
     return pd.DataFrame({"id": np.repeat(ids, count), "neighbour": ids[nearest].ravel(), "distance": distances.ravel()})
 
 
-def nearest_neighbours(points: DataFrame, count: int, curves: int = CURVES, leaf_points: int = LEAF_POINTS) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, count: int, curves: int = CURVES, leaf_points: int = LEAF_POINTS
+) -> DataFrame:
     """For points (`id`, `vector`): `count` near `neighbour`s each, with the true Euclidean `distance` and `place`."""
     points = materialize(points.select("id", "vector"))
     length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))")
@@ -74,6 +77,6 @@ def nearest_neighbours(points: DataFrame, count: int, curves: int = CURVES, leaf
         .rows()
         .select("curve", leaf.alias("leaf"), "id", "vector")
         .groupBy("curve", "leaf")
-        .applyInPandas(lambda rows: _search_leaf(rows.sort_values("id"), count), "id bigint, neighbour bigint, distance double")
+        .applyInPandas(lambda rows: _search_leaf(rows, count), "id bigint, neighbour bigint, distance double")
     )
     return top_per_key(found.repartition("id").distinct(), ["id"], [F.round("distance", 9), "neighbour"], count)

@@ -8,22 +8,39 @@ from pitchside.operators.joins import lookup
 TILE_MEMBERS = 128
 
 
-def pairs_in_tiles(members: DataFrame, group: str, member: str, tile_members: int = TILE_MEMBERS) -> DataFrame:
-    """Every pair `p1 < p2` of a group's members, once.
+def pairs_within(
+    members: DataFrame, group: str, member: str, *carried: str, tile_members: int = TILE_MEMBERS
+) -> DataFrame:
+    """Every pair `p1 < p2` of a group's members, once. A `carried` column comes along as name1 and name2.
 
-    A large group is hashed into tiles, and each pair of tiles is a join key of its own. No task therefore
-    holds more than two tiles of one group at a time, however large the group is.
+    A large group is hashed into tiles, and each pair of tiles is a join key of its own. No join key therefore
+    holds more than two tiles of members, however large the group is.
     """
-    tile_counts = members.groupBy(group).agg(F.expr(f"ceil(count(*) / {tile_members}) AS tiles"))
-    tiled = lookup(members.select(group, member), tile_counts, [group]).selectExpr(
-        group, member, f"pmod(xxhash64({member}), tiles) AS own", "explode(sequence(0L, tiles - 1)) AS other"
-    )
-    first = tiled.selectExpr(group, f"{member} AS p1", "own AS tile1", "other AS tile2")
-    second = tiled.selectExpr(group, f"{member} AS p2", "other AS tile1", "own AS tile2")
-    return first.join(second, [group, "tile1", "tile2"]).where("p1 < p2").select(group, "p1", "p2")
+    members = members.select(group, member, *carried)
+    first, second = [
+        [group, f"{member} AS p{side}", *[f"{name} AS {name}{side}" for name in carried]] for side in (1, 2)
+    ]
+    keys = [group]
+    large = members.groupBy(group).agg(F.expr(f"ceil(count(*) / {tile_members}) AS tiles")).where("tiles > 1")
+    if not large.isEmpty():
+        members = lookup(members, large, [group], "left").fillna({"tiles": 1})
+        members = members.selectExpr(
+            "*", f"pmod(xxhash64({member}), tiles) AS own_tile", "explode(sequence(0L, tiles - 1)) AS other_tile"
+        )
+        first += ["own_tile AS tile1", "other_tile AS tile2"]
+        second += ["other_tile AS tile1", "own_tile AS tile2"]
+        keys += ["tile1", "tile2"]
+    paired = members.selectExpr(*first).join(members.selectExpr(*second).hint("shuffle_hash"), keys)
+    return paired.where("p1 < p2").drop("tile1", "tile2")
 
 
 def both_directions(pairs: DataFrame, this: str, other: str) -> DataFrame:
     """Each row of (`p1`, `p2`, ...) twice: once from the side of either member."""
     mirrored = f"inline(array((p1 AS {this}, p2 AS {other}), (p2 AS {this}, p1 AS {other})))"
     return pairs.selectExpr(mirrored, *[name for name in pairs.columns if name not in ("p1", "p2")])
+
+
+def at_both_ends(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+    """Add the `value` of the nodes (`node`, value) at either end of each pair, as value1 and value2."""
+    with_first = lookup(pairs, nodes.selectExpr("node AS p1", f"{value} AS {value}1"), ["p1"])
+    return lookup(with_first, nodes.selectExpr("node AS p2", f"{value} AS {value}2"), ["p2"], sizes=pairs)

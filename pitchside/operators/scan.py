@@ -2,22 +2,24 @@
 
 A plain window sends a whole group to one task. Here only ordinary groups go that way. Heavy groups are
 cut into blocks of consecutive rows; each block is scanned on its own, and a one-row summary per block
-carries the running value across the cuts. The rows are shuffled once either way.
+carries the running value across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchside.operators.skew import PIECES_PER_TASK, attach_bounded, find_heavy_keys
+from pitchside.files import materialize
+from pitchside.operators.skew import PIECES_PER_TASK, find_heavy_keys, join_bounded
 from pitchside.session import heavy_key_rows, shuffle_partitions
 
 MAX_BLOCKS = 16_384
 
-_BLOCK_COLUMNS = ("_is_cut", "_block")
+_BLOCK = "_block"
 _DRAWS_PER_BLOCK = 16
 _LEAST_BLOCK_ROWS = 500
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -35,12 +37,15 @@ class Total:
     inclusive: bool = True
 
     def over(self, window: WindowSpec) -> Column:
+        """The running value within one window."""
         return F.coalesce(F.expr(f"sum({self.value})").over(_rows_so_far(window, self.inclusive)), F.lit(0))
 
     def summarize(self, order: Sequence[str]) -> Column:
+        """An aggregate that stands for a whole block."""
         return F.expr(f"sum({self.value})")
 
     def resume(self, carried: Column, local: Column) -> Column:
+        """The running value of the group, from that of the earlier blocks and that within the block."""
         return F.coalesce(carried + local, local)
 
 
@@ -52,12 +57,15 @@ class Latest:
     inclusive: bool = True
 
     def over(self, window: WindowSpec) -> Column:
+        """The running value within one window."""
         return F.expr(f"last({self.value}, true)").over(_rows_so_far(window, self.inclusive))
 
     def summarize(self, order: Sequence[str]) -> Column:
+        """An aggregate that stands for a whole block."""
         return F.expr(f"max_by({self.value}, struct({', '.join(order)})) FILTER (WHERE ({self.value}) IS NOT NULL)")
 
     def resume(self, carried: Column, local: Column) -> Column:
+        """The running value of the group, from that of the earlier blocks and that within the block."""
         return F.coalesce(local, carried)
 
 
@@ -69,23 +77,45 @@ def previous(value: str) -> Latest:
     return Latest(value, inclusive=False)
 
 
-def _block_no(rows: DataFrame, columns: Sequence[str], size: int, blocks: int) -> Column:
-    """Number about `blocks` equally full ranges of the columns, for rows of about the given `size`.
+def _in_blocks(rows: DataFrame, columns: Sequence[str], blocks: int, like: DataFrame, like_rows: int) -> DataFrame:
+    """Number the rows' blocks: ranges of the columns that cut `like`, of about `like_rows` rows, into equal shares.
 
     The bounds are drawn once and become a literal, so that every task, retried or not, cuts in the same places.
     """
     position, blocks = F.struct(*columns), min(blocks, MAX_BLOCKS)
-    drawn = rows.select(position.alias("at")).sample(min(1.0, _DRAWS_PER_BLOCK * blocks / size), seed=0)
-    every = max(1, min(_DRAWS_PER_BLOCK, size // blocks))
+    drawn = like.select(position.alias("at")).sample(min(1.0, _DRAWS_PER_BLOCK * blocks / like_rows), seed=0)
+    every = max(1, min(_DRAWS_PER_BLOCK, like_rows // blocks))
     found = drawn.agg(F.expr(f"filter(sort_array(collect_set(at)), (at, i) -> (i + 1) % {every} = 0) AS bounds"))
     text, count = found.select(F.to_json("bounds", _EXACT_JSON), F.size("bounds")).first()
     bounds = F.from_json(F.lit(text), found.schema["bounds"].dataType, _EXACT_JSON)
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(position > F.get(bounds, passed + stride - 1), passed + stride).otherwise(passed)
+    # A binary search with one projection per step, which keeps it inside generated code.
+    rows = rows.withColumn(_BLOCK, F.lit(0))
+    for power in reversed(range(count.bit_length())):
+        further = F.col(_BLOCK) + 2**power
+        rows = rows.withColumn(_BLOCK, F.when(position > F.get(bounds, further - 1), further).otherwise(F.col(_BLOCK)))
+    return rows
 
-    strides = [1 << power for power in reversed(range(max(1, count.bit_length())))]
-    return F.aggregate(F.lit(strides), F.lit(0), bisect)
+
+def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: running.over(window) for name, running in columns.items()})
+
+
+def _scan_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    block = [*keys, _BLOCK]
+    summaries = rows.groupBy(*block).agg(*[running.summarize(order).alias(name) for name, running in columns.items()])
+    earlier = {name: replace(running, value=name, inclusive=False) for name, running in columns.items()}
+    # Only a block that continues a group has anything to carry, so there is at most one row per cut.
+    carried = (
+        _scan(summaries, keys, [_BLOCK], {**earlier, "_earlier_blocks": Total("1", inclusive=False)})
+        .where("_earlier_blocks > 0")
+        .select(*block, F.struct(*columns).alias("_carried"))
+    )
+    resumed = {name: running.resume(F.col(f"_carried.{name}"), F.col(name)) for name, running in columns.items()}
+    return join_bounded(_scan(rows, block, order, columns), carried, block).withColumns(resumed).drop("_carried")
 
 
 @dataclass(frozen=True)
@@ -96,68 +126,48 @@ class OrderedGroups:
     Both constructors take as `sizes` a cheaper frame in which keys and order are spread about as in the rows.
     """
 
-    frame: DataFrame
+    parts: Sequence[DataFrame]
     keys: Sequence[str]
     order: Sequence[str]
-    has_blocks: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None) -> Self:
-        """Group the rows, and cut the heavy groups into blocks."""
+        """Group the rows. The heavy groups, which every scan reads twice, are cut into blocks and written down."""
         sizes = rows if sizes is None else sizes
         heavy = find_heavy_keys(sizes, keys)
         if heavy is None:
-            return cls(rows, keys, order)
-        is_heavy = F.col("_pieces").isNotNull()
-        block = _block_no(heavy.tag(sizes).where(is_heavy), [*keys, *order], heavy.total_rows, heavy.total_pieces)
-        blocked = heavy.tag(rows).withColumns({"_is_cut": is_heavy, "_block": F.when(is_heavy, block)})
-        return cls(blocked.drop("_pieces"), keys, order, has_blocks=True)
+            return cls([rows], keys, order)
+        blocked = _in_blocks(heavy.only(rows), [*keys, *order], heavy.total_pieces, heavy.only(sizes), heavy.total_rows)
+        return cls([heavy.without(rows), materialize(blocked)], keys, order)
 
     @classmethod
     def whole(cls, rows: DataFrame, order: Sequence[str], sizes: DataFrame | None = None) -> Self:
-        """Order all rows as one group."""
+        """Order all rows as one group, in blocks unless there are too few rows for two."""
         sizes = rows if sizes is None else sizes
         size = sizes.count()
         least_rows = min(_LEAST_BLOCK_ROWS, heavy_key_rows(rows.sparkSession))
         blocks = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), size // least_rows)
-        if blocks < 2:
-            return cls(rows, [], order)
-        blocked = rows.withColumns({"_is_cut": F.lit(True), "_block": _block_no(sizes, order, size, blocks)})
-        return cls(blocked, [], order, has_blocks=True)
+        return cls([rows if blocks < 2 else _in_blocks(rows, order, blocks, sizes, size)], [], order)
 
     def scan(self, *within: str, **columns: Running) -> Self:
-        """Add running columns, which restart wherever one of the `within` columns takes a new value.
+        """Add running columns, which a later scan may use without another shuffle of the rows.
 
-        A later scan may use the new columns, and needs no further shuffle of the rows.
+        They restart wherever one of the `within` columns, which must never fall, takes a new value.
         """
         keys = [*self.keys, *within]
-        window = Window.partitionBy(*keys, *(_BLOCK_COLUMNS if self.has_blocks else ())).orderBy(*self.order)
-        local = self.frame.withColumns({name: running.over(window) for name, running in columns.items()})
-        if not self.has_blocks:
-            return replace(self, frame=local)
-        resumed = {name: running.resume(F.col(f"_carried.{name}"), F.col(name)) for name, running in columns.items()}
-        carried = attach_bounded(local, self._carried(keys, columns), [*keys, "_block"])
-        return replace(self, frame=carried.withColumns(resumed).drop("_carried"))
+        parts = [
+            (_scan_blocks if _BLOCK in part.columns else _scan)(part, keys, self.order, columns) for part in self.parts
+        ]
+        return replace(self, parts=parts)
 
     def derive(self, **columns: str) -> Self:
         """Add or replace columns, given as SQL expressions, between two scans."""
-        return replace(self, frame=self.frame.withColumns({name: F.expr(sql) for name, sql in columns.items()}))
+        derived = {name: F.expr(sql) for name, sql in columns.items()}
+        return replace(self, parts=[part.withColumns(derived) for part in self.parts])
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
-        return self.frame.drop(*_BLOCK_COLUMNS) if self.has_blocks else self.frame
-
-    def _carried(self, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-        """The running values with which each block continues its group: at most one row per cut."""
-        summaries = (
-            self.frame.where("_is_cut")
-            .groupBy(*keys, "_block")
-            .agg(*[running.summarize(self.order).alias(name) for name, running in columns.items()])
-        )
-        across = Window.partitionBy(*keys).orderBy("_block")
-        earlier = [replace(running, value=name, inclusive=False).over(across).alias(name) for name, running in columns.items()]
-        carried = F.when(F.row_number().over(across) > 1, F.struct(*earlier))
-        return summaries.select(*keys, "_block", carried.alias("_carried")).where("_carried IS NOT NULL")
+        return reduce(DataFrame.unionByName, [part.drop(_BLOCK) for part in self.parts])
 
 
 def as_of(

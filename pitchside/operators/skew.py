@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.session import heavy_key_rows, shuffle_partitions
+from pitchside.session import broadcast_threshold, heavy_key_rows, shuffle_partitions
 
 # A key outside the heaviest 10,000 holds under a 10,000th of the rows, and takes the ordinary route.
 MAX_HEAVY_KEYS = 10_000
@@ -25,15 +25,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
-def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join, by broadcast, a table whose size does not depend on the data. Null keys match each other."""
+def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join, by broadcast, a table whose number of rows a constant bounds. Null keys match each other."""
     aliases = {key: f"_other_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_key, "left").drop(*aliases.values())
+    return rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_key, how).drop(*aliases.values())
 
 
 @dataclass(frozen=True)
@@ -45,26 +44,34 @@ class HeavyKeys:
     total_rows: int
     total_pieces: int
 
-    def tag(self, rows: DataFrame) -> DataFrame:
-        """Add the column `_pieces`, which is null for ordinary keys."""
-        return attach_bounded(rows, self.table, self.keys)
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add the column `_pieces`, which is 1 for ordinary keys."""
+        return join_bounded(rows, self.table, self.keys).fillna({"_pieces": 1})
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of the heavy keys."""
+        return join_bounded(rows, self.table, self.keys, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return join_bounded(rows, self.table, self.keys, "left_anti")
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """The keys, null included, that hold too many rows for one task; None if there are none. Runs a job."""
+    """The keys, null included, that hold too many rows for one task; None if there are none.
+
+    Unless the rows are too few to matter, this runs a job that reads their key columns and shuffles a sample.
+    """
     spark = rows.sparkSession
     limit = heavy_key_rows(spark)
     if estimated_bytes(rows) < limit * _BYTES_PER_NARROW_ROW:
         return None
     share = min(1.0, _WITNESSES_PER_HEAVY_KEY / limit)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("size"))
-    heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_HEAVY_KEYS).collect()
-    if not heaviest:
+    heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_HEAVY_KEYS).toArrow()
+    if not heaviest.num_rows:
         return None
-
-    def pieces(size: int) -> int:
-        return PIECES_PER_TASK * min(tasks, ceil(size / limit))
-
-    tasks, total = shuffle_partitions(spark), sum(size for *_, size in heaviest)
-    table = spark.createDataFrame([(*key, pieces(size)) for *key, size in heaviest], sizes.schema)
-    return HeavyKeys(keys, table.withColumnRenamed("size", "_pieces"), total, pieces(total))
+    tasks, total = shuffle_partitions(spark), sum(heaviest["size"].to_pylist())
+    pieces = f"{PIECES_PER_TASK} * least({tasks}, ceil(size / {limit})) AS _pieces"
+    table = spark.createDataFrame(heaviest).selectExpr(*keys, pieces)
+    return HeavyKeys(keys, table, total, PIECES_PER_TASK * min(tasks, ceil(total / limit)))

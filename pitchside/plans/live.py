@@ -8,68 +8,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.files import scratch_path
 from pitchside.sources.schemas import CAREER_FIGURES
-from pitchside.streaming.catalog import open_job
+from pitchside.streaming import matches, metrics, monitoring, players, ratings
+from pitchside.streaming.inputs import LiveInput
+from pitchside.streaming.job import LiveJob
 
 
-def _complete(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    return open_job(spark, job, folder, scratch_path(spark, job)).complete()
+def _complete(spark: SparkSession, folder: str, job: type[LiveJob]) -> DataFrame:
+    return job(LiveInput(spark, folder), scratch_path(spark, job.output.name)).complete()
 
 
 def stream_match_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's counters and ratios per match, as kept current from the raw feed."""
-    return _complete(spark, folder, "match-metrics")
+    return _complete(spark, folder, metrics.MatchMetrics)
 
 
 def stream_running_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The ratio published after each pass, duel and free kick of the raw feed."""
-    return _complete(spark, folder, "running-metrics")
+    return _complete(spark, folder, metrics.RunningMetrics)
 
 
 def stream_match_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The scores and ratings published for each match of the raw feed when the next match opened."""
-    return _complete(spark, folder, "match-ratings").drop("delta")
+    return _complete(spark, folder, ratings.MatchRatings).drop("delta")
 
 
 def stream_player_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's career figures and latest rating, as kept current from the raw feed."""
-    return _complete(spark, folder, "player-profiles").select("player_id", "player_name", *CAREER_FIGURES, "rating")
+    profiles = _complete(spark, folder, ratings.PlayerProfiles)
+    return profiles.select("player_id", "player_name", *CAREER_FIGURES, "rating")
 
 
 def stream_chemistry(spark: SparkSession, folder: str) -> DataFrame:
     """The chemistry of every pair that met in the raw feed, as updated match by match."""
-    return _complete(spark, folder, "chemistry")
+    return _complete(spark, folder, ratings.Chemistry)
 
 
 def stream_finalised_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The final ratios published for each match three hours after kickoff, from the events in by then."""
-    return _complete(spark, folder, "finalised-matches")
+    return _complete(spark, folder, matches.FinalisedMatches)
 
 
 def stream_team_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's totals per match, as kept current from separate streams of events and headers."""
-    return _complete(spark, folder, "team-totals")
+    return _complete(spark, folder, matches.TeamTotals)
 
 
 def stream_match_momentum(spark: SparkSession, folder: str) -> DataFrame:
     """The tempo of each match in ten-minute windows that start every five minutes."""
-    return _complete(spark, folder, "match-momentum")
+    return _complete(spark, folder, matches.MatchMomentum)
 
 
 def stream_player_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The bursts in which a player had three or more events, each within two minutes of the last."""
-    return _complete(spark, folder, "player-bursts")
+    return _complete(spark, folder, players.PlayerBursts)
 
 
 def stream_foul_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised for third fouls and for own goals."""
-    return _complete(spark, folder, "foul-alerts")
+    return _complete(spark, folder, players.FoulAlerts)
 
 
 def stream_top_scorers(spark: SparkSession, folder: str) -> DataFrame:
     """The chart of the season's twenty top scorers."""
-    return _complete(spark, folder, "top-scorers")
+    return _complete(spark, folder, players.TopScorers)
 
 
 def stream_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
     """The event feed's volume, repeats and delay for each minute in which something came in."""
-    return _complete(spark, folder, "feed-lag")
+    return _complete(spark, folder, monitoring.FeedLag)

@@ -74,15 +74,15 @@ def season_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_career_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The version of a player's career that each monthly load of received events left behind."""
-    store, season = _new_store(spark), Season(spark, folder)
-    monthly.load_career_months(store, season.events, season.players)
+    store = _new_store(spark)
+    monthly.load_career_months(store, Season(spark, folder))
     return store.read(monthly.CAREER_VERSIONS).select("player_id", "load_month", "new_events", *CAREER_FIGURES)
 
 
 def merge_chemistry_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """How each monthly load of matches changed the stored chemistry of every pair that met in it."""
     store = _new_store(spark)
-    monthly.load_chemistry_months(store, Season(spark, folder).appearances)
+    monthly.load_chemistry_months(store, Season(spark, folder))
     return store.read(monthly.CHEMISTRY_VERSIONS).selectExpr(
         "load_month",
         "p1",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.analytics import events, feed_order, register, sheets
+from pitchside.analytics import counters, events, feed_order, register, sheets
 from pitchside.season import Season
 
 
@@ -37,7 +37,7 @@ def unknown_player_events(spark: SparkSession, folder: str) -> DataFrame:
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many events of each kind every match had, and by how many players."""
     season = Season(spark, folder)
-    return events.event_type_counts(season.events, season.players)
+    return counters.event_type_counts(season.events, season.players)
 
 
 def events_with_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,8 @@ def feed_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_participants(spark: SparkSession, folder: str) -> DataFrame:
     """Who played in each match and for whom, whether they started, and when they were last substituted."""
-    return Season(spark, folder).participants.select("match_id", "player_id", "team_id", "kickoff", "started", "sub_minute")
+    participants = Season(spark, folder).participants
+    return participants.select("match_id", "player_id", "team_id", "kickoff", "started", "sub_minute")
 
 
 def match_substitutions(spark: SparkSession, folder: str) -> DataFrame:

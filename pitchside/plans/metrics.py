@@ -1,15 +1,15 @@
 """Counters and efficiency ratios of a stored season: per match, per career and event by event."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.analytics import career, running
-from pitchside.analytics.counters import MATCH_PLAYER
+from pitchside.analytics import career, counters, running
 from pitchside.functions.metrics import efficiencies
 from pitchside.season import Season
 
 
-def _per_match(spark: SparkSession, folder: str, *columns: Column | str) -> DataFrame:
-    return Season(spark, folder).counters.select(*MATCH_PLAYER, *columns)
+def _per_match(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    season = Season(spark, folder)
+    return counters.match_counters(season.events, season.players, names)
 
 
 def match_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,22 +19,26 @@ def match_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 def pass_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Pass counts and accuracy per player and match, with key passes counting double."""
-    return _per_match(spark, folder, "np", "kp", "anp", "akp", *efficiencies("pass_acc"))
+    passes = _per_match(spark, folder, "np", "kp", "anp", "akp")
+    return passes.select("*", *efficiencies("pass_acc"))
 
 
 def duel_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Duels won, neutral and lost per player and match, and the efficiency that they give."""
-    return _per_match(spark, folder, "dwc", "dnc", "dlc", "total_duels", *efficiencies("duel_eff"))
+    duels = _per_match(spark, folder, "dwc", "dnc", "dlc", "total_duels")
+    return duels.select("*", *efficiencies("duel_eff"))
 
 
 def free_kick_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Free kicks and penalties per player and match, and the efficiency that they give."""
-    return _per_match(spark, folder, "eff_k", "penalty", "pen_goals", "total_kicks", *efficiencies("fkick_eff"))
+    kicks = _per_match(spark, folder, "eff_k", "penalty", "pen_goals", "total_kicks")
+    return kicks.select("*", *efficiencies("fkick_eff"))
 
 
 def shot_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Shots and goals per player and match, and the efficiency that they give."""
-    return _per_match(spark, folder, "total_shots", "shots_on_target", "sot_goal", *efficiencies("shots_eff"))
+    shots = _per_match(spark, folder, "total_shots", "shots_on_target", "sot_goal")
+    return shots.select("*", *efficiencies("shots_eff"))
 
 
 def fouls_own_goals(spark: SparkSession, folder: str) -> DataFrame:

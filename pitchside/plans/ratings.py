@@ -10,12 +10,14 @@ _APPEARANCE = ("match_id", "player_id", "team_id", "kickoff")
 
 def match_performance(spark: SparkSession, folder: str) -> DataFrame:
     """What each participant contributed to a match, and their performance after fouls and own goals."""
-    return Season(spark, folder).appearances.select(*_APPEARANCE, "factor", "contrib", "mfoul", "own_goals", "player_perf")
+    appearances = Season(spark, folder).appearances
+    return appearances.select(*_APPEARANCE, "factor", "contrib", "mfoul", "own_goals", "player_perf")
 
 
 def rating_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's rating before and after every match; it moves halfway to the match's performance."""
-    return Season(spark, folder).history.select(*_APPEARANCE, "match_no", "player_perf", "prev_rating", "rating", "delta")
+    history = Season(spark, folder).history
+    return history.select(*_APPEARANCE, "match_no", "player_perf", "prev_rating", "rating", "delta")
 
 
 def rating_current(spark: SparkSession, folder: str) -> DataFrame:

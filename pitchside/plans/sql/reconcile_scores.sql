@@ -5,9 +5,12 @@ WITH counted AS (
         count(*) FILTER (event_code = 102) AS own_goals
     FROM match_participants LEFT JOIN event_increments USING (match_id, player_id)
     GROUP BY ALL
+), reported AS (
+    SELECT match_id, team_id, max(score)::BIGINT AS reported_score
+    FROM header_teams SEMI JOIN first_headers USING (header_no)
+    GROUP BY ALL
 )
-SELECT match_id, team_id, score::BIGINT AS reported_score, goals_scored,
+SELECT match_id, team_id, reported_score, goals_scored,
     (sum(own_goals) OVER (PARTITION BY match_id) - own_goals)::BIGINT AS own_goals_received,
     reported_score - goals_scored - own_goals_received AS score_gap
-FROM counted JOIN header_teams USING (match_id, team_id)
-WHERE header_no IN (SELECT header_no FROM first_headers)
+FROM counted JOIN reported USING (match_id, team_id)

@@ -63,12 +63,14 @@ class Season:
     @cached_property
     def appearances(self) -> DataFrame:
         """Registered participants with their counters and scores."""
-        return ratings.appearances(self.participants, counters.count_events(self.events, counters.MATCH_PLAYER), self.players)
+        counted = counters.count_events(self.events, counters.MATCH_PLAYER)
+        return ratings.appearances(self.participants, counted, self.players)
 
     @cached_property
     def performances(self) -> DataFrame:
         """The few columns that ratings rest on, written down so that nothing further on reads the events again."""
-        return materialize(self.appearances.select("match_id", "player_id", "team_id", "kickoff", "started", "player_perf"))
+        columns = ("match_id", "player_id", "team_id", "kickoff", "started", "player_perf")
+        return materialize(self.appearances.select(*columns))
 
     @cached_property
     def history(self) -> DataFrame:

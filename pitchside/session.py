@@ -11,11 +11,13 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Live and monthly jobs run the same few hundred generated classes over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for the command line or for tests. The library works with any other session too."""
+    """Start a session for the command line or for tests. The library works with any other classic session too."""
     builder = SparkSession.builder.appName("pitchside").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -28,3 +30,8 @@ def heavy_key_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that follow a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which one side of a join may be broadcast; negative if none may."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

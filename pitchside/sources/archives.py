@@ -30,7 +30,8 @@ def archive_feeds(archives: DataFrame) -> DataFrame:
     headers_by_match = headers.groupBy("archive_id").agg(
         F.expr("map_from_entries(collect_list((match_id, ('header' AS kind, source_pos, line_text)))) AS headers")
     )
-    sent = F.expr("array_compact(array(IF(opens_run, headers[match_id], NULL), ('event' AS kind, source_pos, line_text)))")
+    header, event = "IF(opens_run, headers[match_id], NULL)", "('event' AS kind, source_pos, line_text)"
+    sent = F.expr(f"array_compact(array({header}, {event}))")
     return (
         events.join(headers_by_match, "archive_id", "left")
         .select("archive_id", "match_id", "source_pos", sent.alias("sent"))
@@ -49,7 +50,9 @@ def archive_feeds(archives: DataFrame) -> DataFrame:
 
 def unreadable_files(archives: DataFrame) -> DataFrame:
     """The files that are missing or are not one complete JSON array."""
-    files = archives.selectExpr("archive_id", "stack(2, 'events', events_json, 'headers', headers_json) AS (file, text)")
+    files = archives.selectExpr(
+        "archive_id", "stack(2, 'events', events_json, 'headers', headers_json) AS (file, text)"
+    )
     return files.where(json_array(F.col("text")).isNull()).selectExpr(
         "archive_id", "file", "IF(text IS NULL, 'missing', 'not_a_json_array') AS reason"
     )

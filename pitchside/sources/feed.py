@@ -110,7 +110,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def event_lines(lines: DataFrame) -> DataFrame:
     """One typed row per event line, repeats included."""
     events = lines.select("line_no", _unpacked(_event(F.col("line_text")))).where(_IS_EVENT)
-    return events.withColumns({"ts": feed_time(F.col("ts")), "tag_ids": F.coalesce(F.array_compact("tag_ids"), F.array())})
+    tag_ids = F.coalesce(F.array_compact("tag_ids"), F.array())
+    return events.withColumns({"ts": feed_time(F.col("ts")), "tag_ids": tag_ids})
 
 
 def header_lines(lines: DataFrame) -> DataFrame:

@@ -11,16 +11,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside import files
 
-PARTS_PER_MERGE = 16
-_MAX_PUSHED_KEYS = 1_000
+PARTS_PER_COMPACTION = 16
 
 
 @dataclass(frozen=True)
@@ -32,125 +30,125 @@ class Table:
     key: tuple[str, ...] = ()
 
 
-class Store:
-    """The tables under one folder as of its latest commit. One job writes to a store; anyone may read it."""
+class Snapshot:
+    """The tables under one folder at one moment."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state: dict):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self._state = {"version": 0, "progress": {}, "tables": {}}
-        commits = [name for name in files.list_names(spark, f"{self.folder}/_commits") if name.endswith(".json")]
-        if commits:
-            self._state = json.loads(files.read_text(spark, f"{self.folder}/_commits/{commits[-1]}"))
+        self.folder = folder
+        self.state = state
 
     @property
     def progress(self) -> dict:
         """What the job has recorded about the input it has applied."""
-        return self._state["progress"]
+        return self.state["progress"]
 
     def tables(self) -> dict[str, Table]:
         """The tables written so far, by name."""
-        return {name: Table(name, entry["schema"], tuple(entry["key"])) for name, entry in self._state["tables"].items()}
+        return {name: Table(name, entry["schema"], tuple(entry["key"])) for name, entry in self.state["tables"].items()}
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return table.name in self._state["tables"]
+        return table.name in self.state["tables"]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it has never been written."""
         return self._current(table, self._parts(table))
 
     def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted` in all its columns, which must not change.
+        """The current rows that agree with a row of `wanted` in all its columns, which upserts must not change.
 
-        Stored rows are narrowed down before any shuffle, and in the Parquet scan itself if few are wanted.
+        Stored rows are narrowed down before any shuffle, and by the first column in the Parquet scan itself.
         """
         return self._current(table, self._parts(table), wanted)
 
-    def unused_parts(self) -> list[str]:
-        """Folders that the latest commit does not list. They may be expired once no reader or writer is at work."""
-        used = {part["path"] for entry in self._state["tables"].values() for part in entry["parts"]}
-        found = [
-            f"{name}/{part}" for name in self.tables() for part in files.list_names(self.spark, f"{self.folder}/{name}")
-        ]
-        return [f"{self.folder}/{path}" for path in found if path not in used]
-
-    @contextmanager
-    def transaction(self) -> Iterator["Transaction"]:
-        """Commit the block's writes and progress together if it ends without an error.
-
-        Scratch tables made inside the block last only as long as the block.
-        """
-        transaction = Transaction(self)
-        with files.scratch_scope(self.spark):
-            yield transaction
-        state = {**transaction._state, "version": self._state["version"] + 1}
-        files.publish_text(self.spark, f"{self.folder}/_commits/{state['version']:012d}.json", json.dumps(state))
-        self._state = state
-
     def _parts(self, table: Table) -> list[dict]:
-        return self._state["tables"][table.name]["parts"] if self.has(table) else []
+        return self.state["tables"][table.name]["parts"] if self.has(table) else []
 
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*[f"{self.folder}/{part['path']}" for part in parts])
+    def _scan(self, schema: str, parts: list[dict]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part['path']}" for part in parts])
 
     def _current(self, table: Table, parts: list[dict], wanted: DataFrame | None = None) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], table.schema).limit(0)
         if not table.key or len(parts) == 1:
-            return _matching(self._scan(table, parts), wanted)
-        versions = [self._scan(table, [part]).withColumn("_version", F.lit(no)) for no, part in enumerate(parts)]
-        age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
-        rows = _matching(reduce(DataFrame.union, versions), wanted)
-        return rows.withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+            return _matching(self._scan(table.schema, parts), wanted)
+        versions = _matching(self._scan(f"{table.schema}, _write_no bigint", parts), wanted)
+        age = f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _write_no DESC)"
+        return versions.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_write_no", "_age")
 
 
 def _matching(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
     if wanted is None:
         return rows
     leading = wanted.columns[0]
-    values = [row[0] for row in wanted.select(leading).distinct().take(_MAX_PUSHED_KEYS + 1)]
-    narrowed = rows.where(F.col(leading).isin(values)) if len(values) <= _MAX_PUSHED_KEYS else rows
-    return narrowed.join(wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
-
+    least, greatest = wanted.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()[0].values()
+    in_range = rows.where(F.col(leading).between(least, greatest))
+    return in_range.join(wanted.distinct(), wanted.columns, "left_semi").selectExpr(*rows.columns)
 
-class Transaction(Store):
-    """A view of a store that includes its own writes, which nobody else sees before the commit."""
 
-    def __init__(self, store: Store):
-        self.spark = store.spark
-        self.folder = store.folder
-        self._state = deepcopy(store._state)
-        self._written: dict[DataFrame, dict] = {}
+class Transaction(Snapshot):
+    """A snapshot that includes its own writes, which nobody else sees before the commit."""
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
+    def add(self, table: Table, rows: DataFrame, also_into: Table | None = None) -> DataFrame:
         """Append the rows, or upsert them if the table has a key, and return them as written.
 
-        Passing the returned frame on to another table shares its files instead of writing them again.
+        `also_into` names a table with some of the same columns, which gets the same files without a second write.
         """
-        return self._put(table, self._parts(table), rows)
+        part = self._write(table, rows, level=0)
+        for target in filter(None, (table, also_into)):
+            parts = self._compacted(target, [*self._parts(target), part])
+            self.state["tables"][target.name] = {"schema": target.schema, "key": target.key, "parts": parts}
+        return self._scan(table.schema, [part])
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as written."""
-        return self._put(table, [], rows)
-
-    def _put(self, table: Table, kept: list[dict], rows: DataFrame) -> DataFrame:
-        part = self._written.get(rows) or self._write(table, rows, level=0)
-        parts = self._merge_equals(table, [*kept, part])
-        self._state["tables"][table.name] = {"schema": table.schema, "key": table.key, "parts": parts}
-        written = self._scan(table, [part])
-        self._written[written] = part
-        return written
+    def replace(self, table: Table, rows: DataFrame, also_into: Table | None = None) -> DataFrame:
+        """Like `add`, except that the rows become the whole content of `table`."""
+        self.state["tables"].pop(table.name, None)
+        return self.add(table, rows, also_into)
 
     def _write(self, table: Table, rows: DataFrame, level: int) -> dict:
+        self.state["writes"] += 1
         path = f"{table.name}/{uuid.uuid4().hex}"
-        typed = rows.to(StructType.fromDDL(table.schema))
+        typed = rows.to(StructType.fromDDL(table.schema)).selectExpr("*", f"{self.state['writes']}L AS _write_no")
         (typed.sortWithinPartitions(*table.key) if table.key else typed).write.parquet(f"{self.folder}/{path}")
         return {"path": path, "level": level}
 
-    def _merge_equals(self, table: Table, parts: list[dict]) -> list[dict]:
-        """Merge runs of equally often merged parts, so n commits leave O(log n) parts and rewrites per row."""
-        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE]["level"] == parts[-1]["level"]:
-            older, run = parts[:-PARTS_PER_MERGE], parts[-PARTS_PER_MERGE:]
-            parts = [*older, self._write(table, self._current(table, run).hint("rebalance"), run[0]["level"] + 1)]
+    def _compacted(self, table: Table, parts: list[dict]) -> list[dict]:
+        """Rewrite runs of equally often rewritten parts as one, so that n commits leave O(log n) parts."""
+        while len(parts) >= PARTS_PER_COMPACTION and parts[-PARTS_PER_COMPACTION]["level"] == parts[-1]["level"]:
+            older, run = parts[:-PARTS_PER_COMPACTION], parts[-PARTS_PER_COMPACTION:]
+            rows = self._current(table, run)
+            clustered = rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance")
+            parts = [*older, self._write(table, clustered, run[0]["level"] + 1)]
         return parts
+
+
+class Store(Snapshot):
+    """The tables under one folder as of its latest commit. One job at a time writes to it; anyone may read it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder.rstrip("/"), {"version": 0, "writes": 0, "progress": {}, "tables": {}})
+        commits = [name for name in files.list_names(spark, f"{self.folder}/_commits") if name.endswith(".json")]
+        if commits:
+            self.state = json.loads(files.read_text(spark, f"{self.folder}/_commits/{commits[-1]}"))
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit the block's writes and progress together if it ends without an error.
+
+        Scratch tables made inside the block last only as long as the block. The commit fails with a
+        FileExistsError if another writer has committed since this store was opened.
+        """
+        version = self.state["version"] + 1
+        transaction = Transaction(self.spark, self.folder, {**deepcopy(self.state), "version": version})
+        with files.scratch_scope(self.spark):
+            yield transaction
+        files.publish_text(self.spark, f"{self.folder}/_commits/{version:012d}.json", json.dumps(transaction.state))
+        self.state = transaction.state
+
+    def unused_parts(self) -> list[str]:
+        """Folders that the latest commit does not list. They may be expired once no reader or writer is at work."""
+        tables = self.tables()
+        used = {part["path"] for table in tables.values() for part in self._parts(table)}
+        found = [f"{name}/{part}" for name in tables for part in files.list_names(self.spark, f"{self.folder}/{name}")]
+        return [f"{self.folder}/{path}" for path in found if path not in used]

@@ -3,30 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.files import is_file
+from pitchside.operators.skew import estimated_bytes
 from pitchside.sources.schemas import TABLES
 
+# Tables of JSON text, with the column that numbers their rows.
+_JSON_TABLES = {"feed_lines": "line_no", "feed_archives": "archive_id"}
+# Spark splits files no finer than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a season keeps a table: one file, or a folder of files."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def _spread_for_parsing(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Deal out a JSON table whose files are too small to occupy all cores. A megabyte of it is seconds of parsing."""
+    if name not in _JSON_TABLES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(_stored(rows.sparkSession, folder, name)) < cores * _LEAST_SPLIT_BYTES
+    return rows.repartition(cores, _JSON_TABLES[name]) if is_small else rows
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return _spread_for_parsing(_stored(spark, folder, name), folder, name)
 
 
-def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow Parquet files of the named table's shape, oldest first. By default a batch takes all new files."""
-    reader = spark.readStream.schema(TABLES[name])
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a table's files as a stream, oldest first. By default a batch takes all new files."""
+    reader, path = spark.readStream.schema(TABLES[name]), table_path(folder, name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # A file stream accepts a folder or a pattern, but not the plain name of one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
-
-
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow a table of a season as a stream."""
-    return stream_parquet(spark, table_path(folder, name), name)
+    return _spread_for_parsing(reader.parquet(path), folder, name)

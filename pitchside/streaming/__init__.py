@@ -1 +1,19 @@
-"""Live jobs on Structured Streaming. Their results depend neither on batch boundaries nor on restarts."""
+"""Live jobs: Structured Streaming queries that keep stored tables current, exactly once and across restarts."""
+
+from pitchside.streaming import matches, metrics, monitoring, players, ratings
+from pitchside.streaming.job import LiveJob
+
+JOBS: dict[str, type[LiveJob]] = {
+    "match-metrics": metrics.MatchMetrics,
+    "running-metrics": metrics.RunningMetrics,
+    "match-ratings": ratings.MatchRatings,
+    "player-profiles": ratings.PlayerProfiles,
+    "chemistry": ratings.Chemistry,
+    "finalised-matches": matches.FinalisedMatches,
+    "team-totals": matches.TeamTotals,
+    "match-momentum": matches.MatchMomentum,
+    "player-bursts": players.PlayerBursts,
+    "foul-alerts": players.FoulAlerts,
+    "top-scorers": players.TopScorers,
+    "feed-lag": monitoring.FeedLag,
+}

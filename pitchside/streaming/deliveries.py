@@ -20,18 +20,17 @@ def track_deliveries(stream: DataFrame, keys: Sequence[Column | str], *aggregate
     return stamped.groupBy(*keys).agg(*aggregates, F.expr("min(_batch_time) = max(_batch_time) AS is_new"))
 
 
-def new_events(events: DataFrame, columns: Sequence[str], horizon: str | None = None) -> DataFrame:
+def new_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`event_id`, `received_at` and the columns of each stored event once, in the batch that first holds it.
 
-    Without a `horizon` every id is remembered, and rows may come in any order. With one, such as "1 hour", ids
-    are forgotten once `received_at` has moved on by that much; rows must then be no further out of order.
+    Copies share their `received_at`, so a watermark on that column lets Spark forget the ids behind it.
     """
-    timed = events.withWatermark("received_at", horizon) if horizon else events
     copied = [F.expr(f"min({name}) AS {name}") for name in columns]
-    return track_deliveries(timed, ["event_id", "received_at"], *copied).where("is_new").drop("is_new")
+    return track_deliveries(events, ["event_id", "received_at"], *copied).where("is_new").drop("is_new")
 
 
 def new_feed_events(lines: DataFrame) -> DataFrame:
     """Each event of a raw feed once, marked as on the first line that carries its id."""
-    firsts = [F.expr(f"min_by({name}, line_no) AS {name}") for name in ("line_no", *MATCH_PLAYER, "event_code", "marks")]
-    return track_deliveries(with_marks(event_lines(lines)), ["event_id"], *firsts).where("is_new").drop("is_new")
+    firsts = [F.expr(f"min_by({name}, line_no) AS {name}") for name in (*MATCH_PLAYER, "event_code", "marks")]
+    tracked = track_deliveries(with_marks(event_lines(lines)), ["event_id"], F.min("line_no").alias("line_no"), *firsts)
+    return tracked.where("is_new").drop("is_new")

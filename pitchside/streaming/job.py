@@ -1,5 +1,6 @@
 """What all live jobs share: starting, stopping, and applying each micro-batch exactly once."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -10,9 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchside.files import materialize
 from pitchside.sources.store import Store, Table, Transaction
+from pitchside.streaming.inputs import LiveInput
 
 LIVE_INTERVAL = "5 seconds"
 
+_log = logging.getLogger(__name__)
+_starting = threading.Lock()
+
 # Used unless the session says otherwise. State holds an entry per event, so it belongs on disk, not on the heap.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,10 +51,21 @@ class LiveJob(ABC):
 
     output: Table
 
-    def __init__(self, stream: DataFrame, folder: str):
-        self.store = Store(stream.sparkSession, folder)
-        self._stream = stream
-        self._applying = threading.Lock()
+    def __init__(self, inputs: LiveInput, folder: str):
+        self.inputs = inputs
+        self.store = Store(inputs.spark, folder)
+        self.checkpoint = f"{self.store.folder}/_checkpoint"
+        self._idle = threading.Event()
+        self._idle.set()
+
+    @property
+    def players(self) -> DataFrame:
+        """The player register as it stands now."""
+        return self.inputs.table("players")
+
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """The streaming part of the job, which is run in update mode."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
@@ -75,27 +91,35 @@ class LiveJob(ABC):
     def run_until(self, stop: threading.Event, interval: str = LIVE_INTERVAL) -> None:
         """Process new input at every interval until `stop` is set. A batch under way is committed first."""
         query = self._start(processingTime=interval)
-        while query.isActive and not stop.wait(timeout=0.5):
-            continue
-        with self._applying:
-            self._stopping = True
-        query.stop()
-        query.awaitTermination()
-
-    def _start(self, **trigger) -> StreamingQuery:
-        self._stopping = False
-        writer = self._stream.writeStream.outputMode("update").foreachBatch(self._apply_once).trigger(**trigger)
-        with _stream_defaults(self.store.spark):
-            return writer.option("checkpointLocation", f"{self.store.folder}/_checkpoint").start()
-
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.store.progress.get("batch_id", -1):
-            # The tables have this batch already, but the query's own state is saved only if it is computed.
+        try:
+            while not stop.is_set() and not query.awaitTermination(timeout=1):
+                continue
+            self._idle.wait()
+        finally:
+            query.stop()
+
+    def apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply and commit a batch, unless the tables have it already."""
+        applied = self.store.progress.get("batch_id", -1)
+        if batch_id == applied:
+            # The query's own state is saved only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with self._applying, self.store.transaction() as tables:
-            self.apply(materialize(batch, reader=self.store.spark), tables)
-            tables.progress["batch_id"] = batch_id
+        if batch_id != applied + 1:
+            raise RuntimeError(f"The checkpoint is at batch {batch_id}, but the tables are at batch {applied}.")
+        self._idle.clear()
+        try:
+            with self.store.transaction() as tables:
+                self.apply(materialize(batch, reader=self.store.spark), tables)
+                tables.progress["batch_id"] = batch_id
+        finally:
+            self._idle.set()
+        _log.info("%s committed batch %d", type(self).__name__, batch_id)
+
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = self.stream().writeStream.outputMode("update").foreachBatch(self.apply_once).trigger(**trigger)
+        with _starting, _stream_defaults(self.store.spark):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
 
 def accumulate(tables: Transaction, table: Table, additions: DataFrame, merges: Sequence[Column]) -> DataFrame:

@@ -18,6 +18,7 @@ from pitchside.streaming.job import LiveJob, accumulate
 
 DEADLINE_AFTER_KICKOFF = 3 * utc.HOUR
 
+_MATCH_TEAM = ("match_id", "team_id")
 _TEAM_COUNTERS = ("passes", "shots", "fouls", "goals")
 _TEMPO_COUNTERS = ("passes", "duels", "shots", "fouls")
 
@@ -35,15 +36,12 @@ class FinalisedMatches(LiveJob):
     )
     missed = Table("missed_deadlines", "match_id bigint, n_events bigint", ("match_id",))
     counted = Table(
-        "batch_counters", f"deadline timestamp, on_time boolean, {ddl_of((*MATCH_PLAYER, 'n_events', *COUNTERS), 'bigint')}"
+        "batch_counters",
+        f"deadline timestamp, on_time boolean, {ddl_of((*MATCH_PLAYER, 'n_events', *COUNTERS), 'bigint')}",
     )
 
-    def __init__(self, events: DataFrame, headers: DataFrame, players: DataFrame, folder: str, horizon: str = "1 hour"):
-        super().__init__(new_events(with_marks(events), (*MATCH_PLAYER, "marks"), horizon), folder)
-        self.players = players
-        self.deadlines = first_headers(headers).select(
-            "match_id", utc.shifted("kickoff", DEADLINE_AFTER_KICKOFF).alias("deadline")
-        )
+    def stream(self) -> DataFrame:
+        return new_events(with_marks(self.inputs.events(default_horizon="1 hour")), (*MATCH_PLAYER, "marks"))
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
@@ -53,13 +51,18 @@ class FinalisedMatches(LiveJob):
         was_open = "true" if clock is None else f"deadline > timestamp_micros({clock})"
         clock = tables.progress["clock_micros"] = latest if clock is None else max(clock, latest)
 
-        timed = lookup(batch, self.deadlines, ["match_id"]).withColumn("on_time", F.expr(f"received_at < deadline AND {was_open}"))
+        deadlines = first_headers(self.inputs.table("match_headers")).select(
+            "match_id", utc.shifted("kickoff", DEADLINE_AFTER_KICKOFF).alias("deadline")
+        )
+        on_time = F.expr(f"received_at < deadline AND {was_open}")
+        timed = lookup(batch, deadlines, ["match_id"]).withColumn("on_time", on_time)
         counted = tables.add(self.counted, count_marks(timed, (*MATCH_PLAYER, "deadline", "on_time")))
         missed = counted.where("NOT on_time").groupBy("match_id").agg(*sums("n_events"))
         tables.add(self.missed, accumulate(tables, self.missed, missed, sums("n_events")))
 
         due = tables.read(self.counted).where(f"on_time AND {was_open} AND deadline <= timestamp_micros({clock})")
-        closed = of_known_players(due, self.players).groupBy(*MATCH_PLAYER, "deadline").agg(*sums("n_events", *COUNTERS))
+        known = of_known_players(due, self.players)
+        closed = known.groupBy(*MATCH_PLAYER, "deadline").agg(*sums("n_events", *COUNTERS))
         tables.add(self.output, closed.select("*", *efficiencies()))
 
 
@@ -69,20 +72,21 @@ class TeamTotals(LiveJob):
     Events that come before their header wait as counters per player, for however long it takes.
     """
 
-    output = Table("team_totals", ddl_of(("match_id", "team_id", "n_events", *_TEAM_COUNTERS), "bigint"), ("match_id", "team_id"))
+    output = Table("team_totals", ddl_of((*_MATCH_TEAM, "n_events", *_TEAM_COUNTERS), "bigint"), _MATCH_TEAM)
     rosters = Table("rosters", "match_id bigint, team_of map<bigint, bigint>")
     counted = Table("batch_counters", ddl_of((*MATCH_PLAYER, "n_events", *_TEAM_COUNTERS), "bigint"))
 
-    def __init__(self, events: DataFrame, headers: DataFrame, folder: str, horizon: str | None = None):
-        marked = new_events(with_marks(events), (*MATCH_PLAYER, "marks"), horizon)
-        super().__init__(marked.unionByName(headers, allowMissingColumns=True), folder)
+    def stream(self) -> DataFrame:
+        marked = new_events(with_marks(self.inputs.events()), (*MATCH_PLAYER, "marks"))
+        return marked.unionByName(self.inputs.headers(), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         known = tables.read_matching(self.rosters, batch.select("match_id"))
         headers = batch.where("header_no IS NOT NULL").select("header_no", "match_id", "kickoff", "teams_data")
         announced = tables.add(self.rosters, rosters(first_headers(headers).join(known, "match_id", "left_anti")))
         waited = tables.read_matching(self.counted, announced.select("match_id"))
-        counted = tables.add(self.counted, count_marks(batch.where("player_id IS NOT NULL"), MATCH_PLAYER, _TEAM_COUNTERS))
+        events = batch.where("player_id IS NOT NULL")
+        counted = tables.add(self.counted, count_marks(events, MATCH_PLAYER, _TEAM_COUNTERS))
 
         totals = sums("n_events", *_TEAM_COUNTERS)
         placed = lookup(counted.union(waited), known.union(announced), ["match_id"])
@@ -102,8 +106,8 @@ class MatchMomentum(LiveJob):
         ("match_id", "window_start"),
     )
 
-    def __init__(self, events: DataFrame, folder: str, horizon: str | None = None):
-        super().__init__(new_events(with_marks(events.where(~is_late())), ("match_id", "ts", "marks"), horizon), folder)
+    def stream(self) -> DataFrame:
+        return new_events(with_marks(self.inputs.events().where(~is_late())), ("match_id", "ts", "marks"))
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         windowed = batch.withColumn("window_start", F.window("ts", "10 minutes", "5 minutes")["start"])

@@ -25,12 +25,13 @@ class MatchMetrics(LiveJob):
     """Keeps each registered player's counters and ratios in each match current."""
 
     output = Table(
-        "match_metrics", f"{ddl_of((*MATCH_PLAYER, *COUNTERS), 'bigint')}, {ddl_of(EFFICIENCIES, 'double')}", MATCH_PLAYER
+        "match_metrics",
+        f"{ddl_of((*MATCH_PLAYER, *COUNTERS), 'bigint')}, {ddl_of(EFFICIENCIES, 'double')}",
+        MATCH_PLAYER,
     )
 
-    def __init__(self, lines: DataFrame, players: DataFrame, folder: str):
-        super().__init__(new_feed_events(lines), folder)
-        self.players = players
+    def stream(self) -> DataFrame:
+        return new_feed_events(self.inputs.lines())
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         counted = of_known_players(count_marks(batch, MATCH_PLAYER), self.players, sizes=batch)
@@ -45,12 +46,13 @@ class RunningMetrics(LiveJob):
         "event_id bigint, line_no bigint, match_id bigint, player_id bigint, metric string, metric_value double",
     )
     counts = Table(
-        "running_counts", ddl_of((*_TRACE, *_TRACED_COUNTS, *[f"earlier_{name}" for name in _TRACED_COUNTS]), "bigint"), _TRACE
+        "running_counts",
+        ddl_of((*_TRACE, *_TRACED_COUNTS, *[f"earlier_{name}" for name in _TRACED_COUNTS]), "bigint"),
+        _TRACE,
     )
 
-    def __init__(self, lines: DataFrame, players: DataFrame, folder: str):
-        super().__init__(new_feed_events(lines), folder)
-        self.players = players
+    def stream(self) -> DataFrame:
+        return new_feed_events(self.inputs.lines())
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         events = batch.where(F.col("event_code").isin([metric.event_code for metric in _TRACED])).withColumn(

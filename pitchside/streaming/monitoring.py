@@ -23,14 +23,14 @@ class FeedLag(LiveJob):
         ("minute_start",),
     )
 
-    def __init__(self, events: DataFrame, folder: str, horizon: str | None = None):
-        timed = events.withWatermark("received_at", horizon) if horizon else events
-        grains = timed.withColumn("lag", lag_seconds()).selectExpr(
+    def stream(self) -> DataFrame:
+        timed = self.inputs.events().withColumn("lag", lag_seconds())
+        grains = timed.selectExpr(
             "received_at", "lag", "stack(3, 'minute', 0L, 'match', match_id, 'event', event_id) AS (grain, id)"
         )
         keys = [F.window("received_at", "1 minute"), "grain", "id"]
         tracked = track_deliveries(grains, keys, F.count("*").alias("deliveries"), F.max("lag").alias("lag"))
-        super().__init__(tracked.withColumn("minute_start", F.col("window.start")).drop("window"), folder)
+        return tracked.withColumn("minute_start", F.col("window.start")).drop("window")
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         new_event = "grain = 'event' AND is_new"

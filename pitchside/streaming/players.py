@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchside.analytics.counters import MATCH_PLAYER
 from pitchside.analytics.events import with_marks
-from pitchside.analytics.register import of_known_players, with_profile
+from pitchside.analytics.register import of_known_players, profiles
 from pitchside.functions import utc
 from pitchside.functions.events import FOUL, OWN_GOAL, SHOT, counts_as, is_late, sums, tallies
 from pitchside.operators.picks import top_per_key
@@ -30,13 +30,14 @@ class PlayerBursts(LiveJob):
     output = Table("player_bursts", _SPELL, MATCH_PLAYER)
     flurries = Table("flurries", _SPELL, MATCH_PLAYER)
 
-    def __init__(self, events: DataFrame, players: DataFrame, folder: str, horizon: str | None = None):
-        super().__init__(new_events(events.where(~is_late()), (*MATCH_PLAYER, "ts", "event_code"), horizon), folder)
-        self.players = players
+    def stream(self) -> DataFrame:
+        return new_events(self.inputs.events().where(~is_late()), (*MATCH_PLAYER, "ts", "event_code"))
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         joined = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *sums("n_events", "shots")]
-        events = batch.selectExpr("*", "ts AS first_ts", "ts AS last_ts", "1 AS n_events", f"int(event_code = {SHOT}) AS shots")
+        events = batch.selectExpr(
+            "*", "ts AS first_ts", "ts AS last_ts", "1 AS n_events", f"int(event_code = {SHOT}) AS shots"
+        )
         # Events in one two-minute slot always share a flurry. Summing them first bounds the window below by the
         # length of the match, however many events a player has.
         slots = events.groupBy(*MATCH_PLAYER, utc.period_no("ts", BURST_GAP).alias("slot")).agg(*joined).drop("slot")
@@ -45,7 +46,8 @@ class PlayerBursts(LiveJob):
 
         in_order = Window.partitionBy(*MATCH_PLAYER).orderBy("first_ts")
         reach = F.max(utc.shifted("last_ts", BURST_GAP)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = pieces.withColumn("apart", F.col("first_ts") > reach).withColumn("flurry", F.count_if("apart").over(in_order))
+        gaps = pieces.withColumn("after_gap", F.col("first_ts") > reach)
+        numbered = gaps.withColumn("flurry", F.count_if("after_gap").over(in_order))
         flurries = tables.add(self.flurries, numbered.groupBy(*MATCH_PLAYER, "flurry").agg(*joined))
         tables.add(self.output, flurries.where(F.col("n_events") >= BURST_EVENTS))
 
@@ -56,10 +58,9 @@ class FoulAlerts(LiveJob):
     output = Table("foul_alerts", "event_id bigint, match_id bigint, player_id bigint, alert string, ts timestamp")
     fouls = Table("fouls", "match_id bigint, player_id bigint, fouls bigint", MATCH_PLAYER)
 
-    def __init__(self, events: DataFrame, players: DataFrame, folder: str, horizon: str | None = None):
-        offences = events.where(F.col("event_code").isin(FOUL, OWN_GOAL))
-        super().__init__(new_events(offences, ("seq", *MATCH_PLAYER, "event_code", "ts"), horizon), folder)
-        self.players = players
+    def stream(self) -> DataFrame:
+        offences = self.inputs.events().where(F.col("event_code").isin(FOUL, OWN_GOAL))
+        return new_events(offences, ("seq", *MATCH_PLAYER, "event_code", "ts"))
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         offences = of_known_players(batch, self.players)
@@ -68,9 +69,10 @@ class FoulAlerts(LiveJob):
             top_per_key(fouls, MATCH_PLAYER, ["seq", "event_id"], ALERTED_FOUL)
             .join(tables.read_matching(self.fouls, fouls.select(*MATCH_PLAYER)), list(MATCH_PLAYER), "left")
             .where(f"coalesce(fouls, 0) + place = {ALERTED_FOUL}")
+            .select(*offences.columns, F.lit("third_foul").alias("alert"))
         )
-        alerts = offences.where(F.col("event_code") == OWN_GOAL).unionByName(third_fouls.select(*offences.columns))
-        tables.add(self.output, alerts.withColumn("alert", F.expr(f"IF(event_code = {FOUL}, 'third_foul', 'own_goal')")))
+        own_goals = offences.where(F.col("event_code") == OWN_GOAL).withColumn("alert", F.lit("own_goal"))
+        tables.add(self.output, own_goals.unionByName(third_fouls))
         counted = fouls.groupBy(*MATCH_PLAYER).agg(F.count("*").alias("fouls"))
         tables.add(self.fouls, accumulate(tables, self.fouls, counted, sums("fouls")))
 
@@ -81,12 +83,12 @@ class TopScorers(LiveJob):
     output = Table("top_scorers", "place int, player_id bigint, player_name string, goals bigint, pen_goals bigint")
     scorers = Table("scorers", "player_id bigint, player_name string, goals bigint, pen_goals bigint", ("player_id",))
 
-    def __init__(self, events: DataFrame, players: DataFrame, folder: str, horizon: str | None = None):
-        super().__init__(new_events(with_marks(events).where(counts_as("goals")), ("player_id", "marks"), horizon), folder)
-        self.players = players
+    def stream(self) -> DataFrame:
+        return new_events(with_marks(self.inputs.events()).where(counts_as("goals")), ("player_id", "marks"))
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
-        scored = with_profile(batch.groupBy("player_id").agg(*tallies("goals", "pen_goals")), self.players, "player_name")
+        names = profiles(self.players, "player_name")
+        scored = batch.groupBy("player_id").agg(*tallies("goals", "pen_goals")).join(names, "player_id")
         merges = [F.max("player_name").alias("player_name"), *sums("goals", "pen_goals")]
         changed = tables.add(self.scorers, accumulate(tables, self.scorers, scored, merges))
         # Tallies only rise, so the new chart is among the old chart and those who have just scored.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.career import advance_careers, opening_careers
-from pitchside.analytics.chemistry import PAIR, advance_chemistry, chemistry_terms
+from pitchside.analytics.chemistry import advance_chemistry, chemistry_terms
 from pitchside.analytics.counters import MATCH_PLAYER, count_marks
 from pitchside.analytics.ratings import appearances, rating_history
 from pitchside.analytics.sheets import participants
@@ -23,6 +23,7 @@ from pitchside.sources.feed import header_lines
 from pitchside.sources.schemas import ddl_of
 from pitchside.sources.store import Table, Transaction
 from pitchside.streaming.deliveries import new_feed_events
+from pitchside.streaming.inputs import LiveInput
 from pitchside.streaming.job import LiveJob
 
 MATCH_RATINGS = Table(
@@ -33,35 +34,40 @@ MATCH_RATINGS = Table(
 # What each batch counted. A match's rows are summed once, when it closes; later ones are never read.
 BATCH_COUNTERS = Table("batch_counters", ddl_of((*MATCH_PLAYER, *COUNTERS), "bigint"))
 
+# The entry of a store's progress that holds the header line of the match now open, if one is.
+_OPEN_LINE = "open_match_line"
+
 
 class MatchRatings(LiveJob):
     """Appends contribution, performance and rating of a match's players, once, when the match closes."""
 
     output = MATCH_RATINGS
 
-    def __init__(self, lines: DataFrame, players: DataFrame, folder: str):
-        super().__init__(new_feed_events(lines).unionByName(header_lines(lines), allowMissingColumns=True), folder)
-        self.players = players
+    def stream(self) -> DataFrame:
+        lines = self.inputs.lines()
+        return new_feed_events(lines).unionByName(header_lines(lines), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
-        add_first_headers(tables, batch.where("header_no IS NOT NULL").select("header_no", "match_id", "kickoff", "teams_data"))
-        unclosed = self._unclosed(tables)
-        first_line, last_line = unclosed.agg(F.min("header_no"), F.max("header_no")).first()
-        events = batch.where("event_id IS NOT NULL AND player_id IS NOT NULL").select("line_no", *MATCH_PLAYER, "marks")
+        events = batch.where("player_id IS NOT NULL").select("line_no", *MATCH_PLAYER, "marks")
         self.on_events(events, tables)
-        if first_line == last_line:
+
+        headers = batch.where("header_no IS NOT NULL").select("header_no", "match_id", "kickoff", "teams_data")
+        first_line, last_line = add_first_headers(tables, headers).agg(F.min("header_no"), F.max("header_no")).first()
+        if last_line is None:
             tables.add(BATCH_COUNTERS, count_marks(events, MATCH_PLAYER))
             return
+        unclosed = tables.read(FIRST_HEADERS).where(F.col("header_no") >= tables.progress.get(_OPEN_LINE, first_line))
         timed = lookup(events, _closing_lines(unclosed), ["match_id"], "left")
         tables.add(BATCH_COUNTERS, count_marks(timed.where("(line_no > closing_line) IS NOT TRUE"), MATCH_PLAYER))
-        self._close(tables, before_line=last_line)
+        self._close(unclosed.where(F.col("header_no") < last_line), tables)
+        tables.progress[_OPEN_LINE] = last_line
 
     def end_input(self) -> None:
         """Close the last match."""
-        last_line = self._unclosed(self.store).agg(F.max("header_no")).first()[0]
-        if last_line is not None:
+        if _OPEN_LINE in self.store.progress:
             with self.store.transaction() as tables:
-                self._close(tables, before_line=last_line + 1)
+                open_line = tables.progress.pop(_OPEN_LINE)
+                self._close(tables.read(FIRST_HEADERS).where(F.col("header_no") == open_line), tables)
 
     def on_events(self, events: DataFrame, tables: Transaction) -> None:
         """Called with every batch's new marked events, whether or not their match is still open."""
@@ -69,40 +75,40 @@ class MatchRatings(LiveJob):
     def on_rated(self, rated: DataFrame, standing: DataFrame, tables: Transaction) -> None:
         """Called with the rows of the matches just closed, and the ratings that their players now have."""
 
-    @staticmethod
-    def _unclosed(tables) -> DataFrame:
-        matches = tables.read(FIRST_HEADERS)
-        closed_before = tables.progress.get("closed_before_line")
-        return matches if closed_before is None else matches.where(f"header_no >= {closed_before}")
-
-    def _close(self, tables: Transaction, before_line: int) -> None:
-        closing = self._unclosed(tables).where(f"header_no < {before_line}")
-        counted = tables.read_matching(BATCH_COUNTERS, closing.select("match_id"))
-        scored = appearances(participants(closing), counted.groupBy(*MATCH_PLAYER).agg(*sums(*COUNTERS)), self.players)
-        scored = materialize(scored.selectExpr(*MATCH_PLAYER, "team_id", "header_no AS opened_line", "contrib", "player_perf"))
+    def _close(self, matches: DataFrame, tables: Transaction) -> None:
+        counted = tables.read_matching(BATCH_COUNTERS, matches.select("match_id"))
+        counters = counted.groupBy(*MATCH_PLAYER).agg(*sums(*COUNTERS))
+        scored = materialize(
+            appearances(participants(matches), counters, self.players).selectExpr(
+                *MATCH_PLAYER, "team_id", "header_no AS opened_line", "contrib", "player_perf"
+            )
+        )
         standing = tables.read_matching(RATINGS, scored.select("player_id"))
         rated = tables.add(MATCH_RATINGS, rating_history(scored, ["opened_line"], standing))
         latest = rated.groupBy("player_id").agg(F.max_by("rating", "opened_line").alias("rating"))
         self.on_rated(rated, tables.add(RATINGS, latest), tables)
-        tables.progress["closed_before_line"] = before_line
 
 
 def _closing_lines(matches: DataFrame) -> DataFrame:
     """For each match, the line on which the next one opens."""
-    latest_first = OrderedGroups.whole(matches.selectExpr("match_id", "header_no", "~header_no AS backwards"), ["backwards"])
+    openings = matches.selectExpr("match_id", "header_no", "~header_no AS backwards")
+    latest_first = OrderedGroups.whole(openings, ["backwards"])
     return latest_first.scan(closing_line=previous("header_no")).rows().select("match_id", "closing_line")
 
 
 class PlayerProfiles(MatchRatings):
-    """Keeps every registered player's career figures and latest rating current."""
+    """Keeps every registered player's career figures and latest rating current.
+
+    Players who join the register get their profile when the job is next started.
+    """
 
     output = RATED_PROFILES
 
-    def __init__(self, lines: DataFrame, players: DataFrame, folder: str):
-        super().__init__(lines, players, folder)
-        if not self.store.has(self.output):
-            with self.store.transaction() as tables:
-                tables.replace(self.output, opening_careers(players).withColumn("rating", F.lit(START_RATING)))
+    def __init__(self, inputs: LiveInput, folder: str):
+        super().__init__(inputs, folder)
+        with self.store.transaction() as tables:
+            newcomers = opening_careers(self.players).join(tables.read(self.output), "player_id", "left_anti")
+            tables.add(self.output, newcomers.withColumn("rating", F.lit(START_RATING)))
 
     def on_events(self, events: DataFrame, tables: Transaction) -> None:
         profiles = tables.read_matching(self.output, events.select("player_id"))
@@ -119,5 +125,5 @@ class Chemistry(MatchRatings):
     output = CHEMISTRY
 
     def on_rated(self, rated: DataFrame, standing: DataFrame, tables: Transaction) -> None:
-        terms = chemistry_terms(rated)
-        tables.add(self.output, advance_chemistry(tables.read_matching(self.output, terms.select(*PAIR)), terms))
+        stored = tables.read_matching(self.output, standing.selectExpr("player_id AS p1"))
+        tables.add(self.output, advance_chemistry(stored, chemistry_terms(rated)))

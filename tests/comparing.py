@@ -4,9 +4,11 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitchside.plans.definitions import definition
 from pitchside.sources.schemas import TABLES
@@ -26,6 +28,22 @@ def by_definition(folder: str, name: str) -> pa.Table:
         return database.sql(definition(name)).to_arrow_table()
 
 
+def defined(folder: str, name: str) -> pd.DataFrame:
+    """The same as `by_definition`, in pandas."""
+    return by_definition(folder, name).to_pandas()
+
+
+def fetched(rows: DataFrame) -> pd.DataFrame:
+    """A Spark result in pandas."""
+    return rows.toArrow().to_pandas()
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the rows that needs no Python worker to be read."""
+    types = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table([list(column) for column in zip(*rows, strict=True)], types.names), types)
+
+
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.timestamp("us"))
@@ -53,4 +71,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             equal = pc.equal(left, right).fill_null(False).to_numpy()
         differing = np.flatnonzero(~(equal | pc.and_(left.is_null(), right.is_null()).to_numpy()))[:3]
-        assert not differing.size, f"{name}: {actual.take(differing).to_pylist()} != {expected.take(differing).to_pylist()}"
+        found, wanted = (table.take(differing).to_pylist() for table in (actual, expected))
+        assert not differing.size, f"{name} differs: {found} != {wanted}"
+
+
+def assert_shared_columns_agree(actual: DataFrame, expected: pa.Table) -> None:
+    """Both have the same rows in the columns, at least two, that they have in common."""
+    shared = [name for name in expected.column_names if name in actual.columns]
+    assert len(shared) >= 2
+    assert_same_rows(actual.select(*shared), expected.select(shared))
