@@ -5,6 +5,7 @@ import pytest
 from pitchside.plans import QUERIES
 from pitchside.plans.definitions import defined_names
 from tests.comparing import assert_same_rows, by_definition
+from tests.seasons import write_season
 
 pytestmark = pytest.mark.side_by_side
 
@@ -21,3 +22,8 @@ def test_odd_season_with_heavy_keys_split_and_nothing_broadcast(strained_spark,
     expected = by_definition(odd_season, name)
     assert expected.num_rows
     assert_same_rows(QUERIES[name](strained_spark, odd_season), expected)
+
+
+@pytest.mark.parametrize("name", list(reversed(QUERIES)))
+def test_empty_season(spark, new_folder, name):
+    assert QUERIES[name](spark, write_season(new_folder())).collect() == []
