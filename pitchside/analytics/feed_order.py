@@ -74,6 +74,6 @@ def feed_json(events: DataFrame, matches: DataFrame) -> DataFrame:
     lines = _feed_lines(events, matches, "player_id", "event_code", "sub_event_code", "tags", "ts")
     event_text = F.when(F.col("kind") == "event", _event_json()).alias("line_text")
     lines = materialize(lines.select(F.col("line_pos").alias("line_no"), "kind", "match_id", event_text))
-    header_texts = matches.select("match_id", _header_json().alias("line_text"))
+    header_texts = materialize(matches.select("match_id", _header_json().alias("line_text")))
     header_lines = lookup(lines.where("kind = 'header'").drop("line_text"), header_texts, ["match_id"])
     return lines.where("kind = 'event'").unionByName(header_lines).select("line_no", "line_text")

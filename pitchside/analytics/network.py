@@ -7,6 +7,7 @@ from pitchside.analytics.chemistry import PAIR
 from pitchside.files import materialize
 from pitchside.functions.metrics import START_CHEMISTRY
 from pitchside.operators import graph
+from pitchside.operators.components import with_components
 
 # Above the starting value by more than rounding noise.
 GOOD_CHEMISTRY = 0.500000001
@@ -41,17 +42,9 @@ def trios(chemistry: DataFrame) -> DataFrame:
 def groups(chemistry: DataFrame, history: DataFrame) -> DataFrame:
     """Each rated player's group: everyone they can reach through a chain of bonds."""
     bonded = bonds(chemistry)
-    return (
-        history.selectExpr("player_id AS node")
-        .distinct()
-        .join(graph.connected_components(bonded), "node", "left")
-        .join(graph.weighted_degrees(bonded), "node", "left")
-        .selectExpr(
-            "node AS player_id",
-            "coalesce(component, node) AS group_id",
-            "coalesce(size, 1) AS group_size",
-            "coalesce(degree, 0) AS n_bonds",
-        )
+    rated = history.selectExpr("player_id AS node").distinct().join(graph.weighted_degrees(bonded), "node", "left")
+    return with_components(rated, bonded).selectExpr(
+        "node AS player_id", "component AS group_id", "size AS group_size", "coalesce(degree, 0) AS n_bonds"
     )
 
 

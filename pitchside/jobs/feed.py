@@ -8,7 +8,7 @@ from pitchside.files import materialize
 from pitchside.operators.joins import lookup
 from pitchside.operators.picks import first_per_key
 from pitchside.sources import feed
-from pitchside.sources.archives import archive_feeds, unreadable_files
+from pitchside.sources.archives import archive_elements, archive_feeds, unreadable_files
 from pitchside.sources.schemas import LINES
 from pitchside.sources.store import Store, Table, Transaction
 
@@ -35,10 +35,12 @@ def write_feeds(archives: DataFrame, folder: str) -> DataFrame:
 
     Files that could not be read are listed in `<folder>/unreadable_files/`. Neither may exist yet.
     """
-    lines = materialize(archive_feeds(archives))
-    in_order = lines.repartition("archive_id").sortWithinPartitions("archive_id", "line_pos")
+    elements = materialize(archive_elements(archives))
+    lines = archive_feeds(elements)
+    # Numbering the lines has left each archive in one partition, so its feed becomes one file.
+    in_order = lines.sortWithinPartitions("archive_id", "line_pos")
     in_order.select("archive_id", "line_text").write.partitionBy("archive_id").text(f"{folder}/feeds")
-    unreadable_files(archives).write.json(f"{folder}/unreadable_files")
+    unreadable_files(elements).write.json(f"{folder}/unreadable_files")
     return lines
 
 
@@ -63,7 +65,10 @@ def ingest_events(store: Store, lines: DataFrame) -> None:
     """Add each event that is not stored yet to the event table, from the first line that carries it."""
     with store.transaction() as tables:
         events = first_per_key(feed.event_lines(lines), ["event_id"], "line_no")
-        tables.add(EVENTS, events.join(tables.read(EVENTS), "event_id", "left_anti"))
+        if tables.has(EVENTS):
+            events = materialize(events)
+            events = events.join(tables.read_matching(EVENTS, events.select("event_id")), "event_id", "left_anti")
+        tables.add(EVENTS, events)
 
 
 def add_first_headers(tables: Transaction, headers: DataFrame) -> DataFrame:
@@ -75,5 +80,5 @@ def add_first_headers(tables: Transaction, headers: DataFrame) -> DataFrame:
 def ingest_headers(store: Store, lines: DataFrame) -> None:
     """Add the line-ups and substitutions of each new match to the team-sheet table."""
     with store.transaction() as tables:
-        matches = add_first_headers(tables, feed.header_lines(lines))
+        matches = add_first_headers(tables, materialize(feed.header_lines(lines)))
         tables.add(TEAM_SHEETS, sheet_entries(matches).withColumnRenamed("header_no", "line_no"))

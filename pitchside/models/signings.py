@@ -6,6 +6,7 @@ product of latent factors that ALS learns from the pairs that have met.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pitchside.operators.joins import lookup
 from pitchside.operators.pairs import at_both_ends, both_directions
 from pitchside.operators.picks import top_per_key
 from pitchside.operators.scan import OrderedGroups, Total
-from pitchside.session import shuffle_partitions
+from pitchside.session import heavy_key_rows, shuffle_partitions
 
 RANK = 8
 # A bias counts half once a player has met this many others.
@@ -39,6 +40,34 @@ def _dot(left: str, right: str) -> Column:
     return F.expr(" + ".join(f"{left}[{no}] * {right}[{no}]" for no in range(_LENGTH)))
 
 
+def _mean_vector(vector: str, length: int) -> Column:
+    return F.array(*[F.avg(F.col(vector)[no]) for no in range(length)]).alias(vector)
+
+
+def _latent_factors(residuals: DataFrame, nodes: DataFrame, als: ALS) -> DataFrame:
+    """The factors `as_user` and `as_item` of nodes (`node`, `pairs`), fitted to pairs (`p1`, `p2`, `rating`).
+
+    ALS takes 32-bit ids and keeps all pairs of an id in one task. So the nodes are numbered, and one with very
+    many pairs deals them out over several numbers, whose factors are then averaged.
+    """
+    split = nodes.withColumn("pieces", F.ceil(F.col("pairs") / heavy_key_rows(nodes.sparkSession)))
+    numbered = OrderedGroups.whole(split, ["node"]).scan(first=Total("pieces", inclusive=False)).rows()
+    ids = materialize(numbered.selectExpr("node", "(first, pieces) AS ids"))
+    examples = at_both_ends(residuals, ids, "ids").selectExpr(
+        "int(ids1.first + pmod(xxhash64(p2), ids1.pieces)) AS p1",
+        "int(ids2.first + pmod(xxhash64(p1), ids2.pieces)) AS p2",
+        "rating",
+    )
+    model = als.fit(both_directions(examples, "user", "item"))
+    return (
+        ids.selectExpr("node", "explode(sequence(ids.first, ids.first + ids.pieces - 1)) AS id")
+        .join(model.userFactors.toDF("id", "as_user"), "id")
+        .join(model.itemFactors.toDF("id", "as_item"), "id")
+        .groupBy("node")
+        .agg(_mean_vector("as_user", RANK), _mean_vector("as_item", RANK))
+    )
+
+
 @dataclass(frozen=True)
 class AffinityModel:
     """Two vectors per player, such that `seeks` of one times `offers` of another is their expected affinity.
@@ -49,38 +78,27 @@ class AffinityModel:
     vectors: DataFrame
 
     @classmethod
-    def fit(cls, affinities: DataFrame, iterations: int = 5, regularisation: float = 0.15) -> "AffinityModel":
+    def fit(cls, affinities: DataFrame, iterations: int = 5, regularisation: float = 0.15) -> Self:
         """Learn from rows (`p1`, `p2`, `affinity`), which are read several times."""
         pairs, mean, spread = affinities.agg(F.count("*"), F.avg("affinity"), F.stddev_pop("affinity")).first()
-        mean, spread = mean or 0.0, spread or 1.0
-        biases = (
+        if not pairs:
+            return cls(affinities.selectExpr("p1 AS player_id", "array(0D) AS seeks", "array(0D) AS offers"))
+        spread = spread or 1.0
+        excess = F.col("affinity") - mean
+        nodes = materialize(
             both_directions(affinities, "node", "other")
             .groupBy("node")
-            .agg((F.sum(F.col("affinity") - mean) / (F.count("*") + BIAS_PRIOR_PAIRS)).alias("bias"))
+            .agg(F.count("*").alias("pairs"), (F.sum(excess) / (F.count("*") + BIAS_PRIOR_PAIRS)).alias("bias"))
         )
-        # ALS takes 32-bit ids, so the players are numbered.
-        numbered = OrderedGroups.whole(materialize(biases), ["node"]).scan(id=Total("1")).rows()
-        nodes = materialize(numbered.selectExpr("node", "(int(id) AS id, bias) AS player"))
-        if not pairs:
-            return cls(nodes.selectExpr("node AS player_id", "array(0D) AS seeks", "array(0D) AS offers"))
+        unexplained = (excess - F.col("bias1") - F.col("bias2")) / spread
+        residuals = materialize(at_both_ends(affinities, nodes, "bias").select(*PAIR, unexplained.alias("rating")))
 
-        residuals = at_both_ends(affinities, nodes, "player").selectExpr(
-            "player1.id AS p1",
-            "player2.id AS p2",
-            f"(affinity - {mean!r}D - player1.bias - player2.bias) / {spread!r}D AS rating",
-        )
         blocks = min(shuffle_partitions(affinities.sparkSession), pairs // _PAIRS_PER_BLOCK + 1)
         als = ALS(rank=RANK, maxIter=iterations, regParam=regularisation, seed=0).setNumBlocks(blocks)
-        model = als.fit(both_directions(residuals, "user", "item"))
-        vectors = (
-            nodes.select("node", "player.*")
-            .join(model.userFactors.toDF("id", "as_user"), "id")
-            .join(model.itemFactors.toDF("id", "as_item"), "id")
-            .selectExpr(
-                "node AS player_id",
-                f"concat(array({mean!r}D + bias, 1D), transform(as_user, x -> x * {spread!r}D)) AS seeks",
-                "concat(array(1D, bias), CAST(as_item AS array<double>)) AS offers",
-            )
+        vectors = nodes.join(_latent_factors(residuals, nodes, als), "node").selectExpr(
+            "node AS player_id",
+            f"concat(array({mean!r}D + bias, 1D), transform(as_user, x -> x * {spread!r}D)) AS seeks",
+            "concat(array(1D, bias), as_item) AS offers",
         )
         return cls(materialize(vectors))
 
@@ -99,8 +117,7 @@ def recommend_signings(terms: DataFrame, ratings: DataFrame, players: DataFrame,
     """
     affinities = materialize(pair_affinities(terms))
     members = materialize(ratings.where("team_id IS NOT NULL").join(AffinityModel.fit(affinities).vectors, "player_id"))
-    mean_seeks = F.array(*[F.avg(F.col("seeks")[no]) for no in range(_LENGTH)])
-    squads = members.groupBy("team_id").agg(mean_seeks.alias("seeks"))
+    squads = members.groupBy("team_id").agg(_mean_vector("seeks", _LENGTH))
 
     meetings = both_directions(affinities.select(*PAIR), "member", "player_id")
     scouted = materialize(

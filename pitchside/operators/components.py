@@ -65,3 +65,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = materialize(onward.selectExpr("node", "coalesce(final, root) AS root"))
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, ["root"]).select("node", "component", "size")
+
+
+def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add `component` and `size` to rows with a unique `node`. A node without edges is a component by itself."""
+    placed = nodes.join(connected_components(edges), "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node")).fillna({"size": 1})

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.files import materialize
-from pitchside.operators.components import connected_components
+from pitchside.operators.components import with_components
 from pitchside.operators.joins import SaltedFacts, lookup
-from pitchside.operators.pairs import at_both_ends, both_directions
+from pitchside.operators.pairs import at_both_ends, both_directions, pairs_within
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -32,9 +32,9 @@ def toward_hubs(edges: DataFrame) -> DataFrame:
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle of edges (`p1`, `p2`, `weight`) once, as its sorted `nodes` and its three `weights`."""
     arcs = materialize(toward_hubs(edges))
-    lower = arcs.selectExpr("tail AS a", "head AS b", "head_rank AS rank_b", "weight AS ab")
-    upper = arcs.selectExpr("tail AS a", "head AS c", "head_rank AS rank_c", "weight AS ac")
-    wedges = lower.join(upper, "a").where("rank_b < rank_c").drop("rank_b", "rank_c")
+    wedges = pairs_within(arcs, "tail", "head_rank", "weight").selectExpr(
+        "tail AS a", "p1.node AS b", "p2.node AS c", "weight1 AS ab", "weight2 AS ac"
+    )
     closed = lookup(wedges, arcs.selectExpr("tail AS b", "head AS c", "weight AS bc"), ["b", "c"])
     return closed.selectExpr("sort_array(array(a, b, c)) AS nodes", "array(ab, ac, bc) AS weights")
 
@@ -81,7 +81,7 @@ def _after_best_moves(edges: DataFrame, members: DataFrame, total_weight: float,
 
 
 def refine_communities(edges: DataFrame, labels: DataFrame, max_steps: int) -> DataFrame:
-    """Improve a grouping (`node`, `label`) of a weighted graph, and return it like `connected_components`.
+    """Improve a grouping (`node`, `label`) of a weighted graph, and give each node its `component` and `size`.
 
     A step of moves is kept only if it raises modularity, and splitting a group into its connected parts never
     lowers it, so the result is at least as good as the grouping it started from.
@@ -95,4 +95,5 @@ def refine_communities(edges: DataFrame, labels: DataFrame, max_steps: int) -> D
             moved_quality = _modularity(edges, moved, total_weight)
             if moved_quality > quality + 1e-9:
                 members, quality = moved, moved_quality
-    return connected_components(materialize(at_both_ends(edges, members, "label").where("label1 = label2")))
+    inside = materialize(at_both_ends(edges, members, "label").where("label1 = label2"))
+    return with_components(members.select("node"), inside)

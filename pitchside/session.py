@@ -9,6 +9,8 @@ HEAVY_KEY_ROWS = "spark.pitchside.heavyKeyRows"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Unlike the default encoding, this one has statistics by which filters on times skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Live and monthly jobs run the same few hundred generated classes over and over.

@@ -7,52 +7,50 @@ from pitchside.functions.parsing import json_array, json_integer_at
 from pitchside.operators.picks import first_per_key
 
 
-def _objects(archives: DataFrame, file: str, match_key: str) -> DataFrame:
-    elements = archives.select("archive_id", F.posexplode(json_array(F.col(file))).alias("position", "element"))
+def archive_elements(archives: DataFrame) -> DataFrame:
+    """One row per element of each file, as one line of JSON with its position and the match that it names.
+
+    A file that is missing or is not one complete JSON array gives a single row, which says so in `reason`.
+    """
+    files = archives.selectExpr("archive_id", "stack(2, 'event', events_json, 'header', headers_json) AS (kind, text)")
+    reason = "CASE WHEN text IS NULL THEN 'missing' WHEN elements IS NULL THEN 'not_a_json_array' END AS reason"
+    elements = (
+        files.withColumn("elements", json_array(F.col("text")))
+        .selectExpr("archive_id", "kind", reason, "elements")
+        .selectExpr("archive_id", "kind", "reason", "posexplode_outer(elements) AS (position, element)")
+    )
+    event_match, header_match = (json_integer_at(F.col("element"), key) for key in ("matchId", "wyId"))
     return elements.select(
         "archive_id",
-        json_integer_at(F.col("element"), match_key).alias("match_id"),
+        "kind",
+        F.when(F.col("kind") == "event", event_match).otherwise(header_match).alias("match_id"),
         F.expr("position + 1L AS source_pos"),
         F.to_json("element").alias("line_text"),
-    ).where("match_id IS NOT NULL")
+        "reason",
+    )
 
 
-def archive_feeds(archives: DataFrame) -> DataFrame:
+def archive_feeds(elements: DataFrame) -> DataFrame:
     """The numbered feed lines of each archive: its events in order, with the header wherever the match changes.
 
     An archive is one input row, which bounds the windows over it.
     """
-    in_order = Window.partitionBy("archive_id").orderBy("source_pos")
-    events = _objects(archives, "events_json", "matchId").withColumn(
-        "opens_run", ~F.lag("match_id").over(in_order).eqNullSafe(F.col("match_id"))
+    archive = Window.partitionBy("archive_id")
+    objects = elements.where("match_id IS NOT NULL")
+    events = objects.where("kind = 'event'").withColumn("event_pos", F.col("source_pos"))
+    run_starts = (
+        events.withColumn("previous_match", F.lag("match_id").over(archive.orderBy("event_pos")))
+        .where("NOT (previous_match <=> match_id)")
+        .select("archive_id", "match_id", "event_pos")
     )
-    headers = first_per_key(_objects(archives, "headers_json", "wyId"), ["archive_id", "match_id"], "source_pos")
-    headers_by_match = headers.groupBy("archive_id").agg(
-        F.expr("map_from_entries(collect_list((match_id, ('header' AS kind, source_pos, line_text)))) AS headers")
-    )
-    header, event = "IF(opens_run, headers[match_id], NULL)", "('event' AS kind, source_pos, line_text)"
-    sent = F.expr(f"array_compact(array({header}, {event}))")
-    return (
-        events.join(headers_by_match, "archive_id", "left")
-        .select("archive_id", "match_id", "source_pos", sent.alias("sent"))
-        .withColumn("sent_before", F.sum(F.size("sent")).over(in_order) - F.size("sent"))
-        .selectExpr("archive_id", "match_id", "sent_before", "posexplode(sent) AS (position, line)")
-        .selectExpr(
-            "archive_id",
-            "sent_before + position + 1 AS line_pos",
-            "line.kind",
-            "match_id",
-            "line.source_pos",
-            "line.line_text",
-        )
+    archive_match = ["archive_id", "match_id"]
+    headers = first_per_key(objects.where("kind = 'header'"), archive_match, "source_pos")
+    line_pos = F.row_number().over(archive.orderBy("event_pos", F.col("kind") == "event")).cast("bigint")
+    return events.unionByName(run_starts.join(headers, archive_match)).select(
+        "archive_id", line_pos.alias("line_pos"), "kind", "match_id", "source_pos", "line_text"
     )
 
 
-def unreadable_files(archives: DataFrame) -> DataFrame:
-    """The files that are missing or are not one complete JSON array."""
-    files = archives.selectExpr(
-        "archive_id", "stack(2, 'events', events_json, 'headers', headers_json) AS (file, text)"
-    )
-    return files.where(json_array(F.col("text")).isNull()).selectExpr(
-        "archive_id", "file", "IF(text IS NULL, 'missing', 'not_a_json_array') AS reason"
-    )
+def unreadable_files(elements: DataFrame) -> DataFrame:
+    """The files that could not be read, with the reason."""
+    return elements.where("reason IS NOT NULL").selectExpr("archive_id", "concat(kind, 's') AS file", "reason")

@@ -6,6 +6,7 @@ listed nowhere and so never read, which makes a job safe to run again.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from pitchside import files
 
 PARTS_PER_COMPACTION = 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -145,6 +148,7 @@ class Store(Snapshot):
             yield transaction
         files.publish_text(self.spark, f"{self.folder}/_commits/{version:012d}.json", json.dumps(transaction.state))
         self.state = transaction.state
+        _log.info("Committed version %d of %s with progress %s", version, self.folder, self.progress)
 
     def unused_parts(self) -> list[str]:
         """Folders that the latest commit does not list. They may be expired once no reader or writer is at work."""

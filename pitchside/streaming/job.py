@@ -1,6 +1,5 @@
 """What all live jobs share: starting, stopping, and applying each micro-batch exactly once."""
 
-import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -15,7 +14,6 @@ from pitchside.streaming.inputs import LiveInput
 
 LIVE_INTERVAL = "5 seconds"
 
-_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 # Used unless the session says otherwise. State holds an entry per event, so it belongs on disk, not on the heap.
@@ -114,7 +112,6 @@ class LiveJob(ABC):
                 tables.progress["batch_id"] = batch_id
         finally:
             self._idle.set()
-        _log.info("%s committed batch %d", type(self).__name__, batch_id)
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self.apply_once).trigger(**trigger)

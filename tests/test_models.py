@@ -17,6 +17,7 @@ from pitchside.files import materialize
 from pitchside.models import forecasts, signings
 from pitchside.plans import models, network
 from pitchside.season import Season
+from pitchside.session import HEAVY_KEY_ROWS
 from tests.comparing import assert_same_rows, defined, fetched, frame
 
 pytestmark = pytest.mark.side_by_side
@@ -135,12 +136,14 @@ def season_affinity_error(spark, large_season) -> float:
     return _held_out_error(materialize(signings.pair_affinities(chemistry_terms(Season(spark, large_season).history))))
 
 
-def test_planted_affinities_are_recovered(spark):
+def test_planted_affinities_are_recovered_also_around_a_hub(spark):
+    session = spark.newSession()
+    session.conf.set(HEAVY_KEY_ROWS, "100")
     random = np.random.default_rng(0)
     traits = random.normal(scale=0.2, size=(150, 2))
-    met = [pair for pair in combinations(range(150), 2) if random.random() < 0.4]
+    met = [pair for pair in combinations(range(150), 2) if 7 in pair or random.random() < 0.4]
     rows = [(2**40 + a, 2**40 + b, traits[a] @ traits[b] + random.normal(scale=0.005)) for a, b in met]
-    assert _held_out_error(frame(spark, rows, "p1 bigint, p2 bigint, affinity double")) < 0.5
+    assert _held_out_error(frame(session, rows, "p1 bigint, p2 bigint, affinity double")) < 0.5
 
 
 def test_affinities_of_held_out_pairs_are_predicted_better_than_by_the_mean(season_affinity_error):

@@ -162,6 +162,13 @@ def test_a_node_moves_to_the_community_that_it_is_tied_to(spark):
     assert [row.component for row in found.orderBy("node").collect()] == [0] * 6 + [6] * 6 + [20] * 2
 
 
+def test_a_node_without_a_link_inside_its_group_is_a_community_by_itself(spark):
+    labels = frame(spark, [(1, 0), (2, 0), (3, 9), (4, 0)], "node bigint, label bigint")
+    edges = frame(spark, [(1, 2, 1.0), (2, 3, 1.0), (3, 4, 1.0)], _EDGES)
+    found = graph.refine_communities(edges, labels, max_steps=0)
+    assert sorted(found.collect()) == [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)]
+
+
 def test_nearest_neighbours_of_scattered_and_of_equal_points(spark):
     vectors = np.random.default_rng(0).uniform(size=(30_000, 9))
     vectors[:10_000] = vectors[0]
