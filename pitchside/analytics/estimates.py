@@ -43,7 +43,7 @@ def performance_quantiles(performances: DataFrame, players: DataFrame) -> DataFr
     percents = (10, 50, 90, 99)
     quantiles = F.percentile_approx("player_perf", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
-        with_profile(performances.select("player_id", "kickoff", "player_perf"), players, "player_role")
+        with_profile(performances.select("match_id", "player_id", "kickoff", "player_perf"), players, "player_role")
         .groupBy(utc.month_start("kickoff").alias("month_start"), "player_role")
         .agg(F.count("*").alias("n_rows"), *[quantiles[no].alias(f"p{percent}") for no, percent in enumerate(percents)])
     )

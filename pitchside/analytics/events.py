@@ -27,13 +27,13 @@ def with_marks(events: DataFrame, counters: Sequence[str] = ALL_COUNTERS) -> Dat
 
 def event_tags(events: DataFrame, players: DataFrame) -> DataFrame:
     """One row per event of a registered player and distinct tag, with the tag's first position in the list."""
-    known = of_known_players(events.select("event_id", "match_id", "player_id", "event_code", "tags"), players)
-    return (
-        known.selectExpr("*", "posexplode(tags.id) AS (position, tag_id)")
+    tagged = (
+        events.selectExpr("*", "posexplode(tags.id) AS (position, tag_id)")
         .where("tag_id IS NOT NULL")
         .groupBy("event_id", "tag_id", "match_id", "player_id", "event_code")
         .agg(F.expr("min(position) + 1 AS tag_pos"))
     )
+    return of_known_players(tagged, players, sizes=events)
 
 
 def known_events(events: DataFrame, players: DataFrame) -> DataFrame:
@@ -44,8 +44,9 @@ def known_events(events: DataFrame, players: DataFrame) -> DataFrame:
 
 def unknown_player_events(events: DataFrame, players: DataFrame) -> DataFrame:
     """The events that no metric counts, with the reason."""
-    unknown = lookup(events.select(*_OUTLINE), player_ids(players), ["player_id"], "left_anti")
-    return unknown.distinct().selectExpr(*_OUTLINE, "IF(player_id IS NULL, 'no_player', 'no_profile') AS reason")
+    outlines = events.select(*_OUTLINE).distinct()
+    unknown = lookup(outlines, player_ids(players), ["player_id"], "left_anti", sizes=events)
+    return unknown.selectExpr(*_OUTLINE, "IF(player_id IS NULL, 'no_player', 'no_profile') AS reason")
 
 
 def events_with_match(events: DataFrame, matches: DataFrame) -> DataFrame:

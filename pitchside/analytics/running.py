@@ -9,88 +9,104 @@ from pyspark.sql import functions as F
 from pitchside.analytics.career import PASS_COUNTS
 from pitchside.analytics.counters import MATCH_PLAYER
 from pitchside.analytics.events import once, with_marks
-from pitchside.analytics.register import with_profile
+from pitchside.analytics.register import of_known_players, profiles
 from pitchside.functions.events import DUEL, FREE_KICK, PASS, increment
 from pitchside.functions.metrics import duel_efficiency, free_kick_efficiency, pass_accuracy
 from pitchside.operators.scan import OrderedGroups, Total
 
+_EVENT_ORDER = ("ts", "event_id")
+
 
 @dataclass(frozen=True)
 class RunningMetric:
-    """A ratio of counts that the events of one code raise, kept separately for each key.
+    """A ratio of counts that the events of one code raise.
 
     `counts` maps the formula's arguments, in order, to the event counter that raises each.
     """
 
     name: str
     event_code: int
-    keys: tuple[str, ...]
     counts: Mapping[str, str]
     formula: Callable[..., Column]
 
+    def deliveries(self, events: DataFrame) -> DataFrame:
+        """The stored rows that bear on the ratio."""
+        return events.where(f"event_code = {self.event_code} AND player_id IS NOT NULL")
+
+    def marked(self, deliveries: DataFrame) -> DataFrame:
+        """Each delivered event once, marked with the counts that it raises."""
+        return once(with_marks(deliveries, list(self.counts.values())), *MATCH_PLAYER, "ts", "marks")
+
     def value(self) -> Column:
         """The ratio, in a frame that has the counts as columns."""
-        return self.formula(*map(F.col, self.counts))
+        return self.formula(*map(F.col, self.counts)).alias(self.name)
 
 
 PASS_ACCURACY = RunningMetric(
     name="pass_acc",
     event_code=PASS,
-    keys=("player_id",),
     counts=dict(zip(PASS_COUNTS, ("anp", "akp", "normal_passes", "kp"), strict=True)),
     formula=pass_accuracy,
 )
 DUEL_EFFICIENCY = RunningMetric(
     name="duel_eff",
     event_code=DUEL,
-    keys=MATCH_PLAYER,
     counts={name: name for name in ("dwc", "dnc", "total_duels")},
     formula=duel_efficiency,
 )
 FREE_KICK_EFFICIENCY = RunningMetric(
     name="fkick_eff",
     event_code=FREE_KICK,
-    keys=MATCH_PLAYER,
     counts={name: name for name in ("eff_k", "penalty", "total_kicks")},
     formula=free_kick_efficiency,
 )
 
 
-def running_counts(
-    events: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Mapping[str, str], sizes: DataFrame
+def continue_counts(
+    events: DataFrame,
+    openings: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    counts: Mapping[str, str],
+    sizes: DataFrame,
 ) -> DataFrame:
-    """Add the counts as they stand after each marked event. A count that is a column already starts from it."""
-    raised = {f"raised_{name}": Total(increment(counter)) for name, counter in counts.items()}
-    opening = {name: f"coalesce({name}, 0)" if name in events.columns else "0" for name in counts}
-    standing = {name: f"{start} + raised_{name}" for name, start in opening.items()}
-    return OrderedGroups.of(events, keys, order, sizes).scan(**raised).derive(**standing).rows().drop(*raised)
+    """Add the counts after each marked event, starting from its key's row in `openings`; drop it if there is none.
 
-
-def _trace(metric: RunningMetric, events: DataFrame, players: DataFrame) -> DataFrame:
-    delivered = events.where(f"event_code = {metric.event_code} AND player_id IS NOT NULL")
-    opening = [name for name in metric.counts if name in PASS_COUNTS]
-    marked = once(with_marks(delivered, list(metric.counts.values())), *MATCH_PLAYER, "ts", "marks")
-    known = with_profile(marked, players, *opening, sizes=delivered)
-    counted = running_counts(known, metric.keys, ["ts", "event_id"], metric.counts, delivered)
-    return counted.withColumn(metric.name, metric.value())
+    The opening rows are sorted in among the events, where having no position puts them first. That saves a join.
+    """
+    steps = events.withColumns({name: F.expr(increment(counter)) for name, counter in counts.items()})
+    return (
+        OrderedGroups.of(steps.unionByName(openings, allowMissingColumns=True), keys, order, sizes)
+        .scan(openings=Total("int(marks IS NULL)"), **{name: Total(name) for name in counts})
+        .rows()
+        .where("marks IS NOT NULL AND openings = 1")
+        .drop("openings")
+    )
 
 
 def running_pass_accuracy(events: DataFrame, players: DataFrame) -> DataFrame:
     """Career pass counts and accuracy after every pass, starting from the register's opening values."""
-    return _trace(PASS_ACCURACY, events, players).select(
-        "event_id", "player_id", "match_id", "ts", *PASS_COUNTS, "pass_acc"
-    )
+    metric, openings = PASS_ACCURACY, profiles(players, *PASS_COUNTS)
+    passes = metric.deliveries(events)
+    counted = continue_counts(metric.marked(passes), openings, ["player_id"], _EVENT_ORDER, metric.counts, passes)
+    return counted.select("event_id", "player_id", "match_id", "ts", *PASS_COUNTS, metric.value())
+
+
+def _within_match(metric: RunningMetric, events: DataFrame, players: DataFrame) -> DataFrame:
+    delivered = metric.deliveries(events)
+    known = of_known_players(metric.marked(delivered), players, sizes=delivered)
+    totals = {name: Total(increment(counter)) for name, counter in metric.counts.items()}
+    counted = OrderedGroups.of(known, MATCH_PLAYER, _EVENT_ORDER, sizes=delivered).scan(**totals).rows()
+    return counted.select("event_id", *MATCH_PLAYER, "ts", *metric.counts, metric.value())
 
 
 def running_duel_efficiency(events: DataFrame, players: DataFrame) -> DataFrame:
     """Duel outcomes and efficiency within the match after every duel."""
-    return _trace(DUEL_EFFICIENCY, events, players).selectExpr(
+    return _within_match(DUEL_EFFICIENCY, events, players).selectExpr(
         "event_id", *MATCH_PLAYER, "ts", "dwc", "dnc", "total_duels - dwc - dnc AS dlc", "duel_eff"
     )
 
 
 def running_free_kick_efficiency(events: DataFrame, players: DataFrame) -> DataFrame:
     """Free-kick counts and efficiency within the match after every free kick."""
-    return _trace(FREE_KICK_EFFICIENCY, events, players).select(
-        "event_id", *MATCH_PLAYER, "ts", "eff_k", "penalty", "total_kicks", "fkick_eff"
-    )
+    return _within_match(FREE_KICK_EFFICIENCY, events, players)

@@ -18,7 +18,7 @@ from pitchside.analytics.ratings import appearances, latest_ratings, rating_hist
 from pitchside.analytics.sheets import participants
 from pitchside.files import materialize, scratch_scope
 from pitchside.functions.utc import month_start
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import prefiltered
 from pitchside.season import Season
 from pitchside.sources.store import Store, Table, Transaction
 
@@ -60,7 +60,7 @@ def _load_months(
 
 def _load_careers(tables: Transaction, month: date, counters: DataFrame) -> None:
     advanced = advance_careers(tables.read(CAREERS), counters, "n_events", how="inner")
-    versions = advanced.withColumnRenamed("n_events", "new_events").withColumn("load_month", F.lit(month))
+    versions = advanced.withColumns({"new_events": F.col("n_events"), "load_month": F.lit(month)})
     tables.add(CAREER_VERSIONS, versions, also_into=CAREERS)
 
 
@@ -88,7 +88,7 @@ def load_chemistry_months(store: Store, season: Season, until: date | None = Non
     loaded = store.progress.get(CHEMISTRY_MONTHS, [])
     matches, events = season.matches.where(_is_due("kickoff", loaded, until)), season.events
     if loaded:
-        events = lookup(events, matches.select("match_id"), ["match_id"], "left_semi")
+        events = prefiltered(events, matches, ["match_id"])
     performances = appearances(participants(matches), count_events(events, MATCH_PLAYER), season.players).select(
         *MATCH_PLAYER, "team_id", "kickoff", "player_perf", month_start("kickoff").alias("load_month")
     )

@@ -8,7 +8,7 @@ from pitchside.analytics.ratings import appearances, rating_history
 from pitchside.files import materialize
 from pitchside.functions.events import is_late
 from pitchside.jobs.backfill import RATING_HISTORY
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import lookup, prefiltered
 from pitchside.season import Season
 from pitchside.sources.store import Store, Table
 
@@ -35,15 +35,14 @@ def _rescored(season: Season) -> DataFrame:
     """The appearances that have `late_events`, with the `player_perf` that all their events give."""
     late = materialize(count_events(season.events.where(is_late()), MATCH_PLAYER, counters=()))
     listed = season.participants.join(late.withColumnRenamed("n_events", "late_events"), list(MATCH_PLAYER))
-    scored = _scored(season, listed, lookup(season.events, late, MATCH_PLAYER, "left_semi"))
+    scored = _scored(season, listed, prefiltered(season.events, late, MATCH_PLAYER))
     return materialize(scored.select(*MATCH_PLAYER, "late_events", "player_perf"))
 
 
 def restate_ratings(store: Store, season: Season) -> None:
     """Rescore the appearances that have late events, and rate those players again from there on.
 
-    Only the events of those appearances are counted again, and only the rows from a player's first such match
-    onward are written.
+    Only the rows from a player's first such match onward are written.
     """
     with store.transaction() as tables:
         stored, rescored = tables.read(RATING_HISTORY), _rescored(season)

@@ -16,7 +16,8 @@ def age_curves(history: DataFrame, players: DataFrame) -> DataFrame:
     Ratings are first summed per role and day of age, which leaves at most 11,000 rows a role whatever the input.
     The fit then projects on 1, x and x^2 made orthogonal, which stays accurate when the ages lie close together.
     """
-    observed = with_profile(history.select("player_id", "kickoff", "rating"), players, "player_role", "birth_date")
+    rated = history.select("match_id", "player_id", "kickoff", "rating")
+    observed = with_profile(rated, players, "player_role", "birth_date")
     age = F.datediff(date_of("kickoff"), date_of("birth_date")) / DAYS_PER_YEAR
     ages = (
         observed.where(F.col("player_role").isin(*ROLES) & age.between(YOUNGEST, OLDEST))

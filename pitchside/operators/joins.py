@@ -18,7 +18,8 @@ _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType)
 class SaltedFacts:
     """Facts whose heavy keys are dealt out over several tasks, ready for any number of joins on those keys.
 
-    `sizes` may name a cheaper frame in which the keys are about as frequent as in the facts.
+    Identical facts go to the same task, so copies must be dropped or summed up first. `sizes` may name a cheaper
+    frame in which the keys are about as frequent as in the facts.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None):
@@ -45,3 +46,9 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     return SaltedFacts(facts, keys, sizes).join(dimension, how)
+
+
+def prefiltered(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare later steps the facts whose key is not wanted, if that takes no shuffle. Otherwise keep them all."""
+    wanted = wanted.select(*keys)
+    return facts.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else facts

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Unlike the default encoding, this one has statistics by which filters on times skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a key that is repeated inside tags or team sheets the last counts, as it does at the top of a line.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Live and monthly jobs run the same few hundred generated classes over and over.

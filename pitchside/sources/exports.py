@@ -11,8 +11,8 @@ from pitchside.sources.schemas import ddl_of
 
 HEADING_ID = "Id"
 
-# A line is one record, so a line break inside it is plain text: the separator is set to a non-character.
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "lineSep": "\uffff"}
+# Within a line, only commas and quotes are special. The parser's other special characters are set to non-characters.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "lineSep": "\uffff", "charToEscapeQuoteEscaping": "\ufffe"}
 
 
 def _typed(text: Column, kind: str) -> Column:

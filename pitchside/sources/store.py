@@ -13,14 +13,16 @@ from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside import files
+from pitchside.operators.joins import lookup
 
 PARTS_PER_COMPACTION = 16
 
+_MAX_LISTED_KEYS = 200
 _log = logging.getLogger(__name__)
 
 
@@ -81,13 +83,20 @@ class Snapshot:
         return versions.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_write_no", "_age")
 
 
+def _covering(wanted: DataFrame) -> Column:
+    """A filter on the first column that every wanted row passes, and by which Parquet can skip data."""
+    leading = F.col(wanted.columns[0])
+    values = wanted.select(leading).distinct().limit(_MAX_LISTED_KEYS + 1).toArrow()[0].to_pylist()
+    if len(values) <= _MAX_LISTED_KEYS:
+        return leading.isin(values)
+    (extremes,) = wanted.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()
+    return leading.between(*extremes.values())
+
+
 def _matching(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
     if wanted is None:
         return rows
-    leading = wanted.columns[0]
-    least, greatest = wanted.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()[0].values()
-    in_range = rows.where(F.col(leading).between(least, greatest))
-    return in_range.join(wanted.distinct(), wanted.columns, "left_semi").selectExpr(*rows.columns)
+    return lookup(rows.where(_covering(wanted)), wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
 
 
 class Transaction(Snapshot):

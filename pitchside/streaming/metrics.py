@@ -9,7 +9,6 @@ from pitchside.analytics.counters import MATCH_PLAYER, count_marks
 from pitchside.analytics.register import of_known_players, with_profile
 from pitchside.functions.events import COUNTERS, PASS, raises, sums
 from pitchside.functions.metrics import EFFICIENCIES, efficiencies
-from pitchside.operators.joins import lookup
 from pitchside.sources.schemas import ddl_of
 from pitchside.sources.store import Table, Transaction
 from pitchside.streaming.deliveries import new_feed_events
@@ -60,7 +59,7 @@ class RunningMetrics(LiveJob):
         )
         advanced = tables.add(self.counts, self._advance_counts(events, tables))
         earlier = advanced.selectExpr(*_TRACE, *[f"earlier_{name} AS {name}" for name in _TRACED_COUNTS])
-        counted = running.running_counts(lookup(events, earlier, _TRACE), _TRACE, ["line_no"], _TRACED_COUNTS, events)
+        counted = running.continue_counts(events, earlier, _TRACE, ["line_no"], _TRACED_COUNTS, sizes=events)
         readings = [
             F.when(
                 F.col("event_code") == metric.event_code,

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how they scale."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -40,8 +41,26 @@ def test_the_event_code_reaches_the_scan(spark, sample_season):
     assert "EqualTo(event_code,1)" in _event_scan(QUERIES["running_duel_efficiency"](spark, sample_season))
 
 
-def test_copies_collapse_before_the_first_shuffle(spark, sample_season):
-    assert "partial_collect_set" in _plan(QUERIES["match_counters"](spark, sample_season))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "event_tags",
+        "known_events",
+        "unknown_player_events",
+        "event_type_counts",
+        "events_with_match",
+        "match_counters",
+        "running_pass_accuracy",
+        "substitution_impact",
+        "match_delivery_report",
+    ],
+)
+def test_copies_collapse_before_the_first_shuffle(strained_spark, odd_season, name):
+    tree = QUERIES[name](strained_spark, odd_season)._jdf.queryExecution().executedPlan().toString()
+    # A scan with the column `_block` reads a scratch table, which holds no copies.
+    steps = re.findall(r"Exchange hashpartitioning|Aggregate\(|FileScan parquet \[event_id(?!.*_block)", tree)
+    above_scans = {parent for parent, step in pairwise(steps) if step.startswith("FileScan")}
+    assert above_scans == {"Aggregate("}
 
 
 def test_leaders_are_picked_before_the_shuffle(spark, sample_season):

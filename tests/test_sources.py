@@ -29,7 +29,7 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     kinds = {
         None: "blank",
         "\t \r\n": "blank",
-        " ": "malformed",
+        "\xa0": "malformed",
         f" {_EVENT}\r": "event",
         '{"\\u0065ventId": 8, "id": -9223372036854775808, "matchId": 2, "tags": {}}': "event",
         f"{_EVENT} x": "malformed",

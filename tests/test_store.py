@@ -31,6 +31,7 @@ def test_newer_rows_supersede_older_ones_of_their_key(spark, new_folder):
 
     wanted = frame(spark, [(2,), (2,), (4,), (None,)], "id bigint")
     assert sorted(reopened.read_matching(LATEST, wanted).collect()) == [(2, None), (4, 40)]
+    assert sorted(reopened.read_matching(LATEST, spark.range(3, 1000)).collect()) == [(3, 30), (4, 40)]
     assert reopened.read_matching(LATEST, wanted.limit(0)).collect() == []
 
 
