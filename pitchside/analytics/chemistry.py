@@ -43,6 +43,18 @@ def current_chemistry(terms: DataFrame) -> DataFrame:
     return pair_changes(terms).withColumn("chemistry", START_CHEMISTRY + F.col("change")).drop("change")
 
 
+def chemistry_history(history: DataFrame) -> DataFrame:
+    """Each pair's chemistry as it stood after every match that the two shared."""
+    terms = chemistry_terms(history, "kickoff").withColumnRenamed("kickoff1", "kickoff")
+    return (
+        OrderedGroups.of(terms, PAIR, MATCH_ORDER)
+        .scan(meeting_no=Total("1"), change=Total("term"))
+        .derive(chemistry=f"{START_CHEMISTRY}D + change")
+        .rows()
+        .select(*PAIR, "match_id", "kickoff", "meeting_no", "same_team", "term", "chemistry")
+    )
+
+
 def advance_chemistry(stored: DataFrame, terms: DataFrame) -> DataFrame:
     """The pairs that new terms touch, continued from their stored `meetings` and `chemistry`."""
     earlier = stored.selectExpr(*PAIR, "meetings AS earlier_meetings", "chemistry AS earlier_chemistry")

@@ -1,4 +1,4 @@
-"""A player's ratio after each single pass, duel and free kick."""
+"""A player's ratio after each single pass, duel, free kick and shot."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -10,8 +10,8 @@ from pitchside.analytics.career import PASS_COUNTS
 from pitchside.analytics.counters import MATCH_PLAYER
 from pitchside.analytics.events import once, with_marks
 from pitchside.analytics.register import of_known_players, profiles
-from pitchside.functions.events import DUEL, FREE_KICK, PASS, increment
-from pitchside.functions.metrics import duel_efficiency, free_kick_efficiency, pass_accuracy
+from pitchside.functions.events import DUEL, FREE_KICK, PASS, SHOT, increment
+from pitchside.functions.metrics import duel_efficiency, free_kick_efficiency, pass_accuracy, shot_efficiency
 from pitchside.operators.scan import OrderedGroups, Total
 
 _EVENT_ORDER = ("ts", "event_id")
@@ -60,6 +60,12 @@ FREE_KICK_EFFICIENCY = RunningMetric(
     counts={name: name for name in ("eff_k", "penalty", "total_kicks")},
     formula=free_kick_efficiency,
 )
+SHOT_EFFICIENCY = RunningMetric(
+    name="shots_eff",
+    event_code=SHOT,
+    counts={name: name for name in ("sot_goal", "shots_on_target", "total_shots")},
+    formula=shot_efficiency,
+)
 
 
 def continue_counts(
@@ -110,3 +116,8 @@ def running_duel_efficiency(events: DataFrame, players: DataFrame) -> DataFrame:
 def running_free_kick_efficiency(events: DataFrame, players: DataFrame) -> DataFrame:
     """Free-kick counts and efficiency within the match after every free kick."""
     return _within_match(FREE_KICK_EFFICIENCY, events, players)
+
+
+def running_shot_efficiency(events: DataFrame, players: DataFrame) -> DataFrame:
+    """Shot counts and efficiency within the match after every shot."""
+    return _within_match(SHOT_EFFICIENCY, events, players)

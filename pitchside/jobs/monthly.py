@@ -51,7 +51,7 @@ def _load_months(
 ) -> None:
     """Call `load` for each `load_month` of the rows in turn, and commit it together with its entry in the ledger."""
     with scratch_scope(store.spark):
-        by_month = materialize(rows.hint("rebalance", "load_month"), "load_month")
+        by_month = materialize(rows, "load_month")
         for (month,) in sorted(by_month.select("load_month").distinct().collect()):
             with store.transaction() as tables:
                 load(tables, month, by_month.where(F.col("load_month") == month))

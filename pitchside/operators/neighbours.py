@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _z_order(vectors: np.ndarray, curve: int, radius: float) -> list[bytes]:
+    """Each vector's position on the curve: the interleaved bits of its rotated and shifted coordinates."""
     random = np.random.default_rng(curve)
     dimensions = vectors.shape[1]
     rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
@@ -45,6 +46,7 @@ def _on_curves(batches: Iterator[pd.DataFrame], curves: int, radius: float) -> I
 
 
 def _search_leaf(leaf: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The nearest others, within the leaf, of each of its points."""
     leaf = leaf.sort_values("id")
     ids, vectors = leaf["id"].to_numpy(), np.stack(leaf["vector"])
     squared = sum(np.subtract.outer(axis, axis) ** 2 for axis in vectors.T)

@@ -73,3 +73,9 @@ def running_free_kick_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """A player's free-kick efficiency in the match as it stood after each of their free kicks."""
     season = Season(spark, folder)
     return running.running_free_kick_efficiency(season.events, season.players)
+
+
+def running_shot_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """A player's shot efficiency in the match as it stood after each of their shots."""
+    season = Season(spark, folder)
+    return running.running_shot_efficiency(season.events, season.players)

@@ -41,6 +41,11 @@ def chemistry_current(spark: SparkSession, folder: str) -> DataFrame:
     return Season(spark, folder).chemistry
 
 
+def chemistry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the chemistry of every pair developed from one shared match to the next."""
+    return chemistry.chemistry_history(Season(spark, folder).history)
+
+
 def squad_chemistry_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The complete chemistry matrix of each club's current squad."""
     season = Season(spark, folder)

@@ -69,6 +69,9 @@ class LiveJob(ABC):
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         """Bring the tables up to date with one batch of the stream."""
 
+    def prepare(self) -> None:
+        """Set up the tables that must exist before the first batch. Called at every start."""
+
     def end_input(self) -> None:
         """Settle whatever waits for more input, because none will come."""
 
@@ -114,6 +117,7 @@ class LiveJob(ABC):
             self._idle.set()
 
     def _start(self, **trigger) -> StreamingQuery:
+        self.prepare()
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self.apply_once).trigger(**trigger)
         with _starting, _stream_defaults(self.store.spark):
             return writer.option("checkpointLocation", self.checkpoint).start()

@@ -27,7 +27,8 @@ class FinalisedMatches(LiveJob):
     """Closes each match three hours after kickoff, and appends its players' final ratios once.
 
     The clock is the latest `received_at` seen, so events must come in that order. Those that miss their
-    match's deadline are counted in `missed`, and change nothing that was published.
+    match's deadline are counted in `missed`, and change nothing that was published. Events of a match that has
+    no stored header yet count nowhere.
     """
 
     output = Table(
@@ -77,7 +78,7 @@ class TeamTotals(LiveJob):
     counted = Table("batch_counters", ddl_of((*MATCH_PLAYER, "n_events", *_TEAM_COUNTERS), "bigint"))
 
     def stream(self) -> DataFrame:
-        marked = new_events(with_marks(self.inputs.events()), (*MATCH_PLAYER, "marks"))
+        marked = new_events(with_marks(self.inputs.events(), _TEAM_COUNTERS), (*MATCH_PLAYER, "marks"))
         return marked.unionByName(self.inputs.headers(), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
@@ -107,7 +108,8 @@ class MatchMomentum(LiveJob):
     )
 
     def stream(self) -> DataFrame:
-        return new_events(with_marks(self.inputs.events().where(~is_late())), ("match_id", "ts", "marks"))
+        timely = self.inputs.events().where(~is_late())
+        return new_events(with_marks(timely, _TEMPO_COUNTERS), ("match_id", "ts", "marks"))
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         windowed = batch.withColumn("window_start", F.window("ts", "10 minutes", "5 minutes")["start"])

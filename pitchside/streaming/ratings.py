@@ -23,7 +23,6 @@ from pitchside.sources.feed import header_lines
 from pitchside.sources.schemas import ddl_of
 from pitchside.sources.store import Table, Transaction
 from pitchside.streaming.deliveries import new_feed_events
-from pitchside.streaming.inputs import LiveInput
 from pitchside.streaming.job import LiveJob
 
 MATCH_RATINGS = Table(
@@ -104,8 +103,7 @@ class PlayerProfiles(MatchRatings):
 
     output = RATED_PROFILES
 
-    def __init__(self, inputs: LiveInput, folder: str):
-        super().__init__(inputs, folder)
+    def prepare(self) -> None:
         with self.store.transaction() as tables:
             newcomers = opening_careers(self.players).join(tables.read(self.output), "player_id", "left_anti")
             tables.add(self.output, newcomers.withColumn("rating", F.lit(START_RATING)))

@@ -1,13 +1,13 @@
 """Sessions and seasons shared by all tests, and the `side_by_side` mark.
 
 On small data Spark spends its time planning, on one core. Tests marked `side_by_side` therefore run in threads,
-all those of a module at once. They may use only fixtures that last for the module or longer.
+several at a time, from the start of the session. They may use only the session fixtures of this file.
 """
 
 import inspect
 import os
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -16,10 +16,11 @@ from pyspark.sql import SparkSession
 
 from pitchside.session import HEAVY_KEY_ROWS, build_session
 from tests.odd_season import write_odd_season
+from tests.worked_season import write_worked_season
 
 pytest.register_assert_rewrite("tests.comparing")
 
-_THREADS = 6
+_THREADS = 8
 _OUTCOME = pytest.StashKey[Future]()
 
 
@@ -73,28 +74,33 @@ def odd_season(new_folder) -> str:
     return write_odd_season(new_folder())
 
 
+@pytest.fixture(scope="session")
+def worked_season(new_folder) -> str:
+    return write_worked_season(new_folder())
+
+
 @pytest.fixture(scope="session")
 def seasons(spark, strained_spark, sample_season, large_season, odd_season) -> dict[str, tuple[SparkSession, str]]:
     """Each season by name, with the session to query it in."""
     return {"sample": (spark, sample_season), "large": (spark, large_season), "odd": (strained_spark, odd_season)}
 
 
-@pytest.fixture(autouse=True)
-def _start_side_by_side(request) -> None:
-    if not request.node.get_closest_marker("side_by_side") or _OUTCOME in request.node.stash:
-        return
-    with ThreadPoolExecutor(_THREADS) as pool:
-        for test in request.session.items:
-            if test.path == request.node.path and test.get_closest_marker("side_by_side"):
-                given = test.callspec.params if hasattr(test, "callspec") else {}
-                fixtures = inspect.signature(test.obj).parameters.keys() - given.keys()
-                arguments = given | {name: request.getfixturevalue(name) for name in fixtures}
-                test.stash[_OUTCOME] = pool.submit(test.obj, **arguments)
+@pytest.fixture(scope="session", autouse=True)
+def _run_side_by_side(request) -> Iterator[None]:
+    pool = ThreadPoolExecutor(_THREADS)
+    for test in request.session.items:
+        if test.get_closest_marker("side_by_side"):
+            given = test.callspec.params if hasattr(test, "callspec") else {}
+            fixtures = inspect.signature(test.obj).parameters.keys() - given.keys()
+            arguments = given | {name: request.getfixturevalue(name) for name in fixtures}
+            test.stash[_OUTCOME] = pool.submit(test.obj, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem) -> bool | None:
-    """Report the outcome of a test that has run in a thread, instead of running it again."""
+    """Report the outcome of a test that runs in a thread, instead of running it again."""
     if _OUTCOME not in pyfuncitem.stash:
         return None
     pyfuncitem.stash[_OUTCOME].result()

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -131,9 +132,9 @@ def _held_out_error(affinities) -> float:
     return _rmse(found["expected"] - found["affinity"]) / found["affinity"].std()
 
 
-@pytest.fixture(scope="module")
-def season_affinity_error(spark, large_season) -> float:
-    return _held_out_error(materialize(signings.pair_affinities(chemistry_terms(Season(spark, large_season).history))))
+@cache
+def _season_affinity_error(spark, season: str) -> float:
+    return _held_out_error(materialize(signings.pair_affinities(chemistry_terms(Season(spark, season).history))))
 
 
 def test_planted_affinities_are_recovered_also_around_a_hub(spark):
@@ -146,13 +147,13 @@ def test_planted_affinities_are_recovered_also_around_a_hub(spark):
     assert _held_out_error(frame(session, rows, "p1 bigint, p2 bigint, affinity double")) < 0.5
 
 
-def test_affinities_of_held_out_pairs_are_predicted_better_than_by_the_mean(season_affinity_error):
-    assert season_affinity_error < 1
+def test_affinities_of_held_out_pairs_are_predicted_better_than_by_the_mean(spark, large_season):
+    assert _season_affinity_error(spark, large_season) < 1
 
 
 @pytest.mark.xfail(strict=True, reason="The error is 0.95: in the sample season, affinity does not outlast a match.")
-def test_affinities_of_held_out_pairs_are_predicted_a_tenth_better_than_by_the_mean(season_affinity_error):
-    assert season_affinity_error < 0.9
+def test_affinities_of_held_out_pairs_are_predicted_a_tenth_better_than_by_the_mean(spark, large_season):
+    assert _season_affinity_error(spark, large_season) < 0.9
 
 
 @on_both_seasons

@@ -1,92 +1,43 @@
-"""The counting and scoring rules, on a season small enough to work out by hand."""
-
-from datetime import timedelta
+"""The counting and scoring rules, against figures worked out by hand."""
 
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from pitchside.functions.events import DUEL, FOUL, FREE_KICK, OWN_GOAL, PASS, SHOT
 from pitchside.functions.metrics import chemistry_term, rating_delta
 from pitchside.plans import matches, metrics, ratings, requests
-from tests.seasons import KICKOFF, event, header, numbered, team, write_season
+from tests.worked_season import DUELLIST, EVER_PRESENT, KICKER, ON_AND_OFF, PASSER, REPLACED, RESTED, STRANGER, STRIKER
 
 pytestmark = pytest.mark.side_by_side
 
-PASSER, DUELLIST, KICKER, STRIKER, EVER_PRESENT, REPLACED, ON_AND_OFF, RESTED, STRANGER = range(1, 10)
-
-
-def _all_round_game(player: int) -> list[dict]:
-    """Pass accuracy 0.8, duel efficiency 0.4, one shot on target, two fouls and an own goal."""
-    passes = [event(player, PASS, 1801)] * 4 + [event(player, PASS, 1802)]
-    duels = [event(player, DUEL, 703)] * 2 + [event(player, DUEL, 701)] * 3
-    return [*passes, *duels, event(player, SHOT, 1801), *[event(player, FOUL)] * 2, event(player, OWN_GOAL)]
-
-
-@pytest.fixture(scope="module")
-def season(new_folder) -> str:
-    events = [
-        *[event(PASSER, PASS, *tags) for tags in ([1801], [1801, 302], [1802], [1802, 302], [302], [])],
-        *[event(DUELLIST, DUEL, *tags) for tags in ([703], [702, 703], [703, 701], [])],
-        event(DUELLIST, 7, 1801, 101, 102, sub_event_code=35),
-        event(KICKER, FREE_KICK, 1801),
-        event(KICKER, FREE_KICK, 1801, 101, sub_event_code=35),
-        event(KICKER, FREE_KICK, sub_event_code=35),
-        *[event(STRIKER, SHOT, *tags) for tags in ([1801, 101], [1801], [101], [])],
-        *_all_round_game(EVER_PRESENT),
-        *_all_round_game(REPLACED),
-        event(STRANGER, PASS, 1801),
-        event(None, PASS, 1801),
-    ]
-    home = team([PASSER, EVER_PRESENT, STRANGER])
-    away = team([DUELLIST, REPLACED], (ON_AND_OFF, REPLACED, 45), (KICKER, ON_AND_OFF, 80))
-    # The later match has the lower id, and the revision of the first match comes too late to count.
-    headers = [
-        header(1, {1: home, 2: away}),
-        header(0, {1: team([EVER_PRESENT])}, KICKOFF + timedelta(days=7)),
-        header(1, {1: team([RESTED])}),
-    ]
-    players = [
-        {"player_id": PASSER, "num_acc_normal_pass": 2, "num_normal_pass": 3, "duel_eff": 0.25, "rating": 9.0},
-        *[{"player_id": player, "goals": 10} for player in range(PASSER, STRANGER)],
-    ]
-    pairs = [(EVER_PRESENT, PASSER), (PASSER, RESTED), (PASSER, PASSER), (PASSER, STRANGER), (None, PASSER)]
-    return write_season(
-        new_folder(),
-        match_events=numbered(events, "event_id", "seq") * 2,
-        match_headers=numbered(headers, "header_no"),
-        players=numbered(players, "row_no"),
-        pair_requests=numbered([{"asked_at": KICKOFF, "player_a": a, "player_b": b} for a, b in pairs], "request_id"),
-    )
-
 
 def _of(rows, player: int, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.where(F.col("player_id") == player).select(*columns).collect()))
 
 
-def test_key_passes_count_double_and_an_inaccurate_one_is_no_key_pass(spark, season):
-    found = _of(metrics.pass_accuracy(spark, season), PASSER, "np", "kp", "anp", "akp", "pass_acc")
+def test_key_passes_count_double_and_an_inaccurate_one_is_no_key_pass(spark, worked_season):
+    found = _of(metrics.pass_accuracy(spark, worked_season), PASSER, "np", "kp", "anp", "akp", "pass_acc")
     assert found == [(2, 2, 1, 1, approx(3 / 7))]
 
 
-def test_a_duel_takes_its_worst_outcome_and_needs_one(spark, season):
-    found = _of(metrics.duel_efficiency(spark, season), DUELLIST, "dwc", "dnc", "dlc", "total_duels", "duel_eff")
-    assert found == [(1, 1, 1, 3, 0.5)]
+def test_a_duel_takes_its_worst_outcome_and_needs_one(spark, worked_season):
+    duels = metrics.duel_efficiency(spark, worked_season)
+    assert _of(duels, DUELLIST, "dwc", "dnc", "dlc", "total_duels", "duel_eff") == [(1, 1, 1, 3, 0.5)]
 
 
-def test_an_effective_penalty_counts_twice(spark, season):
-    kicks = metrics.free_kick_efficiency(spark, season)
+def test_an_effective_penalty_counts_twice(spark, worked_season):
+    kicks = metrics.free_kick_efficiency(spark, worked_season)
     assert _of(kicks, KICKER, "eff_k", "penalty", "pen_goals", "fkick_eff") == [(2, 2, 1, approx(4 / 3))]
     assert _of(kicks, DUELLIST, "penalty", "total_kicks", "fkick_eff") == [(0, 0, 0.0)]
 
 
-def test_a_goal_must_be_on_target(spark, season):
-    shots = metrics.shot_efficiency(spark, season)
+def test_a_goal_must_be_on_target(spark, worked_season):
+    shots = metrics.shot_efficiency(spark, worked_season)
     assert _of(shots, STRIKER, "total_shots", "shots_on_target", "sot_goal", "shots_eff") == [(4, 1, 1, 0.375)]
 
 
-def test_contribution_is_scaled_by_the_last_substitution(spark, season):
-    scored = ratings.match_performance(spark, season).where("match_id = 1").collect()
+def test_contribution_is_scaled_by_the_last_substitution(spark, worked_season):
+    scored = ratings.match_performance(spark, worked_season).where("match_id = 1").collect()
     by_player = {row.player_id: (row.factor, row.contrib, row.player_perf) for row in scored}
     assert set(by_player) == {PASSER, DUELLIST, KICKER, EVER_PRESENT, REPLACED, ON_AND_OFF}
     assert by_player[EVER_PRESENT] == approx((1.05, 0.5775, 0.5175))
@@ -94,14 +45,16 @@ def test_contribution_is_scaled_by_the_last_substitution(spark, season):
     assert by_player[ON_AND_OFF] == approx((80 / 90, 0, 0))
 
 
-def test_a_rating_moves_halfway_to_each_performance_in_kickoff_order(spark, season):
-    first, second = _of(ratings.rating_history(spark, season), EVER_PRESENT, "match_no", "match_id", "rating", "delta")
+def test_a_rating_moves_halfway_to_each_performance_in_kickoff_order(spark, worked_season):
+    history = ratings.rating_history(spark, worked_season)
+    first, second = _of(history, EVER_PRESENT, "match_no", "match_id", "rating", "delta")
     assert first == approx((1, 1, 0.50875, -0.00875))
     assert second == approx((2, 0, 0.254375, 0.254375))
 
 
-def test_a_player_without_matches_keeps_the_starting_rating(spark, season):
-    assert _of(ratings.rating_current(spark, season), RESTED, "n_matches", "team_id", "rating") == [(0, None, 0.5)]
+def test_a_player_without_matches_keeps_the_starting_rating(spark, worked_season):
+    current = ratings.rating_current(spark, worked_season)
+    assert _of(current, RESTED, "n_matches", "team_id", "rating") == [(0, None, 0.5)]
 
 
 @pytest.mark.parametrize(("first", "second", "together"), [(0.1, 0.3, 0.2), (0.1, -0.3, -0.1), (0.0, 0.3, 0.0)])
@@ -114,28 +67,29 @@ def test_rounding_noise_is_no_change_of_rating(spark):
     assert spark.range(1).select(rating_delta(F.lit(0.1 + 0.2), F.lit(0.3))).first()[0] == 0
 
 
-def test_pairs_that_never_met_stand_at_the_starting_value(spark, season):
+def test_pairs_that_never_met_stand_at_the_starting_value(spark, worked_season):
     passer_fell, ever_present_rose = (0.5 - 1.05 * (3 / 7) / 4) / 2, 0.00875
-    answers = requests.pair_lookup(spark, season).orderBy("request_id").select("status", "chemistry").collect()
+    answers = requests.pair_lookup(spark, worked_season).orderBy("request_id").select("status", "chemistry").collect()
     met = ("met", approx(0.5 - (passer_fell - ever_present_rose) / 2))
     assert answers == [met, ("never_met", 0.5), *[("invalid", None)] * 3]
 
 
-def test_careers_continue_from_the_first_record(spark, season):
-    careers = metrics.career_totals(spark, season)
+def test_careers_continue_from_the_first_record(spark, worked_season):
+    careers = metrics.career_totals(spark, worked_season)
     assert _of(careers, PASSER, "goals", "num_normal_pass", "pass_acc", "duel_eff") == [(0, 6, 0.5, 0.25)]
     assert _of(careers, KICKER, "goals") == _of(careers, STRIKER, "goals") == [(11,)]
 
 
-def test_running_pass_accuracy_starts_from_the_opening_counts(spark, season):
-    trace = _of(metrics.running_pass_accuracy(spark, season), PASSER, "event_id", "pass_acc")
+def test_running_pass_accuracy_starts_from_the_opening_counts(spark, worked_season):
+    trace = _of(metrics.running_pass_accuracy(spark, worked_season), PASSER, "event_id", "pass_acc")
     assert [accuracy for _, accuracy in trace] == approx([3 / 4, 5 / 6, 5 / 7, 5 / 8, 5 / 10, 5 / 10])
 
 
-def test_missing_numbers_become_zero_and_missing_text_stays_null(spark, season):
-    assert _of(matches.players_filled(spark, season), PASSER, "player_name", "height", "goals") == [(None, 0, 0)]
+def test_missing_numbers_become_zero_and_missing_text_stays_null(spark, worked_season):
+    profiles = matches.players_filled(spark, worked_season)
+    assert _of(profiles, PASSER, "player_name", "height", "goals") == [(None, 0, 0)]
 
 
-def test_events_without_a_registered_player_are_set_aside(spark, season):
-    skipped = matches.unknown_player_events(spark, season).orderBy("event_id").select("player_id", "reason")
+def test_events_without_a_registered_player_are_set_aside(spark, worked_season):
+    skipped = matches.unknown_player_events(spark, worked_season).orderBy("event_id").select("player_id", "reason")
     assert skipped.collect() == [(STRANGER, "no_profile"), (None, "no_player")]

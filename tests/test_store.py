@@ -1,6 +1,7 @@
 """Stored tables change together or not at all, and scratch data stays in folders of its own."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -75,3 +76,11 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
         assert path.exists() and path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not path.exists()
     assert kept.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext.configure_mock(master=master, **{"getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        files.shared_folder(session)
