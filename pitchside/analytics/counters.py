@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.events import with_marks
@@ -30,19 +30,30 @@ def count_marks(marked: DataFrame, keys: Sequence[str], counters: Sequence[str]
     return marked.groupBy(*keys).agg(F.count("*").alias("n_events"), *tallies(*counters))
 
 
-def count_events(events: DataFrame, keys: Sequence[str], counters: Sequence[str] = COUNTERS) -> DataFrame:
-    """`n_events` and the counters for each key, with the copies of an event counted once.
+def event_sets(events: DataFrame, keys: Sequence[Column | str], counters: Sequence[str]) -> DataFrame:
+    """Each key's events as sets, one per `id_range` of 4,096 ids, with an event's id and marks packed into one number.
 
-    Dropping copies by `event_id` would shuffle every event and scatter each key's rows for a second full shuffle.
-    Instead a key's events travel as sets, one per range of 4,096 ids, with each event packed into one number.
     A set absorbs copies in the map tasks and cannot outgrow its range, so a heavy key spreads over many of them.
     """
-    id_range = F.expr(f"event_id >> {_ID_RANGE_BITS}")
+    id_range = F.expr(f"event_id >> {_ID_RANGE_BITS} AS id_range")
     packed = F.expr(f"((event_id & {2**_ID_RANGE_BITS - 1}) << 32) | marks")
-    sets = with_marks(events, counters).groupBy(*keys, id_range).agg(F.collect_set(packed).alias("packed"))
+    return with_marks(events, counters).groupBy(*keys, id_range).agg(F.collect_set(packed).alias("packed"))
+
+
+def count_sets(sets: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """`n_events` and the counters for each key, from sets of events."""
     return count_marks(sets.selectExpr(*keys, "explode(packed) AS marks"), keys, counters)
 
 
+def count_events(events: DataFrame, keys: Sequence[str], counters: Sequence[str] = COUNTERS) -> DataFrame:
+    """`n_events` and the counters for each key, with the copies of an event counted once.
+
+    Dropping copies by `event_id` would shuffle every event and scatter each key's rows for a second full shuffle,
+    so the events travel as sets instead.
+    """
+    return count_sets(event_sets(events, keys, counters), keys, counters)
+
+
 def match_counters(events: DataFrame, players: DataFrame, counters: Sequence[str] = COUNTERS) -> DataFrame:
     """The counters of every registered player in every match in which they have an event."""
     return of_known_players(count_events(events, MATCH_PLAYER, counters).drop("n_events"), players, sizes=events)

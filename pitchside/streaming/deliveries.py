@@ -1,17 +1,20 @@
-"""Tell the first delivery of an event from its repeats, across batches and restarts.
+"""Count each event once, however its repeats fall across batches and restarts.
 
-This is a streaming aggregate instead of `dropDuplicates` for two reasons. Repeats combine in the map tasks,
+These are streaming aggregates instead of `dropDuplicates` for two reasons. Repeats combine in the map tasks,
 so a flood of copies never reaches one task. And when repeats differ, the first one wins rather than any one.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.analytics.counters import MATCH_PLAYER
+from pitchside.analytics.counters import MATCH_PLAYER, count_sets, event_sets
 from pitchside.analytics.events import with_marks
 from pitchside.sources.feed import event_lines
+from pitchside.sources.schemas import ddl_of
+from pitchside.sources.store import Table, Transaction
 
 
 def track_deliveries(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
@@ -34,3 +37,32 @@ def new_feed_events(lines: DataFrame) -> DataFrame:
     firsts = [F.expr(f"min_by({name}, line_no) AS {name}") for name in (*MATCH_PLAYER, "event_code", "marks")]
     tracked = track_deliveries(with_marks(event_lines(lines)), ["event_id"], F.min("line_no").alias("line_no"), *firsts)
     return tracked.where("is_new").drop("is_new")
+
+
+@dataclass(frozen=True)
+class LiveCounters:
+    """Counters per integer key, for jobs that need no single event and so no state entry for each.
+
+    State holds the bounded sets of `event_sets`, further divided by day of receipt so that a watermark can drop them.
+    """
+
+    keys: tuple[str, ...]
+    counters: tuple[str, ...]
+
+    @property
+    def table(self) -> Table:
+        """The counts of every set as of the last batch that touched it."""
+        key = (*self.keys, "day", "id_range")
+        return Table("set_counts", ddl_of((*key, "n_events", *self.counters), "bigint"), key)
+
+    def sets(self, events: DataFrame) -> DataFrame:
+        """In update mode: each set that the batch touches, whole. Events with a null key are left out."""
+        by_day = [*self.keys, F.window("received_at", "1 day")]
+        sets = event_sets(events.dropna(subset=self.keys), by_day, self.counters)
+        return sets.withColumn("day", F.unix_seconds("window.start")).drop("window")
+
+    def advance(self, sets: DataFrame, tables: Transaction) -> DataFrame:
+        """Store the counts of a batch's sets, and return rows that sum to what each key has gained."""
+        before = tables.read_matching(self.table, sets.select(*self.table.key))
+        after = tables.add(self.table, count_sets(sets, self.table.key, self.counters))
+        return after.unionByName(before.withColumns({name: -F.col(name) for name in ("n_events", *self.counters)}))

@@ -16,7 +16,7 @@ LIVE_INTERVAL = "5 seconds"
 
 _starting = threading.Lock()
 
-# Used unless the session says otherwise. State holds an entry per event, so it belongs on disk, not on the heap.
+# Used unless the session says otherwise. State grows with the events, so it belongs on disk, not on the heap.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,10 +13,12 @@ from pitchside.functions.metrics import EFFICIENCIES, efficiencies
 from pitchside.operators.joins import lookup
 from pitchside.sources.schemas import ddl_of
 from pitchside.sources.store import Table, Transaction
-from pitchside.streaming.deliveries import new_events
+from pitchside.streaming.deliveries import LiveCounters, new_events
 from pitchside.streaming.job import LiveJob, accumulate
 
 DEADLINE_AFTER_KICKOFF = 3 * utc.HOUR
+TEMPO_STEP = 5 * utc.MINUTE
+TEMPO_WINDOW = 2 * TEMPO_STEP
 
 _MATCH_TEAM = ("match_id", "team_id")
 _TEAM_COUNTERS = ("passes", "shots", "fouls", "goals")
@@ -75,19 +77,17 @@ class TeamTotals(LiveJob):
 
     output = Table("team_totals", ddl_of((*_MATCH_TEAM, "n_events", *_TEAM_COUNTERS), "bigint"), _MATCH_TEAM)
     rosters = Table("rosters", "match_id bigint, team_of map<bigint, bigint>")
-    counted = Table("batch_counters", ddl_of((*MATCH_PLAYER, "n_events", *_TEAM_COUNTERS), "bigint"))
+    per_player = LiveCounters(MATCH_PLAYER, _TEAM_COUNTERS)
 
     def stream(self) -> DataFrame:
-        marked = new_events(with_marks(self.inputs.events(), _TEAM_COUNTERS), (*MATCH_PLAYER, "marks"))
-        return marked.unionByName(self.inputs.headers(), allowMissingColumns=True)
+        return self.per_player.sets(self.inputs.events()).unionByName(self.inputs.headers(), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         known = tables.read_matching(self.rosters, batch.select("match_id"))
         headers = batch.where("header_no IS NOT NULL").select("header_no", "match_id", "kickoff", "teams_data")
         announced = tables.add(self.rosters, rosters(first_headers(headers).join(known, "match_id", "left_anti")))
-        waited = tables.read_matching(self.counted, announced.select("match_id"))
-        events = batch.where("player_id IS NOT NULL")
-        counted = tables.add(self.counted, count_marks(events, MATCH_PLAYER, _TEAM_COUNTERS))
+        waited = tables.read_matching(self.per_player.table, announced.select("match_id"))
+        counted = self.per_player.advance(batch.where("header_no IS NULL"), tables)
 
         totals = sums("n_events", *_TEAM_COUNTERS)
         placed = lookup(counted.union(waited), known.union(announced), ["match_id"])
@@ -106,12 +106,16 @@ class MatchMomentum(LiveJob):
         f"match_id bigint, window_start timestamp, {ddl_of(('n_events', *_TEMPO_COUNTERS), 'bigint')}",
         ("match_id", "window_start"),
     )
+    per_step = LiveCounters(("match_id", "step_no"), _TEMPO_COUNTERS)
 
     def stream(self) -> DataFrame:
         timely = self.inputs.events().where(~is_late())
-        return new_events(with_marks(timely, _TEMPO_COUNTERS), ("match_id", "ts", "marks"))
+        return self.per_step.sets(timely.withColumn("step_no", utc.period_no("ts", TEMPO_STEP)))
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
-        windowed = batch.withColumn("window_start", F.window("ts", "10 minutes", "5 minutes")["start"])
-        counted = count_marks(windowed, self.output.key, _TEMPO_COUNTERS)
-        tables.add(self.output, accumulate(tables, self.output, counted, sums("n_events", *_TEMPO_COUNTERS)))
+        step_start = F.timestamp_seconds(F.col("step_no") * TEMPO_STEP)
+        window = F.window(step_start, f"{TEMPO_WINDOW} seconds", f"{TEMPO_STEP} seconds")
+        totals = sums("n_events", *_TEMPO_COUNTERS)
+        windowed = self.per_step.advance(batch, tables).withColumn("window_start", window["start"])
+        gained = windowed.groupBy(*self.output.key).agg(*totals)
+        tables.add(self.output, accumulate(tables, self.output, gained, totals))

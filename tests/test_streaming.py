@@ -103,7 +103,7 @@ def test_a_batch_that_fails_before_its_commit_is_applied_afresh(spark, odd_seaso
     _assert_final(metrics.MatchMetrics(inputs, folder), odd_season, "match-metrics")
 
 
-@pytest.mark.parametrize("name", ["match-momentum", "feed-lag"])
+@pytest.mark.parametrize("name", ["match-momentum", "player-bursts", "feed-lag"])
 def test_a_horizon_bounds_state_and_changes_no_result(spark, odd_season, new_folder, name):
     deliveries = Deliveries(odd_season, new_folder(), {"match_events": ["received_at"]})
     job = JOBS[name](LiveInput(spark, deliveries.folder, horizon="1 hour"), str(new_folder()))
@@ -114,6 +114,10 @@ def test_a_horizon_bounds_state_and_changes_no_result(spark, odd_season, new_fol
     remembered = spark.read.format("statestore").load(job.checkpoint).count()
     assert remembered < by_definition(odd_season, "distinct_events").num_rows
 
+    unbounded = JOBS[name](LiveInput(spark, odd_season), str(new_folder()))
+    unbounded.catch_up()
+    assert remembered < spark.read.format("statestore").load(unbounded.checkpoint).count()
+
 
 def test_a_match_is_published_only_when_the_next_one_opens(spark, new_folder):
     feed = new_folder()
