@@ -2,12 +2,12 @@
 
 Each step merges every node into the node within its reach that comes first in a fresh pseudo-random order. The
 graph shrinks by a constant share per step whatever its diameter (Bögeholz et al., "In-database connected
-component analysis", 2020). A node's reach is its neighbours, and whatever else the edges in the same task
-connect it to, which saves most of the last steps.
+component analysis", 2020). A node's reach is its neighbours, and by default whatever else the edges in the same
+task connect it to, which saves most of the last steps.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count, islice
 
@@ -21,6 +21,8 @@ from pitchside.files import materialize
 from pitchside.operators.joins import lookup
 from pitchside.operators.pairs import at_both_ends
 
+Reach = Callable[[DataFrame, int], DataFrame]
+
 # Bounds a task's memory: a million edges, at Spark's default size of an Arrow batch.
 _BATCHES_AT_ONCE = 100
 
@@ -28,7 +30,7 @@ _BATCHES_AT_ONCE = 100
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _lowest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest node that the edges connect each one to."""
     lowest = np.arange(nodes)
     while np.diff(ends := lowest[edges]).any():
@@ -44,16 +46,34 @@ def _offer_leaders(batches: Iterator[pd.DataFrame], step: int) -> Iterator[pd.Da
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
         ends = pd.concat(chunk).to_numpy().ravel()
         ranks, first_seen, numbered = np.unique(ends * shuffle, return_index=True, return_inverse=True)
-        nodes, leaders = ends[first_seen], _lowest_connected(numbered.reshape(-1, 2), len(ranks))
+        nodes, leaders = ends[first_seen], lowest_connected(numbered.reshape(-1, 2), len(ranks))
         yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "leader_rank": ranks[leaders]})
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def within_task(edges: DataFrame, step: int) -> DataFrame:
+    """Offer each node the first of all nodes that the edges of one task connect it to."""
+    return edges.mapInPandas(partial(_offer_leaders, step=step), "node bigint, leader bigint, leader_rank bigint")
+
+
+def among_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Offer both ends of an edge the first of the two. This takes more steps, but runs no Python on the executors.
+
+    Every other step orders the nodes by their ids, which collapses a star around a low node at once.
+    """
+    first, second = [f"xxhash64({end}, {step})" if step % 2 else end for end in ("p1", "p2")]
+    return edges.selectExpr(
+        "explode(array(p1, p2)) AS node",
+        f"if({first} < {second}, p1, p2) AS leader",
+        f"least({first}, {second}) AS leader_rank",
+    )
+
+
+def connected_components(edges: DataFrame, reach: Reach = within_task) -> DataFrame:
     """For each node of edges (`p1`, `p2`): its `component`, named after the lowest node, and the component's `size`."""
     edges = edges.select("p1", "p2")
     merges = []
     for step in count():
-        offers = edges.mapInPandas(partial(_offer_leaders, step=step), "node bigint, leader bigint, leader_rank bigint")
+        offers = reach(edges, step)
         merges.append(materialize(offers.groupBy("node").agg(F.min_by("leader", "leader_rank").alias("root"))))
         between = at_both_ends(edges, merges[-1], "root").where("root1 != root2")
         edges = materialize(between.selectExpr("least(root1, root2) AS p1", "greatest(root1, root2) AS p2").distinct())
@@ -67,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(roots, components, ["root"]).select("node", "component", "size")
 
 
-def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def with_components(nodes: DataFrame, edges: DataFrame, reach: Reach = within_task) -> DataFrame:
     """Add `component` and `size` to rows with a unique `node`. A node without edges is a component by itself."""
-    placed = nodes.join(connected_components(edges), "node", "left")
+    placed = nodes.join(connected_components(edges, reach), "node", "left")
     return placed.withColumn("component", F.coalesce("component", "node")).fillna({"size": 1})
