@@ -92,7 +92,7 @@ def opponent_adjusted(performances: DataFrame, steps: int = 10, pull: float = 0.
     )
     strengths = plain.selectExpr("player_id", "mean_perf AS strength")
     for step in range(1, steps + 1):
-        faced = played.join(strengths.hint("shuffle_hash")).select("player_id", credited)
+        faced = played.join(strengths, strategy="shuffle_hash").select("player_id", credited)
         strengths = faced.groupBy("player_id").agg(F.avg("credited").alias("strength"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             strengths = materialize(strengths)

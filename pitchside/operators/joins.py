@@ -13,6 +13,8 @@ from pyspark.sql.types import DateType, IntegralType, StringType, TimestampType
 from pitchside.operators.skew import find_heavy_keys, fits_broadcast
 
 _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampType)
+# 67 million bits, of which a million keys set 1.5%.
+_BITMAP_WORDS = 2**20
 
 
 class SaltedFacts:
@@ -27,16 +29,20 @@ class SaltedFacts:
         self._keys = list(keys)
         self._heavy = find_heavy_keys(facts if sizes is None else sizes, keys)
 
-    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join. Only the dimension rows of heavy keys are copied."""
+    def join(self, dimension: DataFrame, how: str = "inner", strategy: str | None = None) -> DataFrame:
+        """An inner, left, semi or anti join, with a hint if given. Only the dimension rows of heavy keys are copied."""
+
+        def hinted(rows: DataFrame) -> DataFrame:
+            return rows.hint(strategy) if strategy else rows
+
         if self._heavy is None:
-            return self._facts.join(dimension, self._keys, how)
+            return self._facts.join(hinted(dimension), self._keys, how)
         # A retried task must deal its rows out the same way, so the salt rests on exact values and not on
         # doubles, whose last digits depend on the order of summation.
         exact = [field.name for field in self._facts.schema if isinstance(field.dataType, _EXACT_TYPES)]
         facts = self._heavy.with_pieces(self._facts).withColumn("_salt", F.pmod(F.xxhash64(*exact), "_pieces"))
         copies = self._heavy.with_pieces(dimension).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
-        return facts.drop("_pieces").join(copies.drop("_pieces"), [*self._keys, "_salt"], how).drop("_salt")
+        return facts.drop("_pieces").join(hinted(copies.drop("_pieces")), [*self._keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -49,6 +55,21 @@ def lookup(
 
 
 def prefiltered(facts: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare later steps the facts whose key is not wanted, if that takes no shuffle. Otherwise keep them all."""
-    wanted = wanted.select(*keys)
-    return facts.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else facts
+    """Spare later steps the facts whose key is not wanted, without shuffling any. A few unwanted ones may stay.
+
+    Keys that are too many to broadcast are hashed into a bitmap of bounded size, which is broadcast instead.
+    """
+    wanted = wanted.select(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    if fits_broadcast(wanted):
+        return facts.join(F.broadcast(wanted), list(keys), "left_semi").select(*facts.columns)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word, bit = f"pmod({key_hash}, {_BITMAP_WORDS})", f"shiftleft(1L, int(shiftrightunsigned({key_hash}, 58)))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return facts.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+
+
+def restricted(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the facts that agree with a row of `wanted` in all its columns. Most others never reach a shuffle."""
+    if not fits_broadcast(wanted):
+        facts, wanted = prefiltered(facts, wanted, wanted.columns), wanted.distinct()
+    return lookup(facts, wanted, wanted.columns, "left_semi").select(*facts.columns)
