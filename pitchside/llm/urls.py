@@ -96,8 +96,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (),
     # The id is there to spread the visits of one very frequent URL over several tasks.
     keyed = pages.select("page_id", canonical_url(url).alias("canonical_url"), whole_row())
 
-    exact_list = entries.withColumn("is_listed", F.lit(True)).hint("shuffle_hash")
-    checked = SaltedFacts(bloom.possible_hits(keyed), ["canonical_url"]).join(exact_list, "left")
+    exact_list = entries.withColumn("is_listed", F.lit(True))
+    checked = SaltedFacts(bloom.possible_hits(keyed), ["canonical_url"]).join(exact_list, "left", "shuffle_hash")
     checked = checked.fillna({"is_listed": False}).withColumn("possible_hit", F.lit(True))
     cleared = bloom.misses(keyed).withColumns({"is_listed": F.lit(False), "possible_hit": F.lit(False)})
 
