@@ -46,6 +46,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def explode_keyed(rows: DataFrame, key: Column, values: Column) -> DataFrame:
+    """A row (`key`, `position`, `value`) for each of a row's values; one of nulls if it has none.
+
+    Beside a plain `explode`, generated code works out the key anew for every value, which takes quadratic time if it
+    is the hash of a long text. Here it is part of what is exploded.
+    """
+    zipped = "arrays_zip(array_repeat(key, size(value)), value)"
+    entries = rows.select(key.alias("key"), values.alias("value")).selectExpr(f"posexplode_outer({zipped})")
+    return entries.selectExpr("col.`0` AS key", "pos AS position", "col.value")
+
+
 def split_by_suspicion(docs: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
     """As (`document`, `row`): the docs that are certainly not in `named.document`, and those that may be.
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
@@ -22,7 +22,7 @@ from pitchside.files import materialize
 from pitchside.llm.batches import text_slices
 from pitchside.llm.bloom import BlockedBloomFilter
 from pitchside.llm.crf import SpanTagger
-from pitchside.llm.documents import terms
+from pitchside.llm.documents import explode_keyed, terms
 from pitchside.operators.joins import lookup
 
 MAX_SEGMENTS = 40_000
@@ -44,23 +44,27 @@ def _lowered(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
-def blamed_terms(labelled: DataFrame, min_purity: float = 0.9, min_blame: float = 0.1) -> DataFrame:
+def blamed_terms(labelled: DataFrame, min_purity: float = 0.9, min_blame: float = 0.08) -> DataFrame:
     """The terms that explain why texts (`text`, `toxic`) are toxic, each `term` with its number `n_toxic` of them.
 
     A term is suspect if it is in at least two toxic texts, which are `min_purity` of its texts. That also holds for
     the rare, harmless words of a toxic text that was copied, so each toxic text shares out one unit of blame among its
-    suspects, by their frequency. A suspect stays if it is the chief one of some text, or gets `min_blame` on average.
+    suspects, by their squared frequency. A suspect stays if it is the chief one of some text, or if its mean share is
+    `min_blame`.
     """
-    texts = labelled.withColumn("text_id", F.xxhash64("text"))
-    uses = texts.select("text_id", "toxic", F.explode(F.array_distinct(terms("text"))).alias("term"))
-    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
+
+    def uses(texts: DataFrame, key: Column) -> DataFrame:
+        return explode_keyed(texts, key, F.array_distinct(terms("text"))).selectExpr("key", "value AS term")
+
+    by_term = uses(labelled, F.col("toxic")).groupBy("term")
+    counts = by_term.agg(F.count_if("key").alias("n_toxic"), F.count("*").alias("n"))
     suspects = materialize(counts.where(f"n_toxic >= 2 AND n_toxic >= {min_purity} * n"))
-    text = Window.partitionBy("text_id")
+    text = Window.partitionBy("key")
     surest_first = text.orderBy(F.desc(F.expr("n_toxic / (n + 2)")), "term")
-    charges = lookup(uses.where("toxic"), suspects, ["term"]).distinct()
-    charges = charges.withColumns(
-        {"blame": F.col("n_toxic") / F.sum("n_toxic").over(text), "rank": F.row_number().over(surest_first)}
-    )
+    charges = lookup(uses(labelled.where("toxic"), F.xxhash64("text")), suspects, ["term"]).distinct()
+    weight = F.pow("n_toxic", 2)
+    charges = charges.withColumn("blame", weight / F.sum(weight).over(text))
+    charges = charges.withColumn("rank", F.row_number().over(surest_first))
     verdicts = charges.groupBy("term", "n_toxic").agg(F.expr(f"min(rank) = 1 OR avg(blame) >= {min_blame} AS stays"))
     return verdicts.where("stays").drop("stays")
 
