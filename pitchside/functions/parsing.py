@@ -9,6 +9,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?+'
 
 
@@ -43,51 +44,63 @@ def has_sound_quotes(line: Column) -> Column:
     return line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
 
 
-def json_integer(value: Column) -> Column:
-    """A variant that is a JSON number without fraction or exponent and fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def json_integer_at(value: Column, key: str) -> Column:
-    """The integer under a key of a variant object."""
-    return json_integer(F.try_variant_get(value, f"$.{key}", "variant"))
-
-
-def json_list_at(value: Column, path: str) -> Column:
-    """The elements of the JSON array at a path of a variant."""
-    return F.try_variant_get(value, path, "array<variant>")
-
-
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body mentions it."""
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _sole_value(text: Column, schema: str, seal: str, seal_of: Callable[[Column], Column]) -> Column:
-    """Parse a text that is one JSON value of the schema and nothing else.
+def json_object(text: Column, *fields: str) -> Column:
+    """The fields of a text that is exactly one JSON object in which none of them has a value of another type.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the middle of
-    three array elements. The outer two, the seals, hold a hash of the text and so cannot be forged by it.
+    three array elements. The outer two, the seals, hold a hash of the text and so cannot be forged by it. A seal is
+    read as a string, which takes any value, so that the text is free to have a key of the same name.
     """
-    digest = F.xxhash64(text)
-    opening, closing = seal.split("#")
-    pieces = [f'{{"values":[{opening}', digest, f"{closing},", text, f",{opening}", digest, f"{closing}]}}"]
-    parsed = F.from_json(F.concat(*map(F.lit, pieces)), f"values array<{schema}>, fault string", _STRICT_JSON)
+    digest = F.xxhash64(text).cast("string")
+    pieces = ['{"values":[{"_seal":', digest, "},", text, ',{"_seal":', digest, "}]}"]
+    schema = f"values array<struct<{', '.join([*fields, '_seal: string'])}>>, fault string"
 
     def middle(wrapper: Column) -> Column:
         first, value, last = (F.get(wrapper["values"], position) for position in range(3))
-        sealed = (F.size(wrapper["values"]) == 3) & (seal_of(first) == digest) & (seal_of(last) == digest)
+        sealed = (F.size(wrapper["values"]) == 3) & (first["_seal"] == digest) & (last["_seal"] == digest)
         return F.when(sealed & wrapper["fault"].isNull(), value)
 
-    return using(parsed, middle)
+    return using(F.from_json(F.concat(*map(F.lit, pieces)), schema, _STRICT_JSON), middle)
 
 
-def json_object(text: Column, *fields: str) -> Column:
-    """The fields of a text that is exactly one JSON object in which none of them has a value of another type."""
-    schema = f"struct<{', '.join([*fields, '_seal: bigint'])}>"
-    return _sole_value(text, schema, '{"_seal":#}', lambda seal: seal["_seal"])
+def json_value(text: Column) -> Column:
+    """Valid JSON, made ready to be taken apart level by level with the functions below and `integer`.
+
+    Each level is read as plain text, so a value of the wrong type spoils nothing around it, and of a repeated key the
+    last counts. Spark gives a string without its quotes, so every string is first marked with an underscore. That
+    tells "7" from 7, and "{}" from {}.
+    """
+    return F.regexp_replace(text, _JSON_STRING, '"_$1"')
+
+
+def json_fields(value: Column, *keys: str) -> Column:
+    """A struct of an object's values under the keys."""
+    marked = F.from_json(F.when(value.startswith("{"), value), ", ".join(f"_{key} string" for key in keys))
+    return marked.cast("struct<" + ", ".join(f"{key}: string" for key in keys) + ">")
+
+
+def json_entries(value: Column) -> Column:
+    """A map of all of an object's keys and values."""
+
+    def last_of_each_key(entries: Column) -> Column:
+        keys = entries["key"]
+        kept = F.filter(entries, lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at)
+        return F.transform_keys(F.map_from_entries(kept), lambda key, _: key.substr(F.lit(2), F.length(key)))
+
+    as_read = F.from_json(F.when(value.startswith("{"), value), "map<string, string>")
+    return using(F.map_entries(as_read), last_of_each_key)
+
+
+def json_elements(value: Column) -> Column:
+    """An array's values."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
 
 
-def json_array(text: Column) -> Column:
-    """The elements, as variants, of a text that is exactly one complete JSON array."""
-    return _sole_value(text, "array<variant>", "[#]", lambda seal: F.get(seal, 0).try_cast("bigint"))
+def json_string(value: Column) -> Column:
+    """A string's text."""
+    return F.when(value.startswith("_"), value.substr(F.lit(2), F.length(value)))

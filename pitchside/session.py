@@ -5,14 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 HEAVY_KEY_ROWS = "spark.pitchside.heavyKeyRows"
+BUCKET_BYTES = "spark.pitchside.bucketBytes"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Unlike the default encoding, this one has statistics by which filters on times skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Of a key that is repeated inside tags or team sheets the last counts, as it does at the top of a line.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Live and monthly jobs run the same few hundred generated classes over and over.
@@ -31,6 +30,11 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_KEY_ROWS, "100000"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """About how much of each part of a stored table must be read to find one key."""
+    return int(spark.conf.get(BUCKET_BYTES, str(2 * 2**20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that follow a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

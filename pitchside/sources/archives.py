@@ -1,33 +1,90 @@
 """Archived deliveries: pairs of whole JSON files, an array of events and an array of match headers."""
 
+import json
+import re
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchside.functions.parsing import json_array, json_integer_at
 from pitchside.operators.picks import first_per_key
 
+# The key that names the match in each kind of object.
+_MATCH_KEYS = {"event": "matchId", "header": "wyId"}
+_ELEMENT = pa.schema(
+    {
+        "archive_id": pa.int64(),
+        "kind": pa.string(),
+        "match_id": pa.int64(),
+        "source_pos": pa.int64(),
+        "line_text": pa.string(),
+        "reason": pa.string(),
+    }
+)
+_SPACE = " \t\r\n"
+_SEPARATOR = re.compile(f"[{_SPACE}]*,[{_SPACE}]*")
+_LINE_BREAK = re.compile(f"[\r\n][{_SPACE}]*")
+
+# The functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON.")
+
+
+def _split_array(text: str) -> Iterator[tuple[object, str]]:
+    """Each element of exactly one JSON array, with its own text. Anything else raises a ValueError.
+
+    Spark's parsers can only print an element anew, which turns 7.0 into 7 or 1e400 into "Infinity".
+    """
+    text, decoder = text.strip(_SPACE), json.JSONDecoder(parse_constant=_refuse)
+    if not (text.startswith("[") and text.endswith("]")):
+        raise ValueError("The text is not an array.")
+    inside, start = text[1:-1].strip(_SPACE), 0
+    while inside:
+        value, end = decoder.raw_decode(inside, start)
+        yield value, inside[start:end]
+        if end == len(inside):
+            return
+        if not (separator := _SEPARATOR.match(inside, end)):
+            raise ValueError("An element is followed by something other than a comma.")
+        start = separator.end()
+
+
+def _file_rows(archive_id: int, kind: str, text: str | None) -> list[dict]:
+    file, rows = {"archive_id": archive_id, "kind": kind}, []
+    if text is None:
+        return [file | {"reason": "missing"}]
+    try:
+        for position, (value, own_text) in enumerate(_split_array(text), 1):
+            match_id = value.get(_MATCH_KEYS[kind]) if isinstance(value, dict) else None
+            is_named = type(match_id) is int and -(2**63) <= match_id < 2**63
+            line = {"source_pos": position, "line_text": _LINE_BREAK.sub("", own_text)}
+            rows.append(file | line | {"match_id": match_id if is_named else None})
+    except (ValueError, RecursionError):
+        return [file | {"reason": "not_a_json_array"}]
+    return rows
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for archive_id, kind, content in zip(*batch.columns, strict=True):
+            text = content.as_py().decode(errors="replace") if content.is_valid else None
+            yield pa.RecordBatch.from_pylist(_file_rows(archive_id.as_py(), kind.as_py(), text), _ELEMENT)
+
 
 def archive_elements(archives: DataFrame) -> DataFrame:
-    """One row per element of each file, as one line of JSON with its position and the match that it names.
+    """One row per element of each file: its own text on one line, its position, and the match that it names, if any.
 
     A file that is missing or is not one complete JSON array gives a single row, which says so in `reason`.
     """
-    files = archives.selectExpr("archive_id", "stack(2, 'event', events_json, 'header', headers_json) AS (kind, text)")
-    reason = "CASE WHEN text IS NULL THEN 'missing' WHEN elements IS NULL THEN 'not_a_json_array' END AS reason"
-    elements = (
-        files.withColumn("elements", json_array(F.col("text")))
-        .selectExpr("archive_id", "kind", reason, "elements")
-        .selectExpr("archive_id", "kind", "reason", "posexplode_outer(elements) AS (position, element)")
-    )
-    event_match, header_match = (json_integer_at(F.col("element"), key) for key in ("matchId", "wyId"))
-    return elements.select(
-        "archive_id",
-        "kind",
-        F.when(F.col("kind") == "event", event_match).otherwise(header_match).alias("match_id"),
-        F.expr("position + 1L AS source_pos"),
-        F.to_json("element").alias("line_text"),
-        "reason",
-    )
+    files = "stack(2, 'event', binary(events_json), 'header', binary(headers_json)) AS (kind, content)"
+    return archives.selectExpr("archive_id", files).mapInArrow(_split_files, from_arrow_schema(_ELEMENT))
 
 
 def archive_feeds(elements: DataFrame) -> DataFrame:
@@ -54,3 +111,10 @@ def archive_feeds(elements: DataFrame) -> DataFrame:
 def unreadable_files(elements: DataFrame) -> DataFrame:
     """The files that could not be read, with the reason."""
     return elements.where("reason IS NOT NULL").selectExpr("archive_id", "concat(kind, 's') AS file", "reason")
+
+
+def skipped_elements(elements: DataFrame) -> DataFrame:
+    """The elements of readable files that no feed carries because they name no match."""
+    skipped = elements.where("reason IS NULL AND match_id IS NULL")
+    file, reason = "concat(kind, 's') AS file", "'no_integer_match_id' AS reason"
+    return skipped.selectExpr("archive_id", file, "source_pos", "line_text", reason)

@@ -6,75 +6,88 @@ Everything here works row by row, and so serves batches and streams alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.parsing import feed_time, json_integer_at, json_list_at, json_object, using
-
-# The keys of an event line and of a header line.
-_EVENT_SCALARS = "id: bigint, eventId: bigint, subEventId: bigint, playerId: bigint, matchId: bigint, ts: string"
-_EVENT_TAGS = "tags: array<struct<id: bigint>>"
-_HEADER = "wyId bigint, kickoff string, teamsData variant"
+from pitchside.functions import parsing
+from pitchside.functions.parsing import feed_time, integer, json_fields, json_object, json_string, json_value, using
+
+# The integer keys of an event line and of the entries in a header's lists, with their columns.
+_EVENT_KEYS = {
+    "id": "event_id",
+    "matchId": "match_id",
+    "playerId": "player_id",
+    "eventId": "event_code",
+    "subEventId": "sub_event_code",
+}
+_MEMBER_KEYS = {"playerId": "player_id"}
+_CHANGE_KEYS = {"playerIn": "player_in", "playerOut": "player_out", "minute": "sub_minute"}
 
 TYPED_HEADER = """header_no bigint, match_id bigint, kickoff timestamp,
     teams_data map<string, struct<side: string, score: bigint, formation: struct<
         lineup: array<struct<player_id: bigint>>,
+        bench: array<struct<player_id: bigint>>,
         substitutions: array<struct<player_in: bigint, player_out: bigint, sub_minute: bigint>>>>>"""
 
 _IS_EVENT = "event_id IS NOT NULL AND event_code IS NOT NULL AND match_id IS NOT NULL"
 
 
+def _list_of(value: Column, columns: dict[str, str]) -> Column:
+    """A struct for each element of a JSON array, with the integers that it has under the keys."""
+
+    def named(fields: Column) -> Column:
+        return F.struct(*[integer(fields[key]).alias(name) for key, name in columns.items()])
+
+    return F.transform(parsing.json_elements(value), lambda element: using(json_fields(element, *columns), named))
+
+
 def _event(text: Column) -> Column:
     """The event fields of a line that is one JSON object, each null if it is missing or of the wrong type.
 
-    Nearly all lines fit the schema and are parsed once. The few that do not are read again, tag by tag, so that
-    one odd value does not spoil its neighbours.
+    Nearly all lines fit the schema and are parsed once. The few that do not are read again, value by value, so that
+    an odd one does not spoil its neighbours.
     """
 
-    def named(fields: Column, tag_ids: Column) -> Column:
-        names = {"id": "event_id", "matchId": "match_id", "playerId": "player_id", "eventId": "event_code"}
-        names |= {"subEventId": "sub_event_code", "ts": "ts"}
-        scalars = [fields[key].alias(name) for key, name in names.items()]
-        return F.when(fields.isNotNull(), F.struct(*scalars, tag_ids.alias("tag_ids")))
-
-    def tag_by_tag(fields: Column) -> Column:
-        return named(fields, F.transform(json_list_at(fields["tags"], "$"), lambda tag: json_integer_at(tag, "id")))
+    def named(fields: Column, integers: list[Column], ts: Column, tags: Column) -> Column:
+        scalars = [value.alias(name) for value, name in zip(integers, _EVENT_KEYS.values(), strict=True)]
+        return F.when(fields.isNotNull(), F.struct(*scalars, ts.alias("ts"), tags["id"].alias("tag_ids")))
 
-    fitting = using(json_object(text, _EVENT_SCALARS, _EVENT_TAGS), lambda fields: named(fields, fields["tags"]["id"]))
-    lenient = F.when(json_object(text).isNotNull(), F.from_json(text, f"struct<{_EVENT_SCALARS}, tags: variant>"))
-    return F.coalesce(fitting, using(lenient, tag_by_tag))
+    def as_typed(fields: Column) -> Column:
+        return named(fields, [fields[key] for key in _EVENT_KEYS], fields["ts"], fields["tags"])
 
+    def one_by_one(fields: Column) -> Column:
+        integers = [integer(fields[key]) for key in _EVENT_KEYS]
+        return named(fields, integers, json_string(fields["ts"]), _list_of(fields["tags"], {"id": "id"}))
 
-def _team(team: Column) -> Column:
-    lineup = F.transform(
-        json_list_at(team, "$.formation.lineup"),
-        lambda entry: F.struct(json_integer_at(entry, "playerId").alias("player_id")),
-    )
-    substitutions = F.transform(
-        json_list_at(team, "$.formation.substitutions"),
-        lambda entry: F.struct(
-            json_integer_at(entry, "playerIn").alias("player_in"),
-            json_integer_at(entry, "playerOut").alias("player_out"),
-            json_integer_at(entry, "minute").alias("sub_minute"),
-        ),
-    )
-    return F.struct(
-        F.try_variant_get(team, "$.side", "string").alias("side"),
-        json_integer_at(team, "score").alias("score"),
-        F.struct(lineup.alias("lineup"), substitutions.alias("substitutions")).alias("formation"),
+    schema = [*[f"{key}: bigint" for key in _EVENT_KEYS], "ts: string", "tags: array<struct<id: bigint>>"]
+    lenient = using(json_value(text), lambda value: json_fields(value, *_EVENT_KEYS, "ts", "tags"))
+    return F.coalesce(
+        using(json_object(text, *schema), as_typed), using(F.when(json_object(text).isNotNull(), lenient), one_by_one)
     )
 
 
-def _header(text: Column) -> Column:
-    """The header in a JSON object, or null unless it has an integer `wyId` and an object `teamsData`."""
+def _formation(lists: Column) -> Column:
+    keys = {"lineup": _MEMBER_KEYS, "bench": _MEMBER_KEYS, "substitutions": _CHANGE_KEYS}
+    return F.when(lists.isNotNull(), F.struct(*[_list_of(lists[name], keys[name]).alias(name) for name in keys]))
+
+
+def _team(fields: Column) -> Column:
+    formation = using(json_fields(fields["formation"], "lineup", "bench", "substitutions"), _formation)
+    side, score = json_string(fields["side"]), integer(fields["score"])
+    return F.when(fields.isNotNull(), F.struct(side.alias("side"), score.alias("score"), formation.alias("formation")))
+
+
+def _header_fields(text: Column) -> Column:
+    return using(json_value(text), lambda value: json_fields(value, "wyId", "kickoff", "teamsData"))
+
+
+def _header_match(fields: Column) -> Column:
+    """The match that a JSON object announces; null unless it has an integer `wyId` and an object `teamsData`."""
+    return F.when(fields["teamsData"].startswith("{"), integer(fields["wyId"]))
 
-    def typed(fields: Column) -> Column:
-        teams = F.try_variant_get(fields["teamsData"], "$", "map<string, variant>")
-        header = F.struct(
-            fields["wyId"].alias("match_id"),
-            feed_time(fields["kickoff"]).alias("kickoff"),
-            F.transform_values(teams, lambda _, team: _team(team)).alias("teams_data"),
-        )
-        return F.when(fields["wyId"].isNotNull() & teams.isNotNull(), header)
 
-    return using(F.from_json(text, _HEADER), typed)
+def _header(fields: Column) -> Column:
+    teams = parsing.json_entries(fields["teamsData"])
+    typed = F.transform_values(teams, lambda _, team: using(json_fields(team, "side", "score", "formation"), _team))
+    kickoff = feed_time(json_string(fields["kickoff"]))
+    return F.struct(_header_match(fields).alias("match_id"), kickoff.alias("kickoff"), typed.alias("teams_data"))
 
 
 def _has_event_key(text: Column) -> Column:
@@ -86,10 +99,15 @@ def _unpacked(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its `kind`, and each sound event or header its `match_id` and its own `record_id`."""
+def _finished(events: DataFrame) -> DataFrame:
+    tag_ids = F.coalesce(F.array_compact("tag_ids"), F.array())
+    return events.withColumns({"ts": feed_time(F.col("ts")), "tag_ids": tag_ids})
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its `kind`, each header its `match_id`, and each event the columns of `event_lines`."""
     text = F.col("line_text")
-    header_match = _header(text)["match_id"]
+    header_match = using(_header_fields(text), _header_match)
     kind = (
         F.when(F.expr(_IS_EVENT), "event")
         .when(text.isNull() | text.rlike(r"\A[ \t\r\n]*\z"), "blank")
@@ -99,19 +117,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise("header")
     )
     match_id = F.when(F.col("kind") == "event", F.col("match_id")).when(F.col("kind") == "header", header_match)
-    return (
-        lines.select("line_no", "line_text", _unpacked(_event(text)))
-        .withColumn("kind", kind)
-        .withColumn("match_id", match_id)
-        .selectExpr("line_no", "line_text", "kind", "match_id", "IF(kind = 'event', event_id, match_id) AS record_id")
-    )
+    parsed = lines.select("line_no", "line_text", _unpacked(_event(text)))
+    return _finished(parsed.withColumn("kind", kind).withColumn("match_id", match_id))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its `kind`, and each sound event or header its `match_id` and its own `record_id`."""
+    record_id = "IF(kind = 'event', event_id, match_id) AS record_id"
+    return parse_lines(lines).selectExpr("line_no", "line_text", "kind", "match_id", record_id)
 
 
 def event_lines(lines: DataFrame) -> DataFrame:
     """One typed row per event line, repeats included."""
-    events = lines.select("line_no", _unpacked(_event(F.col("line_text")))).where(_IS_EVENT)
-    tag_ids = F.coalesce(F.array_compact("tag_ids"), F.array())
-    return events.withColumns({"ts": feed_time(F.col("ts")), "tag_ids": tag_ids})
+    return _finished(lines.select("line_no", _unpacked(_event(F.col("line_text")))).where(_IS_EVENT))
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
@@ -119,5 +137,5 @@ def header_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     # Headers are rare. Only a line that spells the key out, or could hide it in escapes, is worth parsing.
     candidates = lines.where(text.contains("teamsData") | text.contains("\\u"))
-    header = F.when(json_object(text).isNotNull() & ~_has_event_key(text), _header(text))
+    header = F.when(json_object(text).isNotNull() & ~_has_event_key(text), using(_header_fields(text), _header))
     return candidates.select(F.col("line_no").alias("header_no"), _unpacked(header)).where("match_id IS NOT NULL")

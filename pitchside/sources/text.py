@@ -1,16 +1,26 @@
 """Plain files as they are delivered (CSV exports, JSON-lines feeds, JSON archives) in the shape of the input tables."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.files import materialize
+from pitchside.files import is_file, materialize
 from pitchside.operators.scan import OrderedGroups, Total
 
-LINES_PER_FEED_FILE = 10_000_000
+# Line numbers have 64 bits, which is enough for 92 million pieces of 100 GB.
+NUMBERS_PER_FEED_FILE = 10**11
 
 _FEED_FILE_NO = r"(\d+)(?:\.\w+|/part-[^/]*)$"
 _ARCHIVE_ID = r"(\d+)/[^/]+$"
 
+# The functions that run in tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files of any size as (`line_no`, `line_text`), numbered from 1 in the order of file names."""
@@ -21,23 +31,37 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return in_order.scan(line_no=Total("1")).rows().selectExpr("line_no", "value AS line_text")
 
 
+def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number lines from their split's `first_no`. A task reads its splits one after the other, each in order."""
+    current, next_no = None, 0
+    for batch in batches:
+        splits = np.split(first_nos := batch["first_no"].to_numpy(), np.flatnonzero(np.diff(first_nos)) + 1)
+        numbers = []
+        for split in splits:
+            if split[0] != current:
+                current = next_no = split[0]
+            numbers.append(next_no + np.arange(len(split)))
+            next_no += len(split)
+        yield pa.record_batch({"line_no": np.concatenate(numbers), "line_text": batch["value"]})
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a feed that is delivered in numbered pieces, as (`line_no`, `line_text`).
 
-    A piece is a file such as `17.jsonl`, or the only file that Spark wrote to a folder such as `archive_id=17`.
-    Its number and a line's position in it give a `line_no` that is the same whenever the piece is read again.
+    A piece is a file such as `17.jsonl`, or the only file that Spark wrote to a folder such as `archive_id=17`. Large
+    pieces are split among tasks. A split counts its lines from its byte offset, so line numbers are unique and in feed
+    order, but have gaps.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    pieces = reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.regexp_extract("_metadata.file_path", _FEED_FILE_NO, 1).try_cast("bigint").alias("piece_no"),
-        F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n").alias("lines"),
-        "_metadata.file_path",
+    piece_no = F.regexp_extract("_metadata.file_path", _FEED_FILE_NO, 1).try_cast("bigint")
+    offset = F.col("_metadata.file_block_start")
+    # The line that starts right at a split's offset still belongs to the split before.
+    first_no = piece_no * NUMBERS_PER_FEED_FILE + F.when(offset == 0, 1).otherwise(offset + 2)
+    checked = F.when(piece_no.isNotNull() & (F.col("_metadata.file_size") < NUMBERS_PER_FEED_FILE), first_no).otherwise(
+        F.raise_error(F.format_string("The feed file %s has no number or is too large.", "_metadata.file_path"))
     )
-    checked = F.when(F.col("piece_no").isNotNull() & (F.size("lines") < LINES_PER_FEED_FILE), F.col("lines")).otherwise(
-        F.raise_error(F.format_string("The feed file %s has no number or too many lines.", "file_path"))
-    )
-    lines = pieces.select("piece_no", F.posexplode(checked).alias("position", "line_text"))
-    return lines.selectExpr(f"piece_no * {LINES_PER_FEED_FILE} + position + 1 AS line_no", "line_text")
+    lines = reader.text(folder, recursiveFileLookup=True).select(checked.alias("first_no"), "value")
+    return lines.mapInArrow(_count_within_splits, "line_no bigint, line_text string")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +76,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("max(value) FILTER (WHERE file_name = 'events.json') AS events_json"),
         F.expr("max(value) FILTER (WHERE file_name = 'headers.json') AS headers_json"),
     )
+
+
+def read_archive(spark: SparkSession, events_file: str, headers_file: str) -> DataFrame:
+    """Two JSON files of any name as the only archive, number 1. An empty file counts as missing."""
+    if not (is_file(spark, events_file) and is_file(spark, headers_file)):
+        raise ValueError("Name one file of events and one of headers, or else a folder of numbered archives.")
+    events, headers = [spark.read.text(path, wholetext=True) for path in (events_file, headers_file)]
+    texts = events.toDF("events_json").unionByName(headers.toDF("headers_json"), allowMissingColumns=True)
+    return texts.selectExpr("1L AS archive_id", *[f"first({name}, true) AS {name}" for name in texts.columns])
