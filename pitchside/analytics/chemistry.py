@@ -10,9 +10,10 @@ from pitchside.analytics.ratings import MATCH_ORDER
 from pitchside.analytics.register import with_profile
 from pitchside.files import materialize
 from pitchside.functions.metrics import START_CHEMISTRY, best_first, chemistry_term
-from pitchside.operators.pairs import both_directions, pairs_within
+from pitchside.operators.pairs import both_directions, pairs_within, pairs_within_record
 from pitchside.operators.picks import top_per_key
 from pitchside.operators.scan import OrderedGroups, Total
+from pitchside.operators.skew import find_heavy_keys
 
 PAIR = ("p1", "p2")
 
@@ -23,12 +24,19 @@ def chemistry_terms(history: DataFrame, *carried: str) -> DataFrame:
     The players of a match are those of one header, two team sheets, so the pairs grow linearly with the matches.
     """
     return (
-        pairs_within(history, "match_id", "player_id", "team_id", "delta", *carried)
+        pairs_within_record(history, "match_id", "player_id", "team_id", "delta", *carried)
         .withColumn("same_team", F.expr("team_id1 = team_id2"))
         .withColumn("term", chemistry_term(F.col("delta1"), F.col("delta2"), F.col("same_team")))
     )
 
 
+def busiest_meetings(history: DataFrame) -> DataFrame:
+    """The meetings among players with too many matches for one task. No other pair can have too many meetings."""
+    heavy = find_heavy_keys(history, ["player_id"])
+    busiest = history.limit(0) if heavy is None else heavy.only(history)
+    return pairs_within_record(busiest, "match_id", "player_id", "kickoff").withColumnRenamed("kickoff1", "kickoff")
+
+
 def pair_changes(terms: DataFrame) -> DataFrame:
     """For each pair: its matches together and against each other, and the `change` that their terms sum to."""
     return terms.groupBy(*PAIR).agg(
@@ -47,7 +55,7 @@ def chemistry_history(history: DataFrame) -> DataFrame:
     """Each pair's chemistry as it stood after every match that the two shared."""
     terms = chemistry_terms(history, "kickoff").withColumnRenamed("kickoff1", "kickoff")
     return (
-        OrderedGroups.of(terms, PAIR, MATCH_ORDER)
+        OrderedGroups.of(terms, PAIR, MATCH_ORDER, busiest_meetings(history))
         .scan(meeting_no=Total("1"), change=Total("term"))
         .derive(chemistry=f"{START_CHEMISTRY}D + change")
         .rows()
@@ -55,19 +63,15 @@ def chemistry_history(history: DataFrame) -> DataFrame:
     )
 
 
-def advance_chemistry(stored: DataFrame, terms: DataFrame) -> DataFrame:
-    """The pairs that new terms touch, continued from their stored `meetings` and `chemistry`."""
+def advance_chemistry(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The pairs that have new `pair_changes`, continued from their stored `meetings` and `chemistry`."""
     earlier = stored.selectExpr(*PAIR, "meetings AS earlier_meetings", "chemistry AS earlier_chemistry")
-    return (
-        pair_changes(terms)
-        .join(earlier, list(PAIR), "left")
-        .selectExpr(
-            *PAIR,
-            "n_together + n_against AS new_meetings",
-            "coalesce(earlier_meetings, 0) + new_meetings AS meetings",
-            f"coalesce(earlier_chemistry, {START_CHEMISTRY}D) AS chemistry_before",
-            "chemistry_before + change AS chemistry",
-        )
+    return changes.join(earlier, list(PAIR), "left").selectExpr(
+        *PAIR,
+        "n_together + n_against AS new_meetings",
+        "coalesce(earlier_meetings, 0) + new_meetings AS meetings",
+        f"coalesce(earlier_chemistry, {START_CHEMISTRY}D) AS chemistry_before",
+        "chemistry_before + change AS chemistry",
     )
 
 
@@ -109,7 +113,8 @@ def prematch_strength(history: DataFrame) -> DataFrame:
         "term",
         "IF(same_team AND started1 AND started2, team_id1, NULL) AS team_id",
     )
-    earlier = OrderedGroups.of(terms, PAIR, MATCH_ORDER).scan(change=Total("term", inclusive=False)).rows()
+    meetings = OrderedGroups.of(terms, PAIR, MATCH_ORDER, busiest_meetings(history))
+    earlier = meetings.scan(change=Total("term", inclusive=False)).rows()
     changes = earlier.where("team_id IS NOT NULL").groupBy("match_id", "team_id").agg(F.sum("change").alias("change"))
     starters = (
         history.where("started")

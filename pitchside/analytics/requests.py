@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.analytics.chemistry import PAIR, chemistry_terms, mean_chemistry
+from pitchside.analytics.chemistry import PAIR, busiest_meetings, chemistry_terms, mean_chemistry
 from pitchside.analytics.ratings import MATCH_ORDER
 from pitchside.analytics.register import player_ids
 from pitchside.files import materialize
@@ -55,7 +55,7 @@ def pair_lookup_as_of(requests: DataFrame, history: DataFrame, players: DataFram
     terms = chemistry_terms(history, "kickoff").selectExpr(*PAIR, "kickoff1 AS kickoff", "match_id", "term")
     probes = requests.selectExpr(*_REQUEST_ORDER, *_ASKED_PAIR)
     so_far = {"meetings": Total("int(term IS NOT NULL)"), "change": Total("term")}
-    met = as_of(probes, terms, PAIR, _REQUEST_ORDER, MATCH_ORDER, **so_far)
+    met = as_of(probes, terms, PAIR, _REQUEST_ORDER, MATCH_ORDER, busiest_meetings(history), **so_far)
     valid = "rating_a IS NOT NULL AND rating_b IS NOT NULL AND p1 != p2"
     return (
         _ratings_when_asked(requests, history, players)

@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.files import scratch_scope
-from pitchside.jobs import backfill, exports, feed, imports, monthly, restate
+from pitchside.jobs import backfill, deliveries, exports, feed, imports, monthly, restate
 from pitchside.plans import QUERIES
 from pitchside.season import Season
 from pitchside.session import build_session
+from pitchside.sources import text
 from pitchside.sources.store import Store
 from pitchside.streaming import JOBS
 from pitchside.streaming.inputs import LiveInput
@@ -56,6 +57,16 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     imports.import_files(spark, options.table, options.source, options.season)
 
 
+def _import_feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    deliveries.import_feed(Store(spark, options.season), text.read_lines(spark, options.source))
+
+
+def _backfill_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    archives = text.read_archive(spark, *options.json) if options.json else text.read_archives(spark, options.archives)
+    registers = [text.read_lines(spark, path) for path in (options.players, options.teams)]
+    deliveries.backfill_deliveries(Store(spark, options.season), *registers, archives)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(QUERIES[options.name](spark, options.season), options)
 
@@ -126,6 +137,16 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("table", choices=imports.READERS)
     importing.add_argument("source", help="the file or folder to read")
 
+    feed_importing = command("import-feed", _import_feed, "make a season's events and headers from a raw feed", season)
+    feed_importing.add_argument("source", help="a file or folder of JSON lines, read in the order of file names")
+
+    building = command("backfill-files", _backfill_files, "make a season and its results from delivered files", season)
+    building.add_argument("--players", required=True, help="the player export: a CSV file or a folder of them")
+    building.add_argument("--teams", required=True, help="the club export")
+    matches = building.add_mutually_exclusive_group(required=True)
+    matches.add_argument("--json", nargs=2, metavar=("EVENTS", "HEADERS"), help="two files that are JSON arrays")
+    matches.add_argument("--archives", help="a folder of such pairs: <number>/events.json and headers.json")
+
     querying = command("query", _query, "run a ready-made query", season, output)
     querying.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries that 'list' describes")
 

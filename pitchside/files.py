@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder."""
     system, location = _locate(spark, path)
@@ -40,20 +48,37 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and never takes the place of another."""
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path for the block to write to, which then gets the name `path` unless that is taken.
+
+    The file or folder appears whole or not at all wherever renaming is atomic. HDFS and Azure Data Lake also let only
+    one of two simultaneous writers win; elsewhere the second is refused only if it comes measurably later.
+    """
     folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
+    yield draft
     system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
         raise FileExistsError(path)
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and never takes the place of another."""
+    with drafting(spark, path) as draft:
+        system, location = _locate(spark, draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="pitchside-")).as_uri()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -62,8 +87,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pitchside-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -9,7 +9,9 @@ from pitchside.functions.metrics import START_RATING
 from pitchside.operators.pairs import both_directions
 from pitchside.season import Season
 from pitchside.sources.schemas import ddl_of
-from pitchside.sources.store import Store, Table
+from pitchside.sources.store import Store, Table, Transaction
+
+SUMMED_UP_FIGURES = ("goals", "fouls", "pass_acc", "duel_eff")
 
 _APPEARANCE = "match_id bigint, player_id bigint, team_id bigint, kickoff timestamp"
 
@@ -24,42 +26,51 @@ RATING_HISTORY = Table(
     f"{_APPEARANCE}, match_no bigint, player_perf double, prev_rating double, rating double, delta double",
     ("player_id", "match_id"),
 )
-RATED_PROFILES = Table("rated_profiles", f"{career.CAREER_SCHEMA}, rating double", ("player_id",))
+RATED_PROFILES = Table(
+    "rated_profiles", f"{career.CAREER_SCHEMA}, rating double", ("player_id",), found_by=("player_id",)
+)
 PAIR_CHEMISTRY = Table(
     "pair_chemistry", "p1 bigint, p2 bigint, n_together bigint, n_against bigint, chemistry double", chemistry.PAIR
 )
 
 
+def replace_results(tables: Transaction, season: Season) -> None:
+    """Replace the five result tables. Each is built from the ones just written, so events are read once."""
+    if "batch_id" in tables.progress:
+        raise ValueError(f"A live job has carried on the tables in {tables.folder}. Backfill into another folder.")
+    counted = tables.replace(MATCH_COUNTERS, season.counters)
+    scored = tables.replace(MATCH_PERFORMANCE, ratings.appearances(season.participants, counted, season.players))
+    history = tables.replace(RATING_HISTORY, ratings.rating_history(scored))
+    tables.replace(PAIR_CHEMISTRY, chemistry.current_chemistry(chemistry.chemistry_terms(history)))
+
+    totals = counted.groupBy("player_id").agg(*sums(*COUNTERS))
+    careers = career.advance_careers(career.opening_careers(season.players), totals)
+    rated = careers.join(ratings.latest_ratings(history), "player_id", "left")
+    tables.replace(RATED_PROFILES, rated.fillna({"rating": START_RATING}))
+
+
 def rebuild_season(store: Store, season: Season) -> None:
-    """Replace the five tables in one commit. Each is built from the ones just written, so events are read once."""
+    """Rebuild counters, performances, ratings, profiles and chemistry in one commit."""
     with store.transaction() as tables:
-        counted = tables.replace(MATCH_COUNTERS, season.counters)
-        scored = tables.replace(MATCH_PERFORMANCE, ratings.appearances(season.participants, counted, season.players))
-        history = tables.replace(RATING_HISTORY, ratings.rating_history(scored))
-        tables.replace(PAIR_CHEMISTRY, chemistry.current_chemistry(chemistry.chemistry_terms(history)))
-
-        totals = counted.groupBy("player_id").agg(*sums(*COUNTERS))
-        careers = career.advance_careers(career.opening_careers(season.players), totals)
-        rated = careers.join(ratings.latest_ratings(history), "player_id", "left")
-        tables.replace(RATED_PROFILES, rated.fillna({"rating": START_RATING}))
+        replace_results(tables, season)
 
 
-def season_summary(store: Store) -> DataFrame:
-    """One row per player that sums up the stored tables, to check a rebuild by."""
-    played = (
-        store.read(RATING_HISTORY)
-        .groupBy("player_id")
-        .agg(F.count("*").alias("n_matches"), F.avg("player_perf").alias("mean_perf"))
-    )
+def player_summary(profiles: DataFrame, rated: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per profile, with the player's number and mean of performances and of chemistry values."""
+    played = rated.groupBy("player_id").agg(F.count("*").alias("n_matches"), F.avg("player_perf").alias("mean_perf"))
     met = (
-        both_directions(store.read(PAIR_CHEMISTRY), "player_id", "partner_id")
+        both_directions(pairs, "player_id", "partner_id")
         .groupBy("player_id")
         .agg(F.count("*").alias("partners"), F.avg("chemistry").alias("mean_chemistry"))
     )
     return (
-        store.read(RATED_PROFILES)
-        .join(played, "player_id", "left")
-        .select("player_id", "goals", "fouls", "pass_acc", "duel_eff", "n_matches", "mean_perf", "rating")
+        profiles.join(played, "player_id", "left")
+        .select("player_id", *SUMMED_UP_FIGURES, "n_matches", "mean_perf", "rating")
         .join(met, "player_id", "left")
         .fillna(0, ["n_matches", "partners"])
     )
+
+
+def season_summary(store: Store) -> DataFrame:
+    """One row per player that sums up the stored tables, to check a rebuild by."""
+    return player_summary(store.read(RATED_PROFILES), store.read(RATING_HISTORY), store.read(PAIR_CHEMISTRY))

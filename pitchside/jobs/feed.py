@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.sheets import first_headers, sheet_entries
-from pitchside.files import materialize
+from pitchside.files import drafting, exists, materialize
 from pitchside.operators.joins import lookup
 from pitchside.operators.picks import first_per_key
 from pitchside.sources import feed
@@ -22,7 +22,7 @@ EVENTS = Table(
     """event_id bigint, line_no bigint, match_id bigint, player_id bigint, event_code bigint,
     sub_event_code bigint, ts timestamp, tag_ids array<bigint>""",
 )
-FIRST_HEADERS = Table("first_headers", feed.TYPED_HEADER)
+FIRST_HEADERS = Table("first_headers", feed.TYPED_HEADER, found_by=("match_id",))
 TEAM_SHEETS = Table(
     "team_sheets",
     """match_id bigint, team_id bigint, entry_kind string, entry_no bigint, line_no bigint,
@@ -30,17 +30,28 @@ TEAM_SHEETS = Table(
 )
 
 
+def _checksum(lines: DataFrame) -> tuple:
+    return tuple(lines.selectExpr("count(*)", "sum(CAST(xxhash64(archive_id, line_text) AS decimal(38)))").first())
+
+
 def write_feeds(archives: DataFrame, folder: str) -> DataFrame:
     """Write each archive's feed as JSON lines to `<folder>/feeds/archive_id=<id>/`, and return the lines.
 
-    Files that could not be read are listed in `<folder>/unreadable_files/`. Neither may exist yet.
+    Files that could not be read are listed in `<folder>/unreadable_files/`. Both appear only when complete, so a run
+    may be repeated, finished or not. Feeds with other lines are never overwritten: they raise a FileExistsError.
     """
+    spark, feeds, report = archives.sparkSession, f"{folder}/feeds", f"{folder}/unreadable_files"
     elements = materialize(archive_elements(archives))
-    lines = archive_feeds(elements)
-    # Numbering the lines has left each archive in one partition, so its feed becomes one file.
-    in_order = lines.sortWithinPartitions("archive_id", "line_pos")
-    in_order.select("archive_id", "line_text").write.partitionBy("archive_id").text(f"{folder}/feeds")
-    unreadable_files(elements).write.json(f"{folder}/unreadable_files")
+    lines = materialize(archive_feeds(elements))
+    if not exists(spark, feeds):
+        with drafting(spark, feeds) as draft:
+            in_order = lines.repartition("archive_id").sortWithinPartitions("archive_id", "line_pos")
+            in_order.select("archive_id", "line_text").write.partitionBy("archive_id").text(draft)
+    elif _checksum(spark.read.schema("line_text string, archive_id bigint").text(feeds)) != _checksum(lines):
+        raise FileExistsError(f"{feeds} holds the feeds of other archives.")
+    if not exists(spark, report):
+        with drafting(spark, report) as draft:
+            unreadable_files(elements).write.json(draft)
     return lines
 
 

@@ -1,7 +1,7 @@
 """Advance stored careers, ratings and chemistry one calendar month at a time.
 
-A load needs the stored tables and the month's own data, nothing earlier. Each month is one commit that
-also records the month as loaded, so a run resumes after the last one and no month is applied twice.
+A load needs the month's own data and the stored rows of the players and pairs in it, nothing else. Each month is one
+commit that also records the month as loaded, so a run resumes after the last one and no month is applied twice.
 While a season is under way, pass today's date as `until` to leave the unfinished month for a later run.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.career import CAREER_SCHEMA, advance_careers, opening_careers
-from pitchside.analytics.chemistry import PAIR, advance_chemistry, chemistry_terms
+from pitchside.analytics.chemistry import PAIR, advance_chemistry, chemistry_terms, pair_changes
 from pitchside.analytics.counters import MATCH_PLAYER, count_events
 from pitchside.analytics.ratings import appearances, latest_ratings, rating_history
 from pitchside.analytics.sheets import participants
@@ -24,7 +24,7 @@ from pitchside.sources.store import Store, Table, Transaction
 
 CAREERS = Table("careers", CAREER_SCHEMA, ("player_id",))
 CAREER_VERSIONS = Table("career_versions", f"{CAREER_SCHEMA}, load_month date, new_events bigint")
-RATINGS = Table("ratings", "player_id bigint, rating double", ("player_id",))
+RATINGS = Table("ratings", "player_id bigint, rating double", ("player_id",), found_by=("player_id",))
 CHEMISTRY = Table("chemistry", "p1 bigint, p2 bigint, meetings bigint, chemistry double", PAIR)
 CHEMISTRY_VERSIONS = Table(
     "chemistry_versions", f"{CHEMISTRY.schema}, load_month date, new_meetings bigint, chemistry_before double"
@@ -59,7 +59,8 @@ def _load_months(
 
 
 def _load_careers(tables: Transaction, month: date, counters: DataFrame) -> None:
-    advanced = advance_careers(tables.read(CAREERS), counters, "n_events", how="inner")
+    careers = tables.read_matching(CAREERS, counters.select("player_id"))
+    advanced = advance_careers(careers, counters, "n_events", how="inner")
     versions = advanced.withColumns({"new_events": F.col("n_events"), "load_month": F.lit(month)})
     tables.add(CAREER_VERSIONS, versions, also_into=CAREERS)
 
@@ -77,18 +78,26 @@ def load_career_months(store: Store, season: Season, until: date | None = None)
 
 
 def _load_chemistry(tables: Transaction, month: date, performances: DataFrame) -> None:
-    history = materialize(rating_history(performances, standing=tables.read(RATINGS)))
+    standing = tables.read_matching(RATINGS, performances.select("player_id"))
+    history = materialize(rating_history(performances, standing=standing))
     tables.add(RATINGS, latest_ratings(history))
-    advanced = advance_chemistry(tables.read(CHEMISTRY), chemistry_terms(history))
+    changes = materialize(pair_changes(chemistry_terms(history)))
+    advanced = advance_chemistry(tables.read_matching(CHEMISTRY, changes.select(*PAIR)), changes)
     tables.add(CHEMISTRY_VERSIONS, advanced.withColumn("load_month", F.lit(month)), also_into=CHEMISTRY)
 
 
+def due_matches(season: Season, loaded: list[str], until: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The first headers of the matches that kick off after the loaded months, and the events to count for them."""
+    matches = season.matches.where(_is_due("kickoff", loaded, until))
+    if not loaded and not until:
+        return matches, season.events
+    matches = materialize(matches)
+    return matches, prefiltered(season.events, matches, ["match_id"])
+
+
 def load_chemistry_months(store: Store, season: Season, until: date | None = None) -> None:
     """Apply whole months of matches, by kickoff, to ratings and chemistry, and log every pair's change."""
-    loaded = store.progress.get(CHEMISTRY_MONTHS, [])
-    matches, events = season.matches.where(_is_due("kickoff", loaded, until)), season.events
-    if loaded:
-        events = prefiltered(events, matches, ["match_id"])
+    matches, events = due_matches(season, store.progress.get(CHEMISTRY_MONTHS, []), until)
     performances = appearances(participants(matches), count_events(events, MATCH_PLAYER), season.players).select(
         *MATCH_PLAYER, "team_id", "kickoff", "player_perf", month_start("kickoff").alias("load_month")
     )

@@ -34,13 +34,32 @@ def pairs_within(
     return paired.where("p1 < p2").drop("tile1", "tile2")
 
 
+def pairs_within_record(
+    members: DataFrame, group: str, member: str, *carried: str, tile_members: int = TILE_MEMBERS
+) -> DataFrame:
+    """The same as `pairs_within`, for groups whose members all came from one input row and so fit into one again.
+
+    The members are computed once and there is no join. The pairs of a large group's tiles are dealt out to all tasks.
+    """
+    listed = members.groupBy(group).agg(F.sort_array(F.collect_list(F.struct(member, *carried))).alias("members"))
+    tiles = (
+        listed.selectExpr("*", f"explode(sequence(1, size(members), {tile_members})) AS from1")
+        .selectExpr("*", f"explode(sequence(from1, size(members), {tile_members})) AS from2")
+        .selectExpr("*", *[f"slice(members, from{side}, {tile_members}) AS tile{side}" for side in (1, 2)])
+        .repartition(group, "from1", "from2")
+    )
+    first, second = [[f"p{side}", *[f"{name}{side}" for name in carried]] for side in (1, 2)]
+    halves = tiles.selectExpr(group, "tile2", f"inline(tile1) AS ({', '.join(first)})")
+    return halves.selectExpr(group, *first, f"inline(tile2) AS ({', '.join(second)})").where("p1 < p2")
+
+
 def both_directions(pairs: DataFrame, this: str, other: str) -> DataFrame:
     """Each row of (`p1`, `p2`, ...) twice: once from the side of either member."""
     mirrored = f"inline(array((p1 AS {this}, p2 AS {other}), (p2 AS {this}, p1 AS {other})))"
     return pairs.selectExpr(mirrored, *[name for name in pairs.columns if name not in ("p1", "p2")])
 
 
-def at_both_ends(pairs: DataFrame, nodes: DataFrame, value: str) -> DataFrame:
+def at_both_ends(pairs: DataFrame, nodes: DataFrame, value: str, how: str = "inner") -> DataFrame:
     """Add the `value` of the nodes (`node`, value) at either end of each pair, as value1 and value2."""
-    with_first = lookup(pairs, nodes.selectExpr("node AS p1", f"{value} AS {value}1"), ["p1"])
-    return lookup(with_first, nodes.selectExpr("node AS p2", f"{value} AS {value}2"), ["p2"], sizes=pairs)
+    with_first = lookup(pairs, nodes.selectExpr("node AS p1", f"{value} AS {value}1"), ["p1"], how)
+    return lookup(with_first, nodes.selectExpr("node AS p2", f"{value} AS {value}2"), ["p2"], how, sizes=pairs)

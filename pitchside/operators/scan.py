@@ -176,19 +176,22 @@ def as_of(
     keys: Sequence[str],
     probe_order: tuple[str, str],
     fact_order: tuple[str, str],
+    fact_sizes: DataFrame | None = None,
     **columns: Running,
 ) -> DataFrame:
     """Give each probe the running values of the facts that share its key and lie strictly before it.
 
     Both orders name a time and an id that breaks ties. Probes and facts are merged into one timeline, so
-    the cost is their sum, where a range join would cost their product for a popular key.
+    the cost is their sum, where a range join would cost their product for a popular key. `fact_sizes` may
+    name a cheaper frame that has the facts of all heavy keys.
     """
 
     def on_timeline(rows: DataFrame, order: tuple[str, str], is_fact: bool) -> DataFrame:
         return rows.selectExpr("*", f"{order[0]} AS _time", f"{is_fact} AS _is_fact", f"{order[1]} AS _id")
 
-    timeline = on_timeline(probes, probe_order, False).unionByName(
-        on_timeline(facts, fact_order, True), allowMissingColumns=True
-    )
-    scanned = OrderedGroups.of(timeline, keys, ["_time", "_is_fact", "_id"]).scan(**columns).rows()
+    timeline, sizes = [
+        on_timeline(probes, probe_order, False).unionByName(on_timeline(rows, fact_order, True), True)
+        for rows in (facts, facts if fact_sizes is None else fact_sizes)
+    ]
+    scanned = OrderedGroups.of(timeline, keys, ["_time", "_is_fact", "_id"], sizes).scan(**columns).rows()
     return scanned.where("NOT _is_fact").select(*probes.columns, *columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.files import scratch_path
 from pitchside.sources.schemas import CAREER_FIGURES
-from pitchside.streaming import matches, metrics, monitoring, players, ratings
+from pitchside.streaming import matches, metrics, monitoring, players, ratings, season
 from pitchside.streaming.inputs import LiveInput
 from pitchside.streaming.job import LiveJob
 
@@ -43,6 +43,16 @@ def stream_chemistry(spark: SparkSession, folder: str) -> DataFrame:
     return _complete(spark, folder, ratings.Chemistry)
 
 
+def stream_season(spark: SparkSession, folder: str) -> DataFrame:
+    """A summary per player of the metrics, ratings, profiles and chemistry that one pass over the raw feed keeps."""
+    return _complete(spark, folder, season.LiveSeason)
+
+
+def stream_from_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's rating, career and chemistry after the raw feed has carried on the backfilled season."""
+    return _complete(spark, folder, season.AfterBackfill)
+
+
 def stream_finalised_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The final ratios published for each match three hours after kickoff, from the events in by then."""
     return _complete(spark, folder, matches.FinalisedMatches)

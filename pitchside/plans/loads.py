@@ -6,7 +6,7 @@ To keep tables from one run to the next, call the functions in `pitchside.jobs`
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.files import scratch_path
-from pitchside.jobs import backfill, exports, feed, monthly, restate
+from pitchside.jobs import backfill, deliveries, exports, feed, monthly, restate
 from pitchside.season import Season
 from pitchside.sources.schemas import CAREER_FIGURES
 from pitchside.sources.store import Store
@@ -72,6 +72,21 @@ def season_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.season_summary(store)
 
 
+def import_season(spark: SparkSession, folder: str) -> DataFrame:
+    """A summary per match of the event and header tables that the raw feed is imported into."""
+    store = _new_store(spark)
+    deliveries.import_feed(store, read_table(spark, folder, "feed_lines"))
+    return deliveries.import_summary(Season(spark, store.folder))
+
+
+def backfill_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A summary per player of the season and result tables built from the CSV exports and JSON archives alone."""
+    store = _new_store(spark)
+    delivered = [read_table(spark, folder, name) for name in ("player_csv", "team_csv", "feed_archives")]
+    deliveries.backfill_deliveries(store, *delivered)
+    return deliveries.delivery_summary(store)
+
+
 def merge_career_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The version of a player's career that each monthly load of received events left behind."""
     store = _new_store(spark)

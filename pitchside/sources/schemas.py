@@ -71,4 +71,5 @@ TABLES = {
     "team_csv": LINES,
     "pair_requests": "request_id bigint, asked_at timestamp, player_a bigint, player_b bigint",
     "lineup_requests": "request_id bigint, asked_at timestamp, player_ids array<bigint>",
+    "past_chemistry": "record_no bigint, season int, player_a bigint, player_b bigint, meetings int, chemistry double",
 }

@@ -11,28 +11,49 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside import files
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import restricted
+from pitchside.operators.skew import estimated_bytes
+from pitchside.session import bucket_bytes
 
 PARTS_PER_COMPACTION = 16
+MAX_BUCKETS = 2**16
 
-_MAX_LISTED_KEYS = 200
+_COMMITS_PER_FOLDER = 1_000
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. In a table with a `key`, newer rows supersede all older rows of that key."""
+    """A table's name and schema, and what becomes of the rows that are added to it.
+
+    Attributes:
+        key: If given, newer rows supersede all older rows of their key.
+        merges: SQL aggregates that combine the rows of a key instead, one for each other column. A job can then add its
+            changes, a row per key, without reading anything.
+        found_by: Integer columns by which jobs look rows up. Large parts are partitioned by a hash of them.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    merges: tuple[str, ...] = ()
+    found_by: tuple[str, ...] = ()
+
+
+def summed(*columns: str) -> tuple[str, ...]:
+    """The `merges` that add up each of the columns."""
+    return tuple(f"sum({name}) AS {name}" for name in columns)
+
+
+def _bucket(table: Table, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(name).cast("bigint") for name in table.found_by]), F.lit(buckets))
 
 
 class Snapshot:
@@ -50,7 +71,10 @@ class Snapshot:
 
     def tables(self) -> dict[str, Table]:
         """The tables written so far, by name."""
-        return {name: Table(name, entry["schema"], tuple(entry["key"])) for name, entry in self.state["tables"].items()}
+        return {
+            name: Table(name, entry["schema"], *[tuple(entry[field]) for field in ("key", "merges", "found_by")])
+            for name, entry in self.state["tables"].items()
+        }
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -58,45 +82,46 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it has never been written."""
-        return self._current(table, self._parts(table))
+        return self._current(table, self.part_folders(table))
 
     def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `wanted` in all its columns, which upserts must not change.
 
-        Stored rows are narrowed down before any shuffle, and by the first column in the Parquet scan itself.
+        These must include `found_by`. Of a partitioned part only the buckets of the wanted rows are read, and stored
+        rows are narrowed down before any shuffle.
         """
-        return self._current(table, self._parts(table), wanted)
+        parts, folders = self._parts(table), []
+        if any(part["buckets"] > 1 for part in parts):
+            hashes = [row[0] for row in wanted.select(_bucket(table, MAX_BUCKETS)).distinct().collect()]
+        for part, folder in zip(parts, self.part_folders(table), strict=True):
+            if part["buckets"] == 1:
+                folders.append(folder)
+            else:
+                touched = sorted({f"{folder}/_bucket={value % part['buckets']}" for value in hashes})
+                folders += [path for path in touched if files.exists(self.spark, path)]
+        return self._current(table, folders, wanted)
+
+    def part_folders(self, table: Table) -> list[str]:
+        """The folders of Parquet files that make up the table, oldest first."""
+        return [f"{self.folder}/{part['path']}" for part in self._parts(table)]
 
     def _parts(self, table: Table) -> list[dict]:
         return self.state["tables"][table.name]["parts"] if self.has(table) else []
 
-    def _scan(self, schema: str, parts: list[dict]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part['path']}" for part in parts])
+    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _current(self, table: Table, parts: list[dict], wanted: DataFrame | None = None) -> DataFrame:
-        if not parts:
+    def _current(self, table: Table, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        if not table.key or len(parts) == 1:
-            return _matching(self._scan(table.schema, parts), wanted)
-        versions = _matching(self._scan(f"{table.schema}, _write_no bigint", parts), wanted)
+        rows = self._scan(f"{table.schema}, _write_no bigint", folders)
+        rows = rows if wanted is None else restricted(rows, wanted)
+        if not table.key or len(folders) == 1:
+            return rows.drop("_write_no")
+        if table.merges:
+            return rows.groupBy(*table.key).agg(*map(F.expr, table.merges)).select(*rows.columns[:-1])
         age = f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _write_no DESC)"
-        return versions.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_write_no", "_age")
-
-
-def _covering(wanted: DataFrame) -> Column:
-    """A filter on the first column that every wanted row passes, and by which Parquet can skip data."""
-    leading = F.col(wanted.columns[0])
-    values = wanted.select(leading).distinct().limit(_MAX_LISTED_KEYS + 1).toArrow()[0].to_pylist()
-    if len(values) <= _MAX_LISTED_KEYS:
-        return leading.isin(values)
-    (extremes,) = wanted.agg(F.min(leading), F.max(leading)).toArrow().to_pylist()
-    return leading.between(*extremes.values())
-
-
-def _matching(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    if wanted is None:
-        return rows
-    return lookup(rows.where(_covering(wanted)), wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_write_no", "_age")
 
 
 class Transaction(Snapshot):
@@ -110,28 +135,43 @@ class Transaction(Snapshot):
         part = self._write(table, rows, level=0)
         for target in filter(None, (table, also_into)):
             parts = self._compacted(target, [*self._parts(target), part])
-            self.state["tables"][target.name] = {"schema": target.schema, "key": target.key, "parts": parts}
-        return self._scan(table.schema, [part])
+            self.state["tables"][target.name] = {**asdict(target), "parts": parts}
+        return self._scan(table.schema, [f"{self.folder}/{part['path']}"])
 
     def replace(self, table: Table, rows: DataFrame, also_into: Table | None = None) -> DataFrame:
         """Like `add`, except that the rows become the whole content of `table`."""
-        self.state["tables"].pop(table.name, None)
+        self.clear(table)
         return self.add(table, rows, also_into)
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self.state["tables"][table.name] = {**asdict(table), "parts": []}
+
     def _write(self, table: Table, rows: DataFrame, level: int) -> dict:
         self.state["writes"] += 1
         path = f"{table.name}/{uuid.uuid4().hex}"
         typed = rows.to(StructType.fromDDL(table.schema)).selectExpr("*", f"{self.state['writes']}L AS _write_no")
-        (typed.sortWithinPartitions(*table.key) if table.key else typed).write.parquet(f"{self.folder}/{path}")
-        return {"path": path, "level": level}
+        typed.write.parquet(f"{self.folder}/{path}")
+        part = {"path": path, "level": level, "buckets": 1}
+        return self._in_buckets(table, part) if table.found_by else part
+
+    def _in_buckets(self, table: Table, part: dict) -> dict:
+        """The part, or a copy with a power of two of buckets if it has turned out too large for one."""
+        rows = self._scan(f"{table.schema}, _write_no bigint", [f"{self.folder}/{part['path']}"])
+        buckets = min(MAX_BUCKETS, 2 ** (estimated_bytes(rows) // bucket_bytes(self.spark)).bit_length())
+        if buckets == 1:
+            return part
+        path = f"{table.name}/{uuid.uuid4().hex}"
+        dealt = rows.withColumn("_bucket", _bucket(table, buckets)).hint("rebalance", "_bucket")
+        dealt.write.parquet(f"{self.folder}/{path}", partitionBy="_bucket")
+        return part | {"path": path, "buckets": buckets}
 
     def _compacted(self, table: Table, parts: list[dict]) -> list[dict]:
         """Rewrite runs of equally often rewritten parts as one, so that n commits leave O(log n) parts."""
         while len(parts) >= PARTS_PER_COMPACTION and parts[-PARTS_PER_COMPACTION]["level"] == parts[-1]["level"]:
             older, run = parts[:-PARTS_PER_COMPACTION], parts[-PARTS_PER_COMPACTION:]
-            rows = self._current(table, run)
-            clustered = rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance")
-            parts = [*older, self._write(table, clustered, run[0]["level"] + 1)]
+            rows = self._current(table, [f"{self.folder}/{part['path']}" for part in run])
+            parts = [*older, self._write(table, rows.hint("rebalance"), run[0]["level"] + 1)]
         return parts
 
 
@@ -140,22 +180,27 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder.rstrip("/"), {"version": 0, "writes": 0, "progress": {}, "tables": {}})
-        commits = [name for name in files.list_names(spark, f"{self.folder}/_commits") if name.endswith(".json")]
-        if commits:
-            self.state = json.loads(files.read_text(spark, f"{self.folder}/_commits/{commits[-1]}"))
+        # Commits are filed by the thousand, so that opening a store lists two short folders however old it is.
+        for name in reversed(files.list_names(spark, f"{self.folder}/_commits")):
+            shelf = f"{self.folder}/_commits/{name}"
+            if commits := [commit for commit in files.list_names(spark, shelf) if commit.endswith(".json")]:
+                self.state = json.loads(files.read_text(spark, f"{shelf}/{commits[-1]}"))
+                break
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes and progress together if it ends without an error.
 
         Scratch tables made inside the block last only as long as the block. The commit fails with a
-        FileExistsError if another writer has committed since this store was opened.
+        FileExistsError if another writer has committed since this store was opened; `files.drafting` says on which
+        file systems that also holds for two commits at the same instant.
         """
         version = self.state["version"] + 1
         transaction = Transaction(self.spark, self.folder, {**deepcopy(self.state), "version": version})
         with files.scratch_scope(self.spark):
             yield transaction
-        files.publish_text(self.spark, f"{self.folder}/_commits/{version:012d}.json", json.dumps(transaction.state))
+        commit = f"{self.folder}/_commits/{version // _COMMITS_PER_FOLDER:09d}/{version:012d}.json"
+        files.publish_text(self.spark, commit, json.dumps(transaction.state))
         self.state = transaction.state
         _log.info("Committed version %d of %s with progress %s", version, self.folder, self.progress)
 

@@ -1,15 +1,14 @@
-"""The Parquet tables of a stored season, `<folder>/<name>.parquet`, as batches or as streams."""
+"""The tables of a stored season, as batches or as streams.
+
+A table is the Parquet file or folder `<folder>/<name>.parquet`. Where there is none, it is what an import has
+committed under that name to the store in the same folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.files import is_file
-from pitchside.operators.skew import estimated_bytes
+from pitchside.files import exists, is_file
 from pitchside.sources.schemas import TABLES
-
-# Tables of JSON text, with the column that numbers their rows.
-_JSON_TABLES = {"feed_lines": "line_no", "feed_archives": "archive_id"}
-# Spark splits files no finer than this.
-_LEAST_SPLIT_BYTES = 4 * 2**20
+from pitchside.sources.store import Store, Table
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,30 +16,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+def imported(name: str) -> Table:
+    """A season's table, for an import to replace in the store of the season's folder."""
+    return Table(name, TABLES[name])
 
 
-def _spread_for_parsing(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Deal out a JSON table whose files are too small to occupy all cores. A megabyte of it is seconds of parsing."""
-    if name not in _JSON_TABLES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(_stored(rows.sparkSession, folder, name)) < cores * _LEAST_SPLIT_BYTES
-    return rows.repartition(cores, _JSON_TABLES[name]) if is_small else rows
+def _location(spark: SparkSession, folder: str, name: str) -> str:
+    path = table_path(folder, name)
+    if not exists(spark, path) and (store := Store(spark, folder)).tables().get(name) == imported(name):
+        (path,) = store.part_folders(imported(name))
+    return path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
-    return _spread_for_parsing(_stored(spark, folder, name), folder, name)
+    return spark.read.schema(TABLES[name]).parquet(_location(spark, folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a table's files as a stream, oldest first. By default a batch takes all new files."""
-    reader, path = spark.readStream.schema(TABLES[name]), table_path(folder, name)
+    reader, path = spark.readStream.schema(TABLES[name]), _location(spark, folder, name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # A file stream accepts a folder or a pattern, but not the plain name of one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _spread_for_parsing(reader.parquet(path), folder, name)
+    return reader.parquet(path)

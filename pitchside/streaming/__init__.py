@@ -1,9 +1,11 @@
 """Live jobs: Structured Streaming queries that keep stored tables current, exactly once and across restarts."""
 
-from pitchside.streaming import matches, metrics, monitoring, players, ratings
+from pitchside.streaming import matches, metrics, monitoring, players, ratings, season
 from pitchside.streaming.job import LiveJob
 
 JOBS: dict[str, type[LiveJob]] = {
+    "season": season.LiveSeason,
+    "from-backfill": season.AfterBackfill,
     "match-metrics": metrics.MatchMetrics,
     "running-metrics": metrics.RunningMetrics,
     "match-ratings": ratings.MatchRatings,

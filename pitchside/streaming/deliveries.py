@@ -53,7 +53,7 @@ class LiveCounters:
     def table(self) -> Table:
         """The counts of every set as of the last batch that touched it."""
         key = (*self.keys, "day", "id_range")
-        return Table("set_counts", ddl_of((*key, "n_events", *self.counters), "bigint"), key)
+        return Table("set_counts", ddl_of((*key, "n_events", *self.counters), "bigint"), key, found_by=self.keys[:1])
 
     def sets(self, events: DataFrame) -> DataFrame:
         """In update mode: each set that the batch touches, whole. Events with a null key are left out."""

@@ -15,7 +15,8 @@ class LiveInput:
     Attributes:
         files_per_batch: The most files that one batch takes, oldest first. By default it takes all new ones.
         horizon: How far, such as "1 hour", `received_at` may be out of order. The ids of older events are dropped
-            from state. By default every id is remembered, and rows may come in any order.
+            from state, and so are rows that come even later; the store's progress counts them as `behind_horizon`.
+            By default every id is remembered, rows may come in any order, and none is dropped.
         feed_folder: A folder of numbered JSON-lines files to follow instead of the table `feed_lines`.
     """
 
@@ -29,11 +30,10 @@ class LiveInput:
         """A table as it stands now. Jobs ask again for every batch, and so see new records without a restart."""
         return read_table(self.spark, self.folder, name)
 
-    def events(self, default_horizon: str | None = None) -> DataFrame:
+    def events(self) -> DataFrame:
         """The stream of stored events, with a watermark if there is a horizon."""
         events = stream_table(self.spark, self.folder, "match_events", self.files_per_batch)
-        horizon = self.horizon or default_horizon
-        return events.withWatermark("received_at", horizon) if horizon else events
+        return events.withWatermark("received_at", self.horizon) if self.horizon else events
 
     def headers(self) -> DataFrame:
         """The stream of stored match headers."""

@@ -1,5 +1,6 @@
 """What all live jobs share: starting, stopping, and applying each micro-batch exactly once."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -13,8 +14,11 @@ from pitchside.sources.store import Store, Table, Transaction
 from pitchside.streaming.inputs import LiveInput
 
 LIVE_INTERVAL = "5 seconds"
+# The entry of a store's progress that counts the rows which a horizon has dropped.
+BEHIND_HORIZON = "behind_horizon"
 
 _starting = threading.Lock()
+_log = logging.getLogger(__name__)
 
 # Used unless the session says otherwise. State grows with the events, so it belongs on disk, not on the heap.
 _STREAM_DEFAULTS = {
@@ -55,6 +59,7 @@ class LiveJob(ABC):
         self.checkpoint = f"{self.store.folder}/_checkpoint"
         self._idle = threading.Event()
         self._idle.set()
+        self._query: StreamingQuery | None = None
 
     @property
     def players(self) -> DataFrame:
@@ -82,6 +87,7 @@ class LiveJob(ABC):
     def catch_up(self) -> None:
         """Process the input that is there now and stop. A later run carries on from here."""
         self._start(availableNow=True).awaitTermination()
+        self._count_dropped_rows()
 
     def complete(self) -> DataFrame:
         """Process a bounded input to its end, and return the output table."""
@@ -98,6 +104,7 @@ class LiveJob(ABC):
             self._idle.wait()
         finally:
             query.stop()
+        self._count_dropped_rows()
 
     def apply_once(self, batch: DataFrame, batch_id: int) -> None:
         """Apply and commit a batch, unless the tables have it already."""
@@ -110,6 +117,7 @@ class LiveJob(ABC):
             raise RuntimeError(f"The checkpoint is at batch {batch_id}, but the tables are at batch {applied}.")
         self._idle.clear()
         try:
+            self._count_dropped_rows()
             with self.store.transaction() as tables:
                 self.apply(materialize(batch, reader=self.store.spark), tables)
                 tables.progress["batch_id"] = batch_id
@@ -120,7 +128,18 @@ class LiveJob(ABC):
         self.prepare()
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self.apply_once).trigger(**trigger)
         with _starting, _stream_defaults(self.store.spark):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            self._query = writer.option("checkpointLocation", self.checkpoint).start()
+        return self._query
+
+    def _count_dropped_rows(self) -> None:
+        """Commit what the horizon has dropped in finished batches. Spark counts the rows after it has combined them."""
+        for report in self._query.recentProgress if self._query and self.inputs.horizon else []:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
+            if dropped and report.batchId > self.store.progress.get("last_batch_with_drops", -1):
+                _log.warning("Batch %d dropped %d rows that came behind the horizon.", report.batchId, dropped)
+                with self.store.transaction() as tables:
+                    tables.progress[BEHIND_HORIZON] = tables.progress.get(BEHIND_HORIZON, 0) + dropped
+                    tables.progress["last_batch_with_drops"] = report.batchId
 
 
 def accumulate(tables: Transaction, table: Table, additions: DataFrame, merges: Sequence[Column]) -> DataFrame:

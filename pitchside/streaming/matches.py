@@ -1,20 +1,23 @@
 """Live jobs about whole matches, on a stream of stored events."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.counters import MATCH_PLAYER, count_marks
 from pitchside.analytics.events import with_marks
 from pitchside.analytics.register import of_known_players
 from pitchside.analytics.sheets import first_headers, rosters
+from pitchside.files import materialize
 from pitchside.functions import utc
 from pitchside.functions.events import COUNTERS, is_late, sums
 from pitchside.functions.metrics import EFFICIENCIES, efficiencies
 from pitchside.operators.joins import lookup
 from pitchside.sources.schemas import ddl_of
-from pitchside.sources.store import Table, Transaction
+from pitchside.sources.store import Table, Transaction, summed
 from pitchside.streaming.deliveries import LiveCounters, new_events
-from pitchside.streaming.job import LiveJob, accumulate
+from pitchside.streaming.job import LiveJob
 
 DEADLINE_AFTER_KICKOFF = 3 * utc.HOUR
 TEMPO_STEP = 5 * utc.MINUTE
@@ -23,50 +26,67 @@ TEMPO_WINDOW = 2 * TEMPO_STEP
 _MATCH_TEAM = ("match_id", "team_id")
 _TEAM_COUNTERS = ("passes", "shots", "fouls", "goals")
 _TEMPO_COUNTERS = ("passes", "duels", "shots", "fouls")
+# The entry of a store's progress with the latest `received_at` seen.
+_CLOCK = "clock_micros"
 
 
 class FinalisedMatches(LiveJob):
     """Closes each match three hours after kickoff, and appends its players' final ratios once.
 
-    The clock is the latest `received_at` seen, so events must come in that order. Those that miss their
-    match's deadline are counted in `missed`, and change nothing that was published. Events of a match that has
-    no stored header yet count nowhere.
+    The clock is the latest `received_at` seen. No event is lost: one that comes after its match's deadline or closing
+    is counted in `missed`, and one whose match has no header yet waits for it, for however long it takes.
     """
 
     output = Table(
         "finalised_matches",
         f"match_id bigint, player_id bigint, deadline timestamp, n_events bigint, {ddl_of(EFFICIENCIES, 'double')}",
     )
-    missed = Table("missed_deadlines", "match_id bigint, n_events bigint", ("match_id",))
-    counted = Table(
-        "batch_counters",
-        f"deadline timestamp, on_time boolean, {ddl_of((*MATCH_PLAYER, 'n_events', *COUNTERS), 'bigint')}",
+    missed = Table("missed_deadlines", "match_id bigint, n_events bigint", ("match_id",), summed("n_events"))
+    deadlines = Table("deadlines", "match_id bigint, deadline timestamp", found_by=("match_id",))
+    early = Table(
+        "early_events", "match_id bigint, player_id bigint, received_at timestamp, marks int", found_by=("match_id",)
+    )
+    open_counters = Table(
+        "open_counters", f"deadline timestamp, {ddl_of((*MATCH_PLAYER, 'n_events', *COUNTERS), 'bigint')}"
     )
 
     def stream(self) -> DataFrame:
-        return new_events(with_marks(self.inputs.events(default_horizon="1 hour")), (*MATCH_PLAYER, "marks"))
+        events = new_events(with_marks(self.inputs.events()), (*MATCH_PLAYER, "marks"))
+        headers = replace(self.inputs, files_per_batch=None).headers().drop("teams_data")
+        return events.unionByName(headers, allowMissingColumns=True)
+
+    def waiting(self) -> DataFrame:
+        """The events whose match still has no header."""
+        return lookup(self.store.read(self.early), self.store.read(self.deadlines), ["match_id"], "left_anti")
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
-        latest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        if latest is None:
-            return
-        clock = tables.progress.get("clock_micros")
-        was_open = "true" if clock is None else f"deadline > timestamp_micros({clock})"
-        clock = tables.progress["clock_micros"] = latest if clock is None else max(clock, latest)
-
-        deadlines = first_headers(self.inputs.table("match_headers")).select(
-            "match_id", utc.shifted("kickoff", DEADLINE_AFTER_KICKOFF).alias("deadline")
-        )
-        on_time = F.expr(f"received_at < deadline AND {was_open}")
-        timed = lookup(batch, deadlines, ["match_id"]).withColumn("on_time", on_time)
-        counted = tables.add(self.counted, count_marks(timed, (*MATCH_PLAYER, "deadline", "on_time")))
-        missed = counted.where("NOT on_time").groupBy("match_id").agg(*sums("n_events"))
-        tables.add(self.missed, accumulate(tables, self.missed, missed, sums("n_events")))
-
-        due = tables.read(self.counted).where(f"on_time AND {was_open} AND deadline <= timestamp_micros({clock})")
-        known = of_known_players(due, self.players)
-        closed = known.groupBy(*MATCH_PLAYER, "deadline").agg(*sums("n_events", *COUNTERS))
-        tables.add(self.output, closed.select("*", *efficiencies()))
+        known = tables.read_matching(self.deadlines, batch.select("match_id")).withColumn("closed", _is_due(tables))
+        headers = first_headers(batch.where("header_no IS NOT NULL").select("match_id", "header_no", "kickoff"))
+        fixed = headers.withColumn("deadline", utc.shifted("kickoff", DEADLINE_AFTER_KICKOFF))
+        announced = tables.add(self.deadlines, fixed.join(known, "match_id", "left_anti"))
+        matches = known.union(announced.withColumn("closed", F.lit(False)))
+
+        events = batch.where("header_no IS NULL").select(*MATCH_PLAYER, "received_at", "marks")
+        waited = tables.read_matching(self.early, announced.select("match_id"))
+        tables.add(self.early, lookup(events, matches, ["match_id"], "left_anti"))
+        timed = lookup(events.union(waited), matches, ["match_id"], sizes=events)
+        timed = timed.withColumn("on_time", F.expr("received_at < deadline AND NOT closed"))
+        counted = materialize(count_marks(timed, (*MATCH_PLAYER, "deadline", "on_time")))
+        tables.add(self.missed, counted.where("NOT on_time").groupBy("match_id").agg(*sums("n_events")))
+
+        clock = F.greatest(F.max(F.unix_micros("received_at")), F.lit(tables.progress.get(_CLOCK)))
+        tables.progress[_CLOCK] = events.agg(clock).first()[0]
+        pending = counted.where("on_time").drop("on_time").unionByName(tables.read(self.open_counters))
+        totals = pending.groupBy(*MATCH_PLAYER, "deadline").agg(*sums("n_events", *COUNTERS))
+        closing = of_known_players(totals.where(_is_due(tables)), self.players, sizes=pending)
+        tables.add(self.output, closing.select("*", *efficiencies()))
+        tables.replace(self.open_counters, totals.where(~_is_due(tables)))
+
+
+def _is_due(tables: Transaction) -> Column:
+    """Whether the clock has reached the row's `deadline`."""
+    clock = tables.progress.get(_CLOCK)
+    return F.lit(False) if clock is None else F.unix_micros("deadline") <= clock
 
 
 class TeamTotals(LiveJob):
@@ -75,8 +95,13 @@ class TeamTotals(LiveJob):
     Events that come before their header wait as counters per player, for however long it takes.
     """
 
-    output = Table("team_totals", ddl_of((*_MATCH_TEAM, "n_events", *_TEAM_COUNTERS), "bigint"), _MATCH_TEAM)
-    rosters = Table("rosters", "match_id bigint, team_of map<bigint, bigint>")
+    output = Table(
+        "team_totals",
+        ddl_of((*_MATCH_TEAM, "n_events", *_TEAM_COUNTERS), "bigint"),
+        _MATCH_TEAM,
+        summed("n_events", *_TEAM_COUNTERS),
+    )
+    rosters = Table("rosters", "match_id bigint, team_of map<bigint, bigint>", found_by=("match_id",))
     per_player = LiveCounters(MATCH_PLAYER, _TEAM_COUNTERS)
 
     def stream(self) -> DataFrame:
@@ -89,10 +114,9 @@ class TeamTotals(LiveJob):
         waited = tables.read_matching(self.per_player.table, announced.select("match_id"))
         counted = self.per_player.advance(batch.where("header_no IS NULL"), tables)
 
-        totals = sums("n_events", *_TEAM_COUNTERS)
         placed = lookup(counted.union(waited), known.union(announced), ["match_id"])
         teams = placed.withColumn("team_id", F.expr("team_of[player_id]")).where("team_id IS NOT NULL")
-        tables.add(self.output, accumulate(tables, self.output, teams.groupBy(*self.output.key).agg(*totals), totals))
+        tables.add(self.output, teams.groupBy(*self.output.key).agg(*sums("n_events", *_TEAM_COUNTERS)))
 
 
 class MatchMomentum(LiveJob):
@@ -105,6 +129,7 @@ class MatchMomentum(LiveJob):
         "match_momentum",
         f"match_id bigint, window_start timestamp, {ddl_of(('n_events', *_TEMPO_COUNTERS), 'bigint')}",
         ("match_id", "window_start"),
+        summed("n_events", *_TEMPO_COUNTERS),
     )
     per_step = LiveCounters(("match_id", "step_no"), _TEMPO_COUNTERS)
 
@@ -115,7 +140,5 @@ class MatchMomentum(LiveJob):
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
         step_start = F.timestamp_seconds(F.col("step_no") * TEMPO_STEP)
         window = F.window(step_start, f"{TEMPO_WINDOW} seconds", f"{TEMPO_STEP} seconds")
-        totals = sums("n_events", *_TEMPO_COUNTERS)
         windowed = self.per_step.advance(batch, tables).withColumn("window_start", window["start"])
-        gained = windowed.groupBy(*self.output.key).agg(*totals)
-        tables.add(self.output, accumulate(tables, self.output, gained, totals))
+        tables.add(self.output, windowed.groupBy(*self.output.key).agg(*sums("n_events", *_TEMPO_COUNTERS)))

@@ -19,71 +19,87 @@ _TRACED_COUNTS = {name: counter for metric in _TRACED for name, counter in metri
 # `scope` is the match for duels and free kicks, and 0 for passes, which are counted over the whole career.
 _TRACE = ("player_id", "event_code", "scope")
 
+MATCH_METRICS = Table(
+    "match_metrics",
+    f"{ddl_of((*MATCH_PLAYER, *COUNTERS), 'bigint')}, {ddl_of(EFFICIENCIES, 'double')}",
+    MATCH_PLAYER,
+    found_by=("match_id",),
+)
+RUNNING_METRICS = Table(
+    "running_metrics",
+    "event_id bigint, line_no bigint, match_id bigint, player_id bigint, metric string, metric_value double",
+)
+_RUNNING_COUNTS = Table(
+    "running_counts",
+    ddl_of((*_TRACE, *_TRACED_COUNTS, *[f"earlier_{name}" for name in _TRACED_COUNTS]), "bigint"),
+    _TRACE,
+    found_by=("player_id", "scope"),
+)
+
+
+def update_match_metrics(tables: Transaction, events: DataFrame, players: DataFrame) -> None:
+    """Add new marked events to the counters and ratios of their matches."""
+    counted = of_known_players(count_marks(events, MATCH_PLAYER), players, sizes=events)
+    tables.add(MATCH_METRICS, accumulate(tables, MATCH_METRICS, counted, sums(*COUNTERS)).select("*", *efficiencies()))
+
+
+def _advance_counts(tables: Transaction, events: DataFrame, players: DataFrame) -> DataFrame:
+    """The counts of each trace that the events touch, before and after them."""
+    raised = events.groupBy(*_TRACE).agg(
+        *[F.expr(f"count_if({raises(counter)}) AS raised_{name}") for name, counter in _TRACED_COUNTS.items()]
+    )
+    stored = tables.read_matching(_RUNNING_COUNTS, events.select(*_TRACE)).selectExpr(*_TRACE, "struct(*) AS stored")
+    return (
+        with_profile(raised, players, *PASS_COUNTS, sizes=events)
+        .join(stored, list(_TRACE), "left")
+        .selectExpr(
+            *raised.columns,
+            *[
+                f"coalesce(stored.{name}, {name if name in PASS_COUNTS else 0}, 0) AS earlier_{name}"
+                for name in _TRACED_COUNTS
+            ],
+        )
+        .selectExpr("*", *[f"earlier_{name} + raised_{name} AS {name}" for name in _TRACED_COUNTS])
+    )
+
+
+def append_running_metrics(tables: Transaction, events: DataFrame, players: DataFrame) -> None:
+    """Publish the player's ratio after each pass, duel and free kick among new marked events."""
+    events = events.where(F.col("event_code").isin([metric.event_code for metric in _TRACED])).withColumn(
+        "scope", F.expr(f"IF(event_code = {PASS}, 0, match_id)")
+    )
+    advanced = tables.add(_RUNNING_COUNTS, _advance_counts(tables, events, players))
+    earlier = advanced.selectExpr(*_TRACE, *[f"earlier_{name} AS {name}" for name in _TRACED_COUNTS])
+    counted = running.continue_counts(events, earlier, _TRACE, ["line_no"], _TRACED_COUNTS, sizes=events)
+    readings = [
+        F.when(
+            F.col("event_code") == metric.event_code,
+            F.struct(F.lit(metric.name).alias("metric"), metric.value().alias("metric_value")),
+        )
+        for metric in _TRACED
+    ]
+    tables.add(RUNNING_METRICS, counted.withColumn("reading", F.coalesce(*readings)).select("*", "reading.*"))
+
 
 class MatchMetrics(LiveJob):
     """Keeps each registered player's counters and ratios in each match current."""
 
-    output = Table(
-        "match_metrics",
-        f"{ddl_of((*MATCH_PLAYER, *COUNTERS), 'bigint')}, {ddl_of(EFFICIENCIES, 'double')}",
-        MATCH_PLAYER,
-    )
+    output = MATCH_METRICS
 
     def stream(self) -> DataFrame:
         return new_feed_events(self.inputs.lines())
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
-        counted = of_known_players(count_marks(batch, MATCH_PLAYER), self.players, sizes=batch)
-        tables.add(self.output, accumulate(tables, self.output, counted, sums(*COUNTERS)).select("*", *efficiencies()))
+        update_match_metrics(tables, batch, self.players)
 
 
 class RunningMetrics(LiveJob):
     """Appends the player's new ratio after every pass, duel and free kick. Lines must come in `line_no` order."""
 
-    output = Table(
-        "running_metrics",
-        "event_id bigint, line_no bigint, match_id bigint, player_id bigint, metric string, metric_value double",
-    )
-    counts = Table(
-        "running_counts",
-        ddl_of((*_TRACE, *_TRACED_COUNTS, *[f"earlier_{name}" for name in _TRACED_COUNTS]), "bigint"),
-        _TRACE,
-    )
+    output = RUNNING_METRICS
 
     def stream(self) -> DataFrame:
         return new_feed_events(self.inputs.lines())
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
-        events = batch.where(F.col("event_code").isin([metric.event_code for metric in _TRACED])).withColumn(
-            "scope", F.expr(f"IF(event_code = {PASS}, 0, match_id)")
-        )
-        advanced = tables.add(self.counts, self._advance_counts(events, tables))
-        earlier = advanced.selectExpr(*_TRACE, *[f"earlier_{name} AS {name}" for name in _TRACED_COUNTS])
-        counted = running.continue_counts(events, earlier, _TRACE, ["line_no"], _TRACED_COUNTS, sizes=events)
-        readings = [
-            F.when(
-                F.col("event_code") == metric.event_code,
-                F.struct(F.lit(metric.name).alias("metric"), metric.value().alias("metric_value")),
-            )
-            for metric in _TRACED
-        ]
-        tables.add(self.output, counted.withColumn("reading", F.coalesce(*readings)).select("*", "reading.*"))
-
-    def _advance_counts(self, events: DataFrame, tables: Transaction) -> DataFrame:
-        """The counts of each trace that the events touch, before and after them."""
-        raised = events.groupBy(*_TRACE).agg(
-            *[F.expr(f"count_if({raises(counter)}) AS raised_{name}") for name, counter in _TRACED_COUNTS.items()]
-        )
-        stored = tables.read_matching(self.counts, events.select(*_TRACE)).selectExpr(*_TRACE, "struct(*) AS stored")
-        return (
-            with_profile(raised, self.players, *PASS_COUNTS, sizes=events)
-            .join(stored, list(_TRACE), "left")
-            .selectExpr(
-                *raised.columns,
-                *[
-                    f"coalesce(stored.{name}, {name if name in PASS_COUNTS else 0}, 0) AS earlier_{name}"
-                    for name in _TRACED_COUNTS
-                ],
-            )
-            .selectExpr("*", *[f"earlier_{name} + raised_{name} AS {name}" for name in _TRACED_COUNTS])
-        )
+        append_running_metrics(tables, batch, self.players)

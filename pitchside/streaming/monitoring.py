@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.events import LATE_AFTER_SECONDS, lag_seconds, sums
-from pitchside.sources.store import Table, Transaction
+from pitchside.functions.events import LATE_AFTER_SECONDS, lag_seconds
+from pitchside.sources.store import Table, Transaction, summed
 from pitchside.streaming.deliveries import track_deliveries
-from pitchside.streaming.job import LiveJob, accumulate
+from pitchside.streaming.job import LiveJob
 
 
 class FeedLag(LiveJob):
@@ -21,6 +21,12 @@ class FeedLag(LiveJob):
         """minute_start timestamp, n_rows bigint, n_events bigint, n_matches bigint, late_events bigint,
         mean_lag double, max_lag double""",
         ("minute_start",),
+        (
+            "max(n_rows) AS n_rows",
+            *summed("n_events", "n_matches", "late_events"),
+            "try_divide(sum(mean_lag * n_events), sum(n_events)) AS mean_lag",
+            "max(max_lag) AS max_lag",
+        ),
     )
 
     def stream(self) -> DataFrame:
@@ -42,10 +48,4 @@ class FeedLag(LiveJob):
             F.expr(f"avg(lag) FILTER (WHERE {new_event}) AS mean_lag"),
             F.expr("max(lag) AS max_lag"),
         )
-        merges = [
-            F.expr("max(n_rows) AS n_rows"),
-            *sums("n_events", "n_matches", "late_events"),
-            F.expr("sum(mean_lag * n_events) / sum(n_events) AS mean_lag"),
-            F.expr("max(max_lag) AS max_lag"),
-        ]
-        tables.add(self.output, accumulate(tables, self.output, minutes, merges))
+        tables.add(self.output, minutes)

@@ -9,7 +9,7 @@ from pitchside.analytics.register import of_known_players, profiles
 from pitchside.functions import utc
 from pitchside.functions.events import FOUL, OWN_GOAL, SHOT, counts_as, is_late, sums, tallies
 from pitchside.operators.picks import top_per_key
-from pitchside.sources.store import Table, Transaction
+from pitchside.sources.store import Table, Transaction, summed
 from pitchside.streaming.deliveries import new_events
 from pitchside.streaming.job import LiveJob, accumulate
 
@@ -28,7 +28,7 @@ class PlayerBursts(LiveJob):
     """
 
     output = Table("player_bursts", _SPELL, MATCH_PLAYER)
-    flurries = Table("flurries", _SPELL, MATCH_PLAYER)
+    flurries = Table("flurries", _SPELL, MATCH_PLAYER, found_by=("match_id",))
 
     def stream(self) -> DataFrame:
         return new_events(self.inputs.events().where(~is_late()), (*MATCH_PLAYER, "ts", "event_code"))
@@ -56,7 +56,9 @@ class FoulAlerts(LiveJob):
     """Appends an alert for a player's third foul in a match and for every own goal. Events must come in `seq` order."""
 
     output = Table("foul_alerts", "event_id bigint, match_id bigint, player_id bigint, alert string, ts timestamp")
-    fouls = Table("fouls", "match_id bigint, player_id bigint, fouls bigint", MATCH_PLAYER)
+    fouls = Table(
+        "fouls", "match_id bigint, player_id bigint, fouls bigint", MATCH_PLAYER, summed("fouls"), ("match_id",)
+    )
 
     def stream(self) -> DataFrame:
         offences = self.inputs.events().where(F.col("event_code").isin(FOUL, OWN_GOAL))
@@ -73,15 +75,19 @@ class FoulAlerts(LiveJob):
         )
         own_goals = offences.where(F.col("event_code") == OWN_GOAL).withColumn("alert", F.lit("own_goal"))
         tables.add(self.output, own_goals.unionByName(third_fouls))
-        counted = fouls.groupBy(*MATCH_PLAYER).agg(F.count("*").alias("fouls"))
-        tables.add(self.fouls, accumulate(tables, self.fouls, counted, sums("fouls")))
+        tables.add(self.fouls, fouls.groupBy(*MATCH_PLAYER).agg(F.count("*").alias("fouls")))
 
 
 class TopScorers(LiveJob):
     """Replaces the chart of the season's twenty top scorers after every batch."""
 
     output = Table("top_scorers", "place int, player_id bigint, player_name string, goals bigint, pen_goals bigint")
-    scorers = Table("scorers", "player_id bigint, player_name string, goals bigint, pen_goals bigint", ("player_id",))
+    scorers = Table(
+        "scorers",
+        "player_id bigint, player_name string, goals bigint, pen_goals bigint",
+        ("player_id",),
+        found_by=("player_id",),
+    )
 
     def stream(self) -> DataFrame:
         return new_events(with_marks(self.inputs.events()).where(counts_as("goals")), ("player_id", "marks"))

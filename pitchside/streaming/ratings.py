@@ -1,27 +1,31 @@
 """Live ratings, profiles and chemistry from the raw feed, whose lines must come in `line_no` order.
 
 A match opens with its first header and closes when the next match opens. Its events count up to that line.
+The jobs add their own tables through hooks, so one job can inherit from several and still make a single pass.
 """
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.analytics.career import advance_careers, opening_careers
-from pitchside.analytics.chemistry import advance_chemistry, chemistry_terms
+from pitchside.analytics.chemistry import PAIR, chemistry_terms, current_chemistry
 from pitchside.analytics.counters import MATCH_PLAYER, count_marks
 from pitchside.analytics.ratings import appearances, rating_history
 from pitchside.analytics.sheets import participants
 from pitchside.files import materialize
-from pitchside.functions.events import COUNTERS, sums
-from pitchside.functions.metrics import START_RATING
+from pitchside.functions.events import COUNTERS
+from pitchside.functions.metrics import START_CHEMISTRY, START_RATING
 from pitchside.jobs.backfill import RATED_PROFILES
-from pitchside.jobs.feed import FIRST_HEADERS, add_first_headers
-from pitchside.jobs.monthly import CHEMISTRY, RATINGS
+from pitchside.jobs.feed import add_first_headers
+from pitchside.jobs.monthly import RATINGS
 from pitchside.operators.joins import lookup
 from pitchside.operators.scan import OrderedGroups, previous
-from pitchside.sources.feed import header_lines
+from pitchside.operators.skew import estimated_bytes
+from pitchside.sources.feed import TYPED_HEADER, header_lines
 from pitchside.sources.schemas import ddl_of
-from pitchside.sources.store import Table, Transaction
+from pitchside.sources.store import Table, Transaction, summed
 from pitchside.streaming.deliveries import new_feed_events
 from pitchside.streaming.job import LiveJob
 
@@ -30,11 +34,27 @@ MATCH_RATINGS = Table(
     """match_id bigint, player_id bigint, team_id bigint, opened_line bigint, contrib double, player_perf double,
     prev_rating double, rating double, delta double""",
 )
-# What each batch counted. A match's rows are summed once, when it closes; later ones are never read.
-BATCH_COUNTERS = Table("batch_counters", ddl_of((*MATCH_PLAYER, *COUNTERS), "bigint"))
+# Each write holds the chemistry that its own matches alone would give, so closing a match reads no stored pair.
+LIVE_CHEMISTRY = Table(
+    "chemistry",
+    "p1 bigint, p2 bigint, meetings bigint, chemistry double",
+    PAIR,
+    (*summed("meetings"), f"{START_CHEMISTRY}D + sum(chemistry - {START_CHEMISTRY}D) AS chemistry"),
+)
 
-# The entry of a store's progress that holds the header line of the match now open, if one is.
+# A match's counters are read once, when it closes.
+_FEED_COUNTERS = Table(
+    "feed_counters", ddl_of((*MATCH_PLAYER, *COUNTERS), "bigint"), MATCH_PLAYER, summed(*COUNTERS), ("match_id",)
+)
+# A player's counters are read once, when they join the register.
+_PLAYER_COUNTERS = Table(
+    "player_counters", ddl_of(("player_id", *COUNTERS), "bigint"), ("player_id",), summed(*COUNTERS)
+)
+_OPEN_MATCH = Table("open_match", TYPED_HEADER)
+
+# The entries of a store's progress with the header line of the match now open, and the register last seen.
 _OPEN_LINE = "open_match_line"
+_REGISTER = "register_files"
 
 
 class MatchRatings(LiveJob):
@@ -47,26 +67,29 @@ class MatchRatings(LiveJob):
         return new_feed_events(lines).unionByName(header_lines(lines), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
-        events = batch.where("player_id IS NOT NULL").select("line_no", *MATCH_PLAYER, "marks")
+        events = batch.where("player_id IS NOT NULL").drop("header_no", "kickoff", "teams_data")
         self.on_events(events, tables)
 
         headers = batch.where("header_no IS NOT NULL").select("header_no", "match_id", "kickoff", "teams_data")
-        first_line, last_line = add_first_headers(tables, headers).agg(F.min("header_no"), F.max("header_no")).first()
+        opened = add_first_headers(tables, headers)
+        (last_line,) = opened.agg(F.max("header_no")).first()
         if last_line is None:
-            tables.add(BATCH_COUNTERS, count_marks(events, MATCH_PLAYER))
+            tables.add(_FEED_COUNTERS, count_marks(events, MATCH_PLAYER))
             return
-        unclosed = tables.read(FIRST_HEADERS).where(F.col("header_no") >= tables.progress.get(_OPEN_LINE, first_line))
+        unclosed = opened.union(tables.read(_OPEN_MATCH))
         timed = lookup(events, _closing_lines(unclosed), ["match_id"], "left")
-        tables.add(BATCH_COUNTERS, count_marks(timed.where("(line_no > closing_line) IS NOT TRUE"), MATCH_PLAYER))
+        tables.add(_FEED_COUNTERS, count_marks(timed.where("(line_no > closing_line) IS NOT TRUE"), MATCH_PLAYER))
         self._close(unclosed.where(F.col("header_no") < last_line), tables)
+        tables.replace(_OPEN_MATCH, opened.where(F.col("header_no") == last_line))
         tables.progress[_OPEN_LINE] = last_line
 
     def end_input(self) -> None:
         """Close the last match."""
         if _OPEN_LINE in self.store.progress:
             with self.store.transaction() as tables:
-                open_line = tables.progress.pop(_OPEN_LINE)
-                self._close(tables.read(FIRST_HEADERS).where(F.col("header_no") == open_line), tables)
+                del tables.progress[_OPEN_LINE]
+                self._close(tables.read(_OPEN_MATCH), tables)
+                tables.clear(_OPEN_MATCH)
 
     def on_events(self, events: DataFrame, tables: Transaction) -> None:
         """Called with every batch's new marked events, whether or not their match is still open."""
@@ -75,8 +98,7 @@ class MatchRatings(LiveJob):
         """Called with the rows of the matches just closed, and the ratings that their players now have."""
 
     def _close(self, matches: DataFrame, tables: Transaction) -> None:
-        counted = tables.read_matching(BATCH_COUNTERS, matches.select("match_id"))
-        counters = counted.groupBy(*MATCH_PLAYER).agg(*sums(*COUNTERS))
+        counters = tables.read_matching(_FEED_COUNTERS, matches.select("match_id"))
         scored = materialize(
             appearances(participants(matches), counters, self.players).selectExpr(
                 *MATCH_PLAYER, "team_id", "header_no AS opened_line", "contrib", "player_perf"
@@ -98,30 +120,50 @@ def _closing_lines(matches: DataFrame) -> DataFrame:
 class PlayerProfiles(MatchRatings):
     """Keeps every registered player's career figures and latest rating current.
 
-    Players who join the register get their profile when the job is next started.
+    A player who joins the register gets their profile with the next batch or start, and it has all their events so far.
     """
 
     output = RATED_PROFILES
 
     def prepare(self) -> None:
         with self.store.transaction() as tables:
-            newcomers = opening_careers(self.players).join(tables.read(self.output), "player_id", "left_anti")
-            tables.add(self.output, newcomers.withColumn("rating", F.lit(START_RATING)))
+            tables.progress.pop(_REGISTER, None)
+            self._enrol(tables)
 
     def on_events(self, events: DataFrame, tables: Transaction) -> None:
-        profiles = tables.read_matching(self.output, events.select("player_id"))
-        tables.add(self.output, advance_careers(profiles, count_marks(events, ["player_id"]), how="inner"))
+        super().on_events(events, tables)
+        self._enrol(tables)
+        gains = tables.add(_PLAYER_COUNTERS, count_marks(events, ["player_id"]))
+        profiles = tables.read_matching(RATED_PROFILES, gains.select("player_id"))
+        tables.add(RATED_PROFILES, advance_careers(profiles, gains, how="inner"))
 
     def on_rated(self, rated: DataFrame, standing: DataFrame, tables: Transaction) -> None:
-        profiles = tables.read_matching(self.output, standing.select("player_id"))
-        tables.add(self.output, profiles.drop("rating").join(standing, "player_id"))
+        super().on_rated(rated, standing, tables)
+        profiles = tables.read_matching(RATED_PROFILES, standing.select("player_id"))
+        tables.add(RATED_PROFILES, profiles.drop("rating").join(standing, "player_id"))
+
+    def _enrol(self, tables: Transaction) -> None:
+        """Give newcomers their profiles, unless the names and the size of the register's files are unchanged."""
+        players = self.players
+        register = [zlib.crc32(" ".join(sorted(players.inputFiles())).encode()), estimated_bytes(players)]
+        if tables.progress.get(_REGISTER) != register:
+            newcomers = opening_careers(players).join(tables.read(RATED_PROFILES), "player_id", "left_anti")
+            careers = advance_careers(newcomers, tables.read(_PLAYER_COUNTERS))
+            rated = careers.join(tables.read(RATINGS), "player_id", "left")
+            tables.add(RATED_PROFILES, rated.fillna({"rating": START_RATING}))
+            tables.progress[_REGISTER] = register
 
 
 class Chemistry(MatchRatings):
     """Updates the chemistry of all team-mates and opponents of a match when it closes."""
 
-    output = CHEMISTRY
+    output = LIVE_CHEMISTRY
 
     def on_rated(self, rated: DataFrame, standing: DataFrame, tables: Transaction) -> None:
-        stored = tables.read_matching(self.output, standing.selectExpr("player_id AS p1"))
-        tables.add(self.output, advance_chemistry(stored, chemistry_terms(rated)))
+        super().on_rated(rated, standing, tables)
+        add_chemistry(tables, current_chemistry(chemistry_terms(rated)))
+
+
+def add_chemistry(tables: Transaction, chemistry: DataFrame) -> None:
+    """Add to the live table the `current_chemistry` of matches that it does not have yet."""
+    tables.add(LIVE_CHEMISTRY, chemistry.withColumn("meetings", F.expr("n_together + n_against")))

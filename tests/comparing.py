@@ -17,11 +17,13 @@ from pitchside.sources.tables import table_path
 TOLERANCE = 1e-9
 
 
-def by_definition(folder: str, name: str) -> pa.Table:
-    """What the named SQL definition gives on a season, computed by DuckDB."""
+def by_definition(folder: str, name: str, **replaced: pa.Table) -> pa.Table:
+    """What the named SQL definition gives on a season, with some tables replaced, computed by DuckDB."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table, rows in replaced.items():
+            database.register(table, rows)
+        for table in TABLES.keys() - replaced.keys():
             path = table_path(folder, table)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")

@@ -59,14 +59,21 @@ def strained_spark(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_season() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_season() -> str:
+def sample_season(samples) -> str:
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_season(samples) -> str:
     """Enough matches to judge the accuracy of a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -41,6 +41,14 @@ SCHEMAS = {
     "team_csv": _LINES,
     "pair_requests": {"request_id": _ID, "asked_at": _TIME, "player_a": _ID, "player_b": _ID},
     "lineup_requests": {"request_id": _ID, "asked_at": _TIME, "player_ids": pa.list_(_ID)},
+    "past_chemistry": {
+        "record_no": _ID,
+        "season": _INT,
+        "player_a": _ID,
+        "player_b": _ID,
+        "meetings": _INT,
+        "chemistry": pa.float64(),
+    },
 }
 
 

@@ -30,6 +30,21 @@ def test_chemistry_resumes_after_the_last_month_without_earlier_events(spark, od
     assert_shared_columns_agree(store.read(monthly.CHEMISTRY), by_definition(odd_season, "chemistry_current"))
 
 
+def test_a_resumed_month_counts_no_earlier_events_and_ranks_no_untouched_pairs(strained_spark, odd_season, new_folder):
+    season = Season(strained_spark, odd_season)
+    matches, events = monthly.due_matches(season, ["2023-12-01"])
+    assert set(events.select("match_id").collect()) <= set(matches.select("match_id").collect())
+    assert 0 < events.count() < season.events.count()
+
+    store = Store(strained_spark, str(new_folder()))
+    monthly.load_chemistry_months(store, season)
+    touched = store.read(monthly.CHEMISTRY_VERSIONS).where("load_month = '2024-02-01'").select("p1", "p2")
+    stored = store.read_matching(monthly.CHEMISTRY, touched)
+    assert stored.count() == touched.count() < store.read(monthly.CHEMISTRY).count()
+    above_ranking, _, below_ranking = stored._jdf.queryExecution().optimizedPlan().toString().partition("Window [rank")
+    assert "LeftSemi" in below_ranking and "Join" not in above_ranking
+
+
 def test_careers_resume_after_the_last_month_without_earlier_events(spark, odd_season, new_folder):
     folder, season = str(new_folder()), Season(spark, odd_season)
     monthly.load_career_months(Store(spark, folder), season, until=date(2024, 1, 1))

@@ -13,7 +13,8 @@ from pitchside.plans.loads import produce_feed
 from pitchside.plans.matches import feed_json
 from pitchside.season import Season
 from pitchside.sources import exports, feed, text
-from pitchside.sources.schemas import LINES, PROFILE, TEAM
+from pitchside.sources.archives import archive_elements, archive_feeds, unreadable_files
+from pitchside.sources.schemas import LINES, PROFILE, TABLES, TEAM
 from tests.comparing import assert_same_rows, by_definition, frame
 
 pytestmark = pytest.mark.side_by_side
@@ -81,6 +82,35 @@ def test_only_json_integers_name_a_player_in_a_header(spark):
     assert found == [7, -7, 2**63 - 1, *[None] * 6]
 
 
+def test_repeated_and_unknown_keys_spoil_nothing_in_any_session(spark):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    sheet = '{"side": "home", "side": "a\\"way", "score": "1", "formation": {"lineup": [{"playerId":4,"playerId":5}]}}'
+    texts = [
+        '{"id": 3, "eventId": 8, "matchId": 1, "_seal": "x"}',
+        '{"id": 4, "eventId": 8, "matchId": 1, "subEventId": "", "tags": [{"id": 1801, "n": 1, "n": 1}], "_seal": {}}',
+        '{"id": 5, "eventId": 8, "matchId": 1, "tags": ["{\\"id\\": 1}", [{"id": 2}], {"_id": 3}, {"id": 1e400}]}',
+        '{"id": 6, "eventId": 8, "matchId": 1, "id": "six"}',
+        '{"wyId": 1, "teamsData": {"7": {"side": 0}, "8": {"side": 0}, "7": ' + sheet + "}}",
+    ]
+    lines = _lines(spark, texts)
+    kinds = [row.kind for row in feed.classify_lines(lines).orderBy("line_no").collect()]
+    assert kinds == ["event", "event", "event", "bad_event", "header"]
+    assert dict(feed.event_lines(lines).select("event_id", "tag_ids").collect()) == {3: [], 4: [1801], 5: []}
+    (found,) = feed.header_lines(lines).collect()
+    assert found.teams_data == {"7": ('a"way', None, ([(5,)], None, None)), "8": (None, None, None)}
+
+
+def test_an_archived_object_keeps_its_own_text(spark):
+    objects = ['{"matchId":1,"id":7.0}', '{"matchId":1,"x":1,"x":1e400, "s":"a\\n], {é"}', '{"matchId":2,"matchId":3}']
+    unreadable = ["[1,]", "[,1]", "[1 2]", "[NaN]", "[1]]", "[1][2]", "[", "['a']", "[" * 100_000 + "]"]
+    files = [" [\n" + " ,\r\n".join(objects) + ', {"matchId":true}, {"matchId":1.0} ] ', "[ ]", *unreadable]
+    archives = frame(spark, [(no, file, "[]") for no, file in enumerate(files)], TABLES["feed_archives"])
+    elements = archive_elements(archives)
+    found = archive_feeds(elements).orderBy("line_pos").select("match_id", "line_text").collect()
+    assert found == list(zip([1, 1, 3], objects, strict=True))
+    assert sorted(row.archive_id for row in unreadable_files(elements).collect()) == list(range(2, len(files)))
+
+
 def test_unusable_csv_lines_are_kept_with_a_reason(spark):
     usable = ['"A ""B"", C",1', 'un"quoted,2,"x"', ',"3"', "#4,4", '" back\\",5', '"two\nlines",6', "second,1"]
     unusable = {'"open,7': "broken_quotes", '"a"b,8': "broken_quotes", 'a,9,"': "broken_quotes"}
@@ -103,7 +133,7 @@ def test_an_unreadable_csv_field_does_not_spoil_the_others(strained_spark):
 def test_archives_become_feeds_with_a_header_before_each_run(spark, sample_season, odd_season, which):
     def decoded(table):
         rows = table.sort_by([("archive_id", "ascending"), ("line_pos", "ascending")]).to_pylist()
-        return [row | {"line_text": json.loads(row["line_text"])} for row in rows]
+        return [row | {"line_text": json.dumps(json.loads(row["line_text"]), sort_keys=True)} for row in rows]
 
     season = sample_season if which == "sample" else odd_season
     assert decoded(produce_feed(spark, season).toArrow()) == decoded(by_definition(season, "archive_lines"))
@@ -125,6 +155,28 @@ def test_feeds_are_written_in_order_and_unreadable_files_reported(spark, odd_sea
     ]
 
 
+def test_feeds_can_be_produced_again_but_never_overwrite_others(spark, odd_season, new_folder):
+    folder, archives = new_folder(), Season(spark, odd_season).table("feed_archives")
+    # What an interrupted run would have left behind.
+    (folder / ".feeds.0.draft" / "archive_id=1").mkdir(parents=True)
+    assert_same_rows(write_feeds(archives, str(folder)), write_feeds(archives, str(folder)))
+    with pytest.raises(FileExistsError):
+        write_feeds(archives.where("archive_id = 2"), str(folder))
+
+
+def test_a_large_feed_file_is_streamed_in_splits_and_in_order(spark, new_folder):
+    session, folder, batches = spark.newSession(), new_folder(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    texts = [f"line {no}" for no in range(900)] + [""] * 7000 + ["last"]
+    (folder / "9.jsonl").write_text("\r\n".join(texts[:900]))
+    (folder / "10.jsonl").write_text("\n".join(texts[900:]) + "\n")
+    writer = text.stream_lines(session, str(folder)).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+    writer.start(checkpointLocation=str(new_folder())).awaitTermination()
+    assert [line for _, line in sorted(dict(*batches).items())] == texts
+
+
 def test_a_season_survives_the_round_trip_through_json(strained_spark, odd_season):
     season, lines = Season(strained_spark, odd_season), materialize(feed_json(strained_spark, odd_season))
     kinds = feed.classify_lines(lines).selectExpr("line_no AS line_pos", "kind", "match_id")

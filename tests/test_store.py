@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from pitchside import files
-from pitchside.sources.store import PARTS_PER_COMPACTION, Store, Table
+from pitchside.session import BUCKET_BYTES
+from pitchside.sources.store import PARTS_PER_COMPACTION, Store, Table, summed
 from tests.comparing import frame
 
 pytestmark = pytest.mark.side_by_side
@@ -68,6 +69,28 @@ def test_many_commits_leave_few_parts_and_the_same_rows(spark, new_folder):
     assert len({Path(file).parent for file in store.read(LATEST).inputFiles()}) == 3
 
 
+def test_a_table_with_merges_adds_up_its_writes_also_across_compactions(spark, new_folder):
+    store, totals = Store(spark, str(new_folder())), Table("totals", _SCHEMA, ("id",), summed("value"))
+    with store.transaction() as tables:
+        for no in range(PARTS_PER_COMPACTION + 2):
+            tables.add(totals, frame(spark, [(no % 2, no)], _SCHEMA))
+    reopened = Store(spark, store.folder)
+    assert sorted(reopened.read(reopened.tables()["totals"]).collect()) == [(0, 72), (1, 81)]
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, new_folder):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES, "10000")
+    store, table = Store(session, str(new_folder())), Table("large", _SCHEMA, ("id",), found_by=("id",))
+    with store.transaction() as tables:
+        tables.add(table, session.range(20_000).selectExpr("id", "id AS value"))
+        tables.add(table, frame(session, [(7, -7)], _SCHEMA))
+    found = store.read_matching(table, frame(session, [(7,), (8,), (None,)], "id int"))
+    assert sorted(found.collect()) == [(7, -7), (8, 8)]
+    assert len(found.inputFiles()) <= 4 < 16 <= len(store.read(table).inputFiles())
+    assert store.read(table).count() == 20_000
+
+
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     kept = files.materialize(spark.range(3))
     with files.scratch_scope(spark):

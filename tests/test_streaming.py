@@ -1,20 +1,28 @@
 """Live jobs give the same tables however their input is cut into batches, and wherever they stop or fail."""
 
+import json
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import combinations
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchside.functions.events import FOUL, PASS
+from pitchside.jobs.backfill import RATING_HISTORY, rebuild_season
+from pitchside.season import Season
+from pitchside.session import BUCKET_BYTES
 from pitchside.sources.tables import table_path
 from pitchside.streaming import JOBS, matches, metrics, players, ratings
 from pitchside.streaming.inputs import LiveInput
-from tests.comparing import assert_same_rows, by_definition
+from pitchside.streaming.job import BEHIND_HORIZON
+from tests.comparing import assert_same_rows, assert_shared_columns_agree, by_definition
 from tests.seasons import KICKOFF, SCHEMAS, event, header, numbered, team, write_season
 
 pytestmark = pytest.mark.side_by_side
@@ -22,6 +30,8 @@ pytestmark = pytest.mark.side_by_side
 # Job -> each table that it follows, with the order that it needs; rows otherwise come shuffled.
 _FEED, _ANY_EVENTS = {"feed_lines": ["line_no"]}, {"match_events": []}
 FOLLOWED = {
+    "season": _FEED,
+    "from-backfill": _FEED,
     "player-profiles": _FEED,
     "chemistry": _FEED,
     "match-ratings": _FEED,
@@ -62,8 +72,50 @@ class Deliveries:
             self.add(name, f"piece{piece}", rows[len(rows) * piece // of : len(rows) * (piece + 1) // of])
 
 
+def _carried_on_from_backfill(season: str) -> pa.Table:
+    """The stored season's figures, continued in plain Python with what the rest of the feed gives by itself."""
+    events, headers = [pq.read_table(table_path(season, name)) for name in ("match_events", "match_headers")]
+    lines = by_definition(season, "feed_objects")
+    is_stored_event = (pc.field("kind") == "event") & pc.field("event_id").isin(events["event_id"])
+    is_stored_header = (pc.field("kind") == "header") & pc.field("header_match").isin(headers["match_id"])
+    rest = lines.filter(~is_stored_event & ~is_stored_header).select(["line_no", "line_text"])
+
+    opening = {row["player_id"]: row["rating"] for row in by_definition(season, "rating_current").to_pylist()}
+    pairs = {(row["p1"], row["p2"]): row["chemistry"] for row in by_definition(season, "chemistry_current").to_pylist()}
+    rated = by_definition(season, "stream_match_ratings", feed_lines=rest).to_pandas().sort_values("player_id")
+    rating = dict(opening)
+    for _, match in rated.groupby("opened_line"):
+        moves = [(row, (row.player_perf - rating[row.player_id]) / 2) for row in match.itertuples()]
+        for (a, move_a), (b, move_b) in combinations(moves, 2):
+            term = np.sign(move_a * move_b) * abs(move_a + move_b) / 2 * (1 if a.team_id == b.team_id else -1)
+            pairs[a.player_id, b.player_id] = pairs.get((a.player_id, b.player_id), 0.5) + term
+        rating |= {row.player_id: rating[row.player_id] + move for row, move in moves}
+
+    new = by_definition(season, "ingest_feed_events", feed_lines=rest).to_pylist()
+    new = pa.Table.from_pylist([row | {"tags": [{"id": tag} for tag in row["tag_ids"]]} for row in new], events.schema)
+    assert len(rated) and 0 < len(new) < by_definition(season, "ingest_feed_events").num_rows
+    rows = []
+    for career in by_definition(season, "career_totals", match_events=pa.concat_tables([events, new])).to_pylist():
+        player = career["player_id"]
+        own, played = [value for pair, value in pairs.items() if player in pair], sum(rated["player_id"] == player)
+        rows.append(
+            {"player_id": player, "opening_rating": opening[player], "live_matches": played}
+            | {"rating": rating[player], **{name: career[name] for name in ("goals", "fouls", "pass_acc", "duel_eff")}}
+            | {"partners": len(own), "mean_chemistry": np.mean(own) if own else None}
+        )
+    return pa.Table.from_pylist(rows)
+
+
+def _with_part_of_the_feed_stored(season: str, folder: Path) -> str:
+    """The season, except that its stored tables lack every other match, which only the feed then brings."""
+    tables = {name: pq.read_table(table_path(season, name)).to_pylist() for name in SCHEMAS}
+    halved = {name: [row for row in tables[name] if row["match_id"] % 2] for name in ("match_events", "match_headers")}
+    return write_season(folder, **tables | halved)
+
+
 def _assert_final(job, season: str, name: str) -> None:
-    expected = by_definition(season, f"stream_{name.replace('-', '_')}")
+    defined = f"stream_{name.replace('-', '_')}"
+    expected = _carried_on_from_backfill(season) if name == "from-backfill" else by_definition(season, defined)
     assert_same_rows(job.complete().select(*expected.column_names), expected)
 
 
@@ -86,14 +138,15 @@ def test_every_job_is_covered():
 
 @pytest.mark.parametrize("name", FOLLOWED)
 def test_three_batches_with_restarts_and_a_replay(spark, odd_season, new_folder, name):
-    deliveries = Deliveries(odd_season, new_folder(), FOLLOWED[name])
+    season = _with_part_of_the_feed_stored(odd_season, new_folder()) if name == "from-backfill" else odd_season
+    deliveries = Deliveries(season, new_folder(), FOLLOWED[name])
     inputs, folder = LiveInput(spark, deliveries.folder), str(new_folder())
     deliveries.deliver(0, of=3)
     JOBS[name](inputs, folder).catch_up()
     deliveries.deliver(1, of=3)
     _fail_after(JOBS[name](inputs, folder), "apply_once")
     deliveries.deliver(2, of=3)
-    _assert_final(JOBS[name](inputs, folder), odd_season, name)
+    _assert_final(JOBS[name](inputs, folder), season, name)
 
 
 def test_a_batch_that_fails_before_its_commit_is_applied_afresh(spark, odd_season, new_folder):
@@ -158,6 +211,117 @@ def test_events_that_miss_their_deadline_are_counted_and_change_nothing(spark, n
     assert job.store.read(job.missed).collect() == [(1, 2)]
 
 
+def _passes_one_by_one(spark, new_folder, arrivals: list[tuple[int, int]], **settings) -> tuple:
+    """A finalising job that has taken passes, given as (match, minute received), in a batch each."""
+    received = [(match_id, KICKOFF + timedelta(minutes=minute)) for match_id, minute in arrivals]
+    season = write_season(
+        new_folder(),
+        match_events=numbered([event(5, PASS, match_id=no, received_at=at) for no, at in received], "event_id", "seq"),
+        match_headers=numbered([header(1, {1: team([5])})], "header_no"),
+        players=[{"row_no": 1, "player_id": 5}],
+    )
+    deliveries = Deliveries(season, new_folder(), _ANY_EVENTS)
+    job = matches.FinalisedMatches(LiveInput(spark, deliveries.folder, **settings), str(new_folder()))
+    for piece in range(len(arrivals)):
+        deliveries.deliver(piece, of=len(arrivals))
+        job.catch_up()
+    return job, deliveries
+
+
+def test_every_event_is_counted_or_missed_or_waits_for_its_header(spark, new_folder):
+    job, deliveries = _passes_one_by_one(spark, new_folder, [(1, 100), (1, 101), (1, 10), (2, 20), (1, 500)])
+
+    def accounts() -> tuple:
+        counted = dict(job.result().select("match_id", "n_events").collect())
+        return counted, dict(job.store.read(job.missed).collect()), job.waiting().count()
+
+    assert accounts() == ({1: 3}, {1: 1}, 1)
+    late_header = pa.Table.from_pylist([{"header_no": 2, **header(2, {})}], pa.schema(SCHEMAS["match_headers"]))
+    deliveries.add("match_headers", "late", late_header)
+    job.catch_up()
+    assert accounts() == ({1: 3, 2: 1}, {1: 1}, 0)
+    assert job.store.read(job.open_counters).isEmpty()
+
+
+def test_rows_behind_a_horizon_are_counted(spark, new_folder):
+    job, _ = _passes_one_by_one(spark, new_folder, [(1, 100), (1, 101), (1, 10), (1, 500)], horizon="1 hour")
+    assert (job.result().first().n_events, job.store.progress[BEHIND_HORIZON]) == (2, 1)
+
+
+def _match_lines(match_id: int, squad: range) -> str:
+    """A header, and a foul and an accurate pass by each player."""
+    lineup = [{"playerId": player} for player in squad]
+    acts = [{"playerId": player, "eventId": code, "tags": [{"id": 1801}]} for player in squad for code in (FOUL, PASS)]
+    events = [{"id": 1000 * match_id + no, "matchId": match_id, **act} for no, act in enumerate(acts)]
+    opening = {"wyId": match_id, "teamsData": {"1": {"formation": {"lineup": lineup}}}}
+    return "".join(f"{json.dumps(record)}\n" for record in (opening, *events))
+
+
+def test_a_player_who_is_registered_while_the_job_runs_keeps_their_earlier_events(spark, new_folder):
+    feed, season = new_folder(), write_season(new_folder(), players=[{"row_no": 1, "player_id": 5}])
+    deliveries = Deliveries(season, new_folder(), {})
+
+    class RegisteredMidway(ratings.PlayerProfiles):
+        def apply_once(self, batch, batch_id):
+            if batch_id == 1:
+                newcomer = pa.Table.from_pylist([{"row_no": 2, "player_id": 6}], pa.schema(SCHEMAS["players"]))
+                deliveries.add("players", "newcomer", newcomer)
+            super().apply_once(batch, batch_id)
+
+    job = RegisteredMidway(LiveInput(spark, deliveries.folder, feed_folder=str(feed)), str(new_folder()))
+    for match_id in (1, 2):
+        (feed / f"{match_id}.jsonl").write_text(_match_lines(match_id, range(5, 7)))
+        job.catch_up()
+    assert dict(job.result().select("player_id", "fouls").collect()) == {5: 2, 6: 2}
+
+
+def test_one_pass_keeps_the_tables_of_the_five_separate_jobs(spark, odd_season, new_folder):
+    inputs, folder = LiveInput(spark, odd_season), str(new_folder())
+    _fail_after(JOBS["season"](inputs, folder), "on_rated")
+    job = JOBS["season"](inputs, folder)
+    assert job.store.tables().keys() == {"rated_profiles"}
+    job.complete()
+    for name in ("match-metrics", "running-metrics", "match-ratings", "player-profiles", "chemistry"):
+        expected = by_definition(odd_season, f"stream_{name.replace('-', '_')}")
+        assert_shared_columns_agree(job.store.read(JOBS[name].output), expected)
+
+
+def test_a_stored_backfill_is_taken_over_as_it_is_and_then_protected(spark, worked_season, new_folder):
+    job = JOBS["from-backfill"](LiveInput(spark, worked_season), str(new_folder()))
+    rebuild_season(job.store, Season(spark, worked_season))
+    backfilled = job.store.part_folders(RATING_HISTORY)
+    job.complete()
+    assert job.store.part_folders(RATING_HISTORY) == backfilled
+    with pytest.raises(ValueError, match="live job"):
+        rebuild_season(job.store, Season(spark, worked_season))
+
+
+def test_a_small_batch_reads_about_as_much_from_a_store_ten_times_the_size(spark, new_folder):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES, "20000")
+    season = write_season(new_folder(), players=numbered([{}] * 60_000, "row_no", "player_id"))
+
+    def stored_rows_read(n_matches: int) -> int:
+        feed = new_folder()
+        job = JOBS["season"](LiveInput(session, season, feed_folder=str(feed)), str(new_folder()))
+        (feed / "1.jsonl").write_text("".join(_match_lines(no, range(4 * no, 4 * no + 4)) for no in range(n_matches)))
+        job.catch_up()
+        before, read, apply = set(Path(job.store.folder).rglob("*.parquet")), set(), job.apply
+
+        def watched(batch, tables):
+            scan = tables._scan
+            tables._scan = lambda schema, folders: read.update(folders) or scan(schema, folders)
+            apply(batch, tables)
+
+        job.apply = watched
+        (feed / "2.jsonl").write_text(_match_lines(n_matches, range(1, 2)))
+        job.catch_up()
+        files = before & {file for folder in read for file in Path(folder).rglob("*.parquet")}
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    assert stored_rows_read(15_000) < 2.5 * stored_rows_read(1_500)
+
+
 def test_a_stop_lets_the_batch_under_way_finish(spark, new_folder):
     fouls = numbered([event(5, FOUL)] * 4, "event_id", "seq")
     season = write_season(new_folder(), match_events=fouls, players=[{"row_no": 1, "player_id": 5}])
