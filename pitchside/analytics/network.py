@@ -7,6 +7,7 @@ from pitchside.analytics.chemistry import PAIR
 from pitchside.files import materialize
 from pitchside.functions.metrics import START_CHEMISTRY
 from pitchside.operators import graph
+from pitchside.operators.communities import refine_communities
 from pitchside.operators.components import with_components
 
 # Above the starting value by more than rounding noise.
@@ -55,10 +56,10 @@ def influence(chemistry: DataFrame, steps: int = 20, damping: float = 0.85) -> D
     )
 
 
-def communities(chemistry: DataFrame, ratings: DataFrame, max_steps: int = 2) -> DataFrame:
-    """Tightly knit, connected communities. Players start with their current club and move where they fit better."""
+def communities(chemistry: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Tightly knit, connected communities. From the current clubs, players move and groups merge until none gains."""
     linked = links(chemistry)
-    found = graph.refine_communities(linked, ratings.selectExpr("player_id AS node", "team_id AS label"), max_steps)
+    found = refine_communities(linked, ratings.selectExpr("player_id AS node", "team_id AS label"))
     return found.join(graph.weighted_degrees(linked), "node").selectExpr(
         "node AS player_id", "degree AS n_links", "component AS community_id", "size AS community_size"
     )

@@ -1,34 +1,25 @@
 """Recommend signings by the chemistry that a player is expected to build with a squad.
 
 The affinity of two players is the chemistry that they gain per match as team-mates; a meeting as opponents
-tells the same with the sign reversed. It is modelled as an overall mean, plus a bias for each player, plus the
-product of latent factors that ALS learns from the pairs that have met.
+tells the same with the sign reversed.
 """
 
-from dataclasses import dataclass
-from typing import Self
+from math import sqrt
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.analytics.chemistry import PAIR
+from pitchside.analytics.chemistry import PAIR, chemistry_terms
+from pitchside.analytics.ratings import latest_ratings
 from pitchside.analytics.register import with_profile
 from pitchside.files import materialize
-from pitchside.functions.metrics import best_first
-from pitchside.operators.joins import lookup
-from pitchside.operators.pairs import at_both_ends, both_directions
-from pitchside.operators.picks import top_per_key
-from pitchside.operators.scan import OrderedGroups, Total
-from pitchside.session import heavy_key_rows, shuffle_partitions
+from pitchside.models.affinity import VECTOR_LENGTH, AffinityModel, mean_vector
+from pitchside.operators.inner_products import top_inner_products
+from pitchside.operators.joins import lookup, restricted
+from pitchside.operators.pairs import both_directions
 
-RANK = 8
-# A bias counts half once a player has met this many others.
-BIAS_PRIOR_PAIRS = 25
-
-# A vector holds two places for the mean and the biases, and then the factors.
-_LENGTH = RANK + 2
-_PAIRS_PER_BLOCK = 50_000
+# The last part of the season, by time, on which the factors have to prove themselves.
+HELD_OUT_SHARE = 0.25
 
 
 def pair_affinities(terms: DataFrame) -> DataFrame:
@@ -36,98 +27,54 @@ def pair_affinities(terms: DataFrame) -> DataFrame:
     return terms.groupBy(*PAIR).agg(F.expr("avg(IF(same_team, term, -term)) AS affinity"))
 
 
-def _dot(left: str, right: str) -> Column:
-    return F.expr(" + ".join(f"{left}[{no}] * {right}[{no}]" for no in range(_LENGTH)))
-
-
-def _mean_vector(vector: str, length: int) -> Column:
-    return F.array(*[F.avg(F.col(vector)[no]) for no in range(length)]).alias(vector)
-
-
-def _latent_factors(residuals: DataFrame, nodes: DataFrame, als: ALS) -> DataFrame:
-    """The factors `as_user` and `as_item` of nodes (`node`, `pairs`), fitted to pairs (`p1`, `p2`, `rating`).
-
-    ALS takes 32-bit ids and keeps all pairs of an id in one task. So the nodes are numbered, and one with very
-    many pairs deals them out over several numbers, whose factors are then averaged.
-    """
-    split = nodes.withColumn("pieces", F.ceil(F.col("pairs") / heavy_key_rows(nodes.sparkSession)))
-    numbered = OrderedGroups.whole(split, ["node"]).scan(first=Total("pieces", inclusive=False)).rows()
-    ids = materialize(numbered.selectExpr("node", "(first, pieces) AS ids"))
-    examples = at_both_ends(residuals, ids, "ids").selectExpr(
-        "int(ids1.first + pmod(xxhash64(p2), ids1.pieces)) AS p1",
-        "int(ids2.first + pmod(xxhash64(p1), ids2.pieces)) AS p2",
-        "rating",
-    )
-    model = als.fit(both_directions(examples, "user", "item"))
-    return (
-        ids.selectExpr("node", "explode(sequence(ids.first, ids.first + ids.pieces - 1)) AS id")
-        .join(model.userFactors.toDF("id", "as_user"), "id")
-        .join(model.itemFactors.toDF("id", "as_item"), "id")
-        .groupBy("node")
-        .agg(_mean_vector("as_user", RANK), _mean_vector("as_item", RANK))
-    )
+def _observed(history: DataFrame) -> DataFrame:
+    return materialize(pair_affinities(chemistry_terms(history)))
 
 
-@dataclass(frozen=True)
-class AffinityModel:
-    """Two vectors per player, such that `seeks` of one times `offers` of another is their expected affinity.
+def factor_trust(history: DataFrame) -> float:
+    """How much of what the factors learn from earlier matches shows again in later ones, from 0 to 1.
 
-    The mean and the biases are folded into the vectors, so a squad is described by the mean of its `seeks`.
+    It is the slope of later affinities, less the biases, on what the factors expected, less two standard errors.
     """
-
-    vectors: DataFrame
-
-    @classmethod
-    def fit(cls, affinities: DataFrame, iterations: int = 5, regularisation: float = 0.15) -> Self:
-        """Learn from rows (`p1`, `p2`, `affinity`), which are read several times."""
-        pairs, mean, spread = affinities.agg(F.count("*"), F.avg("affinity"), F.stddev_pop("affinity")).first()
-        if not pairs:
-            return cls(affinities.selectExpr("p1 AS player_id", "array(0D) AS seeks", "array(0D) AS offers"))
-        spread = spread or 1.0
-        excess = F.col("affinity") - mean
-        nodes = materialize(
-            both_directions(affinities, "node", "other")
-            .groupBy("node")
-            .agg(F.count("*").alias("pairs"), (F.sum(excess) / (F.count("*") + BIAS_PRIOR_PAIRS)).alias("bias"))
-        )
-        unexplained = (excess - F.col("bias1") - F.col("bias2")) / spread
-        residuals = materialize(at_both_ends(affinities, nodes, "bias").select(*PAIR, unexplained.alias("rating")))
-
-        blocks = min(shuffle_partitions(affinities.sparkSession), pairs // _PAIRS_PER_BLOCK + 1)
-        als = ALS(rank=RANK, maxIter=iterations, regParam=regularisation, seed=0).setNumBlocks(blocks)
-        vectors = nodes.join(_latent_factors(residuals, nodes, als), "node").selectExpr(
-            "node AS player_id",
-            f"concat(array({mean!r}D + bias, 1D), transform(as_user, x -> x * {spread!r}D)) AS seeks",
-            "concat(array(1D, bias), as_item) AS offers",
-        )
-        return cls(materialize(vectors))
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the `expected` affinity to those pairs (`p1`, `p2`) of which the model knows both players."""
-        nodes = self.vectors.selectExpr("player_id AS node", "(seeks, offers) AS player")
-        expected = _dot("player1.seeks", "player2.offers")
-        return at_both_ends(pairs, nodes, "player").select(*pairs.columns, expected.alias("expected"))
-
-
-def recommend_signings(terms: DataFrame, ratings: DataFrame, players: DataFrame, count: int = 5) -> DataFrame:
+    first, last = history.selectExpr("min(unix_seconds(kickoff))", "max(unix_seconds(kickoff))").first()
+    if first == last:
+        return 0.0
+    is_later = F.unix_seconds("kickoff") > last - HELD_OUT_SHARE * (last - first)
+    earlier, later = _observed(history.where(~is_later)), _observed(history.where(is_later))
+    cases = AffinityModel.fit(earlier).predict(later).selectExpr("by_factors AS x", "affinity - expected + x AS y")
+    n, xx, xy, yy = cases.selectExpr("count(*)", "sum(x * x)", "sum(x * y)", "sum(y * y)").first()
+    if not xx:
+        return 0.0
+    error = sqrt(max(0.0, yy - xy**2 / xx) / (n * xx))
+    return round(min(1.0, max(0.0, xy / xx - 2 * error)), 2)
+
+
+def recommend_signings(history: DataFrame, players: DataFrame, count: int = 5) -> DataFrame:
     """For each club, the outside players with the highest `expected_gain` in chemistry per team-mate and match.
 
-    Everyone who has met a member of the squad is considered; the model fills in their pairs with the rest of
-    it. Players without any such meeting are not, as nothing direct ties their factors to the squad's.
+    Every player of another club is eligible, however few of the squad's members they have met (`members_met`). The
+    factors count only as far as `factor_trust` goes. At 0 the season shows no lasting fit between particular players,
+    and every club is advised the players who get on best with anyone.
     """
-    affinities = materialize(pair_affinities(terms))
-    members = materialize(ratings.where("team_id IS NOT NULL").join(AffinityModel.fit(affinities).vectors, "player_id"))
-    squads = members.groupBy("team_id").agg(_mean_vector("seeks", _LENGTH))
-
-    meetings = both_directions(affinities.select(*PAIR), "member", "player_id")
-    scouted = materialize(
-        lookup(meetings, members.selectExpr("player_id AS member", "team_id"), ["member"])
-        .groupBy("team_id", "player_id")
-        .agg(F.count("*").alias("members_met"))
+    history = materialize(history)
+    affinities, trust = _observed(history), factor_trust(history)
+    model = AffinityModel.fit(affinities).shrunk(trust)
+    members = materialize(latest_ratings(history).join(model.vectors, "player_id"))
+    squads = members.groupBy("team_id").agg(mean_vector("seeks", VECTOR_LENGTH)).toDF("query_id", "query")
+    offered = members.selectExpr("player_id AS item_id", "offers AS item", "team_id AS current_team_id", "rating")
+    best = top_inner_products(squads, offered, count, eligible="query_id != current_team_id")
+    best = materialize(best.withColumnsRenamed({"query_id": "team_id", "item_id": "player_id"}))
+
+    meetings = restricted(both_directions(affinities, "member", "player_id"), best.select("player_id"))
+    clubs_met = lookup(meetings, members.selectExpr("player_id AS member", "team_id"), ["member"])
+    listed = best.join(clubs_met.groupBy("team_id", "player_id").count(), ["team_id", "player_id"], "left").selectExpr(
+        "team_id",
+        "place",
+        "player_id",
+        "current_team_id",
+        "rating",
+        "coalesce(count, 0) AS members_met",
+        "product AS expected_gain",
+        f"{trust}D AS factor_trust",
     )
-    offered = members.selectExpr("player_id", "team_id AS current_team_id", "rating", "offers")
-    outsiders = lookup(scouted, offered, ["player_id"]).where("team_id != current_team_id")
-    scored = lookup(outsiders, squads, ["team_id"], sizes=scouted).withColumn("expected_gain", _dot("seeks", "offers"))
-    best = top_per_key(scored.drop("seeks", "offers"), ["team_id"], best_first("expected_gain", "player_id"), count)
-    listed = best.select("team_id", "place", "player_id", "current_team_id", "rating", "members_met", "expected_gain")
-    return with_profile(materialize(listed), players, "player_name", "player_role")
+    return with_profile(listed, players, "player_name", "player_role", sizes=best)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.files import materialize
-from pitchside.operators.components import with_components
 from pitchside.operators.joins import SaltedFacts, lookup
 from pitchside.operators.pairs import at_both_ends, both_directions, pairs_within
 
@@ -54,46 +53,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     received = F.expr(f"{(1 - damping) * uniform!r}D + {damping!r}D * sum(score * share) AS score")
     scores = nodes.select("node", F.lit(uniform).alias("score"))
     for step in range(1, steps + 1):
-        scores = shares.join(scores.hint("shuffle_hash")).groupBy(F.col("other").alias("node")).agg(received)
+        scores = shares.join(scores, strategy="shuffle_hash").groupBy(F.col("other").alias("node")).agg(received)
         if step % STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node")
-
-
-def _modularity(edges: DataFrame, members: DataFrame, total_weight: float) -> float:
-    inside = at_both_ends(edges, members, "label").where("label1 = label2").select(F.col("weight") / total_weight)
-    expected = members.groupBy("label").agg((-((F.sum("volume") / (2 * total_weight)) ** 2)).alias("term"))
-    return expected.select("term").union(inside).agg(F.sum("term")).first()[0]
-
-
-def _after_best_moves(edges: DataFrame, members: DataFrame, total_weight: float, step: int) -> DataFrame:
-    """Let half of the nodes, so that neighbours seldom swap places, join the label that gains the most modularity."""
-    arcs = both_directions(edges, "node", "other").where(f"pmod(xxhash64({step // 2}, node), 2) = {step % 2}")
-    ties = lookup(arcs, members.selectExpr("node AS other", "label"), ["other"]).select("node", "label", "weight")
-    staying = members.selectExpr("node", "label", "0D AS weight")
-    options = materialize(ties.union(staying).groupBy("node", "label").agg(F.sum("weight").alias("tie")))
-    volumes = members.groupBy("label").agg(F.sum("volume").alias("label_volume"))
-    homes = members.withColumnRenamed("label", "home")
-    priced = lookup(lookup(options, volumes, ["label"]), homes, ["node"], sizes=options)
-    gain = f"tie - volume * (label_volume - IF(label = home, volume, 0)) / {2 * total_weight!r}D"
-    best = F.expr(f"max_by(label, (round({gain}, 9), label = home, label)) AS label")
-    return materialize(priced.groupBy("node", "volume").agg(best))
-
-
-def refine_communities(edges: DataFrame, labels: DataFrame, max_steps: int) -> DataFrame:
-    """Improve a grouping (`node`, `label`) of a weighted graph, and give each node its `component` and `size`.
-
-    A step of moves is kept only if it raises modularity, and splitting a group into its connected parts never
-    lowers it, so the result is at least as good as the grouping it started from.
-    """
-    members = materialize(weighted_degrees(edges).join(labels, "node").select("node", "volume", "label"))
-    total_weight = edges.agg(F.sum("weight")).first()[0]
-    if total_weight:
-        quality = _modularity(edges, members, total_weight)
-        for step in range(max_steps):
-            moved = _after_best_moves(edges, members, total_weight, step)
-            moved_quality = _modularity(edges, moved, total_weight)
-            if moved_quality > quality + 1e-9:
-                members, quality = moved, moved_quality
-    inside = materialize(at_both_ends(edges, members, "label").where("label1 = label2"))
-    return with_components(members.select("node"), inside)

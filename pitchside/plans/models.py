@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.analytics.chemistry import chemistry_terms
 from pitchside.analytics.ratings import latest_ratings
-from pitchside.models import ageing, forecasts, selection, signings, styles
+from pitchside.models import ageing, forecasts, partnerships, selection, signings, styles
 from pitchside.season import Season
 
 
@@ -56,4 +55,10 @@ def best_eleven(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_signings(spark: SparkSession, folder: str) -> DataFrame:
     """The five outside players expected to build chemistry fastest with each club's squad."""
     season = Season(spark, folder)
-    return signings.recommend_signings(chemistry_terms(season.history), latest_ratings(season.history), season.players)
+    return signings.recommend_signings(season.history, season.players)
+
+
+def chemistry_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The chemistry per match forecast for a fifth of the pairs of earlier seasons, beside what they really gained."""
+    season = Season(spark, folder)
+    return partnerships.backtest_gains(season.table("past_chemistry"), season.players)

@@ -15,11 +15,15 @@ from pitchside.analytics.chemistry import chemistry_terms
 from pitchside.analytics.counters import STYLE_METRICS
 from pitchside.analytics.register import FORMATION, ROLES
 from pitchside.files import materialize
-from pitchside.models import forecasts, signings
+from pitchside.functions.events import SHOT
+from pitchside.models import forecasts, partnerships, signings, styles
+from pitchside.models.affinity import AffinityModel
 from pitchside.plans import models, network
 from pitchside.season import Season
 from pitchside.session import HEAVY_KEY_ROWS
+from pitchside.sources.schemas import TABLES
 from tests.comparing import assert_same_rows, defined, fetched, frame
+from tests.seasons import KICKOFF, event, header, numbered, team, write_season
 
 pytestmark = pytest.mark.side_by_side
 
@@ -125,10 +129,58 @@ def test_signings_are_outsiders_in_order_of_expected_gain(seasons, which):
         assert listed["expected_gain"].round(9).is_monotonic_decreasing
 
 
+def test_the_best_signing_can_be_a_player_who_never_met_the_squad(spark, new_folder):
+    # Everyone is in form every other week: odd ids in odd weeks, and even ids in even ones. Club 0 has odd ids only.
+    # The star, of club 1, shares their rhythm and swings the most, but the two clubs never play each other.
+    squads, star = [list(range(1, 12, 2)), *[list(range(100 * club, 100 * club + 6)) for club in range(1, 8)]], 101
+    random, headers, events = np.random.default_rng(0), [], []
+    for week in range(40):
+        while {0, 1} in map(set, fixtures := random.permutation(8).reshape(4, 2).tolist()):
+            continue
+        for clubs in fixtures:
+            teams = {club: team(squads[club]) for club in clubs}
+            headers.append(header(len(headers), teams, KICKOFF + timedelta(weeks=week)))
+            in_form = [player for club in clubs for player in squads[club] if player % 2 == week % 2]
+            shooters = in_form * 2 + [star] * 6 * (star in in_form)
+            events += [event(player, SHOT, 1801, match_id=len(headers) - 1) for player in shooters]
+    season = write_season(
+        new_folder(),
+        match_headers=numbered(headers, "header_no"),
+        match_events=numbered(events, "event_id", "seq"),
+        players=numbered([{"player_id": player} for squad in squads for player in squad], "row_no"),
+    )
+    advised = models.recommend_signings(spark, season).where("team_id = 0").orderBy("place").collect()
+    assert (advised[0].player_id, advised[0].members_met) == (star, 0)
+    assert all(row.player_id % 2 for row in advised) and advised[0].factor_trust > 0.8
+
+
+def test_chemistry_forecasts_beat_the_mean_without_looking_at_the_held_out_pairs(spark, sample_season):
+    gains = defined(sample_season, "past_gains").sort_values(["p1", "p2"])
+    held_out = (gains["p2"] - gains["p1"]) % 5 == 0
+    found = fetched(models.chemistry_forecast(spark, sample_season)).sort_values(["p1", "p2"])
+    assert found[gains.columns].to_numpy() == approx(gains[held_out].to_numpy())
+    baseline = _rmse(found["gain"] - gains.loc[~held_out, "gain"].mean())
+    assert _rmse(found["gain"] - found["predicted_gain"]) <= 0.8 * baseline
+
+    season = Season(spark, sample_season)
+    spoiled = F.expr("IF((player_a - player_b) % 5 = 0, 9, chemistry)")
+    altered = season.table("past_chemistry").withColumn("chemistry", spoiled)
+    again = found.merge(fetched(partnerships.backtest_gains(altered, season.players)), on=["p1", "p2"])
+    assert list(again["predicted_gain_y"]) == approx(list(found["predicted_gain"]), abs=1e-6)
+
+
+def test_only_the_first_usable_record_of_a_season_counts_and_no_training_means_no_gain(spark):
+    unusable = [(1, 6, 0, 0.9), (1, 6, None, 0.9), (1, 6, 2, float("nan")), (1, 1, 2, 0.9), (1, 11, 2, 0.9)]
+    seasons = [*[(2020, *row) for row in unusable], (2020, 6, 1, 3, 0.8), (2020, 1, 6, 9, 0.1), (2021, 1, 6, 1, 0.4)]
+    records = frame(spark, [(no, *row) for no, row in enumerate(seasons)], TABLES["past_chemistry"])
+    players = frame(spark, [(1,), (6,), (6,)], "player_id bigint")
+    assert partnerships.backtest_gains(records, players).collect() == [(1, 6, 4, approx(0.05), 0.0)]
+
+
 def _held_out_error(affinities) -> float:
     """The model's error on a tenth of the pairs that it has not seen, relative to predicting their mean."""
     held_out = F.expr("pmod(xxhash64(p1, p2), 10) = 0")
-    found = fetched(signings.AffinityModel.fit(affinities.where(~held_out)).predict(affinities.where(held_out)))
+    found = fetched(AffinityModel.fit(affinities.where(~held_out)).predict(affinities.where(held_out)))
     return _rmse(found["expected"] - found["affinity"]) / found["affinity"].std()
 
 
@@ -212,6 +264,18 @@ def test_roles_of_held_out_players_are_recognised(spark, large_season):
     assert (judged["predicted_role"] == judged["known_role"]).mean() >= 0.8
 
 
+def test_the_roles_of_held_out_players_play_no_part_in_training(spark, sample_season):
+    season = Season(spark, sample_season)
+    metrics = materialize(season.player_metrics)
+
+    def predicted(role: str) -> dict:
+        classified = styles.classify_roles(metrics, season.players.withColumn("player_role", F.expr(role)))
+        return dict(classified.select("player_id", "predicted_role").collect())
+
+    assert predicted("IF(player_id % 5 = 0, 'GK', player_role)") == predicted("player_role")
+    assert set(predicted("IF(player_id % 5 = 0, 'GK', NULL)").values()) == {"MD"}
+
+
 def test_performance_forecasts_beat_the_mean(spark, large_season):
     starters = defined(large_season, "match_participants").query("started")
     cases = defined(large_season, "match_performance").merge(starters).sort_values(["match_id", "player_id"])
