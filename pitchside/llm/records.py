@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchside.files import materialize
+from pitchside.files import materialize, qualified
 from pitchside.llm.batches import in_batches
 from pitchside.llm.framing import CorruptRecordError, Framer
 from pitchside.llm.storage import make_folder, open_file, publishing
@@ -72,6 +72,7 @@ def write_records(
     first. Every row is a record, repeated or not, and rows that share an id are ordered by text. Other columns are
     ignored, and an empty table gives an empty manifest.
     """
+    folder = qualified(docs.sparkSession, folder)
 
     def write_shard(shard: int, documents: Iterator[EncodedDocument]) -> Iterator[pa.RecordBatch]:
         name, framer = f"shard-{shard:06d}", Framer()
@@ -119,6 +120,7 @@ def read_records(spark: SparkSession, folder: str, seed: int | None = None) -> D
     Records are fetched through the index and checked; a damaged one fails the job with its place. With a `seed`, the
     shards and the records within each come in a repeatable random order, without any shuffle of their content.
     """
+    folder = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         framer = Framer()

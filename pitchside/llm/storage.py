@@ -1,19 +1,41 @@
-"""Binary files written and read inside tasks, on any file system that Arrow knows: local, HDFS, S3, GCS or Azure."""
+"""What tasks reach beside their rows: shared models, and binary files on any file system that Arrow knows."""
 
 import os
+import pickle
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 _BUFFER_BYTES = 2**20
 
 
+class _WithItsClass:
+    """Unpickles as the object that it was given, also where that object's class cannot be imported."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size. Each Python worker loads it once, and keeps it from task to task."""
+    return spark.sparkContext.broadcast(_WithItsClass(model))
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if urlsplit(path).scheme else os.path.abspath(path))
+    """Spark's paths are not percent-encoded, and have a scheme of their own for S3."""
+    if not urlsplit(path).scheme:
+        return FileSystem.from_uri(os.path.abspath(path))
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
 
 
 def make_folder(path: str) -> None:

@@ -23,6 +23,7 @@ from pitchside.llm.batches import text_slices
 from pitchside.llm.bloom import BlockedBloomFilter
 from pitchside.llm.crf import SpanTagger
 from pitchside.llm.documents import explode_keyed, terms
+from pitchside.llm.storage import share
 from pitchside.operators.joins import lookup
 
 MAX_SEGMENTS = 40_000
@@ -150,7 +151,7 @@ def score_toxicity(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     Null and empty texts score 0, and long ones are tagged whole. Every row is scored on its own, with or without an id
     and repeated or not. Other columns are ignored, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = share(docs.sparkSession, tagger)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchside.files import materialize
+from pitchside.files import materialize, qualified
 from pitchside.llm.batches import in_batches
 from pitchside.llm.storage import make_folder, open_file, publishing
 from pitchside.operators.joins import lookup
@@ -103,6 +103,7 @@ def write_archives(
     and non-ASCII letters in a URL are percent-encoded. A page without id is never referred to. A repeated row is
     written as often as it came. Other columns are ignored, and no pages give no files.
     """
+    folder = qualified(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -197,6 +198,7 @@ def normalise_archives(sources: DataFrame, folder: str, level: int = 4) -> DataF
     already has many members is read all the same, and an empty one gives an empty archive. Null paths are skipped,
     repeated ones count once, other columns are ignored, and no paths give an empty folder.
     """
+    folder = qualified(sources.sparkSession, folder)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,6 +236,7 @@ def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     Besides the columns of the index but `length`, a record has `refers_to_record`, `page_id`, and its `payload`
     without HTTP headers.
     """
+    folder = qualified(entries.sparkSession, folder)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         places = chain.from_iterable(batch.to_pylist() for batch in batches)
