@@ -4,6 +4,8 @@ With two tags, the weights of the four transitions come down to a bias and one b
 are laid end to end and handled as one array; the chain is broken wherever `is_first` is set.
 """
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -11,8 +13,12 @@ import numpy as np
 import pandas as pd
 
 _MAX_LOG_ODDS = 30
-_STEPS = 40
-_TRANSITION_PENALTY = 1.0
+_MAX_STEPS = 200
+_REMEMBERED_STEPS = 8
+# A step that lowers the loss by less than this share is the last.
+_LEAST_GAIN = 1e-4
+# The L2 penalties on the bias and on the bonus for staying.
+_SHARED_PENALTIES = (1e-3, 1.0)
 
 
 class _Template(NamedTuple):
@@ -54,8 +60,16 @@ def _unroll(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return result
 
 
-def forward_backward(scores: np.ndarray, is_first: np.ndarray, stay_bonus: float) -> tuple[np.ndarray, np.ndarray]:
-    """The probability that each token is inside, and that it and its successor in the same sequence both are.
+class Posterior(NamedTuple):
+    """The chance that each token is `inside`, that it and its successor `both` are, and the log of the normaliser."""
+
+    inside: np.ndarray
+    both: np.ndarray
+    log_normaliser: float
+
+
+def forward_backward(scores: np.ndarray, is_first: np.ndarray, stay_bonus: float) -> Posterior:
+    """Sum over all taggings, given what each token scores for being inside.
 
     The forward and backward messages are kept as odds of inside to outside, which neither overflow nor vanish.
     """
@@ -65,7 +79,34 @@ def forward_backward(scores: np.ndarray, is_first: np.ndarray, stay_bonus: float
     forward = _unroll(own, own * stay * follows, follows)
     backward = _unroll(own[::-1], (own * stay * precedes)[::-1], precedes[::-1])[::-1]
     odds, both = forward * backward / own, stay * forward[:-1] * backward[1:]
-    return odds / (1 + odds), follows[1:] * both / (1 + forward[:-1] + backward[1:] + both)
+    both = follows[1:] * both / (1 + forward[:-1] + backward[1:] + both)
+    return Posterior(odds / (1 + odds), both, np.log1p(forward).sum())
+
+
+def _minimise(evaluate: Callable[[np.ndarray], tuple], values: np.ndarray) -> np.ndarray:
+    """L-BFGS on a convex loss, for which `evaluate` gives the value, the gradient and the curvature along each axis.
+
+    Steps are scaled by that curvature, so that the weight of a rare token gets as far as that of a common one.
+    """
+    (loss, gradient, curvature), memory = evaluate(values), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_MAX_STEPS):
+        step, shares = -gradient, []
+        for moved, changed in reversed(memory):
+            shares.append(moved @ step / (moved @ changed))
+            step = step - shares[-1] * changed
+        step /= curvature
+        if memory:
+            moved, changed = memory[-1]
+            step *= moved @ changed / (changed @ (changed / curvature))
+        for moved, changed in memory:
+            step += (shares.pop() - changed @ step / (moved @ changed)) * moved
+        while (reached := evaluate(values + step))[0] > loss + 1e-4 * gradient @ step:
+            step /= 2
+        memory.append((step, reached[1] - gradient))
+        values, gain, (loss, gradient, curvature) = values + step, loss - reached[0], reached
+        if gain <= _LEAST_GAIN * loss:
+            break
+    return values
 
 
 def _chained(sequences: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,11 +144,7 @@ class SpanTagger:
 
     @classmethod
     def fit(cls, sequences: list[list[str]], tags: np.ndarray) -> Self:
-        """Maximise the penalised likelihood of the tags, which are given end to end. Without any, nothing is inside.
-
-        Every weight has a step size of its own, which grows while its gradient keeps its sign (Rprop). The weight of a
-        rare token thus gets as far as that of a common one.
-        """
+        """Maximise the penalised likelihood of the tags, given end to end. Without a true one, nothing is inside."""
         codes, distinct, is_first = _chained(sequences)
         known = [pd.Index(pd.unique(_parts(distinct, template)), object) for template in _TEMPLATES]
         sizes = [len(names) + 1 for names in known]
@@ -115,21 +152,25 @@ class SpanTagger:
             return cls(known, [np.zeros(size) for size in sizes], -_MAX_LOG_ODDS, 0.0)
         features = _features(known, codes, distinct, is_first)
         stays = np.count_nonzero(tags[:-1] & tags[1:] & ~is_first[1:])
+        penalties = np.append(np.repeat([template.penalty for template in _TEMPLATES], sizes), _SHARED_PENALTIES)
+
+        def per_feature(of_tokens: np.ndarray, of_stays: float) -> np.ndarray:
+            sums = [np.append(0, np.bincount(found, of_tokens, size)[1:]) for found, size in zip(features, sizes)]
+            return np.concatenate([*sums, [of_tokens.sum(), of_stays]])
 
-        values = np.append(np.zeros(sum(sizes)), [np.log(tags.mean()), 0.0])
-        *weights, (bias, stay_bonus) = parts = np.split(values, np.cumsum(sizes))
-        penalties = np.append(np.repeat([template.penalty for template in _TEMPLATES], sizes), [0, _TRANSITION_PENALTY])
-        steps, last = np.full(len(values), 0.1), np.zeros(len(values))
-        for _ in range(_STEPS):
+        def evaluate(values: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            *weights, (bias, stay_bonus) = np.split(values, np.cumsum(sizes))
             scores = bias + sum(weight[found] for weight, found in zip(weights, features))
-            inside, both_inside = forward_backward(scores, is_first, stay_bonus)
-            missed = tags - inside
-            pulls = [np.append(0, np.bincount(found, missed, size)[1:]) for found, size in zip(features, sizes)]
-            pull = np.sign(np.concatenate([*pulls, [missed.sum(), stays - both_inside.sum()]]) - penalties * values)
-            steps = np.minimum(1, steps * np.select([pull * last > 0, pull * last < 0], [1.2, 0.5], 1))
-            last = np.where(pull * last < 0, 0, pull)
-            values += last * steps
-            bias, stay_bonus = parts[-1]
+            inside, both, log_normaliser = forward_backward(scores, is_first, stay_bonus)
+            likelihood = np.minimum(scores[tags], _MAX_LOG_ODDS).sum() + stay_bonus * stays - log_normaliser
+            return (
+                penalties @ values**2 / 2 - likelihood,
+                penalties * values + per_feature(inside - tags, both.sum() - stays),
+                penalties + per_feature(inside * (1 - inside), both @ (1 - both)),
+            )
+
+        start = np.append(np.zeros(sum(sizes)), [np.log(tags.mean()), 0.0])
+        *weights, (bias, stay_bonus) = np.split(_minimise(evaluate, start), np.cumsum(sizes))
         return cls(known, weights, float(bias), float(stay_bonus))
 
     def marginals(self, sequences: list[list[str]]) -> list[np.ndarray]:
@@ -137,5 +178,5 @@ class SpanTagger:
         codes, distinct, is_first = _chained(sequences)
         features = _features(self.known, codes, distinct, is_first)
         scores = self.bias + sum(weight[found] for weight, found in zip(self.weights, features))
-        inside, _ = forward_backward(scores, is_first, self.stay_bonus)
+        inside = forward_backward(scores, is_first, self.stay_bonus).inside
         return np.split(inside, np.cumsum([len(tokens) for tokens in sequences[:-1]], dtype=int))
