@@ -44,12 +44,17 @@ class PackingRules:
     within_sentence: int = 128
     end_id: int = 1
     pad_id: int = 0
+    pad_powers_of_two: bool = False
     horizon: int = 2**21
 
     def __post_init__(self):
         if self.window < 1 or not 0 <= self.between_sentences <= self.within_sentence:
             raise ValueError("The window is positive, and a cut within a sentence costs at least one between two.")
 
+    def padded_length(self, n_tokens: int) -> int:
+        """The window, except that a power of two of tokens is by default a shorter sequence in its own right."""
+        return n_tokens if n_tokens.bit_count() == 1 and not self.pad_powers_of_two else self.window
+
 
 class SentenceMarks(NamedTuple):
     """For every token id: whether it ends a sentence for certain, whether it may, and whether a space leads it."""
@@ -146,7 +151,7 @@ def _sequences(
 
 
 def _as_row(sequence_id: int, ids: np.ndarray, pieces: list, rules: PackingRules) -> dict:
-    padded = np.full(rules.window, rules.pad_id, "<u4")
+    padded = np.full(rules.padded_length(len(ids)), rules.pad_id, "<u4")
     padded[: len(ids)] = ids
     described, offset = [], 0
     for (document, copy, start), length in pieces:
@@ -163,7 +168,7 @@ def pack(
 ) -> DataFrame:
     """Encode docs (`doc_id`, `text`) and pack them, in the order of their ids, into one row per sequence.
 
-    A row has `sequence_id`, `token_ids` (little-endian uint32, padded to the window), the number `n_tokens` before the
+    A row has `sequence_id`, `token_ids` (little-endian uint32, of `padded_length`), the number `n_tokens` before the
     padding, and its `pieces`. Sequence ids ascend with the documents, but have gaps. Shards are packed side by side,
     at the price of one short sequence each, and the same rows give the same sequences on any cluster.
 
