@@ -10,7 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.files import materialize, scratch_scope
+from pitchside.files import scratch_path, scratch_scope
 from pitchside.llm.documents import read_corpus_table, word_count
 from pitchside.llm.lines import drop_repeated_lines
 from pitchside.llm.mixing import mix
@@ -58,8 +58,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
 
 
