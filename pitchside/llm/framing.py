@@ -6,6 +6,7 @@ All numbers are little-endian. The length has a checksum of its own so that a da
 """
 
 import struct
+from functools import lru_cache
 
 import numpy as np
 
@@ -15,7 +16,7 @@ FRAMING_BYTES = 16
 _POLYNOMIAL = 0x82F63B78
 _MASK_DELTA = 0xA282EAD8
 
-_STRIDE = 1024
+_STRIDE = 2048
 
 
 class CorruptRecordError(ValueError):
@@ -23,7 +24,7 @@ class CorruptRecordError(ValueError):
 
 
 class Framer:
-    """Frames and checks records. It holds a megabyte of tables, so make one per task."""
+    """Frames and checks records. It holds two megabytes of tables, so make one per task."""
 
     def __init__(self):
         # Row i tells what a byte adds to the checksum if it stands at position i of a full stride.
@@ -34,6 +35,7 @@ class Framer:
         for row in reversed(range(_STRIDE - 1)):
             table[row] = (table[row + 1] >> 8) ^ table[-1][table[row + 1] & 255]
         self._table, self._rows = table.ravel(), np.arange(_STRIDE) * 256
+        self._length_checksum = lru_cache(2**16)(self._checksum)
 
     def crc32c(self, data: bytes) -> int:
         """The CRC-32C of the bytes, which are looked up a stride at a time."""
@@ -53,12 +55,13 @@ class Framer:
     def frame(self, payload: bytes) -> bytes:
         """The record that holds the payload."""
         length = struct.pack("<Q", len(payload))
-        return b"".join((length, self._checksum(length), payload, self._checksum(payload)))
+        return b"".join((length, self._length_checksum(length), payload, self._checksum(payload)))
 
     def unframe(self, record: bytes) -> bytes:
         """The payload of exactly one record."""
         length, payload = record[:8], record[12:-4]
-        if record[8:12] != self._checksum(length) or int.from_bytes(length, "little") + FRAMING_BYTES != len(record):
+        is_whole = int.from_bytes(length, "little") + FRAMING_BYTES == len(record)
+        if record[8:12] != self._length_checksum(length) or not is_whole:
             raise CorruptRecordError("The length of a record is damaged, or the record is cut off.")
         if record[-4:] != self._checksum(payload):
             raise CorruptRecordError("The payload of a record is damaged.")

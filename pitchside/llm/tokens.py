@@ -2,6 +2,7 @@
 
 import json
 import os
+import struct
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import groupby
@@ -11,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,14 +19,17 @@ from tokenizers import Tokenizer
 
 from pitchside.files import materialize
 from pitchside.llm.batches import text_slices
-from pitchside.llm.storage import open_file
+from pitchside.llm.storage import open_file, share
 from pitchside.operators.scan import OrderedGroups, Total
 
 # Bounds the list of first ids that every task gets. Shards grow beyond their given size rather than exceed this.
 MAX_SHARDS = 2**18
 
-_MAX_CACHE_BYTES = 48 * 2**20
-_WORDS_AT_ONCE = 10_000
+# Together these bound an encoder's memory to about 100 MB.
+_MAX_CACHED_WORDS = 600_000
+_MAX_CACHED_WORD_BYTES = 32
+
+_PUNCTUATION = ".,;:!?"
 
 
 def default_tokenizer_file() -> str:
@@ -36,43 +39,68 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether the tokenizer gives the same ids for a text as for its parts, if cut between a word and a space."""
-    splitter = definition["pre_tokenizer"] or {}
+def _splits_at_word_ends(definition: dict) -> bool:
+    """Whether the tokenizer gives the same ids for a text as for its parts, if it is cut at the `_word_ends`."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and definition["normalizer"] is None
         and not definition["model"].get("dropout")
-        and not any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+        and not any(token["rstrip"] or token["content"].isalpha() for token in added)
+        and not any(set(token["content"]) & {" ", *_PUNCTUATION} for token in added)
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Positions in UTF-8 of spaces that certainly follow something other than white space."""
-    spaces = np.flatnonzero(data[3:] == 0x20) + 3
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Positions in UTF-8 where a space follows anything but white space, or punctuation follows one of a-z."""
+    spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
     # White space beyond ASCII has two bytes and starts with C2, or has three and starts with E1, E2 or E3.
-    third_last = data[spaces - 3]
-    return spaces[(data[spaces - 1] > 0x20) & (data[spaces - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    last, second_last, third_last = data[spaces - 1], data[spaces - 2], data[spaces - 3]
+    spaces = spaces[(last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    marks = np.concatenate([np.flatnonzero(data[1:] == ord(mark)) for mark in _PUNCTUATION]) + 1
+    return np.concatenate([spaces, marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]])
+
+
+class _WordIds(dict):
+    """From the UTF-8 of a word to its ids as little-endian uint32. A word that is missing is encoded on the spot."""
+
+    def __init__(self, tokenizer: Tokenizer, by_word: bool):
+        self._tokenizer, self._model, self._by_word = tokenizer, tokenizer.model, by_word
+        # A byte-level vocabulary spells the bytes that are not printable in Latin-1 with the letters from U+0100 on.
+        unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+        self._spelling = [256 + unprintable.index(byte) if byte in unprintable else byte for byte in range(256)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        # A run of Latin, Greek or Cyrillic letters is never split further, so it can go straight to the model.
+        if self._by_word and text.removeprefix(" ").isalpha() and (text.isascii() or max(text) < "\u0500"):
+            ids = [token.id for token in self._model.tokenize(word.decode("latin-1").translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _MAX_CACHED_WORD_BYTES:
+            self[word] = packed
+        return packed
+
+    def trim(self) -> None:
+        """If there are too many words, forget the newer half. The frequent ones were met first."""
+        for _ in range(len(self) // 2 if len(self) > _MAX_CACHED_WORDS else 0):
+            self.popitem()
 
 
 class Encoder:
     """Encodes texts as a file of the `tokenizers` library says, adding no special tokens.
 
-    A byte-level tokenizer never merges across the space before a word, so each distinct word is encoded once and then
-    looked up, in a cache of bounded size. Any other kind of tokenizer is given the whole texts.
+    A byte-level tokenizer never merges across the end of a word, so each distinct word is encoded once and then looked
+    up, in a cache of bounded size. Any other kind of tokenizer is given the whole texts.
     """
 
     def __init__(self, tokenizer_file: str | None = None):
         with open_file(tokenizer_file or default_tokenizer_file()) as file:
             self._definition = file.read().decode()
-        self._by_word = _splits_before_spaces(json.loads(self._definition))
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._by_word = _splits_at_word_ends(json.loads(self._definition))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -82,33 +110,32 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _word_ids(self) -> _WordIds:
+        return _WordIds(self.tokenizer, self._by_word)
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null text has none."""
         texts = texts.cast(pa.large_binary()).fill_null(b"")
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+        bounds, data = _contents(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._by_word:
-            is_cut[_spaces_after_words(np.frombuffer(data, np.uint8))] = True
+            is_cut[_word_ends(np.frombuffer(data, np.uint8))] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]))
-        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])])
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _MAX_CACHE_BYTES:
-            self._forget()
-        # Codes are given in order of first appearance, so the known words keep theirs and new ones follow.
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        ids = [self._ids]
-        for start in range(known, len(coded.dictionary), _WORDS_AT_ONCE):
-            new = [word.decode(errors="replace") for word in coded.dictionary[start : start + _WORDS_AT_ONCE].tolist()]
-            encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            ids.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays(ids)
-        return self._ids.take(coded.indices[known:])
+        words = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
+
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        starts, ids = _contents(pa.array(map(self._word_ids.__getitem__, distinct), texts.type).take(words.indices))
+        self._word_ids.trim()
+        return np.split(np.frombuffer(ids, "<u4"), starts[np.searchsorted(cuts, bounds[1:-1])] // 4)
+
+
+def _contents(values: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Buffer]:
+    """The bounds of the values, and their bytes end to end."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return bounds - bounds[0], data[bounds[0] : bounds[-1]]
 
 
 class EncodedDocument(NamedTuple):
@@ -140,12 +167,12 @@ def map_encoded_shards(
     """Call `process` with the number and the documents of each shard, and return the batches that it yields.
 
     Shards are numbered in the order of `doc_id` and hold about `shard_bytes` of text. Their documents are streamed in
-    that order, with null first and ties by text. Texts are shuffled once, and encoded after the shuffle.
+    that order, with null first and ties by text; rows that share an id share a shard. Texts are shuffled once, and
+    encoded after the shuffle.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     starts = _shard_starts(texts, shard_bytes)
-    # A worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
 
     @F.arrow_udf("bigint")
     def shard_of(doc_ids: pa.Array) -> pa.Array:
@@ -162,5 +189,5 @@ def map_encoded_shards(
         for shard, documents in groupby(encoded(batches), attrgetter("shard")):
             yield from process(shard, documents)
 
-    sharded = texts.withColumn("shard", shard_of("doc_id")).repartition("shard")
+    sharded = texts.withColumn("shard", shard_of("doc_id")).repartitionById(len(starts) + 1, F.col("shard").cast("int"))
     return sharded.sortWithinPartitions("shard", "doc_id", "text").mapInArrow(apply, from_arrow_schema(schema))
