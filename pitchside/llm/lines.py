@@ -17,44 +17,37 @@ from pyspark.sql import functions as F
 from pitchside.files import materialize
 from pitchside.llm.bloom import BlockedBloomFilter
 from pitchside.llm.buckets import close_fingerprints
-from pitchside.llm.documents import TERM, document_key, terms, whole_row
-from pitchside.operators.components import among_neighbours, with_components
+from pitchside.llm.documents import TERM, document_key, explode_keyed, terms, whole_row
+from pitchside.operators.components import among_neighbours, connected_components, with_components
 from pitchside.operators.joins import lookup
 from pitchside.operators.pairs import at_both_ends
 
-# The sign bit stays clear, so that counters packed side by side into one number cannot overflow it.
-FINGERPRINT_BITS = 63
+FINGERPRINT_BITS = 64
 
-# Widths of those counters. A line takes the narrowest that can count its terms, and as many passes over them.
-_COUNTER_BITS = (7, 9, 21, 63)
 # Join keys get this many bits more than it takes to number the fingerprints, so most buckets hold only one.
 _SPARE_KEY_BITS = 3
 
 
 def _lines(keyed_texts: DataFrame) -> DataFrame:
     """The lines that have a term, by `document` and `line_no`."""
-    lines = keyed_texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = explode_keyed(keyed_texts, F.col("document"), F.split("text", "\n")).toDF("document", "line_no", "line")
     return lines.where(F.col("line").rlike(TERM))
 
 
-def with_fingerprint(lines: DataFrame) -> DataFrame:
-    """Add the `fingerprint` of the array `terms`: the bits that are set in over half of the distinct terms' hashes.
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """Replace `terms` by their hash `node` and their `fingerprint`: the bits set in over half of the distinct terms.
 
-    One sum counts several bit positions at once. Each counter starts just so high that a majority sets its top bit.
+    The votes are added up in the map tasks, so one row per line is shuffled. Each sum counts two bit positions at once.
     """
-    width = " ".join(f"WHEN size(hashes) < {2 ** min(bits, 32)} THEN {bits}" for bits in _COUNTER_BITS)
-    ones = " ".join(f"WHEN {bits} THEN {(2**FINGERPRINT_BITS - 1) // (2**bits - 1)}L" for bits in _COUNTER_BITS)
-    head_start = "ones * (shiftleft(1L, width - 1) - 1 - size(hashes) div 2)"
-    counters = "aggregate(hashes, head_start, (sums, hash) -> sums + (shiftright(hash, pass) & ones))"
-    majorities = f"shiftleft(shiftright({counters}, width - 1) & ones, pass)"
-    fingerprint = f"aggregate(sequence(0, width - 1), 0L, (bits, pass) -> bits | {majorities})"
-    return (
-        lines.selectExpr("*", "array_distinct(transform(terms, term -> xxhash64(term))) AS hashes")
-        .selectExpr("*", f"CASE {width} END AS width")
-        .selectExpr("*", f"CASE width {ones} END AS ones")
-        .selectExpr("*", f"{head_start} AS head_start")
-        .selectExpr(*lines.columns, f"{fingerprint} AS fingerprint")
-    )
+    keys, half = [*lines.drop("terms").columns, "node"], FINGERPRINT_BITS // 2
+    distinct = "array_distinct(transform(terms, term -> xxhash64(term))) AS votes"
+    votes = lines.selectExpr("*", "xxhash64(terms) AS node", distinct).selectExpr(*keys, "explode_outer(votes) AS vote")
+    ones = f"{2**half + 1}L"
+    sums = F.array(*[F.expr(f"sum(shiftright(vote, {bit}) & {ones})") for bit in reversed(range(half))])
+    # With this head start, a count reaches bit 30 just if it is a majority. No text has that many terms.
+    head_start = F.expr(f"({2**30 - 1} - count(*) div 2) * {ones} AS head_start")
+    bits = f"aggregate(sums, 0L, (bits, sum) -> shiftleft(bits, 1) | (shiftright(sum + head_start, 30) & {ones}))"
+    return votes.groupBy(*keys).agg(sums.alias("sums"), head_start).selectExpr(*keys, f"{bits} AS fingerprint")
 
 
 def pigeonhole_masks(max_bits: int, n_fingerprints: int) -> list[int]:
@@ -71,16 +64,17 @@ def pigeonhole_masks(max_bits: int, n_fingerprints: int) -> list[int]:
 
 def _first_occurrences(keyed_texts: DataFrame) -> DataFrame:
     """Each distinct normalised line, as its hash `node` and its `fingerprint`, with the `place` where it first is."""
-    lines = with_fingerprint(_lines(keyed_texts).select("document", "line_no", terms("line").alias("terms")))
-    hashed = lines.selectExpr("xxhash64(terms) AS node", "fingerprint", "struct(document, line_no) AS place")
-    return hashed.groupBy("node", "fingerprint").agg(F.min("place").alias("place"))
+    lines = fingerprints(_lines(keyed_texts).select("document.*", "line_no", terms("line").alias("terms")))
+    place = F.struct(F.struct("doc_id", "hash").alias("document"), "line_no")
+    return lines.groupBy("node", "fingerprint").agg(F.min(place).alias("place"))
 
 
 def _close_pairs(firsts: DataFrame, max_bits: int) -> DataFrame:
     """The pairs `p1 <= p2` of fingerprints whose lines are candidates for each other."""
     distinct = materialize(firsts.groupBy("fingerprint").agg(F.expr("count(*) > 1 AS is_shared")))
     masks = pigeonhole_masks(max_bits, distinct.count())
-    keys = ", ".join(f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(masks))
+    signed = [mask - 2**64 * (mask >> 63) for mask in masks]
+    keys = ", ".join(f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(signed))
     close = close_fingerprints(distinct.selectExpr("fingerprint", f"explode(array({keys})) AS bucket"), max_bits)
     return close.unionByName(distinct.where("is_shared").selectExpr("fingerprint AS p1", "fingerprint AS p2"))
 
@@ -98,7 +92,8 @@ def _verify(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFr
     """Add to pairs of nodes whether their lines are `similar` in edit distance.
 
     The distance takes quadratic time, so the terms that both lines start or end with are cut off first, and a pair
-    passes at once if rewriting all that differs is within the allowance. Neither changes the outcome.
+    passes at once if the allowance covers rewriting the terms that differ, or all but a shared middle. None of this
+    changes the outcome.
     """
     longer = "greatest(length(array_join(terms1, ' ')), length(array_join(terms2, ' ')))"
     allowed = f"int({1 - min_similarity}D * {longer} + 1e-9)"
@@ -110,7 +105,10 @@ def _verify(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFr
     rows = rows.selectExpr("*", *[f"array_join(array_append(terms{end}, ''), ' ') AS rest{end}" for end in (1, 2)])
     rewrites = "zip_with(terms1, terms2, (a, b) -> if(a <=> b, 0, 1 + greatest(length(a), length(b))))"
     at_most = f"least(aggregate({rewrites}, 0, (sum, cost) -> sum + cost), greatest(length(rest1), length(rest2)))"
-    return rows.selectExpr("p1", "p2", f"{at_most} <= allowed OR levenshtein(rest1, rest2, allowed) >= 0 AS similar")
+    rows = rows.selectExpr("*", "substring(rest1, 1 + int(allowed / 6), length(rest1) - int(allowed / 3)) AS middle")
+    same_middle = "length(rest1) + length(rest2) - 2 * length(middle) <= allowed AND contains(rest2, middle)"
+    similar = f"{at_most} <= allowed OR ({same_middle}) OR levenshtein(rest1, rest2, allowed) >= 0"
+    return rows.selectExpr("p1", "p2", f"{similar} AS similar")
 
 
 def _pairs_with_leaders(close: DataFrame, members: DataFrame) -> DataFrame:
@@ -148,8 +146,10 @@ def _near_copies(close: DataFrame, lines: DataFrame, min_similarity: float) -> D
     untried = materialize(_pairs_across_groups(close, placed).join(tried, ["p1", "p2"], "left_anti"))
     if not untried.isEmpty():
         further = materialize(_verify(untried, lines, min_similarity)).where("similar")
-        if not further.isEmpty():
-            placed = materialize(with_components(members, tried.where("similar").union(further), among_neighbours))
+        between = materialize(_unordered(at_both_ends(further, placed, "component").select("component1", "component2")))
+        merged = connected_components(between, among_neighbours).selectExpr("node AS component", "component AS merged")
+        placed = lookup(placed, merged, ["component"], "left")
+        placed = materialize(placed.selectExpr("place", "coalesce(merged, component) AS component"))
     earliest = placed.groupBy("component").agg(F.min("place").alias("earliest"))
     return lookup(placed, earliest, ["component"]).where("place != earliest").select("place")
 
@@ -158,8 +158,8 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
     """For each row of docs: the `row` as it came, its `text` without repeated lines, `n_lines` and `n_removed`.
 
     Lines end at line feeds. Occurrences are ordered by `doc_id` (null first), then by the hash of the text, then by
-    position. Lines that differ only in case, punctuation or spacing are always found. A changed term is the likelier
-    to stay within `max_bits` the longer the line is; a greater `max_bits` finds more in short lines, at more cost.
+    position. Lines that differ only in case, punctuation or spacing are always found. One replaced term stays within 3
+    bits in a quarter of lines of 25 terms and in three quarters of lines of 100. More bits find more, at more cost.
 
     Lines without a letter or digit always stay, and long lines are compared whole. A null text stays null, with no
     lines; a document that loses every line stays as an empty text. Repeated rows are one document, and each gets its
