@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pitchside.files import materialize
 from pitchside.operators.joins import lookup
 from pitchside.operators.pairs import at_both_ends
+from pitchside.operators.skew import estimated_bytes
 
 Reach = Callable[[DataFrame, int], DataFrame]
 
 # Bounds a task's memory: a million edges, at Spark's default size of an Arrow batch.
 _BATCHES_AT_ONCE = 100
+_BYTES_PER_TASK = 4 * 2**20
 
 # The functions that run in tasks travel with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,21 +70,27 @@ def among_neighbours(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows written down, in no more tasks than their size calls for. The last, small steps then shuffle nothing."""
+    stored = materialize(rows)
+    return stored.coalesce(estimated_bytes(stored) // _BYTES_PER_TASK + 1)
+
+
 def connected_components(edges: DataFrame, reach: Reach = within_task) -> DataFrame:
     """For each node of edges (`p1`, `p2`): its `component`, named after the lowest node, and the component's `size`."""
     edges = edges.select("p1", "p2")
     merges = []
     for step in count():
         offers = reach(edges, step)
-        merges.append(materialize(offers.groupBy("node").agg(F.min_by("leader", "leader_rank").alias("root"))))
+        merges.append(_stored(offers.groupBy("node").agg(F.min_by("leader", "leader_rank").alias("root"))))
         between = at_both_ends(edges, merges[-1], "root").where("root1 != root2")
-        edges = materialize(between.selectExpr("least(root1, root2) AS p1", "greatest(root1, root2) AS p2").distinct())
+        edges = _stored(between.selectExpr("least(root1, root2) AS p1", "greatest(root1, root2) AS p2").distinct())
         if edges.isEmpty():
             break
     roots = merges.pop()
     for merge in reversed(merges):
         onward = lookup(merge, roots.selectExpr("node AS root", "root AS final"), ["root"], "left")
-        roots = materialize(onward.selectExpr("node", "coalesce(final, root) AS root"))
+        roots = _stored(onward.selectExpr("node", "coalesce(final, root) AS root"))
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, ["root"]).select("node", "component", "size")
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from pitchside.operators import graph
-from pitchside.operators.components import connected_components
-from pitchside.operators.joins import lookup
+from pitchside.operators.communities import refine_communities
+from pitchside.operators.components import among_neighbours, connected_components, within_task
+from pitchside.operators.inner_products import top_inner_products
+from pitchside.operators.joins import lookup, prefiltered, restricted
 from pitchside.operators.neighbours import nearest_neighbours
-from pitchside.operators.pairs import pairs_within
+from pitchside.operators.pairs import pairs_within, pairs_within_record
 from pitchside.operators.picks import first_per_key
 from pitchside.operators.scan import Latest, OrderedGroups, Total, as_of, previous
 from pitchside.operators.smoothing import STRETCH, smooth_by_halves
@@ -103,21 +105,31 @@ def test_no_task_gets_a_heavy_key_whole(spark, operator):
     assert max(share for _, share in shares) < 0.25
 
 
+def test_unwanted_facts_are_dropped_without_a_shuffle_even_if_the_keys_cannot_be_broadcast(strained_spark):
+    facts, wanted = strained_spark.range(100_000, numPartitions=7), strained_spark.range(0, 100_000, 50)
+    narrowed = prefiltered(facts, wanted.selectExpr("int(id) AS id"), ["id"])
+    assert narrowed.select(F.spark_partition_id()).distinct().count() == 7
+    assert set(wanted.collect()) <= set(narrowed.collect()) and narrowed.count() < 2_050
+    assert sorted(restricted(facts, wanted).collect()) == wanted.collect()
+
+
 def test_the_first_row_of_a_key_keeps_its_nulls(spark):
     rows = frame(spark, [(1, 5, 50), (1, 2, None), (None, 3, 30)], _KEYED)
     assert first_per_key(rows, ["key"], "at").orderBy("at").collect() == [(1, 2, None), (None, 3, 30)]
 
 
 @pytest.mark.parametrize("tile_members", [4, 100])
-def test_every_pair_appears_once_however_a_group_is_tiled(strained_spark, tile_members):
+@pytest.mark.parametrize("pairing", [pairs_within, pairs_within_record])
+def test_every_pair_appears_once_however_a_group_is_tiled(strained_spark, tile_members, pairing):
     groups = {1: range(-10, 20), 2: range(3), 3: [7]}
     members = frame(strained_spark, [(key, at, 2 * at) for key, ids in groups.items() for at in ids], _KEYED)
-    pairs = pairs_within(members, "key", "at", "value", tile_members=tile_members)
+    pairs = pairing(members, "key", "at", "value", tile_members=tile_members)
     expected = [(key, a, b, 2 * a, 2 * b) for key, ids in groups.items() for a, b in combinations(ids, 2)]
     assert sorted(pairs.select("key", "p1", "p2", "value1", "value2").collect()) == expected
 
 
 _EDGES = "p1 bigint, p2 bigint, weight double"
+_LABELS = "node bigint, label bigint"
 
 
 def _graph_with_a_hub() -> list[tuple]:
@@ -144,28 +156,66 @@ def test_page_rank(strained_spark):
     assert [row.score for row in found.orderBy("node").collect()] == approx(scores)
 
 
-def test_components_of_a_long_chain_that_no_task_sees_whole(spark):
+@pytest.mark.parametrize("reach", [within_task, among_neighbours])
+def test_components_of_a_long_chain_that_no_task_sees_whole(spark, reach):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     chain, star = Random(0).sample(range(-500, 500), 1000), range(2**63 - 60, 2**63)
     edges = [*pairwise(chain), *((leaf, star[-1]) for leaf in star[:-1]), (600, 601)]
     given = frame(session, Random(1).sample(edges, len(edges)), "p1 bigint, p2 bigint")
     expected = [(node, min(nodes), len(nodes)) for nodes in (chain, star, (600, 601)) for node in nodes]
-    assert sorted(connected_components(given).collect()) == sorted(expected)
+    assert sorted(connected_components(given, reach).collect()) == sorted(expected)
 
 
 def test_a_node_moves_to_the_community_that_it_is_tied_to(spark):
     cliques = [(a, b, 1.0) for nodes in (range(6), range(6, 12), (20, 21)) for a, b in combinations(nodes, 2)]
     labels = [(node, int(node >= 5)) for node in (*range(12), 20, 21)]
     edges = frame(spark, [*cliques, (5, 6, 0.1)], _EDGES)
-    found = graph.refine_communities(edges, frame(spark, labels, "node bigint, label bigint"), max_steps=2)
+    found = refine_communities(edges, frame(spark, labels, "node bigint, label bigint"), max_steps=2)
     assert [row.component for row in found.orderBy("node").collect()] == [0] * 6 + [6] * 6 + [20] * 2
 
 
+def test_a_planted_split_is_recovered_over_several_sweeps(spark):
+    cliques = [(a, b, 100.0) for nodes in (range(5), range(5, 10)) for a, b in combinations(nodes, 2)]
+    # A tail hangs off the first clique, but starts with the second. Each of its nodes follows the one before it.
+    tail = [(a, b, 16 / 2**no) for no, (a, b) in enumerate(pairwise([0, 20, 21, 22, 23]))]
+    edges = frame(spark, [*cliques, *tail, (5, 23, 0.5)], _EDGES)
+    labels = frame(spark, [(node, int(node >= 5)) for node in (*range(10), *range(20, 24))], _LABELS)
+    cut_short, found = [refine_communities(edges, labels, steps).orderBy("node").collect() for steps in (2, None)]
+    assert [row.component for row in found] == [0] * 5 + [5] * 5 + [0] * 4
+    assert cut_short != found
+
+
+def test_two_groups_merge_although_no_single_node_would_move(spark):
+    groups = [range(0, 5), range(5, 10), range(10, 22), range(22, 34)]
+    inside = [(a, b, 1.0) for nodes in groups for a, b in combinations(nodes, 2)]
+    edges = frame(spark, [*inside, *[(a, b, 0.4) for a in groups[0] for b in groups[1]], (9, 10, 0.1)], _EDGES)
+    labels = frame(spark, [(node, no) for no, nodes in enumerate(groups) for node in nodes], _LABELS)
+    found = refine_communities(edges, labels).orderBy("node").collect()
+    assert [row.component for row in found] == [0] * 10 + [10] * 12 + [22] * 12
+
+
+def test_the_top_inner_products_are_those_of_all_pairs(strained_spark):
+    random = np.random.default_rng(0)
+    queries, items = random.normal(size=(30, 4)), random.normal(size=(900, 4)) * random.uniform(0.1, 3, (900, 1))
+    items[:300], queries[0] = items[0], 0
+    found = top_inner_products(
+        frame(strained_spark, list(enumerate(queries.tolist())), "query_id bigint, query array<double>"),
+        frame(strained_spark, list(enumerate(items.tolist())), "item_id bigint, item array<double>"),
+        count=4,
+        eligible="item_id % 30 != query_id AND (query_id != 7 OR item_id > 897)",
+    )
+    expected = []
+    for no, query in enumerate(queries):
+        eligible = [item for item in range(900) if item % 30 != no and (no != 7 or item > 897)]
+        expected += [(no, item) for item in sorted(eligible, key=lambda item: -round(query @ items[item], 9))[:4]]
+    assert found.orderBy("query_id", "place").select("query_id", "item_id").collect() == expected
+
+
 def test_a_node_without_a_link_inside_its_group_is_a_community_by_itself(spark):
     labels = frame(spark, [(1, 0), (2, 0), (3, 9), (4, 0)], "node bigint, label bigint")
     edges = frame(spark, [(1, 2, 1.0), (2, 3, 1.0), (3, 4, 1.0)], _EDGES)
-    found = graph.refine_communities(edges, labels, max_steps=0)
+    found = refine_communities(edges, labels, max_steps=0)
     assert sorted(found.collect()) == [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1)]
 
 
