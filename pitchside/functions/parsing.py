@@ -75,7 +75,7 @@ def json_value(text: Column) -> Column:
     last counts. Spark gives a string without its quotes, so every string is first marked with an underscore. That
     tells "7" from 7, and "{}" from {}.
     """
-    return F.regexp_replace(text, _JSON_STRING, '"_$1"')
+    return F.regexp_replace(F.ltrim(text, F.lit(" \t\r\n")), _JSON_STRING, '"_$1"')
 
 
 def json_fields(value: Column, *keys: str) -> Column:
