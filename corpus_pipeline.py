@@ -7,6 +7,7 @@ own docstrings say what becomes of nulls, empty and long texts, ties and repeate
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,15 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line, and remove its scratch tables afterwards."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
-    arguments = parser.parse_args()
-    spark = build_session()
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
-        run(spark, arguments.folder).write.parquet(arguments.output)
+        run(spark, options.folder).write.parquet(options.output)
 
 
 if __name__ == "__main__":

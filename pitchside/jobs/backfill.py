@@ -12,6 +12,8 @@ from pitchside.sources.schemas import ddl_of
 from pitchside.sources.store import Store, Table, Transaction
 
 SUMMED_UP_FIGURES = ("goals", "fouls", "pass_acc", "duel_eff")
+# The entry of a store's progress that is set once a live job has taken the backfill over.
+CARRIED_ON_LIVE = "carried_on_live"
 
 _APPEARANCE = "match_id bigint, player_id bigint, team_id bigint, kickoff timestamp"
 
@@ -36,7 +38,7 @@ PAIR_CHEMISTRY = Table(
 
 def replace_results(tables: Transaction, season: Season) -> None:
     """Replace the five result tables. Each is built from the ones just written, so events are read once."""
-    if "batch_id" in tables.progress:
+    if tables.progress.get(CARRIED_ON_LIVE):
         raise ValueError(f"A live job has carried on the tables in {tables.folder}. Backfill into another folder.")
     counted = tables.replace(MATCH_COUNTERS, season.counters)
     scored = tables.replace(MATCH_PERFORMANCE, ratings.appearances(season.participants, counted, season.players))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pitchside.files import materialize
 from pitchside.functions.metrics import START_RATING
-from pitchside.jobs.backfill import PAIR_CHEMISTRY, RATED_PROFILES, SUMMED_UP_FIGURES, player_summary, rebuild_season
+from pitchside.jobs import backfill
+from pitchside.jobs.backfill import PAIR_CHEMISTRY, RATED_PROFILES, SUMMED_UP_FIGURES
 from pitchside.jobs.monthly import RATINGS
 from pitchside.operators.joins import lookup
 from pitchside.season import Season
@@ -20,7 +21,7 @@ _BACKFILLED_MATCHES = Table("backfilled_matches", "match_id bigint", found_by=("
 
 
 def _live_summary(store: Store) -> DataFrame:
-    return player_summary(store.read(RATED_PROFILES), store.read(MATCH_RATINGS), store.read(LIVE_CHEMISTRY))
+    return backfill.player_summary(store.read(RATED_PROFILES), store.read(MATCH_RATINGS), store.read(LIVE_CHEMISTRY))
 
 
 class LiveSeason(PlayerProfiles, Chemistry):
@@ -55,13 +56,14 @@ class AfterBackfill(PlayerProfiles, Chemistry):
         if not self.store.has(OPENING_RATINGS):
             season = Season(self.inputs.spark, self.inputs.folder)
             if not self.store.has(PAIR_CHEMISTRY):
-                rebuild_season(self.store, season)
+                backfill.rebuild_season(self.store, season)
             with self.store.transaction() as tables:
                 tables.replace(RATINGS, tables.read(RATED_PROFILES), also_into=OPENING_RATINGS)
                 tables.clear(LIVE_CHEMISTRY)
                 add_chemistry(tables, tables.read(PAIR_CHEMISTRY))
                 tables.add(_BACKFILLED_EVENTS, season.events.select("event_id").distinct())
                 tables.add(_BACKFILLED_MATCHES, season.headers.select("match_id").distinct())
+                tables.progress[backfill.CARRIED_ON_LIVE] = True
         super().prepare()
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
