@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchside.files import materialize, qualified
+from pitchside.files import list_names, materialize, qualified
 from pitchside.llm.batches import in_batches
 from pitchside.llm.storage import make_folder, open_file, publishing
 from pitchside.operators.joins import lookup
@@ -97,13 +97,15 @@ def write_archives(
     """Write pages (`page_id`, `url`, `html`) as archives that are each one gzip stream, and return every `path`.
 
     Of pages with the same payload of at least `min_revisit_bytes`, that with the lowest id is a response. The others
-    are revisit records, which refer to it instead of repeating it. The folder must be shared by all executors.
+    are revisit records, which refer to it instead of repeating it. The folder must be empty, and shared.
 
     Null html is an empty payload, and long html is written whole. A null URL becomes `about:blank`, and white space
     and non-ASCII letters in a URL are percent-encoded. A page without id is never referred to. A repeated row is
     written as often as it came. Other columns are ignored, and no pages give no files.
     """
     folder = qualified(pages.sparkSession, folder)
+    if list_names(pages.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty.")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:

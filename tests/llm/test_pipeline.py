@@ -8,9 +8,8 @@ import corpus_pipeline
 from pitchside.files import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, ids_in, library_ids, prose, with_clashing_columns
 
-pytestmark = pytest.mark.side_by_side
-
 
+@pytest.mark.side_by_side
 def test_every_stage_removes_what_it_is_there_for(spark):
     clean = {no: prose(no, 200) for no in range(80)}
     planted = {
@@ -38,6 +37,7 @@ def test_every_stage_removes_what_it_is_there_for(spark):
     assert packed == [token for row in sorted(mixed) for token in [*library_ids(row.text), 1]]
 
 
+@pytest.mark.side_by_side
 def test_odd_rows_pass_through_all_stages(spark, new_folder):
     sound = [(None, prose(1, 80), None, None), (2, prose(2, 80), None, None), (3, prose(3, 30_000), None, None)]
     folder = new_folder()
@@ -49,7 +49,8 @@ def test_odd_rows_pass_through_all_stages(spark, new_folder):
     assert {piece["copy"] for piece in pieces} <= {0, 1}
 
 
-def test_no_documents(spark, new_folder):
+def test_the_command_line_with_no_documents(spark, new_folder):
     folder = new_folder()
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(folder)).collect() == []
+    corpus_pipeline.main([str(folder), f"{folder}/packed"])
+    assert spark.read.parquet(f"{folder}/packed").select("doc_id", "token_ids").collect() == []

@@ -41,7 +41,7 @@ def test_marginals_are_those_of_all_taggings():
 
 def test_a_long_chain_with_extreme_scores_stays_finite():
     scores = np.repeat([-1e3, 1e3, -1e3], 300_000)
-    inside, _ = forward_backward(scores, np.arange(len(scores)) == 0, 5.0)
+    inside = forward_backward(scores, np.arange(len(scores)) == 0, 5.0).inside
     assert np.allclose(inside, scores > 0, atol=1e-6)
 
 

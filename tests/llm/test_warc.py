@@ -86,5 +86,12 @@ def test_one_record_is_fetched_by_its_url(spark, new_folder):
     assert (record.page_id, record.payload.decode()) == (17, "<b>17é")
 
 
+def test_earlier_archives_are_not_overwritten(spark, new_folder):
+    pages, folder = table(spark, [(1, None, None)], _PAGES), str(new_folder())
+    warc.write_archives(pages, folder)
+    with pytest.raises(FileExistsError):
+        warc.write_archives(pages, folder)
+
+
 def test_no_pages(spark, new_folder):
     assert warc.page_digests(warc.fetch_records(*_round_trip(spark, new_folder, []))).collect() == []
