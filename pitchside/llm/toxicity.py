@@ -91,7 +91,8 @@ def label_tokens(docs: DataFrame, labels: DataFrame, max_segments: int = MAX_SEG
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.expr("bigint(doc_id) AS doc_id"))
     known = materialize(known.agg(F.expr("max(int(toxic)) > 0 AS toxic")))
     texts = BlockedBloomFilter.of(known, "doc_id").possible_hits(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
-    labelled = materialize(texts.join(known, "doc_id").select("text", "toxic"))
+    # Labels grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    labelled = materialize(texts.join(known.hint("shuffle_hash"), "doc_id").select("text", "toxic"))
 
     half = max_segments // 2
     blamed = materialize(blamed_terms(labelled).orderBy(F.desc("n_toxic"), "term").limit(half)).collect()
