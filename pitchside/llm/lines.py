@@ -20,34 +20,43 @@ from pitchside.llm.buckets import close_fingerprints
 from pitchside.llm.documents import TERM, document_key, explode_keyed, terms, whole_row
 from pitchside.operators.components import among_neighbours, connected_components, with_components
 from pitchside.operators.joins import lookup
-from pitchside.operators.pairs import at_both_ends
+from pitchside.operators.pairs import at_both_ends, both_directions
 
-FINGERPRINT_BITS = 64
+# The sign bit stays clear, so that seven counters of nine bits can be summed side by side in one number.
+FINGERPRINT_BITS = 63
 
+_COUNTER_BITS = 9
 # Join keys get this many bits more than it takes to number the fingerprints, so most buckets hold only one.
 _SPARE_KEY_BITS = 3
 
 
 def _lines(keyed_texts: DataFrame) -> DataFrame:
-    """The lines that have a term, by `document` and `line_no`."""
-    lines = explode_keyed(keyed_texts, F.col("document"), F.split("text", "\n")).toDF("document", "line_no", "line")
-    return lines.where(F.col("line").rlike(TERM))
+    return explode_keyed(keyed_texts, F.col("document"), F.split("text", "\n")).toDF("document", "line_no", "line")
+
+
+def _votes(lines: DataFrame) -> DataFrame:
+    """A `vote` for each distinct term: its hash. A line with too many for a counter votes once, with their majority."""
+    majority = "2 * size(filter(votes, vote -> getbit(vote, bit) = 1Y)) > size(votes)"
+    all_bits = f"sequence(0, {FINGERPRINT_BITS - 1})"
+    bit_by_bit = f"aggregate({all_bits}, 0L, (bits, bit) -> bits | shiftleft(bigint({majority}), bit))"
+    distinct = "array_distinct(transform(terms, term -> xxhash64(term))) AS votes"
+    hashed = lines.selectExpr("*", "xxhash64(terms) AS node", distinct)
+    few = hashed.withColumn("votes", F.expr(f"if(size(votes) < {2**_COUNTER_BITS}, votes, array({bit_by_bit}))"))
+    return few.withColumn("vote", F.explode_outer("votes")).where("vote IS NOT NULL").drop("terms", "votes")
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
     """Replace `terms` by their hash `node` and their `fingerprint`: the bits set in over half of the distinct terms.
 
-    The votes are added up in the map tasks, so one row per line is shuffled. Each sum counts two bit positions at once.
+    The votes are added up in the map tasks, so one row per line is shuffled. Lines without terms are left out.
     """
-    keys, half = [*lines.drop("terms").columns, "node"], FINGERPRINT_BITS // 2
-    distinct = "array_distinct(transform(terms, term -> xxhash64(term))) AS votes"
-    votes = lines.selectExpr("*", "xxhash64(terms) AS node", distinct).selectExpr(*keys, "explode_outer(votes) AS vote")
-    ones = f"{2**half + 1}L"
-    sums = F.array(*[F.expr(f"sum(shiftright(vote, {bit}) & {ones})") for bit in reversed(range(half))])
-    # With this head start, a count reaches bit 30 just if it is a majority. No text has that many terms.
-    head_start = F.expr(f"({2**30 - 1} - count(*) div 2) * {ones} AS head_start")
-    bits = f"aggregate(sums, 0L, (bits, sum) -> shiftleft(bits, 1) | (shiftright(sum + head_start, 30) & {ones}))"
-    return votes.groupBy(*keys).agg(sums.alias("sums"), head_start).selectExpr(*keys, f"{bits} AS fingerprint")
+    votes, top = _votes(lines), _COUNTER_BITS - 1
+    keys, ones = votes.drop("vote").columns, f"{(2**FINGERPRINT_BITS - 1) // (2**_COUNTER_BITS - 1)}L"
+    # With this head start, a counter reaches its top bit just if it has counted a majority.
+    head_start = F.expr(f"({2**top - 1} - count(*) div 2) * {ones} AS head_start")
+    sums = [F.expr(f"sum(shiftright(vote, {bit}) & {ones}) AS sum{bit}") for bit in range(_COUNTER_BITS)]
+    bits = [f"shiftleft(shiftright(sum{bit} + head_start, {top}) & {ones}, {bit})" for bit in range(_COUNTER_BITS)]
+    return votes.groupBy(*keys).agg(head_start, *sums).selectExpr(*keys, f"{' | '.join(bits)} AS fingerprint")
 
 
 def pigeonhole_masks(max_bits: int, n_fingerprints: int) -> list[int]:
@@ -73,8 +82,7 @@ def _close_pairs(firsts: DataFrame, max_bits: int) -> DataFrame:
     """The pairs `p1 <= p2` of fingerprints whose lines are candidates for each other."""
     distinct = materialize(firsts.groupBy("fingerprint").agg(F.expr("count(*) > 1 AS is_shared")))
     masks = pigeonhole_masks(max_bits, distinct.count())
-    signed = [mask - 2**64 * (mask >> 63) for mask in masks]
-    keys = ", ".join(f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(signed))
+    keys = ", ".join(f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(masks))
     close = close_fingerprints(distinct.selectExpr("fingerprint", f"explode(array({keys})) AS bucket"), max_bits)
     return close.unionByName(distinct.where("is_shared").selectExpr("fingerprint AS p1", "fingerprint AS p2"))
 
@@ -84,7 +92,7 @@ def _candidate_lines(keyed_texts: DataFrame, firsts: DataFrame, close: DataFrame
     involved = close.selectExpr("explode(array(p1, p2)) AS fingerprint").distinct()
     wanted = materialize(lookup(firsts, involved, ["fingerprint"], "left_semi").select("*", "place.*"))
     lines = _lines(BlockedBloomFilter.of(wanted, "document").possible_hits(keyed_texts))
-    found = lines.dropDuplicates(["document", "line_no"]).join(wanted, ["document", "line_no"])
+    found = lines.join(wanted.hint("shuffle_hash"), ["document", "line_no"]).dropDuplicates(["node", "fingerprint"])
     return found.select("node", "fingerprint", "place", terms("line").alias("terms"))
 
 
@@ -112,11 +120,13 @@ def _verify(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFr
 
 
 def _pairs_with_leaders(close: DataFrame, members: DataFrame) -> DataFrame:
-    """Each line paired with the leader of its fingerprint, and the leaders of close fingerprints with each other."""
-    leaders = materialize(members.groupBy("fingerprint").agg(F.min("node").alias("leader")))
-    spokes = lookup(members, leaders, ["fingerprint"]).select("leader", "node")
-    bridges = at_both_ends(close, leaders.withColumnRenamed("fingerprint", "node"), "leader")
-    return _unordered(spokes.union(bridges.select("leader1", "leader2")))
+    """Each line paired with the leader of its fingerprint, and each leader with that of one close fingerprint."""
+    leaders = materialize(members.groupBy("fingerprint").agg(F.expr("(count(*) AS n, min(node) AS leader) AS head")))
+    spokes = lookup(members, leaders, ["fingerprint"]).select("head.leader", "node")
+    # The fingerprint with the most lines is likely to be in the middle of its group.
+    ends = at_both_ends(both_directions(close.where("p1 != p2"), "p1", "p2"), leaders.toDF("node", "head"), "head")
+    bridges = ends.groupBy("head1.leader").agg(F.max("head2")["leader"])
+    return _unordered(spokes.union(bridges))
 
 
 def _pairs_across_groups(close: DataFrame, placed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def _normalised(line: str) -> str:
 
 def _fingerprint(line: str) -> int:
     hashes = [xxh64_intdigest(term, 42) for term in set(_normalised(line).split())]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+    return sum(1 << bit for bit in range(63) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
 def _distance(a: str, b: str) -> int:
@@ -63,7 +63,7 @@ def _variants(seed: int) -> list[str]:
 def test_fingerprints_are_majority_votes(spark):
     lines = [" ".join(f"w{no}" for no in range(n)) + " W0" for n in (1, 2, 3, 126, 127, 128, 511, 512, 3000)]
     rows = table(spark, [(line,) for line in lines], "line string").withColumn("terms", terms("line"))
-    found = {row.line: row.fingerprint % 2**64 for row in fingerprints(rows).collect()}
+    found = {row.line: row.fingerprint for row in fingerprints(rows).collect()}
     assert found == {line: _fingerprint(line) for line in lines}
 
 
@@ -71,7 +71,7 @@ def test_fingerprints_are_majority_votes(spark):
 def test_close_fingerprints_agree_under_some_mask(n_fingerprints):
     masks = pigeonhole_masks(3, n_fingerprints)
     assert all(2 ** mask.bit_count() >= n_fingerprints for mask in masks)
-    for bits in combinations(range(1, 64, 2), 3):
+    for bits in combinations(range(0, 63, 2), 3):
         assert any(sum(1 << bit for bit in bits) & mask == 0 for mask in masks)
 
 
