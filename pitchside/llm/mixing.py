@@ -54,22 +54,50 @@ def repetition_rates(sources: DataFrame, volume: float = 1.5, max_rate: float =
     return targets.selectExpr("*", f"least(coalesce(try_divide(target, source_size), 0D), {max_rate}D) AS rate")
 
 
-def with_rate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Each document as `row`, with its `draw`, and the `source_size`, `target` and `rate` of its source."""
+def with_rate(docs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each document's `doc_id` and `row`, with the `source_size`, `target`, `rate` and any `seed` of its source."""
     source_key = F.to_json(F.struct("source")).alias("source_key")
-    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("bigint"), F.lit(seed)), 64 - _DRAW_BITS)
-    keyed = docs.select(source_key, draw.alias("draw"), whole_row())
-    dimension = rates.select(source_key, "source_size", "target", "rate")
+    keyed = docs.select(source_key, F.col("doc_id").cast("bigint"), whole_row())
+    dimension = rates.select(source_key, "source_size", "target", "rate", *{"seed"}.intersection(rates.columns))
     return lookup(keyed, dimension, ["source_key"]).drop("source_key")
 
 
+def _wins_extra_copy(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", seed), 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
+    return draw < F.col("rate") - F.floor("rate")
+
+
+def with_close_seeds(
+    rates: DataFrame, sized: DataFrame, seeds: Sequence[int] = range(32), tolerance: float = 0.02
+) -> DataFrame:
+    """Add to the rates of the documents `sized` (`doc_id`, `source`, `size`) a `seed` that comes near the target.
+
+    Independent draws can miss widely where a few long documents make up much of a source. So each source takes the
+    lowest of the seeds whose draws land within the `tolerance` share of its target, or else the closest. A source of
+    many documents all but surely keeps the first seed. In the others, the chance of a long document's extra copy gives
+    way to the target. All seeds are tried in one aggregate, and sources without documents are left out.
+    """
+    wanted = F.expr("target - floor(rate) * source_size")
+
+    def outcome(seed: Column) -> Column:
+        drawn = F.sum(F.when(_wins_extra_copy(seed), F.col("row.size")).otherwise(0))
+        miss = F.greatest(F.abs(drawn - wanted), tolerance * F.col("target"))
+        return F.struct(miss.alias("miss"), seed.alias("seed"))
+
+    best = F.array_min(F.array(*[outcome(F.lit(seed)) for seed in seeds]))["seed"]
+    by_source = with_rate(sized, rates).groupBy("row.source", "source_size", "target", "rate")
+    return materialize(by_source.agg(best.alias("seed")))
+
+
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of docs (`doc_id`, `source` and any others), each as often as the rate of its source says.
 
+    The draws are seeded by the column `seed` of the rates (see `with_close_seeds`), or without one by the argument.
+
     Copies are identical rows. Texts play no part here, so null, empty and long ones are emitted like any other. Null is
     a source of its own, and a source without a rate is left out. Rows that share an id, or have none, share their
     draw, so a repeated row is emitted that many times over. An empty table gives an empty mix.
     """
-    extra = f"draw / {2**_DRAW_BITS}D < rate - floor(rate)"
-    copies = f"explode(array_repeat(true, int(floor(rate)) + int({extra})))"
-    return with_rate(docs, rates, seed).selectExpr("row", copies).select("row.*")
+    extra = _wins_extra_copy(F.col("seed") if "seed" in rates.columns else F.lit(seed))
+    copies = F.array_repeat(F.lit(True), F.floor("rate").cast("int") + extra.cast("int"))
+    return with_rate(docs, rates).select("row", F.explode(copies)).select("row.*")

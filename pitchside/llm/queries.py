@@ -10,7 +10,7 @@ from pitchside.files import materialize, scratch_path
 from pitchside.llm.documents import read_corpus_table, word_count
 from pitchside.llm.embeddings import near_duplicate_vectors
 from pitchside.llm.lines import dedup_lines
-from pitchside.llm.mixing import mix, repetition_rates, source_sizes, weighted_in_turn, with_rate
+from pitchside.llm.mixing import mix, repetition_rates, source_sizes, weighted_in_turn, with_close_seeds, with_rate
 from pitchside.llm.packing import pack, pieces_of
 from pitchside.llm.quality import STATISTICS, judge_quality
 from pitchside.llm.records import read_records, write_records
@@ -25,6 +25,16 @@ def standard_rates(docs: DataFrame, size: Column) -> DataFrame:
     return repetition_rates(weighted_in_turn(source_sizes(docs, size), SOURCE_WEIGHTS), volume=1.5, max_rate=2.0)
 
 
+def word_sizes(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, `source` and `size` in words, written down so that the texts are counted once."""
+    return materialize(docs.select("doc_id", "source", word_count().alias("size")))
+
+
+def seeded_rates(sized: DataFrame) -> DataFrame:
+    """The standard rates for `word_sizes`, each with a seed whose draws come near its source's target."""
+    return with_close_seeds(standard_rates(sized, F.col("size")), sized)
+
+
 def checksummed_pieces(sequences: DataFrame) -> DataFrame:
     """The pieces of packed sequences, each with the CRC-32 of its ids."""
     return pieces_of(sequences).selectExpr(
@@ -63,9 +73,8 @@ def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes from each document, with the size and target of its source."""
-    docs = read_corpus_table(spark, folder, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
-    rates = standard_rates(sized, F.col("size"))
+    sized = word_sizes(read_corpus_table(spark, folder, "documents"))
+    rates = seeded_rates(sized)
     # Every document is listed once without being taken, so that those which the mix leaves out have a row too.
     listed = mix(sized, rates).withColumn("emitted", F.lit(1)).union(sized.withColumn("emitted", F.lit(0)))
     counted = listed.groupBy(*sized.columns).agg(F.sum("emitted").alias("copies"))

@@ -6,10 +6,11 @@ from math import floor, sqrt
 
 import pytest
 from pytest import approx
+from xxhash import xxh64_intdigest
 
 from pitchside.llm.documents import word_count
-from pitchside.llm.mixing import mix, repetition_rates, weighted_in_turn
-from pitchside.llm.queries import standard_rates
+from pitchside.llm.mixing import mix, repetition_rates, weighted_in_turn, with_close_seeds
+from pitchside.llm.queries import seeded_rates, standard_rates, word_sizes
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns, words_of
 
 pytestmark = pytest.mark.side_by_side
@@ -63,6 +64,29 @@ def test_the_fraction_of_a_rate_is_the_chance_of_one_more_copy(spark, strained_s
     assert emitted(strained_spark, 7, seed=0) == copies != emitted(spark, 2, seed=1)
 
 
+def _draw(doc_id: int, seed: int) -> float:
+    return xxh64_intdigest(seed.to_bytes(4, "little"), xxh64_intdigest(doc_id.to_bytes(8, "little"), 42)) / 2**64
+
+
+def test_only_sources_that_miss_their_target_draw_again(strained_spark):
+    # One document holds half of each small source, and the null source has many of one size.
+    sources = {f"site{site}": {100 * site + no: 10 if no else 400 for no in range(41)} for site in range(20)}
+    sources[None] = dict.fromkeys(range(10_000, 30_000), 10)
+    targets, first, expected = {}, {}, {}
+    for source, docs in sources.items():
+        target = targets[source] = 0.8 * sum(docs.values())
+        totals = [sum(size for doc_id, size in docs.items() if _draw(doc_id, seed) < 0.8) for seed in range(32)]
+        misses = [max(abs(total - target), 0.02 * target) for total in totals]
+        first[source], expected[source] = totals[0], totals[misses.index(min(misses))]
+    assert first != approx(targets, rel=0.4) and first[None] == expected[None]
+
+    rows = [(doc_id, source, size) for source, docs in sources.items() for doc_id, size in docs.items()]
+    sized = table(strained_spark, rows, "doc_id bigint, source string, size bigint")
+    sizes = sized.groupBy("source").sum("size").toDF("source", "source_size")
+    rates = with_close_seeds(sizes.selectExpr("*", "0.8D * source_size AS target", "0.8D AS rate"), sized)
+    assert dict(mix(sized, rates).groupBy("source").sum("size").collect()) == expected == approx(targets, rel=0.1)
+
+
 def test_odd_rows_are_sized_and_emitted_unchanged(strained_spark):
     rows = [(1, "a b"), (1, "a b"), (None, "no id"), (2, "long " * 100_000), *enumerate(ODD_TEXTS, 10)]
     docs = with_clashing_columns(documents(strained_spark, [(*row, None, None) for row in rows]))
@@ -79,3 +103,4 @@ def test_odd_rows_are_sized_and_emitted_unchanged(strained_spark):
 def test_nothing_to_mix(spark, rows):
     docs = documents(spark, rows)
     assert mix(docs, standard_rates(docs, word_count())).collect() == []
+    assert mix(docs, seeded_rates(word_sizes(docs))).collect() == []

@@ -56,6 +56,7 @@ def test_source_mix(spark, sample_season):
         chance = targets[source] / sizes[source] % 1
         variance[source] += chance * (1 - chance) * row.size**2
     assert taken == {name: approx(target, abs=3 * variance[name] ** 0.5) for name, target in targets.items()}
+    assert taken == approx(targets, rel=0.15)
     assert taken.total() == approx(1.5 * sizes.total(), rel=0.05)
 
 
