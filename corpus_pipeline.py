@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.files import scratch_path, scratch_scope
-from pitchside.llm.documents import read_corpus_table, word_count
+from pitchside.llm.documents import read_corpus_table
 from pitchside.llm.lines import drop_repeated_lines
 from pitchside.llm.mixing import mix
 from pitchside.llm.packing import pack
 from pitchside.llm.quality import drop_outliers
-from pitchside.llm.queries import checksummed_pieces, standard_rates
+from pitchside.llm.queries import checksummed_pieces, seeded_rates, word_sizes
 from pitchside.llm.simhash import drop_near_duplicates
 from pitchside.session import build_session
 
@@ -39,7 +39,7 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Emit each document never, once or twice, so that the sources come near their weights. Copies share their id."""
-    return mix(docs, standard_rates(docs, word_count()))
+    return mix(docs, seeded_rates(word_sizes(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
