@@ -60,6 +60,14 @@ def _variants(seed: int) -> list[str]:
     return lines
 
 
+def test_terms_are_the_runs_of_letters_and_digits(spark):
+    draw = random.Random(0)
+    lines = ["".join(draw.choices("aZ9  _-.\t\né߷Ж字𝒜😀\u00a0", k=length % 40)) for length in range(400)]
+    lines += ["aé " * 200_000, "字" * 200_000]
+    rows = table(spark, [(line,) for line in [None, *lines]], "line string").select("line", terms("line"))
+    assert dict(rows.collect()) == {None: None} | {line: _normalised(line).split() for line in lines}
+
+
 def test_fingerprints_are_majority_votes(spark):
     lines = [" ".join(f"w{no}" for no in range(n)) + " W0" for n in (1, 2, 3, 126, 127, 128, 511, 512, 3000)]
     rows = table(spark, [(line,) for line in lines], "line string").withColumn("terms", terms("line"))
