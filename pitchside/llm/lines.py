@@ -1,14 +1,15 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs on the executors.
 
-A line is normalised to its lower-cased terms, joined by spaces. Two lines are linked if the SimHash fingerprints of
-their sets of terms differ in at most `max_bits` bits, and their edit similarity (1 - Levenshtein distance / greater
-length) reaches `min_similarity`. Of each connected group, the first occurrence stays.
+A line is normalised to its lower-cased terms, joined by spaces. Two lines are candidates if the SimHash fingerprints
+of their sets of terms differ in at most `max_bits` bits, or if they share a frame or a band: one changed term moves
+the fingerprint of a short line too far. Candidates are linked if their edit similarity (1 - Levenshtein distance /
+greater length) reaches `min_similarity`. Of each connected group, the first occurrence stays.
 
 The search runs on hashes. Only the few lines that have a candidate are fetched as text, and the documents themselves
 are shuffled once, to meet the numbers of the lines that they keep.
 """
 
-from itertools import combinations, count
+from itertools import combinations, count, product
 from math import log2
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pitchside.llm.bloom import BlockedBloomFilter
 from pitchside.llm.buckets import close_fingerprints
 from pitchside.llm.documents import TERM, document_key, explode_keyed, terms, whole_row
 from pitchside.operators.components import among_neighbours, connected_components, with_components
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import lookup, restricted
 from pitchside.operators.pairs import at_both_ends, both_directions
 
 # The sign bit stays clear, so that seven counters of nine bits can be summed side by side in one number.
@@ -28,35 +29,60 @@ FINGERPRINT_BITS = 63
 _COUNTER_BITS = 9
 # Join keys get this many bits more than it takes to number the fingerprints, so most buckets hold only one.
 _SPARE_KEY_BITS = 3
+_FRAME_PARTS = 3
+# Shorter bands are shared by many lines that have only a passage or the most frequent terms in common.
+_BAND_TERMS = 6
+_BANDS = 10
 
 
 def _lines(keyed_texts: DataFrame) -> DataFrame:
     return explode_keyed(keyed_texts, F.col("document"), F.split("text", "\n")).toDF("document", "line_no", "line")
 
 
-def _votes(lines: DataFrame) -> DataFrame:
-    """A `vote` for each distinct term: its hash. A line with too many for a counter votes once, with their majority."""
+def fingerprints(lines: DataFrame) -> DataFrame:
+    """Replace `terms` by their `hashes`, the distinct ones as `votes`, and the bits set in over half of these.
+
+    Those bits are the `fingerprint`. A line with too many votes for a counter is counted bit by bit.
+    """
     majority = "2 * size(filter(votes, vote -> getbit(vote, bit) = 1Y)) > size(votes)"
     all_bits = f"sequence(0, {FINGERPRINT_BITS - 1})"
     bit_by_bit = f"aggregate({all_bits}, 0L, (bits, bit) -> bits | shiftleft(bigint({majority}), bit))"
-    distinct = "array_distinct(transform(terms, term -> xxhash64(term))) AS votes"
-    hashed = lines.selectExpr("*", "xxhash64(terms) AS node", distinct)
-    few = hashed.withColumn("votes", F.expr(f"if(size(votes) < {2**_COUNTER_BITS}, votes, array({bit_by_bit}))"))
-    return few.withColumn("vote", F.explode_outer("votes")).where("vote IS NOT NULL").drop("terms", "votes")
+    top, ones = _COUNTER_BITS - 1, f"{(2**FINGERPRINT_BITS - 1) // (2**_COUNTER_BITS - 1)}L"
+    # With this head start, a counter reaches its top bit just if it has counted a majority.
+    head_start = f"({2**top - 1} - size(votes) div 2) * {ones}"
+    sums = [
+        f"aggregate(votes, {head_start}, (sum, vote) -> sum + (shiftright(vote, {bit}) & {ones}))"
+        for bit in range(_COUNTER_BITS)
+    ]
+    at_once = " | ".join(f"shiftleft(shiftright({total}, {top}) & {ones}, {bit})" for bit, total in enumerate(sums))
+    hashed = lines.selectExpr("*", "transform(terms, term -> xxhash64(term)) AS hashes").drop("terms")
+    voted = hashed.selectExpr("*", "array_distinct(hashes) AS votes")
+    return voted.selectExpr("*", f"if(size(votes) < {2**_COUNTER_BITS}, {at_once}, {bit_by_bit}) AS fingerprint")
+
+
+def _frames() -> str:
+    """SQL for a line's frames: the hashes of what lies before and after each third of its terms.
+
+    The thirds are also measured as if the line were one term shorter. So a line of two terms or more always shares a
+    frame with a copy in which one term was replaced or added.
+    """
+    frames = []
+    for length, part in product(("size(hashes)", "(size(hashes) - 1)"), range(_FRAME_PARTS)):
+        before = f"int({part} * {length} div {_FRAME_PARTS})"
+        after = f"int({length} - {part + 1} * {length} div {_FRAME_PARTS})"
+        ends = f"slice(hashes, 1, {before}), {part}, slice(hashes, size(hashes) + 1 - {after}, {after})"
+        frames.append(f"if({length} > 1, xxhash64({ends}), NULL)")
+    return f"array_compact(array({', '.join(frames)}))"
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """Replace `terms` by their hash `node` and their `fingerprint`: the bits set in over half of the distinct terms.
+def _bands() -> str:
+    """SQL for a line's bands: the lowest hashes of the runs of neighbours on the `ring` of its sorted votes.
 
-    The votes are added up in the map tasks, so one row per line is shuffled. Lines without terms are left out.
+    Each run is a random choice of terms, so lines with edits in many places are still likely to share one.
     """
-    votes, top = _votes(lines), _COUNTER_BITS - 1
-    keys, ones = votes.drop("vote").columns, f"{(2**FINGERPRINT_BITS - 1) // (2**_COUNTER_BITS - 1)}L"
-    # With this head start, a counter reaches its top bit just if it has counted a majority.
-    head_start = F.expr(f"({2**top - 1} - count(*) div 2) * {ones} AS head_start")
-    sums = [F.expr(f"sum(shiftright(vote, {bit}) & {ones}) AS sum{bit}") for bit in range(_COUNTER_BITS)]
-    bits = [f"shiftleft(shiftright(sum{bit} + head_start, {top}) & {ones}, {bit})" for bit in range(_COUNTER_BITS)]
-    return votes.groupBy(*keys).agg(head_start, *sums).selectExpr(*keys, f"{' | '.join(bits)} AS fingerprint")
+    runs = f"transform(votes, (vote, at) -> xxhash64(slice(ring, at + 1, {_BAND_TERMS})))"
+    # Were the ring named only once, the optimizer would move it into the lambda and build it anew for every run.
+    return f"slice(sort_array({runs}), 1, least({_BANDS}, size(ring)))"
 
 
 def pigeonhole_masks(max_bits: int, n_fingerprints: int) -> list[int]:
@@ -72,28 +98,40 @@ def pigeonhole_masks(max_bits: int, n_fingerprints: int) -> list[int]:
 
 
 def _first_occurrences(keyed_texts: DataFrame) -> DataFrame:
-    """Each distinct normalised line, as its hash `node` and its `fingerprint`, with the `place` where it first is."""
-    lines = fingerprints(_lines(keyed_texts).select("document.*", "line_no", terms("line").alias("terms")))
-    place = F.struct(F.struct("doc_id", "hash").alias("document"), "line_no")
-    return lines.groupBy("node", "fingerprint").agg(F.min(place).alias("place"))
+    """Each distinct normalised line that has terms, as its hash `node`, with the `place` where it first is.
+
+    Its `signatures` are its fingerprint, followed by its frames and bands.
+    """
+    lines = _lines(keyed_texts).where(F.col("line").rlike(TERM))
+    lines = fingerprints(lines.select(F.struct("document", "line_no").alias("place"), terms("line").alias("terms")))
+    lines = lines.selectExpr("*", "flatten(array_repeat(sort_array(votes), 2)) AS ring")
+    signatures = f"array_distinct(concat(array(fingerprint), {_frames()}, {_bands()})) AS signatures"
+    signed = lines.selectExpr("place", "xxhash64(hashes) AS node", signatures)
+    return signed.groupBy("node", "signatures").agg(F.min("place").alias("place"))
 
 
 def _close_pairs(firsts: DataFrame, max_bits: int) -> DataFrame:
-    """The pairs `p1 <= p2` of fingerprints whose lines are candidates for each other."""
-    distinct = materialize(firsts.groupBy("fingerprint").agg(F.expr("count(*) > 1 AS is_shared")))
+    """The pairs `p1 <= p2` of signatures whose lines are candidates: close fingerprints, and any that lines share."""
+    distinct = materialize(firsts.selectExpr("signatures[0] AS fingerprint").distinct())
     masks = pigeonhole_masks(max_bits, distinct.count())
     keys = ", ".join(f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(masks))
     close = close_fingerprints(distinct.selectExpr("fingerprint", f"explode(array({keys})) AS bucket"), max_bits)
-    return close.unionByName(distinct.where("is_shared").selectExpr("fingerprint AS p1", "fingerprint AS p2"))
+    shared = firsts.selectExpr("explode(signatures) AS signature").groupBy("signature").count().where("count > 1")
+    return close.unionByName(shared.selectExpr("signature AS p1", "signature AS p2"))
+
+
+def _members(firsts: DataFrame, close: DataFrame) -> DataFrame:
+    """Each `signature` of a close pair, with the `node` and `place` of every line that has it."""
+    involved = materialize(close.selectExpr("explode(array(p1, p2)) AS signature").distinct())
+    return restricted(firsts.selectExpr("explode(signatures) AS signature", "node", "place"), involved)
 
 
-def _candidate_lines(keyed_texts: DataFrame, firsts: DataFrame, close: DataFrame) -> DataFrame:
-    """The first occurrences whose fingerprint is in a close pair, with their `terms`."""
-    involved = close.selectExpr("explode(array(p1, p2)) AS fingerprint").distinct()
-    wanted = materialize(lookup(firsts, involved, ["fingerprint"], "left_semi").select("*", "place.*"))
+def _candidate_lines(keyed_texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The `node`, `place` and `terms` of each line among the members."""
+    wanted = materialize(members.select("node", "place").distinct().select("*", "place.*"))
     lines = _lines(BlockedBloomFilter.of(wanted, "document").possible_hits(keyed_texts))
-    found = lines.join(wanted.hint("shuffle_hash"), ["document", "line_no"]).dropDuplicates(["node", "fingerprint"])
-    return found.select("node", "fingerprint", "place", terms("line").alias("terms"))
+    found = lines.join(wanted.hint("shuffle_hash"), ["document", "line_no"]).dropDuplicates(["node"])
+    return found.select("node", "place", terms("line").alias("terms"))
 
 
 def _verify(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -120,40 +158,41 @@ def _verify(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFr
 
 
 def _pairs_with_leaders(close: DataFrame, members: DataFrame) -> DataFrame:
-    """Each line paired with the leader of its fingerprint, and each leader with that of one close fingerprint."""
-    leaders = materialize(members.groupBy("fingerprint").agg(F.expr("(count(*) AS n, min(node) AS leader) AS head")))
-    spokes = lookup(members, leaders, ["fingerprint"]).select("head.leader", "node")
-    # The fingerprint with the most lines is likely to be in the middle of its group.
+    """Each line paired with the leader of its commonest signature, and each leader with that of one close signature."""
+    leaders = materialize(members.groupBy("signature").agg(F.expr("(count(*) AS n, min(node) AS leader) AS head")))
+    # The signature with the most lines is likely to be in the middle of its group.
+    led = lookup(members, leaders, ["signature"]).where("head.leader != node")
+    spokes = led.groupBy("node").agg(F.max("head")["leader"])
     ends = at_both_ends(both_directions(close.where("p1 != p2"), "p1", "p2"), leaders.toDF("node", "head"), "head")
     bridges = ends.groupBy("head1.leader").agg(F.max("head2")["leader"])
     return _unordered(spokes.union(bridges))
 
 
-def _pairs_across_groups(close: DataFrame, placed: DataFrame) -> DataFrame:
+def _pairs_across_groups(close: DataFrame, members: DataFrame) -> DataFrame:
     """The candidate pairs whose lines are in different components. Pairs within a component are never formed."""
-    classes = placed.selectExpr("fingerprint AS node", "component").distinct()
+    classes = materialize(members.selectExpr("signature AS node", "component").distinct())
     apart = "if(p1 = p2, component1 < component2, component1 != component2)"
     pairs = at_both_ends(close, classes, "component").where(apart)
     for end in (1, 2):
-        members = placed.selectExpr(f"fingerprint AS p{end}", f"component AS component{end}", f"node AS node{end}")
-        pairs = pairs.join(members, [f"p{end}", f"component{end}"])
+        lines = members.selectExpr(f"signature AS p{end}", f"component AS component{end}", f"node AS node{end}")
+        pairs = pairs.join(lines, [f"p{end}", f"component{end}"])
     return _unordered(pairs.select("node1", "node2"))
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
-    return pairs.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS p1", "greatest(a, b) AS p2")
+    return pairs.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS p1", "greatest(a, b) AS p2").distinct()
 
 
-def _near_copies(close: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+def _near_copies(close: DataFrame, members: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The `place` of every distinct line that is connected to an earlier one.
 
     Lines are first compared with leaders, which settles a large group of variants at one comparison a line. Then every
     candidate pair that could still join two groups is verified, so the groups are those of all links.
     """
-    members = lines.drop("terms")
     tried = materialize(_verify(materialize(_pairs_with_leaders(close, members)), lines, min_similarity))
-    placed = materialize(with_components(members, tried.where("similar"), among_neighbours))
-    untried = materialize(_pairs_across_groups(close, placed).join(tried, ["p1", "p2"], "left_anti"))
+    placed = materialize(with_components(lines.drop("terms"), tried.where("similar"), among_neighbours))
+    grouped = materialize(lookup(members.drop("place"), placed.select("node", "component"), ["node"]))
+    untried = materialize(_pairs_across_groups(close, grouped).join(tried, ["p1", "p2"], "left_anti"))
     if not untried.isEmpty():
         further = materialize(_verify(untried, lines, min_similarity)).where("similar")
         between = materialize(_unordered(at_both_ends(further, placed, "component").select("component1", "component2")))
@@ -168,8 +207,9 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
     """For each row of docs: the `row` as it came, its `text` without repeated lines, `n_lines` and `n_removed`.
 
     Lines end at line feeds. Occurrences are ordered by `doc_id` (null first), then by the hash of the text, then by
-    position. Lines that differ only in case, punctuation or spacing are always found. One replaced term stays within 3
-    bits in a quarter of lines of 25 terms and in three quarters of lines of 100. More bits find more, at more cost.
+    position. Lines that differ only in case, punctuation or spacing are always found, and so are similar lines of two
+    terms or more that differ by one replaced, added or dropped term. Lines with more edits are found by chance: nearly
+    always if a tenth of their terms differ, but seldom if most do, as with a typing error in every word.
 
     Lines without a letter or digit always stay, and long lines are compared whole. A null text stays null, with no
     lines; a document that loses every line stays as an empty text. Repeated rows are one document, and each gets its
@@ -178,7 +218,8 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
     keyed_texts = docs.select(document_key(), "text")
     firsts = materialize(_first_occurrences(keyed_texts))
     close = materialize(_close_pairs(firsts, max_bits))
-    near_copies = _near_copies(close, materialize(_candidate_lines(keyed_texts, firsts, close)), min_similarity)
+    members = materialize(_members(firsts, close))
+    near_copies = _near_copies(close, members, materialize(_candidate_lines(keyed_texts, members)), min_similarity)
 
     votes = firsts.selectExpr("place.*", "true AS stays").union(near_copies.selectExpr("place.*", "false"))
     staying = "array_except(collect_list(if(stays, line_no, NULL)), collect_list(if(stays, NULL, line_no)))"

@@ -2,8 +2,9 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
+import duckdb
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -23,19 +24,12 @@ def _fingerprint(line: str) -> int:
     return sum(1 << bit for bit in range(63) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def _distance(a: str, b: str) -> int:
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row = row, [i]
-        for j, y in enumerate(b, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-    return row[-1]
-
-
-def _by_brute_force(rows: list[tuple[int, str]], max_bits: int) -> dict[int, str]:
-    prints = {_normalised(line): _fingerprint(line) for _, text in rows for line in text.split("\n")}
-    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_bits]
-    group_of = components(prints, [(a, b) for a, b in close if 5 * _distance(a, b) <= max(len(a), len(b))])
+def _by_brute_force(rows: list[tuple[int, str]], min_percent: int = 80) -> dict[int, str]:
+    """The texts that are left if edit similarity alone decides. DuckDB counts bytes, so they must be ASCII."""
+    lines = sorted({_normalised(line) for _, text in rows for line in text.split("\n")})
+    similar = """SELECT a, b FROM unnest($1) AS one(a), unnest($1) AS other(b)
+        WHERE a < b AND 100 * levenshtein(a, b) <= (100 - $2) * greatest(length(a), length(b))"""
+    group_of = components(lines, duckdb.connect().execute(similar, [lines, min_percent]).fetchall())
     seen, texts = set(), {}
     for doc_id, text in sorted(rows):
         kept = []
@@ -89,12 +83,34 @@ def test_groups_are_those_of_all_pairs(seasons, which, max_bits):
     lines = [line for seed in range(25) for line in _variants(seed)] * 2 + ["", "---"] * 10
     draw.shuffle(lines)
     rows = [(1000 - at, "\n".join(lines[at : at + 7])) for at in range(0, len(lines), 7)]
-    expected = _by_brute_force(rows, max_bits)
-    assert expected != _by_brute_force(rows, -1)
+    expected = _by_brute_force(rows)
+    assert expected != _by_brute_force(rows, min_percent=100)
     found = dedup_lines(documents(seasons[which][0], rows), max_bits).select("row.doc_id", "text")
     assert dict(found.collect()) == expected
 
 
+def test_one_changed_term_is_found_at_every_position(spark):
+    rows = []
+    for n_words, change in product((2, 3, 4, 5, 6, 7, 10, 11), ("replace", "add before", "add after")):
+        for at in range(n_words):
+            words = prose(len(rows), n_words).split()
+            new = {"replace": f"x{words[at]}", "add before": f"x {words[at]}", "add after": f"{words[at]} x"}[change]
+            rows.append((len(rows), " ".join(words) + "\n" + " ".join([*words[:at], new, *words[at + 1 :]])))
+    assert dict(dedup_lines(documents(spark, rows)).select("row.doc_id", "text").collect()) == _by_brute_force(rows)
+
+
+def test_recall_with_a_tenth_of_the_terms_replaced(spark):
+    draw, rows = random.Random(2), []
+    for no in range(60):
+        words = prose(no, 20 + no % 3 * 10).split()
+        changed = draw.sample(range(len(words)), len(words) // 10)
+        copy = [f"new{at}" if at in changed else word for at, word in enumerate(words)]
+        rows += [(no, " ".join(words)), (100 + no, " ".join(copy))]
+    expected = {doc_id for doc_id, text in _by_brute_force(rows).items() if not text}
+    found = {row.row.doc_id for row in dedup_lines(documents(spark, rows)).collect() if row.n_removed}
+    assert len(expected) == 60 and found <= expected and len(found) >= 0.95 * len(expected)
+
+
 def test_variants_of_a_line_in_every_document_leave_one(strained_spark):
     notice = prose(0, 400, line_words=400)
     rows = [(no, f"{prose(no + 1, 10)}\n{notice} {notice.split()[no]}") for no in range(300)]
