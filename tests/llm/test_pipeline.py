@@ -37,6 +37,20 @@ def test_every_stage_removes_what_it_is_there_for(spark):
     assert packed == [token for row in sorted(mixed) for token in [*library_ids(row.text), 1]]
 
 
+@pytest.mark.side_by_side
+def test_a_copy_with_a_word_changed_in_a_few_lines_leaves_no_stub(spark):
+    originals, copies = {}, {}
+    for no, line_words in enumerate(range(10, 41)):
+        originals[no] = prose(no, 8 * line_words, line_words)
+        lines = [line.split() for line in originals[no].split("\n")]
+        for at in (1, 4, 6):
+            lines[at][(3 * no + at) % line_words] = "other"
+        copies[100 + no] = "\n".join(map(" ".join, lines))
+    relined = corpus_pipeline.line_dedup(spark, documents(spark, list((originals | copies).items())), "")
+    deduped = corpus_pipeline.simhash_near_dedup(spark, materialize(relined), "")
+    assert {row.doc_id: row.text for row in deduped.collect()} == originals
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_pass_through_all_stages(spark, new_folder):
     sound = [(None, prose(1, 80), None, None), (2, prose(2, 80), None, None), (3, prose(3, 30_000), None, None)]
