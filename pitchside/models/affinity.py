@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchside.analytics.chemistry import PAIR
 from pitchside.files import materialize
+from pitchside.operators.joins import lookup
 from pitchside.operators.pairs import at_both_ends, both_directions
 from pitchside.operators.scan import OrderedGroups, Total
 from pitchside.session import heavy_key_rows, shuffle_partitions
@@ -24,29 +25,52 @@ BIAS_PRIOR_PAIRS = 25
 VECTOR_LENGTH = RANK + 2
 
 _PAIRS_PER_BLOCK = 50_000
+# Each block may need the factors of every player. From this many on, partners are put together.
+_MANY_BLOCKS = 12
 
 
 def mean_vector(vector: str, length: int) -> Column:
     return F.array(*[F.avg(F.col(vector)[no]) for no in range(length)]).alias(vector)
 
 
-def _latent_factors(residuals: DataFrame, nodes: DataFrame, als: ALS) -> DataFrame:
-    """The factors `as_user` and `as_item` of nodes (`node`, `pairs`), fitted to pairs (`p1`, `p2`, `rating`).
+def _with_circles(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to nodes their `circle`: the lowest hash within two steps, which the players of a league mostly share."""
+    arcs = both_directions(pairs.select(*PAIR), "node", "other")
+    nearest = materialize(arcs.groupBy("other").agg(F.min(F.hash("node")).alias("circle")))
+    circles = lookup(arcs, nearest, ["other"]).groupBy("node").agg(F.min("circle").alias("circle"))
+    return materialize(nodes.join(circles, "node"))
 
-    ALS takes 32-bit ids and keeps all pairs of an id in one task. So the nodes are numbered, and one with very
-    many pairs deals them out over several numbers, whose factors are then averaged.
+
+def numbered_for_blocks(pairs: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
+    """Add to nodes (`node`, `pairs`) the ids under which ALS knows them: `pieces` numbers from `first` on.
+
+    ALS takes 32-bit ids and keeps all pairs of an id in one task, so a node with very many pairs gets several numbers.
+    An id belongs to the block `id % blocks`, and in every iteration its factors are sent to each block that holds one
+    of its partners. So the nodes of a circle get numbers of the same block, as far as equally large blocks allow.
     """
-    split = nodes.withColumn("pieces", F.ceil(F.col("pairs") / heavy_key_rows(nodes.sparkSession)))
-    numbered = OrderedGroups.whole(split, ["node"]).scan(first=Total("pieces", inclusive=False)).rows()
-    ids = materialize(numbered.selectExpr("node", "(first, pieces) AS ids"))
-    examples = at_both_ends(residuals, ids, "ids").selectExpr(
-        "int(ids1.first + pmod(xxhash64(p2), ids1.pieces)) AS p1",
-        "int(ids2.first + pmod(xxhash64(p1), ids2.pieces)) AS p2",
-        "rating",
+    pieces = F.ceil(F.col("pairs") / heavy_key_rows(nodes.sparkSession))
+    split, order, first = nodes.withColumn("pieces", pieces), ["node"], "first"
+    if blocks >= _MANY_BLOCKS and (size := split.where("pieces = 1").count() // blocks):
+        split, order = _with_circles(pairs, split), ["pieces", "circle", "node"]
+        first = f"IF(first < {size * blocks}, first % {size} * {blocks} + first DIV {size}, first)"
+    numbered = OrderedGroups.whole(split, order).scan(first=Total("pieces", inclusive=False)).rows()
+    return materialize(numbered.selectExpr(*nodes.columns, "pieces", f"{first} AS first"))
+
+
+def _latent_factors(affinities: DataFrame, nodes: DataFrame, mean: float, spread: float, als: ALS) -> DataFrame:
+    """The factors `as_user` and `as_item` of nodes (`node`, `pairs`, `bias`), fitted to what mean and biases leave.
+
+    A node with several numbers deals its pairs out over them, and their factors are then averaged.
+    """
+    ids = numbered_for_blocks(affinities, nodes, als.getNumUserBlocks())
+    examples = at_both_ends(affinities, ids.selectExpr("node", "(first, pieces, bias) AS side"), "side").selectExpr(
+        "int(side1.first + pmod(xxhash64(p2), side1.pieces)) AS p1",
+        "int(side2.first + pmod(xxhash64(p1), side2.pieces)) AS p2",
+        f"(affinity - {mean!r}D - side1.bias - side2.bias) / {spread!r}D AS rating",
     )
     model = als.fit(both_directions(examples, "user", "item"))
     return (
-        ids.selectExpr("node", "explode(sequence(ids.first, ids.first + ids.pieces - 1)) AS id")
+        ids.selectExpr("node", "explode(sequence(first, first + pieces - 1)) AS id")
         .join(model.userFactors.toDF("id", "as_user"), "id")
         .join(model.itemFactors.toDF("id", "as_item"), "id")
         .groupBy("node")
@@ -77,12 +101,9 @@ class AffinityModel:
             .groupBy("node")
             .agg(F.count("*").alias("pairs"), (F.sum(excess) / (F.count("*") + BIAS_PRIOR_PAIRS)).alias("bias"))
         )
-        unexplained = (excess - F.col("bias1") - F.col("bias2")) / spread
-        residuals = materialize(at_both_ends(affinities, nodes, "bias").select(*PAIR, unexplained.alias("rating")))
-
         blocks = min(shuffle_partitions(affinities.sparkSession), pairs // _PAIRS_PER_BLOCK + 1)
         als = ALS(rank=RANK, maxIter=iterations, regParam=regularisation, seed=0).setNumBlocks(blocks)
-        vectors = nodes.join(_latent_factors(residuals, nodes, als), "node").selectExpr(
+        vectors = nodes.join(_latent_factors(affinities, nodes, mean, spread, als), "node").selectExpr(
             "node AS player_id",
             f"concat(array({mean!r}D + bias, 1D), transform(as_user, x -> x * {spread!r}D)) AS seeks",
             "concat(array(1D, bias), as_item) AS offers",

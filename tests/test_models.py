@@ -17,7 +17,7 @@ from pitchside.analytics.register import FORMATION, ROLES
 from pitchside.files import materialize
 from pitchside.functions.events import SHOT
 from pitchside.models import forecasts, partnerships, signings, styles
-from pitchside.models.affinity import AffinityModel
+from pitchside.models.affinity import AffinityModel, numbered_for_blocks
 from pitchside.plans import models, network
 from pitchside.season import Season
 from pitchside.session import HEAVY_KEY_ROWS
@@ -319,3 +319,14 @@ def test_forecasts_with_nothing_to_learn_from_are_neutral(spark, odd_season):
     season, long_ago = Season(spark, odd_season), forecasts.CUT_OFF - timedelta(days=999)
     assert set(fetched(forecasts.forecast_performances(season.history, long_ago))["predicted_perf"]) == {0.5}
     assert set(fetched(forecasts.forecast_outcomes(season.history, season.matches, long_ago))["p_draw"]) == {1 / 3}
+
+
+def test_the_factors_of_a_league_stay_in_one_block_and_those_of_a_hub_are_spread(strained_spark):
+    rows = [pair for league in range(12) for pair in combinations(range(10 * league, 10 * league + 10), 2)]
+    pairs = frame(strained_spark, [*rows, (500, 501)], "p1 bigint, p2 bigint")
+    nodes = frame(strained_spark, [*[(no, 9) for no in range(120)], (500, 60), (501, 1)], "node bigint, pairs bigint")
+    found = numbered_for_blocks(pairs, nodes, 12).collect()
+    ids = {row.node: range(row["first"], row["first"] + row.pieces) for row in found}
+    assert sorted(no for numbers in ids.values() for no in numbers) == list(range(125))
+    assert all(ids[p1][0] % 12 == ids[p2][0] % 12 for p1, p2 in rows)
+    assert len({no % 12 for no in ids[500]}) == 4
