@@ -25,14 +25,20 @@ BIAS_PRIOR_PAIRS = 25
 VECTOR_LENGTH = RANK + 2
 
 _PAIRS_PER_BLOCK = 50_000
-# Each block may need the factors of every player. From this many on, partners are put together.
+# Each block may need the factors of every player. So there are more than this many only if all of them are full.
 _MANY_BLOCKS = 12
+_PAIRS_PER_FULL_BLOCK = 6_000_000
 
 
 def mean_vector(vector: str, length: int) -> Column:
     return F.array(*[F.avg(F.col(vector)[no]) for no in range(length)]).alias(vector)
 
 
+def block_count(pairs: int) -> int:
+    """Into how many blocks ALS should divide the players of so many pairs."""
+    return max(min(_MANY_BLOCKS, pairs // _PAIRS_PER_BLOCK + 1), pairs // _PAIRS_PER_FULL_BLOCK + 1)
+
+
 def _with_circles(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add to nodes their `circle`: the lowest hash within two steps, which the players of a league mostly share."""
     arcs = both_directions(pairs.select(*PAIR), "node", "other")
@@ -101,7 +107,7 @@ class AffinityModel:
             .groupBy("node")
             .agg(F.count("*").alias("pairs"), (F.sum(excess) / (F.count("*") + BIAS_PRIOR_PAIRS)).alias("bias"))
         )
-        blocks = min(shuffle_partitions(affinities.sparkSession), pairs // _PAIRS_PER_BLOCK + 1)
+        blocks = min(shuffle_partitions(affinities.sparkSession), block_count(pairs))
         als = ALS(rank=RANK, maxIter=iterations, regParam=regularisation, seed=0).setNumBlocks(blocks)
         vectors = nodes.join(_latent_factors(affinities, nodes, mean, spread, als), "node").selectExpr(
             "node AS player_id",

@@ -17,7 +17,7 @@ from pitchside.analytics.register import FORMATION, ROLES
 from pitchside.files import materialize
 from pitchside.functions.events import SHOT
 from pitchside.models import forecasts, partnerships, signings, styles
-from pitchside.models.affinity import AffinityModel, numbered_for_blocks
+from pitchside.models.affinity import AffinityModel, block_count, numbered_for_blocks
 from pitchside.plans import models, network
 from pitchside.season import Season
 from pitchside.session import HEAVY_KEY_ROWS
@@ -330,3 +330,8 @@ def test_the_factors_of_a_league_stay_in_one_block_and_those_of_a_hub_are_spread
     assert sorted(no for numbers in ids.values() for no in numbers) == list(range(125))
     assert all(ids[p1][0] % 12 == ids[p2][0] % 12 for p1, p2 in rows)
     assert len({no % 12 for no in ids[500]}) == 4
+
+
+def test_ten_times_the_pairs_get_more_blocks_only_once_the_blocks_are_full():
+    assert block_count(25_000_000) == block_count(2_500_000)
+    assert all(pairs / block_count(pairs) <= 6_000_000 for pairs in (1, 10**8, 10**10))
