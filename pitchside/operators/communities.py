@@ -5,6 +5,8 @@ communities move in the same way, which merges them, and the two take turns unti
 
 Many nodes move at once, and their moves may spoil each other. So a sweep is kept only if it raises the modularity, and
 after a failed one fewer nodes move. The best single move always succeeds.
+
+There are many sweeps, so they broadcast no table of all nodes: only the nodes that move are looked up in the edges.
 """
 
 from collections.abc import Iterator
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 from pitchside.files import materialize
 from pitchside.operators.components import with_components
 from pitchside.operators.graph import weighted_degrees
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import SaltedFacts, lookup
 from pitchside.operators.pairs import at_both_ends, both_directions
+from pitchside.operators.skew import fits_broadcast
 
 # A gain in modularity below this is rounding noise.
 _LEAST_GAIN = 1e-9
@@ -28,22 +31,48 @@ class _Sweep(NamedTuple):
     """A grouping with each node's best `target`, its modularity up to a constant, and what all moves promise."""
 
     members: DataFrame
+    ties: DataFrame
     quality: float
     promised: float
     n_movers: int
     best_mover: int
 
 
-def _sweep(edges: DataFrame, members: DataFrame, total_weight: float) -> _Sweep:
-    """Price, for members (`node`, `volume`, `label`), every community that a node has a link to."""
+def _shuffled_lookup(facts: DataFrame, dimension: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
+    return SaltedFacts(facts, [key], sizes).join(dimension, strategy="shuffle_hash")
+
+
+def _summed(ties: DataFrame) -> DataFrame:
+    summed = ties.groupBy("node", "label").agg(F.sum("tie").alias("tie"), F.sum("links").alias("links"))
+    return materialize(summed.where("links > 0"))
+
+
+def _ties(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The weight (`tie`) and number of each `node`'s `links` to each `label`. Belonging is a link without weight."""
     arcs = both_directions(edges, "node", "other")
-    ties = lookup(arcs, members.selectExpr("node AS other", "label"), ["other"]).select("node", "label", "weight")
-    staying = members.selectExpr("node", "label", "0D AS weight")
-    options = materialize(ties.union(staying).groupBy("node", "label").agg(F.sum("weight").alias("tie")))
+    linked = _shuffled_lookup(arcs, members.selectExpr("node AS other", "label"), "other")
+    staying = members.selectExpr("node", "label", "0D AS tie", "1 AS links")
+    return _summed(staying.union(linked.selectExpr("node", "label", "weight", "1")))
+
+
+def _ties_after(edges: DataFrame, ties: DataFrame, movers: DataFrame) -> DataFrame:
+    """The ties once each of the movers has left its `label` for its `target`."""
+    movers = movers.selectExpr("node AS other", "label AS home", "target")
+    # Until they are written down, the movers are taken to be as many as all members.
+    movers = movers if fits_broadcast(movers) else materialize(movers)
+    arcs = both_directions(edges, "node", "other")
+    linked = lookup(arcs, movers, ["other"]).select("node", "weight", "home", "target")
+    touched = linked.union(movers.selectExpr("other", "0D", "home", "target"))
+    changes = touched.selectExpr("node", "weight", "stack(2, home, -1, target, 1) AS (label, links)")
+    return _summed(ties.union(changes.selectExpr("node", "label", "links * weight", "links")))
+
+
+def _sweep(ties: DataFrame, members: DataFrame, total_weight: float) -> _Sweep:
+    """Price, for members (`node`, `volume`, `label`), every community that a node has a link to."""
     volumes = members.groupBy("label").agg(F.sum("volume").alias("label_volume"))
     homes = members.withColumnRenamed("label", "home")
     worth = f"tie - volume * (label_volume - IF(label = home, volume, 0)) / {2 * total_weight!r}D AS worth"
-    priced = lookup(lookup(options, volumes, ["label"]), homes, ["node"], sizes=options).selectExpr("*", worth)
+    priced = _shuffled_lookup(_shuffled_lookup(ties, volumes, "label"), homes, "node", ties).selectExpr("*", worth)
     choices = priced.groupBy("node", "volume", "home").agg(
         F.expr("max_by(label, (round(worth, 9), label = home, label)) AS target"),
         F.expr("max(worth) FILTER (WHERE label = home) AS at_home"),
@@ -56,17 +85,18 @@ def _sweep(edges: DataFrame, members: DataFrame, total_weight: float) -> _Sweep:
         "count_if(target != label)",
         "max_by(node, (gain, node))",
     )
-    return _Sweep(choices, *totals.first())
+    return _Sweep(choices, ties, *totals.first())
 
 
 def _settle(edges: DataFrame, members: DataFrame, total_weight: float, steps: Iterator[int]) -> DataFrame | None:
     """The members once none gains by moving; None if they were settled from the start."""
-    start = best = _sweep(edges, members, total_weight)
+    start = best = _sweep(_ties(edges, members), members, total_weight)
     one_in = 1
     while best.promised > _LEAST_GAIN and one_in <= 64 * best.n_movers and (step := next(steps, None)) is not None:
         moves = f"pmod(xxhash64({step}, node), {one_in}) = 0 OR node = {best.best_mover}L"
         moved = best.members.selectExpr("node", "volume", f"IF({moves}, target, label) AS label")
-        tried = _sweep(edges, moved, total_weight)
+        movers = best.members.where(f"({moves}) AND NOT target <=> label")
+        tried = _sweep(_ties_after(edges, best.ties, movers), moved, total_weight)
         if tried.quality > best.quality + _LEAST_GAIN / 1000:
             best, one_in = tried, max(1, one_in // 2)
         else:

@@ -3,12 +3,14 @@
 from collections import defaultdict
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from pitchside.files import materialize
 from pitchside.operators import graph
 from pitchside.operators.communities import refine_communities
 from pitchside.operators.components import among_neighbours, connected_components, within_task
@@ -186,6 +188,18 @@ def test_a_planted_split_is_recovered_over_several_sweeps(spark):
     assert cut_short != found
 
 
+def test_sweeps_broadcast_no_table_of_all_nodes(spark):
+    cliques = [(a, b, 1.0) for nodes in (range(6), range(6, 12)) for a, b in combinations(nodes, 2)]
+    edges = materialize(frame(spark, [*cliques, (5, 6, 0.1)], _EDGES))
+    labels = frame(spark, [(node, int(node >= 5)) for node in range(12)], _LABELS)
+    with patch("pitchside.operators.communities.materialize", wraps=materialize) as written:
+        found = refine_communities(edges, labels)
+    assert [row.component for row in found.orderBy("node").collect()] == [0] * 6 + [6] * 6
+    priced = [call.args[0] for call in written.call_args_list if "gain" in call.args[0].columns]
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in priced if rows.sparkSession is spark]
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_two_groups_merge_although_no_single_node_would_move(spark):
     groups = [range(0, 5), range(5, 10), range(10, 22), range(22, 34)]
     inside = [(a, b, 1.0) for nodes in groups for a, b in combinations(nodes, 2)]
