@@ -66,7 +66,7 @@ def chemistry_history(history: DataFrame) -> DataFrame:
 def advance_chemistry(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The pairs that have new `pair_changes`, continued from their stored `meetings` and `chemistry`."""
     earlier = stored.selectExpr(*PAIR, "meetings AS earlier_meetings", "chemistry AS earlier_chemistry")
-    return changes.join(earlier, list(PAIR), "left").selectExpr(
+    return changes.join(earlier.hint("merge"), list(PAIR), "left").selectExpr(
         *PAIR,
         "n_together + n_against AS new_meetings",
         "coalesce(earlier_meetings, 0) + new_meetings AS meetings",

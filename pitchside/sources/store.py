@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside import files
-from pitchside.operators.joins import restricted
+from pitchside.operators.joins import SaltedFacts, restricted
 from pitchside.operators.skew import estimated_bytes
 from pitchside.session import bucket_bytes
 
@@ -26,6 +26,9 @@ PARTS_PER_COMPACTION = 16
 MAX_BUCKETS = 2**16
 
 _COMMITS_PER_FOLDER = 1_000
+# More keys than this are broadcast only to filter a table that is at least so many times their size.
+_FEW_KEYS_BYTES = 2**18
+_FILTERED_TABLE_RATIO = 32
 _log = logging.getLogger(__name__)
 
 
@@ -56,6 +59,13 @@ def _bucket(table: Table, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(name).cast("bigint") for name in table.found_by]), F.lit(buckets))
 
 
+def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with a wanted row. A bulk of keys meets them in a shuffle instead of a broadcast."""
+    if estimated_bytes(wanted) <= max(_FEW_KEYS_BYTES, estimated_bytes(rows) // _FILTERED_TABLE_RATIO):
+        return restricted(rows, wanted)
+    return SaltedFacts(rows, wanted.columns).join(wanted.distinct(), "left_semi", "merge").select(*rows.columns)
+
+
 class Snapshot:
     """The tables under one folder at one moment."""
 
@@ -88,7 +98,7 @@ class Snapshot:
         """The current rows that agree with a row of `wanted` in all its columns, which upserts must not change.
 
         These must include `found_by`. Of a partitioned part only the buckets of the wanted rows are read, and stored
-        rows are narrowed down before any shuffle.
+        rows are narrowed down before any shuffle, unless a good share of them is wanted.
         """
         parts, folders = self._parts(table), []
         if any(part["buckets"] > 1 for part in parts):
@@ -115,7 +125,7 @@ class Snapshot:
         if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
         rows = self._scan(f"{table.schema}, _write_no bigint", folders)
-        rows = rows if wanted is None else restricted(rows, wanted)
+        rows = rows if wanted is None else _matching(rows, wanted)
         if not table.key or len(folders) == 1:
             return rows.drop("_write_no")
         if table.merges:

@@ -91,6 +91,16 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, new_folder):
     assert store.read(table).count() == 20_000
 
 
+def test_a_bulk_of_wanted_keys_is_not_broadcast(spark, new_folder):
+    store, rows = Store(spark, str(new_folder())), spark.range(100_000).selectExpr("xxhash64(id) AS id", "id AS value")
+    with store.transaction() as tables:
+        tables.add(LATEST, rows)
+        tables.add(LATEST, rows.where("value < 10").selectExpr("id", "-1 AS value"))
+    found = store.read_matching(LATEST, files.materialize(rows.where("value < 60000").select("id")))
+    assert sorted(row.value for row in found.collect()) == [*[-1] * 10, *range(10, 60_000)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     kept = files.materialize(spark.range(3))
     with files.scratch_scope(spark):
