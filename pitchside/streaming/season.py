@@ -16,7 +16,12 @@ from pitchside.streaming.ratings import LIVE_CHEMISTRY, MATCH_RATINGS, Chemistry
 
 OPENING_RATINGS = Table("opening_ratings", RATINGS.schema, found_by=RATINGS.found_by)
 
-_BACKFILLED_EVENTS = Table("backfilled_events", "event_id bigint", found_by=("event_id",))
+# A row stands for 64 neighbouring ids, and has a bit set for each one that the backfill had.
+BACKFILLED_EVENTS = Table("backfilled_event_ranges", "id_range bigint, known bigint", found_by=("id_range",))
+
+_ID_RANGE, _ID_BIT = "shiftright(event_id, 6) AS id_range", "shiftleft(1L, int(event_id & 63))"
+# Older stores list the same ids one by one.
+_BACKFILLED_EVENT_LIST = Table("backfilled_events", "event_id bigint", found_by=("event_id",))
 _BACKFILLED_MATCHES = Table("backfilled_matches", "match_id bigint", found_by=("match_id",))
 
 
@@ -24,6 +29,10 @@ def _live_summary(store: Store) -> DataFrame:
     return backfill.player_summary(store.read(RATED_PROFILES), store.read(MATCH_RATINGS), store.read(LIVE_CHEMISTRY))
 
 
+def _in_ranges(events: DataFrame) -> DataFrame:
+    return events.groupBy(F.expr(_ID_RANGE)).agg(F.expr(f"bit_or({_ID_BIT}) AS known"))
+
+
 class LiveSeason(PlayerProfiles, Chemistry):
     """Keeps match metrics, running ratios, match ratings, profiles and chemistry current, all at one feed position."""
 
@@ -61,18 +70,22 @@ class AfterBackfill(PlayerProfiles, Chemistry):
                 tables.replace(RATINGS, tables.read(RATED_PROFILES), also_into=OPENING_RATINGS)
                 tables.clear(LIVE_CHEMISTRY)
                 add_chemistry(tables, tables.read(PAIR_CHEMISTRY))
-                tables.add(_BACKFILLED_EVENTS, season.events.select("event_id").distinct())
+                tables.add(BACKFILLED_EVENTS, _in_ranges(season.events))
                 tables.add(_BACKFILLED_MATCHES, season.headers.select("match_id").distinct())
                 tables.progress[backfill.CARRIED_ON_LIVE] = True
+        elif not self.store.has(BACKFILLED_EVENTS):
+            with self.store.transaction() as tables:
+                tables.add(BACKFILLED_EVENTS, _in_ranges(tables.read(_BACKFILLED_EVENT_LIST)))
         super().prepare()
 
     def apply(self, batch: DataFrame, tables: Transaction) -> None:
-        def unknown(rows: DataFrame, known: Table) -> DataFrame:
+        def joined(rows: DataFrame, known: Table, how: str) -> DataFrame:
             ids = list(known.found_by)
-            return lookup(rows, tables.read_matching(known, rows.select(ids)), ids, "left_anti")
+            return lookup(rows, tables.read_matching(known, rows.select(ids)), ids, how)
 
-        events = unknown(batch.where("header_no IS NULL"), _BACKFILLED_EVENTS)
-        headers = unknown(batch.where("header_no IS NOT NULL"), _BACKFILLED_MATCHES)
+        ranged = joined(batch.where("header_no IS NULL").selectExpr("*", _ID_RANGE), BACKFILLED_EVENTS, "left")
+        events = ranged.where(f"coalesce(known & {_ID_BIT}, 0) = 0").select(*batch.columns)
+        headers = joined(batch.where("header_no IS NOT NULL"), _BACKFILLED_MATCHES, "left_anti")
         super().apply(materialize(events.unionByName(headers)), tables)
 
     def result(self) -> DataFrame:

@@ -18,10 +18,12 @@ from pitchside.functions.events import FOUL, PASS
 from pitchside.jobs.backfill import RATING_HISTORY, rebuild_season
 from pitchside.season import Season
 from pitchside.session import BUCKET_BYTES
+from pitchside.sources.store import Table
 from pitchside.sources.tables import table_path
 from pitchside.streaming import JOBS, matches, metrics, players, ratings
 from pitchside.streaming.inputs import LiveInput
 from pitchside.streaming.job import BEHIND_HORIZON
+from pitchside.streaming.season import BACKFILLED_EVENTS
 from tests.comparing import assert_same_rows, assert_shared_columns_agree, by_definition
 from tests.seasons import KICKOFF, SCHEMAS, event, header, numbered, team, write_season
 
@@ -340,3 +342,23 @@ def test_a_stop_lets_the_batch_under_way_finish(spark, new_folder):
         finally:
             stop.set()
     assert job.result().select("event_id", "alert").collect() == [(3, "third_foul")]
+
+
+@pytest.mark.parametrize("lists_each_id", [False, True])
+def test_backfilled_ids_are_kept_in_ranges_that_hide_no_neighbour(spark, new_folder, lists_each_id):
+    stored, fed = [*range(-128, 128, 3), 2**63 - 1], [*range(-200, 200), 2**63 - 2, 2**63 - 1]
+    feed = [{"line_text": json.dumps({"id": no, "matchId": 2, "playerId": 1, "eventId": FOUL})} for no in fed]
+    season = write_season(
+        new_folder(),
+        players=numbered([{"player_id": 1}], "row_no"),
+        match_events=numbered([event(1, FOUL) | {"event_id": no} for no in stored], "seq"),
+        feed_lines=numbered(feed, "line_no"),
+    )
+    job = JOBS["from-backfill"](LiveInput(spark, season), str(new_folder()))
+    if lists_each_id:
+        job.prepare()
+        with job.store.transaction() as tables:
+            del tables.state["tables"][BACKFILLED_EVENTS.name]
+            tables.add(Table("backfilled_events", "event_id bigint"), Season(spark, season).events)
+    assert [row.fouls for row in job.complete().collect()] == [len(fed)]
+    assert job.store.read(BACKFILLED_EVENTS).count() == 5
