@@ -10,7 +10,7 @@ from pitchside.files import materialize
 from pitchside.functions import utc
 from pitchside.functions.metrics import START_CHEMISTRY, START_RATING, exact
 from pitchside.operators.graph import toward_hubs
-from pitchside.operators.joins import lookup
+from pitchside.operators.joins import SaltedFacts, lookup
 from pitchside.operators.scan import Latest, OrderedGroups, Total, as_of, previous
 
 # Up to this length, listing a line-up's own pairs is cheaper than following its players' meetings.
@@ -74,7 +74,8 @@ def _meetings_in_short_lineups(lineups: DataFrame, chemistry: DataFrame) -> Data
     pairs = lineups.selectExpr("*", "posexplode(members) AS (position, p1)").selectExpr(
         "request_id", "p1", "explode(slice(members, position + 2, size(members))) AS p2"
     )
-    return lookup(pairs, chemistry, PAIR).select("request_id", "chemistry")
+    # Spark takes the pairs to be as few as the line-ups, and might otherwise give every task all of them.
+    return SaltedFacts(pairs, PAIR).join(chemistry, strategy="merge").select("request_id", "chemistry")
 
 
 def _meetings_in_long_lineups(lineups: DataFrame, chemistry: DataFrame) -> DataFrame:
@@ -90,17 +91,18 @@ def lineup_strength(
 ) -> DataFrame:
     """The mean current rating of each line-up's registered players, and the mean chemistry of their pairs."""
     lineups = requests.selectExpr("request_id", f"{_MEMBERS} AS members")
-    chemistry = chemistry.select(*PAIR, "chemistry")
+    # Written down, so that no task holds the sorts and sums behind these tables as well as those of the joins.
+    ratings = materialize(ratings.select("player_id", "rating"))
+    chemistry = materialize(chemistry.select(*PAIR, "chemistry"))
     long_lineups = lineups.where(F.size("members") > short_lineup)
     if long_lineups.isEmpty():
         meetings = _meetings_in_short_lineups(lineups, chemistry)
     else:
-        chemistry = materialize(chemistry)
         meetings = _meetings_in_short_lineups(lineups.where(F.size("members") <= short_lineup), chemistry).union(
             _meetings_in_long_lineups(long_lineups, chemistry)
         )
     members = lineups.selectExpr("request_id", "explode_outer(members) AS player_id")
-    rated = lookup(members, ratings.select("player_id", "rating"), ["player_id"], "left").drop("player_id")
+    rated = lookup(members, ratings, ["player_id"], "left").drop("player_id")
     return (
         rated.unionByName(meetings, allowMissingColumns=True)
         .groupBy("request_id")

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.joins import lookup
+from pitchside.operators.skew import estimated_bytes
+from pitchside.session import shuffle_partitions
 
 TILE_MEMBERS = 128
 
+# Members are a small fraction of the pairs that they turn into.
+_MEMBER_BYTES_PER_TASK = 2**18
+
 
 def pairs_within(
     members: DataFrame, group: str, member: str, *carried: str, tile_members: int = TILE_MEMBERS
@@ -46,8 +51,12 @@ def pairs_within_record(
         listed.selectExpr("*", f"explode(sequence(1, size(members), {tile_members})) AS from1")
         .selectExpr("*", f"explode(sequence(from1, size(members), {tile_members})) AS from2")
         .selectExpr("*", *[f"slice(members, from{side}, {tile_members}) AS tile{side}" for side in (1, 2)])
-        .repartition(group, "from1", "from2")
     )
+    spark, keys = members.sparkSession, (group, "from1", "from2")
+    tasks = min(shuffle_partitions(spark), estimated_bytes(members) // _MEMBER_BYTES_PER_TASK)
+    # Left to itself, Spark sizes these tasks by the tiles that they read, and makes hardly more than one for each core.
+    is_large = tasks > spark.sparkContext.defaultParallelism
+    tiles = tiles.repartition(tasks, *keys) if is_large else tiles.repartition(*keys)
     first, second = [[f"p{side}", *[f"{name}{side}" for name in carried]] for side in (1, 2)]
     halves = tiles.selectExpr(group, "tile2", f"inline(tile1) AS ({', '.join(first)})")
     return halves.selectExpr(group, *first, f"inline(tile2) AS ({', '.join(second)})").where("p1 < p2")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from pitchside.operators.joins import lookup
+from pitchside.operators.pairs import pairs_within_record
 from pitchside.plans import QUERIES
 from pitchside.season import Season
 
@@ -80,3 +81,15 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark, sample_season
     assert "BroadcastHashJoin" in _plan(lookup(season.events, season.players, ["player_id"]))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     assert "Broadcast" not in _plan(lookup(season.events, season.players, ["player_id"]))
+
+
+def test_lineups_are_joined_in_tasks_that_do_not_also_rate_players(spark, worked_season):
+    plan = _plan(QUERIES["lineup_strength"](spark, worked_season))
+    assert "SortMergeJoin" in plan and "Window" not in plan
+
+
+def test_more_members_are_paired_in_more_tasks(spark):
+    session, tasks = spark.newSession(), 4 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    members = session.range(10**9).selectExpr("id DIV 22 AS match_id", "id AS player_id")
+    assert f", {tasks}), REPARTITION_BY_NUM" in _plan(pairs_within_record(members, "match_id", "player_id"))
