@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.files import scratch_path, scratch_scope
+from pitchside.files import release_shuffles, scratch_path, scratch_scope
 from pitchside.llm.documents import read_corpus_table
 from pitchside.llm.lines import drop_repeated_lines
 from pitchside.llm.mixing import mix
@@ -56,15 +56,22 @@ STAGES = [
 ]
 
 
+def _after_stages(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """The result of the first stages. What the last of them reads lies in its own scope, and goes when it is done."""
+    if not n_stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    name, stage = STAGES[n_stages - 1]
+    path = scratch_path(spark, name)
+    with scratch_scope(spark):
+        stage(spark, _after_stages(spark, sf_dir, n_stages - 1), sf_dir).write.parquet(path)
+    result = spark.read.parquet(path)
+    release_shuffles(result)
+    return result
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = scratch_path(spark, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(result)
-        docs = spark.read.parquet(result)
-    return docs
+    """Apply the stages to the folder's `documents`. Each result is kept in the shared folder until the next one is."""
+    return _after_stages(spark, sf_dir, len(STAGES))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

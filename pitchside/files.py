@@ -10,6 +10,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.operators.skew import estimated_bytes
+
+_BYTES_WORTH_RELEASING = 32 * 2**20
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -128,3 +132,12 @@ def materialize(rows: DataFrame, *partition_by: str, reader: SparkSession | None
     path = scratch_path(spark, "rows")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(source: DataFrame) -> None:
+    """Have Spark remove the shuffle files that nothing needs any more, unless the `source` of the work is small.
+
+    Spark does so when the session's JVM collects its garbage, which an idle one may put off for half an hour.
+    """
+    if estimated_bytes(source) >= _BYTES_WORTH_RELEASING:
+        source.sparkSession._jvm.System.gc()

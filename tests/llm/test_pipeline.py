@@ -1,11 +1,12 @@
 """Each stage of the pipeline acts on what the one before it kept."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
-from pitchside.files import materialize
+from pitchside.files import materialize, scratch_path, scratch_scope
 from tests.llm.corpus import ODD_TEXTS, documents, ids_in, library_ids, prose, with_clashing_columns
 
 
@@ -63,6 +64,17 @@ def test_odd_rows_pass_through_all_stages(spark, new_folder):
     assert {piece["copy"] for piece in pieces} <= {0, 1}
 
 
+@pytest.mark.side_by_side
+def test_only_the_result_of_the_last_stage_stays_on_disk(spark, new_folder):
+    folder = new_folder()
+    documents(spark, [(no, prose(no, 80)) for no in range(3)]).write.parquet(f"{folder}/documents.parquet")
+    with scratch_scope(spark):
+        pieces = corpus_pipeline.run(spark, str(folder))
+        stored = Path(scratch_path(spark, "unused")).parent.rglob("*.parquet")
+        assert {path.as_uri() for path in stored} == set(pieces.inputFiles())
+        assert {piece.doc_id for piece in pieces.collect()} == {0, 1, 2}
+
+
 def test_the_command_line_with_no_documents(spark, new_folder):
     folder = new_folder()
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
