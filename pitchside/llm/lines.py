@@ -6,22 +6,24 @@ the fingerprint of a short line too far. Candidates are linked if their edit sim
 greater length) reaches `min_similarity`. Of each connected group, the first occurrence stays.
 
 The search runs on hashes. Only the few lines that have a candidate are fetched as text, and the documents themselves
-are shuffled once, to meet the numbers of the lines that they keep.
+are shuffled once, to meet the numbers of the lines that they keep. Candidates are compared inside the join that pairs
+them, so the disk holds lines and links, but never all candidate pairs.
 """
 
 from itertools import combinations, count, product
 from math import log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.files import materialize
+from pitchside.files import materialize, release_shuffles, scratch_path, scratch_scope
+from pitchside.functions.parsing import using
 from pitchside.llm.bloom import BlockedBloomFilter
 from pitchside.llm.buckets import close_fingerprints
 from pitchside.llm.documents import TERM, document_key, explode_keyed, terms, whole_row
-from pitchside.operators.components import among_neighbours, connected_components, with_components
+from pitchside.operators.components import among_neighbours, connected_components
 from pitchside.operators.joins import lookup, restricted
-from pitchside.operators.pairs import at_both_ends, both_directions
+from pitchside.operators.pairs import at_both_ends
 
 # The sign bit stays clear, so that seven counters of nine bits can be summed side by side in one number.
 FINGERPRINT_BITS = 63
@@ -33,6 +35,14 @@ _FRAME_PARTS = 3
 # Shorter bands are shared by many lines that have only a passage or the most frequent terms in common.
 _BAND_TERMS = 6
 _BANDS = 10
+# Each mask shuffles all fingerprints, so this bounds the disk that their search takes at one time.
+_MASKS_AT_ONCE = 10
+# Up to this many lines with one signature, comparing them all is cheaper than a further round of leaders.
+_FEW_LINES = 16
+_TILE_LINES = 256
+_PIECE_CHARS = 24
+_ANCHOR_CHARS = 10
+_MAX_PIECES = 64
 
 
 def _lines(keyed_texts: DataFrame) -> DataFrame:
@@ -64,15 +74,15 @@ def _frames() -> str:
     """SQL for a line's frames: the hashes of what lies before and after each third of its terms.
 
     The thirds are also measured as if the line were one term shorter. So a line of two terms or more always shares a
-    frame with a copy in which one term was replaced or added.
+    frame with a copy in which one term was replaced or added. The fingerprint stands in for frames that a line lacks.
     """
     frames = []
     for length, part in product(("size(hashes)", "(size(hashes) - 1)"), range(_FRAME_PARTS)):
         before = f"int({part} * {length} div {_FRAME_PARTS})"
         after = f"int({length} - {part + 1} * {length} div {_FRAME_PARTS})"
         ends = f"slice(hashes, 1, {before}), {part}, slice(hashes, size(hashes) + 1 - {after}, {after})"
-        frames.append(f"if({length} > 1, xxhash64({ends}), NULL)")
-    return f"array_compact(array({', '.join(frames)}))"
+        frames.append(f"if({length} > 1, xxhash64({ends}), fingerprint)")
+    return f"array({', '.join(frames)})"
 
 
 def _bands() -> str:
@@ -80,9 +90,9 @@ def _bands() -> str:
 
     Each run is a random choice of terms, so lines with edits in many places are still likely to share one.
     """
-    runs = f"transform(votes, (vote, at) -> xxhash64(slice(ring, at + 1, {_BAND_TERMS})))"
-    # Were the ring named only once, the optimizer would move it into the lambda and build it anew for every run.
-    return f"slice(sort_array({runs}), 1, least({_BANDS}, size(ring)))"
+    # Inside a lambda, a slice would copy the whole ring for every run.
+    run = ", ".join(f"get(ring, at + {step})" for step in range(_BAND_TERMS))
+    return f"slice(sort_array(transform(votes, (vote, at) -> xxhash64({run}))), 1, {_BANDS})"
 
 
 def pigeonhole_masks(max_bits: int, n_fingerprints: int) -> list[int]:
@@ -112,12 +122,17 @@ def _first_occurrences(keyed_texts: DataFrame) -> DataFrame:
 
 def _close_pairs(firsts: DataFrame, max_bits: int) -> DataFrame:
     """The pairs `p1 <= p2` of signatures whose lines are candidates: close fingerprints, and any that lines share."""
+    shared = firsts.selectExpr("explode(signatures) AS signature").groupBy("signature").count().where("count > 1")
+    pairs = materialize(shared.selectExpr("signature AS p1", "signature AS p2"))
     distinct = materialize(firsts.selectExpr("signatures[0] AS fingerprint").distinct())
     masks = pigeonhole_masks(max_bits, distinct.count())
-    keys = ", ".join(f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(masks))
-    close = close_fingerprints(distinct.selectExpr("fingerprint", f"explode(array({keys})) AS bucket"), max_bits)
-    shared = firsts.selectExpr("explode(signatures) AS signature").groupBy("signature").count().where("count > 1")
-    return close.unionByName(shared.selectExpr("signature AS p1", "signature AS p2"))
+    keys = [f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(masks)]
+    for start in range(0, len(keys), _MASKS_AT_ONCE):
+        release_shuffles(firsts)
+        buckets = f"explode(array({', '.join(keys[start : start + _MASKS_AT_ONCE])})) AS bucket"
+        pairs = pairs.union(materialize(close_fingerprints(distinct.selectExpr("fingerprint", buckets), max_bits)))
+    release_shuffles(firsts)
+    return pairs.distinct()
 
 
 def _members(firsts: DataFrame, close: DataFrame) -> DataFrame:
@@ -127,82 +142,205 @@ def _members(firsts: DataFrame, close: DataFrame) -> DataFrame:
 
 
 def _candidate_lines(keyed_texts: DataFrame, members: DataFrame) -> DataFrame:
-    """The `node`, `place` and `terms` of each line among the members."""
-    wanted = materialize(members.select("node", "place").distinct().select("*", "place.*"))
+    """Each line among the members: its `node`, `place`, normalised `text`, and the `signatures` that it has there."""
+    wanted = members.groupBy("node", "place").agg(F.collect_list("signature").alias("signatures"))
+    wanted = materialize(wanted.select("*", "place.*"))
     lines = _lines(BlockedBloomFilter.of(wanted, "document").possible_hits(keyed_texts))
-    found = lines.join(wanted.hint("shuffle_hash"), ["document", "line_no"]).dropDuplicates(["node"])
-    return found.select("node", "place", terms("line").alias("terms"))
+    lines = lines.select(F.struct("document", "line_no").alias("place"), "line")
+    lines = BlockedBloomFilter.of(wanted, "place").possible_hits(lines)
+    found = lines.dropDuplicates(["place"]).join(wanted.hint("shuffle_hash"), "place")
+    return found.select("node", "place", F.array_join(terms("line"), " ").alias("text"), "signatures")
+
+
+def _allowance(longer: Column, min_similarity: float) -> Column:
+    return ((1 - min_similarity) * longer + 1e-9).cast("int")
+
+
+def _both(one: Column, other: Column) -> Column:
+    return F.struct(one.alias("one"), other.alias("other"))
+
+
+def _reversed_rests(pair: Column) -> Column:
+    """Both lists of terms backwards, without the terms that both start with."""
+    one, other = pair["one"], pair["other"]
+    differs = F.array_position(F.array_append(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False), False)
+    return using(differs.cast("int"), lambda at: _both(*[F.reverse(F.slice(x, at, F.size(x))) for x in (one, other)]))
+
+
+def _piecewise_distance(one: Column, other: Column) -> Column:
+    """An upper bound on the edit distance: its sum over pieces that start with the same characters in both texts."""
+
+    def cut(at1: Column, at2: Column, cost: Column) -> Column:
+        return F.struct(at1.alias("at1"), at2.alias("at2"), cost.alias("cost"))
+
+    def distance(pieces: Column) -> Column:
+        a, b = pieces["one"], pieces["other"]
+        longer = F.greatest(F.length(a), F.length(b))
+        return F.when(a == b, 0).when(longer > 4 * _PIECE_CHARS, longer).otherwise(F.levenshtein(a, b))
+
+    def cost_up_to(last: Column, at1: Column, at2: Column) -> Column:
+        pieces = _both(one.substr(last["at1"], at1 - last["at1"]), other.substr(last["at2"], at2 - last["at2"]))
+        return last["cost"] + using(pieces, distance)
 
+    def advance(last: Column, at1: Column) -> Column:
+        found = F.position(one.substr(at1, F.lit(_ANCHOR_CHARS)), other, last["at2"])
+        return using(found, lambda at2: F.when(at2 == 0, last).otherwise(cut(at1, at2, cost_up_to(last, at1, at2))))
 
-def _verify(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Add to pairs of nodes whether their lines are `similar` in edit distance.
+    def finish(last: Column) -> Column:
+        return cost_up_to(last, F.length(one) + 1, F.length(other) + 1)
 
-    The distance takes quadratic time, so the terms that both lines start or end with are cut off first, and a pair
-    passes at once if the allowance covers rewriting the terms that differ, or all but a shared middle. None of this
-    changes the outcome.
+    step = F.greatest(F.lit(_PIECE_CHARS), (F.length(one) / _MAX_PIECES).cast("int"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(one) - _ANCHOR_CHARS), step)
+    return F.aggregate(starts, cut(F.lit(1), F.lit(1), F.lit(0)), advance, finish)
+
+
+def are_similar(text1: Column, text2: Column, min_similarity: float, plainly: bool = False) -> Column:
+    """Whether two normalised lines reach the edit similarity; with `plainly`, whether the shortcuts alone show it.
+
+    The distance takes quadratic time. So a pair fails at once if its lengths are too far apart, the terms that both
+    lines start or end with are cut off, and a pair passes at once if the allowance covers rewriting the terms that
+    differ, or editing the lines piece by piece. None of this changes the outcome.
     """
-    longer = "greatest(length(array_join(terms1, ' ')), length(array_join(terms2, ' ')))"
-    allowed = f"int({1 - min_similarity}D * {longer} + 1e-9)"
-    rows = at_both_ends(pairs, lines, "terms").selectExpr("*", f"{allowed} AS allowed")
-    first_difference = "array_position(array_append(zip_with(terms1, terms2, (a, b) -> a <=> b), false), false)"
-    for _ in ("start", "end"):
-        rests = {name: F.reverse(F.slice(name, "differs", F.size(name))) for name in ("terms1", "terms2")}
-        rows = rows.withColumn("differs", F.expr(f"int({first_difference})")).withColumns(rests)
-    rows = rows.selectExpr("*", *[f"array_join(array_append(terms{end}, ''), ' ') AS rest{end}" for end in (1, 2)])
-    rewrites = "zip_with(terms1, terms2, (a, b) -> if(a <=> b, 0, 1 + greatest(length(a), length(b))))"
-    at_most = f"least(aggregate({rewrites}, 0, (sum, cost) -> sum + cost), greatest(length(rest1), length(rest2)))"
-    rows = rows.selectExpr("*", "substring(rest1, 1 + int(allowed / 6), length(rest1) - int(allowed / 3)) AS middle")
-    same_middle = "length(rest1) + length(rest2) - 2 * length(middle) <= allowed AND contains(rest2, middle)"
-    similar = f"{at_most} <= allowed OR ({same_middle}) OR levenshtein(rest1, rest2, allowed) >= 0"
-    return rows.selectExpr("p1", "p2", f"{similar} AS similar")
-
-
-def _pairs_with_leaders(close: DataFrame, members: DataFrame) -> DataFrame:
-    """Each line paired with the leader of its commonest signature, and each leader with that of one close signature."""
+
+    def within(allowed: Column, rests: Column) -> Column:
+        def rewrite(a: Column, b: Column) -> Column:
+            return F.when(a.eqNullSafe(b), 0).otherwise(1 + F.greatest(F.length(a), F.length(b)))
+
+        def by_characters(texts: Column) -> Column:
+            one, other = texts["one"], texts["other"]
+            by_pieces = _piecewise_distance(one, other) <= allowed
+            return by_pieces if plainly else by_pieces | (F.call_function("levenshtein", one, other, allowed) >= 0)
+
+        sides = rests["one"], rests["other"]
+        by_terms = F.aggregate(F.zip_with(*sides, rewrite), F.lit(0), lambda total, cost: total + cost) <= allowed
+        return by_terms | using(_both(*[F.array_join(F.array_append(x, ""), " ") for x in sides]), by_characters)
+
+    def compare(allowed: Column) -> Column:
+        rests = using(using(_both(F.split(text1, " "), F.split(text2, " ")), _reversed_rests), _reversed_rests)
+        return (F.abs(F.length(text1) - F.length(text2)) <= allowed) & using(rests, lambda pair: within(allowed, pair))
+
+    return using(_allowance(F.greatest(F.length(text1), F.length(text2)), min_similarity), compare)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float, plainly: bool = False) -> DataFrame:
+    """Those pairs of nodes whose lines `are_similar`."""
+    similar = are_similar(F.col("text1"), F.col("text2"), min_similarity, plainly)
+    return at_both_ends(pairs, lines, "text").where(similar)
+
+
+def _pairs_with_leaders(members: DataFrame) -> DataFrame:
+    """Each line paired with the leader of its commonest signature."""
     leaders = materialize(members.groupBy("signature").agg(F.expr("(count(*) AS n, min(node) AS leader) AS head")))
     # The signature with the most lines is likely to be in the middle of its group.
     led = lookup(members, leaders, ["signature"]).where("head.leader != node")
-    spokes = led.groupBy("node").agg(F.max("head")["leader"])
-    ends = at_both_ends(both_directions(close.where("p1 != p2"), "p1", "p2"), leaders.toDF("node", "head"), "head")
-    bridges = ends.groupBy("head1.leader").agg(F.max("head2")["leader"])
-    return _unordered(spokes.union(bridges))
+    return led.groupBy("node").agg(F.max("head")["leader"]).toDF("p1", "p2")
 
 
-def _pairs_across_groups(close: DataFrame, members: DataFrame) -> DataFrame:
-    """The candidate pairs whose lines are in different components. Pairs within a component are never formed."""
-    classes = materialize(members.selectExpr("signature AS node", "component").distinct())
-    apart = "if(p1 = p2, component1 < component2, component1 != component2)"
-    pairs = at_both_ends(close, classes, "component").where(apart)
-    for end in (1, 2):
-        lines = members.selectExpr(f"signature AS p{end}", f"component AS component{end}", f"node AS node{end}")
-        pairs = pairs.join(lines, [f"p{end}", f"component{end}"])
-    return _unordered(pairs.select("node1", "node2"))
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """The `node`, `place` and `component` of each line, once the links, which are pairs of components, are followed."""
+    links = materialize(links.toDF("p1", "p2").distinct())
+    if links.isEmpty():
+        return placed
+    merged = connected_components(links, among_neighbours).selectExpr("node AS component", "component AS merged")
+    placed = lookup(placed, merged, ["component"], "left")
+    return materialize(placed.selectExpr("node", "place", "coalesce(merged, component) AS component"))
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    return pairs.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS p1", "greatest(a, b) AS p2").distinct()
+def _ranked(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each member's `signature` and `node`, with the `rank` that orders the components by their size."""
+    ranks = lookup(placed, placed.groupBy("component").count(), ["component"])
+    ranks = ranks.selectExpr("node", "(count, component) AS rank")
+    return materialize(lookup(members.select("signature", "node"), ranks, ["node"]))
+
+
+def _visits(close: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each line with every `signature`, its own or a close one, that a line of a higher rank has.
+
+    Of the `n_hosts` lines with that signature, `head` has the highest rank. A large group need not visit itself.
+    """
+    summary = F.expr("(min(rank) AS low, max((rank, node)) AS head, count(*) AS n_hosts) AS summary")
+    ends = at_both_ends(close, materialize(ranked.groupBy("signature").agg(summary).toDF("node", "summary")), "summary")
+    ways = [f"(p{a} AS own, p{b} AS signature, summary{a}.low AS low, summary{b} AS host)" for a, b in ("12", "21")]
+    routes = ends.selectExpr(f"inline(if(p1 = p2, array({ways[0]}), array({', '.join(ways)})))")
+    routes = routes.where("low < host.head.rank").select("own", "signature", "host.head", "host.n_hosts")
+    visits = ranked.withColumnRenamed("signature", "own").join(routes, "own").where("rank < head.rank")
+    return materialize(visits.drop("own"))
+
+
+def _pairs_with_heads(visits: DataFrame) -> DataFrame:
+    """One line of each component that visits a crowded signature, paired with the head of that signature."""
+    crowded = visits.where(f"n_hosts > {_FEW_LINES}").groupBy("signature", "rank", "head")
+    pairs = crowded.agg(F.max("node").alias("p1"))
+    return pairs.selectExpr("p1", "head.node AS p2", "rank.component AS a", "head.rank.component AS b").distinct()
+
+
+def _remaining_links(visits: DataFrame, ranked: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The components of all similar candidates that are not yet in the same one.
+
+    A text travels once for each signature and tile, not once for each pair. Lines that share several signatures are
+    compared under the lowest.
+    """
+    tiles = [F.ceil(n / _TILE_LINES).alias(f"tiles{side}") for side, n in ((1, F.count("*")), (2, F.max("n_hosts")))]
+    grids = materialize(visits.groupBy("signature").agg(*tiles))
+
+    def in_grid(entries: DataFrame, side: int, other: int) -> DataFrame:
+        entries = lookup(entries.select("signature", "node", "rank"), grids, ["signature"])
+        return entries.join(lines, "node").selectExpr(
+            "signature",
+            *[f"{name} AS {name}{side}" for name in ("rank", "signatures", "text")],
+            f"length(text) AS length{side}",
+            f"pmod(node, tiles{side}) AS tile{side}",
+            f"explode(sequence(0L, tiles{other} - 1)) AS tile{other}",
+        )
+
+    is_due = (
+        (F.abs(F.col("length1") - F.col("length2")) <= _allowance(F.greatest("length1", "length2"), min_similarity))
+        & F.expr("rank1 < rank2")
+        & F.expr("signature = coalesce(array_min(array_intersect(signatures1, signatures2)), signature)")
+    )
+    is_link = F.when(is_due, are_similar(F.col("text1"), F.col("text2"), min_similarity))
+    pairs = in_grid(visits, 1, 2).join(in_grid(ranked, 2, 1).hint("merge"), ["signature", "tile1", "tile2"])
+    return pairs.where(is_link).select("rank1.component", "rank2.component")
 
 
 def _near_copies(close: DataFrame, members: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The `place` of every distinct line that is connected to an earlier one.
 
-    Lines are first compared with leaders, which settles a large group of variants at one comparison a line. Then every
-    candidate pair that could still join two groups is verified, so the groups are those of all links.
+    Lines are first compared with leaders, and the groups that result with the largest group around them. That settles
+    a large group of variants at a few comparisons a line. Then every candidate pair that could still join two groups
+    is verified, so the groups are those of all links.
     """
-    tried = materialize(_verify(materialize(_pairs_with_leaders(close, members)), lines, min_similarity))
-    placed = materialize(with_components(lines.drop("terms"), tried.where("similar"), among_neighbours))
-    grouped = materialize(lookup(members.drop("place"), placed.select("node", "component"), ["node"]))
-    untried = materialize(_pairs_across_groups(close, grouped).join(tried, ["p1", "p2"], "left_anti"))
-    if not untried.isEmpty():
-        further = materialize(_verify(untried, lines, min_similarity)).where("similar")
-        between = materialize(_unordered(at_both_ends(further, placed, "component").select("component1", "component2")))
-        merged = connected_components(between, among_neighbours).selectExpr("node AS component", "component AS merged")
-        placed = lookup(placed, merged, ["component"], "left")
-        placed = materialize(placed.selectExpr("place", "coalesce(merged, component) AS component"))
+    links = _verified(materialize(_pairs_with_leaders(members)), lines, min_similarity, plainly=True)
+    placed = _merged(lines.selectExpr("node", "place", "node AS component"), links.select("p1", "p2"))
+    ranked = _ranked(members, placed)
+    visits = _visits(close, ranked)
+    with_heads = materialize(_pairs_with_heads(visits))
+    if not with_heads.isEmpty():
+        release_shuffles(lines)
+        placed = _merged(placed, _verified(with_heads, lines, min_similarity).select("a", "b"))
+        ranked = _ranked(members, placed)
+        visits = _visits(close, ranked)
+    if not visits.isEmpty():
+        release_shuffles(lines)
+        placed = _merged(placed, _remaining_links(visits, ranked, lines, min_similarity))
     earliest = placed.groupBy("component").agg(F.min("place").alias("earliest"))
     return lookup(placed, earliest, ["component"]).where("place != earliest").select("place")
 
 
+def _kept_lines(keyed_texts: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+    """For each `document` in which a line first occurs, the numbers of the lines with terms that are `kept`."""
+    firsts = materialize(_first_occurrences(keyed_texts))
+    release_shuffles(firsts)
+    close = materialize(_close_pairs(firsts, max_bits))
+    members = materialize(_members(firsts, close))
+    lines = materialize(_candidate_lines(keyed_texts, members))
+    release_shuffles(firsts)
+    near_copies = _near_copies(close, members, lines, min_similarity)
+    votes = firsts.selectExpr("place.*", "true AS stays").union(near_copies.selectExpr("place.*", "false"))
+    staying = "array_except(collect_list(if(stays, line_no, NULL)), collect_list(if(stays, NULL, line_no)))"
+    return votes.groupBy("document").agg(F.expr(f"{staying} AS kept"))
+
+
 def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """For each row of docs: the `row` as it came, its `text` without repeated lines, `n_lines` and `n_removed`.
 
@@ -215,16 +353,12 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
     lines; a document that loses every line stays as an empty text. Repeated rows are one document, and each gets its
     result. Other columns pass through inside `row`, and an empty table gives an empty result.
     """
-    keyed_texts = docs.select(document_key(), "text")
-    firsts = materialize(_first_occurrences(keyed_texts))
-    close = materialize(_close_pairs(firsts, max_bits))
-    members = materialize(_members(firsts, close))
-    near_copies = _near_copies(close, members, materialize(_candidate_lines(keyed_texts, members)), min_similarity)
-
-    votes = firsts.selectExpr("place.*", "true AS stays").union(near_copies.selectExpr("place.*", "false"))
-    staying = "array_except(collect_list(if(stays, line_no, NULL)), collect_list(if(stays, NULL, line_no)))"
-    kept = votes.groupBy("document").agg(F.expr(f"{staying} AS kept"))
-    rows = docs.select(document_key(), whole_row()).join(kept, "document", "left")
+    spark = docs.sparkSession
+    path = scratch_path(spark, "kept")
+    with scratch_scope(spark):
+        _kept_lines(docs.select(document_key(), "text"), max_bits, min_similarity).write.parquet(path)
+    release_shuffles(docs)
+    rows = docs.select(document_key(), whole_row()).join(spark.read.parquet(path), "document", "left")
     rows = rows.select("row", "kept", F.split("row.text", "\n").alias("lines"))
     termless = F.array_compact(F.transform("lines", lambda line, at: F.when(~line.rlike(TERM), at)))
     rows = rows.withColumn("kept", F.sort_array(F.concat(F.coalesce("kept", F.array()), termless)))

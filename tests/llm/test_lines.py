@@ -3,13 +3,17 @@
 import random
 import re
 from itertools import combinations, product
+from pathlib import Path
+from threading import get_ident
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from xxhash import xxh64_intdigest
 
+from pitchside.files import materialize, scratch_path, scratch_scope
 from pitchside.llm.documents import terms
-from pitchside.llm.lines import dedup_lines, drop_repeated_lines, fingerprints, pigeonhole_masks
+from pitchside.llm.lines import are_similar, dedup_lines, drop_repeated_lines, fingerprints, pigeonhole_masks
 from tests.llm.corpus import ODD_TEXTS, components, documents, in_order, prose, table, with_clashing_columns
 
 pytestmark = pytest.mark.side_by_side
@@ -118,6 +122,49 @@ def test_variants_of_a_line_in_every_document_leave_one(strained_spark):
     assert found == {no: text if no == 0 else text.split("\n")[0] for no, text in rows}
 
 
+def test_shortcuts_agree_with_the_plain_edit_distance(spark):
+    draw, rows = random.Random(3), []
+    for no in range(1500):
+        words = prose(no, draw.choice([1, 2, 5, 20, 60])).split()
+        copy = list(words)
+        # The garbled words are made up for the test.
+        for _ in range(draw.randrange(len(words) // 2 + 2)):
+            at = draw.randrange(len(copy))
+            copy[at : at + 1] = draw.choice([[], ["é字"], [copy[at]] * 2, [f"{copy[at]}𝒜"], [draw.choice(words)]])
+            copy = copy or ["x"]
+        rows.append(tuple(draw.sample([" ".join(words), " ".join(copy)], 2)))
+    pairs = table(spark, rows, "a string, b string")
+    judged = pairs.withColumn("found", are_similar(pairs["a"], pairs["b"], 0.8))
+    outcomes = judged.selectExpr("found", "5 * levenshtein(a, b) <= greatest(length(a), length(b))")
+    assert set(outcomes.collect()) == {(True, True), (False, False)}
+
+
+def test_dissimilar_candidates_are_not_stored_as_pairs_and_hide_no_link(spark):
+    draw, words = random.Random(4), sorted(set(_normalised(prose(0, 40)).split()))[:12]
+    orders = [draw.sample(words, len(words)) for _ in range(300)]
+    orders += [[order[1], order[0], *order[2:]] for order in orders[::10]]
+    rows = list(enumerate(map(" ".join, orders)))
+    thread, sizes = get_ident(), []
+
+    def counted(frame):
+        stored = materialize(frame)
+        if get_ident() == thread:
+            sizes.append(stored.count())
+        return stored
+
+    with patch("pitchside.llm.lines.materialize", counted):
+        found = dict(dedup_lines(documents(spark, rows)).select("row.doc_id", "text").collect())
+    assert found == _by_brute_force(rows) and "" in found.values()
+    assert max(sizes) <= 20 * len(rows)
+
+
+def test_the_tables_of_the_search_are_gone_before_the_documents_are_shuffled(spark):
+    with scratch_scope(spark):
+        deduped = dedup_lines(documents(spark, [(1, "one line"), (2, "One line!")]))
+        assert len(list(Path(scratch_path(spark, "unused")).parent.iterdir())) == 1
+        assert sorted(row.n_removed for row in deduped.collect()) == [0, 1]
+
+
 def test_odd_rows(spark):
     long_line = prose(5, 20_000, line_words=20_000)
     cases = [
