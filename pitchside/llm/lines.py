@@ -10,6 +10,8 @@ are shuffled once, to meet the numbers of the lines that they keep. Candidates a
 them, so the disk holds lines and links, but never all candidate pairs.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import combinations, count, product
 from math import log2
 
@@ -29,6 +31,10 @@ from pitchside.operators.pairs import at_both_ends
 FINGERPRINT_BITS = 63
 
 _COUNTER_BITS = 9
+_TALLY_BITS = 3
+_TALLY_VOTES = 2**_TALLY_BITS - 1
+_BLOCK_VOTES = 2 * _TALLY_VOTES
+_COMPILED_VOTES = 7 * _BLOCK_VOTES
 # Join keys get this many bits more than it takes to number the fingerprints, so most buckets hold only one.
 _SPARE_KEY_BITS = 3
 _FRAME_PARTS = 3
@@ -43,31 +49,60 @@ _TILE_LINES = 256
 _PIECE_CHARS = 24
 _ANCHOR_CHARS = 10
 _MAX_PIECES = 64
+# Up to this length, the edit distance of two lines that are not similar costs little more than trying the shortcuts.
+_SHORT_CHARS = 1500
 
 
 def _lines(keyed_texts: DataFrame) -> DataFrame:
     return explode_keyed(keyed_texts, F.col("document"), F.split("text", "\n")).toDF("document", "line_no", "line")
 
 
+def _along_votes(item: Callable[[int | str], str], step: int = 1) -> str:
+    """SQL for the array of `item(at)` at every `step`-th position of `votes`.
+
+    Spark interprets lambdas but compiles other expressions. So the first positions, which are all that most lines
+    have, are written out in blocks.
+    """
+    starts = range(0, _COMPILED_VOTES, _BLOCK_VOTES)
+    blocks = {at: f"array({', '.join(map(item, range(at, at + _BLOCK_VOTES, step)))})" for at in starts}
+    blocks[_COMPILED_VOTES] = f"transform(sequence({_COMPILED_VOTES}, size(votes) - 1, {step}), at -> {item('at')})"
+    reached = ", ".join(f"if(size(votes) > {at}, {block}, array())" for at, block in blocks.items())
+    return f"slice(concat({reached}), 1, int((size(votes) + {step - 1}) div {step}))"
+
+
+def _ones(counter_bits: int) -> int:
+    return (2**FINGERPRINT_BITS - 1) // (2**counter_bits - 1)
+
+
+def _tally(bit: int, at: int | str) -> str:
+    """SQL that counts every third bit, from `bit` on, over the seven votes that start `at` a position."""
+    votes = [f"coalesce(get(votes, {at} + {step}), 0L)" for step in range(_TALLY_VOTES)]
+    return " + ".join(f"(shiftright({vote}, {bit}) & {_ones(_TALLY_BITS)}L)" for vote in votes)
+
+
 def fingerprints(lines: DataFrame) -> DataFrame:
     """Replace `terms` by their `hashes`, the distinct ones as `votes`, and the bits set in over half of these.
 
-    Those bits are the `fingerprint`. A line with too many votes for a counter is counted bit by bit.
+    Those bits are the `fingerprint`. Votes are tallied seven at a time, and the tallies summed in wider counters. A
+    line with too many votes for a counter is counted bit by bit.
     """
     majority = "2 * size(filter(votes, vote -> getbit(vote, bit) = 1Y)) > size(votes)"
     all_bits = f"sequence(0, {FINGERPRINT_BITS - 1})"
     bit_by_bit = f"aggregate({all_bits}, 0L, (bits, bit) -> bits | shiftleft(bigint({majority}), bit))"
-    top, ones = _COUNTER_BITS - 1, f"{(2**FINGERPRINT_BITS - 1) // (2**_COUNTER_BITS - 1)}L"
+    top, ones = _COUNTER_BITS - 1, _ones(_COUNTER_BITS)
+    tallies = {f"tallies{bit}": _along_votes(partial(_tally, bit), _TALLY_VOTES) for bit in range(_TALLY_BITS)}
     # With this head start, a counter reaches its top bit just if it has counted a majority.
-    head_start = f"({2**top - 1} - size(votes) div 2) * {ones}"
+    head_start = f"({2**top - 1} - size(votes) div 2) * {ones}L"
     sums = [
-        f"aggregate(votes, {head_start}, (sum, vote) -> sum + (shiftright(vote, {bit}) & {ones}))"
-        for bit in range(_COUNTER_BITS)
+        f"aggregate({name}, {head_start}, (sum, tally) -> sum + (shiftright(tally, {shift}) & {_TALLY_VOTES * ones}L))"
+        for shift, name in product(range(0, _COUNTER_BITS, _TALLY_BITS), tallies)
     ]
-    at_once = " | ".join(f"shiftleft(shiftright({total}, {top}) & {ones}, {bit})" for bit, total in enumerate(sums))
+    at_once = " | ".join(f"shiftleft(shiftright({total}, {top}) & {ones}L, {bit})" for bit, total in enumerate(sums))
     hashed = lines.selectExpr("*", "transform(terms, term -> xxhash64(term)) AS hashes").drop("terms")
     voted = hashed.selectExpr("*", "array_distinct(hashes) AS votes")
-    return voted.selectExpr("*", f"if(size(votes) < {2**_COUNTER_BITS}, {at_once}, {bit_by_bit}) AS fingerprint")
+    tallied = voted.selectExpr("*", *[f"{counts} AS {name}" for name, counts in tallies.items()])
+    fingerprint = f"if(size(votes) < {2**_COUNTER_BITS}, {at_once}, {bit_by_bit}) AS fingerprint"
+    return tallied.selectExpr("*", fingerprint).drop(*tallies)
 
 
 def _frames() -> str:
@@ -91,8 +126,9 @@ def _bands() -> str:
     Each run is a random choice of terms, so lines with edits in many places are still likely to share one.
     """
     # Inside a lambda, a slice would copy the whole ring for every run.
-    run = ", ".join(f"get(ring, at + {step})" for step in range(_BAND_TERMS))
-    return f"slice(sort_array(transform(votes, (vote, at) -> xxhash64({run}))), 1, {_BANDS})"
+    run = ", ".join(f"get(ring, {{0}} + {step})" for step in range(_BAND_TERMS))
+    hashes = _along_votes(f"xxhash64({run})".format)
+    return f"slice(sort_array({hashes}), 1, {_BANDS})"
 
 
 def pigeonhole_masks(max_bits: int, n_fingerprints: int) -> list[int]:
@@ -121,24 +157,24 @@ def _first_occurrences(keyed_texts: DataFrame) -> DataFrame:
 
 
 def _close_pairs(firsts: DataFrame, max_bits: int) -> DataFrame:
-    """The pairs `p1 <= p2` of signatures whose lines are candidates: close fingerprints, and any that lines share."""
-    shared = firsts.selectExpr("explode(signatures) AS signature").groupBy("signature").count().where("count > 1")
-    pairs = materialize(shared.selectExpr("signature AS p1", "signature AS p2"))
+    """The pairs `p1 < p2` of the lines' fingerprints that differ in at most `max_bits` bits."""
     distinct = materialize(firsts.selectExpr("signatures[0] AS fingerprint").distinct())
     masks = pigeonhole_masks(max_bits, distinct.count())
     keys = [f"xxhash64(fingerprint & {mask}L, {table})" for table, mask in enumerate(masks)]
+    found = []
     for start in range(0, len(keys), _MASKS_AT_ONCE):
-        release_shuffles(firsts)
         buckets = f"explode(array({', '.join(keys[start : start + _MASKS_AT_ONCE])})) AS bucket"
-        pairs = pairs.union(materialize(close_fingerprints(distinct.selectExpr("fingerprint", buckets), max_bits)))
-    release_shuffles(firsts)
-    return pairs.distinct()
+        found.append(materialize(close_fingerprints(distinct.selectExpr("fingerprint", buckets), max_bits)))
+        release_shuffles(firsts)
+    return found[0] if len(found) == 1 else materialize(reduce(DataFrame.union, found).distinct())
 
 
 def _members(firsts: DataFrame, close: DataFrame) -> DataFrame:
-    """Each `signature` of a close pair, with the `node` and `place` of every line that has it."""
-    involved = materialize(close.selectExpr("explode(array(p1, p2)) AS signature").distinct())
-    return restricted(firsts.selectExpr("explode(signatures) AS signature", "node", "place"), involved)
+    """Each `signature` that is shared or in a close pair, with the `node` and `place` of every line that has it."""
+    signed = firsts.selectExpr("explode(signatures) AS signature", "node", "place")
+    shared = materialize(signed.groupBy("signature").count().where("count > 1").select("signature"))
+    release_shuffles(firsts)
+    return restricted(signed, shared.union(close.select("p1")).union(close.select("p2")))
 
 
 def _candidate_lines(keyed_texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -253,20 +289,31 @@ def _ranked(members: DataFrame, placed: DataFrame) -> DataFrame:
     return materialize(lookup(members.select("signature", "node"), ranks, ["node"]))
 
 
-def _visits(close: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Each line with every `signature`, its own or a close one, that a line of a higher rank has.
+def _routes(close: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The ways from a line's `own` signature to the same or a close `signature` that a line of a higher rank has.
 
-    Of the `n_hosts` lines with that signature, `head` has the highest rank. A large group need not visit itself.
+    Of the `n_hosts` lines with that signature, `head` has the highest rank.
     """
     summary = F.expr("(min(rank) AS low, max((rank, node)) AS head, count(*) AS n_hosts) AS summary")
-    ends = at_both_ends(close, materialize(ranked.groupBy("signature").agg(summary).toDF("node", "summary")), "summary")
+    summaries = materialize(ranked.groupBy("signature").agg(summary).toDF("node", "summary"))
+    to_same = summaries.selectExpr("node AS own", "node AS signature", "summary.low", "summary AS host")
     ways = [f"(p{a} AS own, p{b} AS signature, summary{a}.low AS low, summary{b} AS host)" for a, b in ("12", "21")]
-    routes = ends.selectExpr(f"inline(if(p1 = p2, array({ways[0]}), array({', '.join(ways)})))")
-    routes = routes.where("low < host.head.rank").select("own", "signature", "host.head", "host.n_hosts")
+    to_close = at_both_ends(close, summaries, "summary").selectExpr(f"inline(array({', '.join(ways)}))")
+    routes = to_same.union(to_close).where("low < host.head.rank")
+    return materialize(routes.select("own", "signature", "host.head", "host.n_hosts"))
+
+
+def _visits(routes: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each line with every route that leads it to a higher rank. A large group need not visit itself."""
     visits = ranked.withColumnRenamed("signature", "own").join(routes, "own").where("rank < head.rank")
     return materialize(visits.drop("own"))
 
 
+def _unsettled(routes: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The members at either end of a route. Components only grow, so no other signature can ever join two."""
+    return materialize(restricted(ranked, routes.select("signature").union(routes.select("own"))))
+
+
 def _pairs_with_heads(visits: DataFrame) -> DataFrame:
     """One line of each component that visits a crowded signature, paired with the head of that signature."""
     crowded = visits.where(f"n_hosts > {_FEW_LINES}").groupBy("signature", "rank", "head")
@@ -293,12 +340,16 @@ def _remaining_links(visits: DataFrame, ranked: DataFrame, lines: DataFrame, min
             f"explode(sequence(0L, tiles{other} - 1)) AS tile{other}",
         )
 
+    texts, longer = (F.col("text1"), F.col("text2")), F.greatest("length1", "length2")
+    allowed = _allowance(longer, min_similarity)
     is_due = (
-        (F.abs(F.col("length1") - F.col("length2")) <= _allowance(F.greatest("length1", "length2"), min_similarity))
+        (F.abs(F.col("length1") - F.col("length2")) <= allowed)
         & F.expr("rank1 < rank2")
         & F.expr("signature = coalesce(array_min(array_intersect(signatures1, signatures2)), signature)")
     )
-    is_link = F.when(is_due, are_similar(F.col("text1"), F.col("text2"), min_similarity))
+    # Most pairs that are still open are not similar, and shortcuts can only show that a pair is.
+    by_distance = F.call_function("levenshtein", *texts, allowed) >= 0
+    is_link = F.when(is_due, F.when(longer <= _SHORT_CHARS, by_distance).otherwise(are_similar(*texts, min_similarity)))
     pairs = in_grid(visits, 1, 2).join(in_grid(ranked, 2, 1).hint("merge"), ["signature", "tile1", "tile2"])
     return pairs.where(is_link).select("rank1.component", "rank2.component")
 
@@ -313,13 +364,15 @@ def _near_copies(close: DataFrame, members: DataFrame, lines: DataFrame, min_sim
     links = _verified(materialize(_pairs_with_leaders(members)), lines, min_similarity, plainly=True)
     placed = _merged(lines.selectExpr("node", "place", "node AS component"), links.select("p1", "p2"))
     ranked = _ranked(members, placed)
-    visits = _visits(close, ranked)
+    routes = _routes(close, ranked)
+    ranked = _unsettled(routes, ranked)
+    visits = _visits(routes, ranked)
     with_heads = materialize(_pairs_with_heads(visits))
     if not with_heads.isEmpty():
         release_shuffles(lines)
         placed = _merged(placed, _verified(with_heads, lines, min_similarity).select("a", "b"))
-        ranked = _ranked(members, placed)
-        visits = _visits(close, ranked)
+        ranked = _ranked(ranked, placed)
+        visits = _visits(_routes(close, ranked), ranked)
     if not visits.isEmpty():
         release_shuffles(lines)
         placed = _merged(placed, _remaining_links(visits, ranked, lines, min_similarity))
@@ -331,7 +384,7 @@ def _kept_lines(keyed_texts: DataFrame, max_bits: int, min_similarity: float) ->
     """For each `document` in which a line first occurs, the numbers of the lines with terms that are `kept`."""
     firsts = materialize(_first_occurrences(keyed_texts))
     release_shuffles(firsts)
-    close = materialize(_close_pairs(firsts, max_bits))
+    close = _close_pairs(firsts, max_bits)
     members = materialize(_members(firsts, close))
     lines = materialize(_candidate_lines(keyed_texts, members))
     release_shuffles(firsts)

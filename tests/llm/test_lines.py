@@ -12,6 +12,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from pitchside.files import materialize, scratch_path, scratch_scope
+from pitchside.llm import lines as line_search
 from pitchside.llm.documents import terms
 from pitchside.llm.lines import are_similar, dedup_lines, drop_repeated_lines, fingerprints, pigeonhole_masks
 from tests.llm.corpus import ODD_TEXTS, components, documents, in_order, prose, table, with_clashing_columns
@@ -58,6 +59,13 @@ def _variants(seed: int) -> list[str]:
     return lines
 
 
+def _around_a_passage(n_lines: int) -> list[str]:
+    """Lines that have a passage in common but are not similar, and a similar copy of every tenth."""
+    long_words = [_normalised(prose(1000 + no, 4)).replace(" ", "") for no in range(6 * n_lines)]
+    lines = [" ".join([prose(0, 12), *long_words[no::n_lines]]) for no in range(n_lines)]
+    return lines + [f"{line} again" for line in lines[::10]]
+
+
 def test_terms_are_the_runs_of_letters_and_digits(spark):
     draw = random.Random(0)
     lines = ["".join(draw.choices("aZ9  _-.\t\né߷Ж字𝒜😀\u00a0", k=length % 40)) for length in range(400)]
@@ -73,6 +81,15 @@ def test_fingerprints_are_majority_votes(spark):
     assert found == {line: _fingerprint(line) for line in lines}
 
 
+def test_fingerprints_and_bands_take_every_term_at_every_length(spark):
+    lines = [" ".join(f"w{n}x{no}" for no in range(n)) for n in range(1, 130)]
+    rows = fingerprints(table(spark, [(line,) for line in lines], "line string").withColumn("terms", terms("line")))
+    rows = rows.selectExpr("*", "concat(sort_array(votes), sort_array(votes)) AS ring")
+    plain = "slice(sort_array(transform(votes, (vote, at) -> xxhash64(slice(ring, at + 1, 6)))), 1, 10)"
+    found = rows.selectExpr("line", "fingerprint", f"{line_search._bands()} = {plain}").collect()
+    assert sorted(found) == sorted((line, _fingerprint(line), True) for line in lines)
+
+
 @pytest.mark.parametrize("n_fingerprints", [0, 10**3, 10**6, 10**11])
 def test_close_fingerprints_agree_under_some_mask(n_fingerprints):
     masks = pigeonhole_masks(3, n_fingerprints)
@@ -158,6 +175,24 @@ def test_dissimilar_candidates_are_not_stored_as_pairs_and_hide_no_link(spark):
     assert max(sizes) <= 20 * len(rows)
 
 
+def test_lines_that_their_leaders_settle_are_not_ranked_again(spark):
+    settled = [f"{prose(no + 1, 20)}{end}" for no in range(50) for end in ("", " again")]
+    contested = _around_a_passage(60)
+    rows = list(enumerate(settled + contested))
+    thread, rank, n_lines = get_ident(), line_search._ranked, []
+
+    def counted(*frames):
+        ranked = rank(*frames)
+        if get_ident() == thread:
+            n_lines.append(ranked.select("node").distinct().count())
+        return ranked
+
+    with patch.object(line_search, "_ranked", counted):
+        found = dict(dedup_lines(documents(spark, rows)).select("row.doc_id", "text").collect())
+    assert found == _by_brute_force(rows)
+    assert n_lines[1] <= n_lines[0] - len(settled)
+
+
 def test_the_tables_of_the_search_are_gone_before_the_documents_are_shuffled(spark):
     with scratch_scope(spark):
         deduped = dedup_lines(documents(spark, [(1, "one line"), (2, "One line!")]))
