@@ -325,7 +325,8 @@ def _remaining_links(visits: DataFrame, ranked: DataFrame, lines: DataFrame, min
     """The components of all similar candidates that are not yet in the same one.
 
     A text travels once for each signature and tile, not once for each pair. Lines that share several signatures are
-    compared under the lowest.
+    compared under the lowest. Only links become rows, but each pair takes a comparison: lines that have a long passage
+    in common without being similar cost time by the square of their number, which the tiles spread over the tasks.
     """
     tiles = [F.ceil(n / _TILE_LINES).alias(f"tiles{side}") for side, n in ((1, F.count("*")), (2, F.max("n_hosts")))]
     grids = materialize(visits.groupBy("signature").agg(*tiles))
@@ -345,13 +346,15 @@ def _remaining_links(visits: DataFrame, ranked: DataFrame, lines: DataFrame, min
     is_due = (
         (F.abs(F.col("length1") - F.col("length2")) <= allowed)
         & F.expr("rank1 < rank2")
-        & F.expr("signature = coalesce(array_min(array_intersect(signatures1, signatures2)), signature)")
+        & F.expr("a.signature = coalesce(array_min(array_intersect(signatures1, signatures2)), a.signature)")
     )
     # Most pairs that are still open are not similar, and shortcuts can only show that a pair is.
     by_distance = F.call_function("levenshtein", *texts, allowed) >= 0
     is_link = F.when(is_due, F.when(longer <= _SHORT_CHARS, by_distance).otherwise(are_similar(*texts, min_similarity)))
-    pairs = in_grid(visits, 1, 2).join(in_grid(ranked, 2, 1).hint("merge"), ["signature", "tile1", "tile2"])
-    return pairs.where(is_link).select("rank1.component", "rank2.component")
+    same_tile = F.expr("a.signature = b.signature AND a.tile1 = b.tile1 AND a.tile2 = b.tile2")
+    # Spark would not move this condition into the join from a filter, and would copy out both texts of every pair.
+    links = in_grid(visits, 1, 2).alias("a").join(in_grid(ranked, 2, 1).alias("b").hint("merge"), same_tile & is_link)
+    return links.select("rank1.component", "rank2.component")
 
 
 def _near_copies(close: DataFrame, members: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:

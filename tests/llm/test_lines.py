@@ -66,6 +66,18 @@ def _around_a_passage(n_lines: int) -> list[str]:
     return lines + [f"{line} again" for line in lines[::10]]
 
 
+def _rows_joined_on(plan, key: str) -> list[int]:
+    """The number of rows that each join on the key has made in an executed plan."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_joined_on(plan.executedPlan(), key)
+    if kind.endswith("QueryStageExec"):
+        return _rows_joined_on(plan.plan(), key)
+    if kind.endswith("JoinExec") and key in plan.leftKeys().toString():
+        return [plan.metrics().apply("numOutputRows").value()]
+    return [n for at in range(plan.children().size()) for n in _rows_joined_on(plan.children().apply(at), key)]
+
+
 def test_terms_are_the_runs_of_letters_and_digits(spark):
     draw = random.Random(0)
     lines = ["".join(draw.choices("aZ9  _-.\t\né߷Ж字𝒜😀\u00a0", k=length % 40)) for length in range(400)]
@@ -193,6 +205,23 @@ def test_lines_that_their_leaders_settle_are_not_ranked_again(spark):
     assert n_lines[1] <= n_lines[0] - len(settled)
 
 
+def test_lines_with_only_a_passage_in_common_make_no_rows_of_pairs(spark):
+    rows = list(enumerate(_around_a_passage(60)))
+    thread, find_links, made = get_ident(), line_search._remaining_links, []
+
+    def counted(*arguments):
+        links = find_links(*arguments)
+        if get_ident() == thread:
+            made.append((len(links.collect()), _rows_joined_on(links._jdf.queryExecution().executedPlan(), "tile1")))
+        return links
+
+    with patch.object(line_search, "_remaining_links", counted):
+        found = dict(drop_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect())
+    assert found == {doc_id: text for doc_id, text in _by_brute_force(rows).items() if text}
+    [(n_links, n_joined)] = made
+    assert n_joined == [n_links]
+
+
 def test_the_tables_of_the_search_are_gone_before_the_documents_are_shuffled(spark):
     with scratch_scope(spark):
         deduped = dedup_lines(documents(spark, [(1, "one line"), (2, "One line!")]))
