@@ -11,7 +11,7 @@ them, so the disk holds lines and links, but never all candidate pairs.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations, count, product
 from math import log2
 
@@ -43,12 +43,14 @@ _BAND_TERMS = 6
 _BANDS = 10
 # Each mask shuffles all fingerprints, so this bounds the disk that their search takes at one time.
 _MASKS_AT_ONCE = 10
-# Up to this many lines with one signature, comparing them all is cheaper than a further round of leaders.
+# Up to this many lines with one signature, a link to its head saves too few comparisons to be worth an edit distance.
 _FEW_LINES = 16
 _TILE_LINES = 256
 _PIECE_CHARS = 24
 _ANCHOR_CHARS = 10
 _MAX_PIECES = 64
+# A piece that has run past this many anchors counts as rewritten, which bounds the time spent on it.
+_MAX_MISSED_ANCHORS = 8
 # Up to this length, the edit distance of two lines that are not similar costs little more than trying the shortcuts.
 _SHORT_CHARS = 1500
 
@@ -57,17 +59,17 @@ def _lines(keyed_texts: DataFrame) -> DataFrame:
     return explode_keyed(keyed_texts, F.col("document"), F.split("text", "\n")).toDF("document", "line_no", "line")
 
 
-def _along_votes(item: Callable[[int | str], str], step: int = 1) -> str:
-    """SQL for the array of `item(at)` at every `step`-th position of `votes`.
+def _along_votes(item: Callable[[int | str], str]) -> str:
+    """SQL for the array of `item(at)` at every position of `votes`.
 
     Spark interprets lambdas but compiles other expressions. So the first positions, which are all that most lines
     have, are written out in blocks.
     """
     starts = range(0, _COMPILED_VOTES, _BLOCK_VOTES)
-    blocks = {at: f"array({', '.join(map(item, range(at, at + _BLOCK_VOTES, step)))})" for at in starts}
-    blocks[_COMPILED_VOTES] = f"transform(sequence({_COMPILED_VOTES}, size(votes) - 1, {step}), at -> {item('at')})"
+    blocks = {at: f"array({', '.join(map(item, range(at, at + _BLOCK_VOTES)))})" for at in starts}
+    blocks[_COMPILED_VOTES] = f"transform(sequence({_COMPILED_VOTES}, size(votes) - 1), at -> {item('at')})"
     reached = ", ".join(f"if(size(votes) > {at}, {block}, array())" for at, block in blocks.items())
-    return f"slice(concat({reached}), 1, int((size(votes) + {step - 1}) div {step}))"
+    return f"slice(concat({reached}), 1, size(votes))"
 
 
 def _ones(counter_bits: int) -> int:
@@ -80,6 +82,22 @@ def _tally(bit: int, at: int | str) -> str:
     return " + ".join(f"(shiftright({vote}, {bit}) & {_ones(_TALLY_BITS)}L)" for vote in votes)
 
 
+def _tallies(bit: int) -> dict[str, str]:
+    """SQL for all tallies of a bit, by name: a compiled column for each of the first, and an array of the others."""
+    starts = range(0, _COMPILED_VOTES, _TALLY_VOTES)
+    first = {f"tally{bit}_{at}": f"if(size(votes) > {at}, {_tally(bit, at)}, 0L)" for at in starts}
+    others = f"transform(sequence({_COMPILED_VOTES}, size(votes) - 1, {_TALLY_VOTES}), at -> {_tally(bit, 'at')})"
+    return first | {f"tallies{bit}": f"if(size(votes) > {_COMPILED_VOTES}, {others}, NULL)"}
+
+
+def _counters(bit: int) -> str:
+    """SQL that counts every ninth bit, from `bit` on, over all votes, by summing their tallies."""
+    *first, others = _tallies(bit % _TALLY_BITS)
+    share = f"(shiftright({{}}, {bit - bit % _TALLY_BITS}) & {_TALLY_VOTES * _ones(_COUNTER_BITS)}L)".format
+    rest = f"if({others} IS NULL, 0L, aggregate({others}, 0L, (sum, tally) -> sum + {share('tally')}))"
+    return " + ".join([*map(share, first), rest])
+
+
 def fingerprints(lines: DataFrame) -> DataFrame:
     """Replace `terms` by their `hashes`, the distinct ones as `votes`, and the bits set in over half of these.
 
@@ -90,13 +108,10 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     all_bits = f"sequence(0, {FINGERPRINT_BITS - 1})"
     bit_by_bit = f"aggregate({all_bits}, 0L, (bits, bit) -> bits | shiftleft(bigint({majority}), bit))"
     top, ones = _COUNTER_BITS - 1, _ones(_COUNTER_BITS)
-    tallies = {f"tallies{bit}": _along_votes(partial(_tally, bit), _TALLY_VOTES) for bit in range(_TALLY_BITS)}
+    tallies = {name: tally for bit in range(_TALLY_BITS) for name, tally in _tallies(bit).items()}
     # With this head start, a counter reaches its top bit just if it has counted a majority.
     head_start = f"({2**top - 1} - size(votes) div 2) * {ones}L"
-    sums = [
-        f"aggregate({name}, {head_start}, (sum, tally) -> sum + (shiftright(tally, {shift}) & {_TALLY_VOTES * ones}L))"
-        for shift, name in product(range(0, _COUNTER_BITS, _TALLY_BITS), tallies)
-    ]
+    sums = [f"{head_start} + {_counters(bit)}" for bit in range(_COUNTER_BITS)]
     at_once = " | ".join(f"shiftleft(shiftright({total}, {top}) & {ones}L, {bit})" for bit, total in enumerate(sums))
     hashed = lines.selectExpr("*", "transform(terms, term -> xxhash64(term)) AS hashes").drop("terms")
     voted = hashed.selectExpr("*", "array_distinct(hashes) AS votes")
@@ -203,8 +218,28 @@ def _reversed_rests(pair: Column) -> Column:
     return using(differs.cast("int"), lambda at: _both(*[F.reverse(F.slice(x, at, F.size(x))) for x in (one, other)]))
 
 
-def _piecewise_distance(one: Column, other: Column) -> Column:
-    """An upper bound on the edit distance: its sum over pieces that start with the same characters in both texts."""
+def _nearest_offset(anchor: Column, text: Column, expected: Column) -> Column:
+    """Of the offsets at which the anchor stands in the text, the nearest to `expected`; negative if there is none."""
+
+    def last_in(start: Column) -> Column:
+        return F.length(start) - F.length(F.call_function("substring_index", start, anchor, F.lit(-1))) - _ANCHOR_CHARS
+
+    def nearer(ahead: Column, behind: Column) -> Column:
+        return F.when((ahead >= 0) & ((behind < 0) | (behind + ahead < 2 * expected)), ahead).otherwise(behind)
+
+    def look_back(ahead: Column) -> Column:
+        behind = using(text.substr(F.lit(1), expected + _ANCHOR_CHARS), last_in)
+        return F.when(ahead == expected, ahead).otherwise(using(behind, lambda offset: nearer(ahead, offset)))
+
+    return using(F.position(anchor, text, expected + 1) - 1, look_back)
+
+
+def _piecewise_distance(one: Column, other: Column, allowed: Column) -> Column:
+    """An upper bound on the edit distance: its sum over pieces that start with the same characters in both texts.
+
+    Any cuts give a bound. It is tight if they match, so an anchor is sought where both pieces would be equally long.
+    No more cuts are sought once the bound has run past `allowed`.
+    """
 
     def cut(at1: Column, at2: Column, cost: Column) -> Column:
         return F.struct(at1.alias("at1"), at2.alias("at2"), cost.alias("cost"))
@@ -212,25 +247,34 @@ def _piecewise_distance(one: Column, other: Column) -> Column:
     def distance(pieces: Column) -> Column:
         a, b = pieces["one"], pieces["other"]
         longer = F.greatest(F.length(a), F.length(b))
-        return F.when(a == b, 0).when(longer > 4 * _PIECE_CHARS, longer).otherwise(F.levenshtein(a, b))
+        return F.when(a == b, 0).when(longer > longest, longer).otherwise(F.levenshtein(a, b))
 
     def cost_up_to(last: Column, at1: Column, at2: Column) -> Column:
         pieces = _both(one.substr(last["at1"], at1 - last["at1"]), other.substr(last["at2"], at2 - last["at2"]))
         return last["cost"] + using(pieces, distance)
 
     def advance(last: Column, at1: Column) -> Column:
-        found = F.position(one.substr(at1, F.lit(_ANCHOR_CHARS)), other, last["at2"])
-        return using(found, lambda at2: F.when(at2 == 0, last).otherwise(cut(at1, at2, cost_up_to(last, at1, at2))))
+        def cut_after(offset: Column) -> Column:
+            at2 = last["at2"] + offset
+            return F.when(offset < 0, last).otherwise(cut(at1, at2, cost_up_to(last, at1, at2)))
+
+        width = at1 - last["at1"]
+        window = other.substr(last["at2"], 2 * width + _PIECE_CHARS + _ANCHOR_CHARS)
+        search = _both(one.substr(at1, F.lit(_ANCHOR_CHARS)), window)
+        found = using(search, lambda texts: _nearest_offset(texts["one"], texts["other"], width))
+        is_lost = last["cost"] + F.when(width > longest, width).otherwise(0) > allowed
+        return F.when(is_lost, last).otherwise(using(found, cut_after))
 
     def finish(last: Column) -> Column:
         return cost_up_to(last, F.length(one) + 1, F.length(other) + 1)
 
     step = F.greatest(F.lit(_PIECE_CHARS), (F.length(one) / _MAX_PIECES).cast("int"))
+    longest = _MAX_MISSED_ANCHORS * step
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(one) - _ANCHOR_CHARS), step)
     return F.aggregate(starts, cut(F.lit(1), F.lit(1), F.lit(0)), advance, finish)
 
 
-def are_similar(text1: Column, text2: Column, min_similarity: float, plainly: bool = False) -> Column:
+def are_similar(text1: Column, text2: Column, min_similarity: float, plainly: bool | Column = False) -> Column:
     """Whether two normalised lines reach the edit similarity; with `plainly`, whether the shortcuts alone show it.
 
     The distance takes quadratic time. So a pair fails at once if its lengths are too far apart, the terms that both
@@ -244,8 +288,8 @@ def are_similar(text1: Column, text2: Column, min_similarity: float, plainly: bo
 
         def by_characters(texts: Column) -> Column:
             one, other = texts["one"], texts["other"]
-            by_pieces = _piecewise_distance(one, other) <= allowed
-            return by_pieces if plainly else by_pieces | (F.call_function("levenshtein", one, other, allowed) >= 0)
+            by_distance = ~F.lit(plainly) & (F.call_function("levenshtein", one, other, allowed) >= 0)
+            return (_piecewise_distance(one, other, allowed) <= allowed) | by_distance
 
         sides = rests["one"], rests["other"]
         by_terms = F.aggregate(F.zip_with(*sides, rewrite), F.lit(0), lambda total, cost: total + cost) <= allowed
@@ -258,7 +302,7 @@ def are_similar(text1: Column, text2: Column, min_similarity: float, plainly: bo
     return using(_allowance(F.greatest(F.length(text1), F.length(text2)), min_similarity), compare)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float, plainly: bool = False) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, min_similarity: float, plainly: bool | Column) -> DataFrame:
     """Those pairs of nodes whose lines `are_similar`."""
     similar = are_similar(F.col("text1"), F.col("text2"), min_similarity, plainly)
     return at_both_ends(pairs, lines, "text").where(similar)
@@ -315,10 +359,10 @@ def _unsettled(routes: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 def _pairs_with_heads(visits: DataFrame) -> DataFrame:
-    """One line of each component that visits a crowded signature, paired with the head of that signature."""
-    crowded = visits.where(f"n_hosts > {_FEW_LINES}").groupBy("signature", "rank", "head")
-    pairs = crowded.agg(F.max("node").alias("p1"))
-    return pairs.selectExpr("p1", "head.node AS p2", "rank.component AS a", "head.rank.component AS b").distinct()
+    """One line of each component that visits a signature, paired with its head, and whether any such is `crowded`."""
+    pairs = visits.groupBy("signature", "rank", "head", "n_hosts").agg(F.max("node").alias("p1"))
+    pairs = pairs.selectExpr("p1", "head.node AS p2", "rank.component AS a", "head.rank.component AS b", "n_hosts")
+    return pairs.groupBy("p1", "p2", "a", "b").agg((F.max("n_hosts") > _FEW_LINES).alias("crowded"))
 
 
 def _remaining_links(visits: DataFrame, ranked: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -373,7 +417,8 @@ def _near_copies(close: DataFrame, members: DataFrame, lines: DataFrame, min_sim
     with_heads = materialize(_pairs_with_heads(visits))
     if not with_heads.isEmpty():
         release_shuffles(lines)
-        placed = _merged(placed, _verified(with_heads, lines, min_similarity).select("a", "b"))
+        links = _verified(with_heads, lines, min_similarity, plainly=~F.col("crowded"))
+        placed = _merged(placed, links.select("a", "b"))
         ranked = _ranked(ranked, placed)
         visits = _visits(_routes(close, ranked), ranked)
     if not visits.isEmpty():

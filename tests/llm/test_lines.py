@@ -168,6 +168,30 @@ def test_shortcuts_agree_with_the_plain_edit_distance(spark):
     assert set(outcomes.collect()) == {(True, True), (False, False)}
 
 
+def test_shortcuts_settle_long_lines_with_scattered_edits(spark):
+    rows = []
+    for n_words in (100, 500, 2000, 8000):
+        words = _normalised(prose(n_words, n_words)).split()
+        copy = [word if at % 20 else f"{word} added" for at, word in enumerate(words) if at % 30]
+        rows.append((n_words, " ".join(words), " ".join(copy)))
+    pairs = table(spark, rows, "n_words int, a string, b string")
+    judged = pairs.select("n_words", are_similar(pairs["a"], pairs["b"], 0.8, plainly=True))
+    assert dict(judged.collect()) == {n_words: True for n_words, _, _ in rows}
+
+
+def test_shortcuts_agree_with_the_edit_distance_where_anchors_repeat(spark):
+    draw, rows = random.Random(5), []
+    for _ in range(400):
+        # The stuttering lines are made up for the test.
+        runs = [(draw.choice(["la", "tralala", "é字", "hum𝒜"]), draw.randint(4, 15)) for _ in range(draw.randint(1, 8))]
+        copy = [(word if draw.random() < 0.8 else "other", n + draw.randint(-3, 3)) for word, n in runs]
+        rows.append(tuple(" ".join(word for word, n in line for _ in range(n)) for line in (runs, copy)))
+    pairs = table(spark, rows, "a string, b string")
+    judged = pairs.withColumn("found", are_similar(pairs["a"], pairs["b"], 0.8))
+    outcomes = judged.selectExpr("found", "5 * levenshtein(a, b) <= greatest(length(a), length(b))")
+    assert set(outcomes.collect()) == {(True, True), (False, False)}
+
+
 def test_dissimilar_candidates_are_not_stored_as_pairs_and_hide_no_link(spark):
     draw, words = random.Random(4), sorted(set(_normalised(prose(0, 40)).split()))[:12]
     orders = [draw.sample(words, len(words)) for _ in range(300)]
@@ -222,6 +246,23 @@ def test_lines_with_only_a_passage_in_common_make_no_rows_of_pairs(spark):
     assert n_joined == [n_links]
 
 
+def test_copies_that_share_a_rare_signature_are_linked_before_all_pairs_are_compared(spark):
+    rows = list(enumerate(_around_a_passage(60)))
+    thread, merge, n_groups = get_ident(), line_search._merged, []
+
+    def counted(*frames):
+        placed = merge(*frames)
+        if get_ident() == thread:
+            n_groups.append(placed.select("component").distinct().count())
+        return placed
+
+    with patch.object(line_search, "_merged", counted):
+        found = dict(dedup_lines(documents(spark, rows)).select("row.doc_id", "text").collect())
+    assert found == _by_brute_force(rows)
+    after_leaders, after_heads, after_all_pairs = n_groups
+    assert after_leaders > after_heads == after_all_pairs
+
+
 def test_the_tables_of_the_search_are_gone_before_the_documents_are_shuffled(spark):
     with scratch_scope(spark):
         deduped = dedup_lines(documents(spark, [(1, "one line"), (2, "One line!")]))
