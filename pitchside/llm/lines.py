@@ -53,6 +53,7 @@ _MAX_PIECES = 64
 _MAX_MISSED_ANCHORS = 8
 # Up to this length, the edit distance of two lines that are not similar costs little more than trying the shortcuts.
 _SHORT_CHARS = 1500
+_END_MARGIN_CHARS = 4
 
 
 def _lines(keyed_texts: DataFrame) -> DataFrame:
@@ -211,6 +212,10 @@ def _both(one: Column, other: Column) -> Column:
     return F.struct(one.alias("one"), other.alias("other"))
 
 
+def _spelled_out(line_terms: Column) -> Column:
+    return F.array_join(F.array_append(line_terms, ""), " ")
+
+
 def _reversed_rests(pair: Column) -> Column:
     """Both lists of terms backwards, without the terms that both start with."""
     one, other = pair["one"], pair["other"]
@@ -218,6 +223,54 @@ def _reversed_rests(pair: Column) -> Column:
     return using(differs.cast("int"), lambda at: _both(*[F.reverse(F.slice(x, at, F.size(x))) for x in (one, other)]))
 
 
+def _terms_fit(one: Column, other: Column, allowed: Column) -> Column:
+    """True if `allowed` edits turn one list of terms into the other, term by term. False proves nothing.
+
+    Where two terms differ, the next ones tell whether a term was added or dropped. Otherwise it is respelled.
+    """
+
+    def state(shift: Column, cost: Column) -> Column:
+        return F.struct(shift.alias("shift"), cost.alias("cost"))
+
+    def advance(last: Column, at: Column) -> Column:
+        shift, cost = last["shift"], last["cost"]
+        a, next_a = F.get(one, at), F.get(one, at + 1)
+        b, next_b = F.get(other, at + shift), F.get(other, at + shift + 1)
+        out_of_step, longer = ~next_a.eqNullSafe(next_b), F.greatest(F.length(a), F.length(b))
+        return (
+            F.when((cost > allowed) | (a == b), last)
+            .when(b.isNull() | (out_of_step & (next_a == b)), state(shift - 1, cost + F.length(a) + 1))
+            .when(out_of_step & (a == next_b), state(shift + 1, cost + F.length(b) + 1))
+            .otherwise(state(shift, cost + F.when(longer > _PIECE_CHARS, longer).otherwise(F.levenshtein(a, b))))
+        )
+
+    def finish(last: Column) -> Column:
+        added = F.slice(other, F.size(one) + last["shift"] + 1, F.size(other))
+        return last["cost"] + F.length(_spelled_out(added)) <= allowed
+
+    return F.aggregate(F.transform(one, lambda _, at: at), state(F.lit(0), F.lit(0)), advance, finish)
+
+
+def _ends_fit(one: Column, other: Column, allowed: Column) -> Column:
+    """False if the starts or the ends of two texts alone take more edits than `allowed`. True proves nothing.
+
+    Cutting equally many characters off the same end of both never raises their distance, so any cut gives a bound.
+    """
+    gap = F.abs(F.length(one) - F.length(other))
+    # About as much of the shorter text as it takes to use up the allowance if the two are unrelated.
+    width = (1.6 * allowed - 1.2 * gap).cast("int") + _END_MARGIN_CHARS
+    cut = F.least(F.length(one), F.length(other)) - width
+
+    def fit(end: Callable[[Column, Column], Column]) -> Column:
+        return F.levenshtein(*[end(text, F.length(text) - cut) for text in (one, other)]) <= allowed
+
+    return (cut <= width) | (fit(F.left) & fit(F.right))
+
+
+def _distance_fits(one: Column, other: Column, allowed: Column) -> Column:
+    return F.call_function("levenshtein", one, other, allowed) >= 0
+
+
 def _nearest_offset(anchor: Column, text: Column, expected: Column) -> Column:
     """Of the offsets at which the anchor stands in the text, the nearest to `expected`; negative if there is none."""
 
@@ -278,22 +331,18 @@ def are_similar(text1: Column, text2: Column, min_similarity: float, plainly: bo
     """Whether two normalised lines reach the edit similarity; with `plainly`, whether the shortcuts alone show it.
 
     The distance takes quadratic time. So a pair fails at once if its lengths are too far apart, the terms that both
-    lines start or end with are cut off, and a pair passes at once if the allowance covers rewriting the terms that
-    differ, or editing the lines piece by piece. None of this changes the outcome.
+    lines start or end with are cut off, and a pair passes at once if the allowance covers editing the lines term by
+    term or piece by piece. Most others fail by their starts or ends alone. None of this changes the outcome.
     """
 
     def within(allowed: Column, rests: Column) -> Column:
-        def rewrite(a: Column, b: Column) -> Column:
-            return F.when(a.eqNullSafe(b), 0).otherwise(1 + F.greatest(F.length(a), F.length(b)))
-
         def by_characters(texts: Column) -> Column:
             one, other = texts["one"], texts["other"]
-            by_distance = ~F.lit(plainly) & (F.call_function("levenshtein", one, other, allowed) >= 0)
+            by_distance = ~F.lit(plainly) & _ends_fit(one, other, allowed) & _distance_fits(one, other, allowed)
             return (_piecewise_distance(one, other, allowed) <= allowed) | by_distance
 
         sides = rests["one"], rests["other"]
-        by_terms = F.aggregate(F.zip_with(*sides, rewrite), F.lit(0), lambda total, cost: total + cost) <= allowed
-        return by_terms | using(_both(*[F.array_join(F.array_append(x, ""), " ") for x in sides]), by_characters)
+        return _terms_fit(*sides, allowed) | using(_both(*map(_spelled_out, sides)), by_characters)
 
     def compare(allowed: Column) -> Column:
         rests = using(using(_both(F.split(text1, " "), F.split(text2, " ")), _reversed_rests), _reversed_rests)
@@ -393,7 +442,7 @@ def _remaining_links(visits: DataFrame, ranked: DataFrame, lines: DataFrame, min
         & F.expr("a.signature = coalesce(array_min(array_intersect(signatures1, signatures2)), a.signature)")
     )
     # Most pairs that are still open are not similar, and shortcuts can only show that a pair is.
-    by_distance = F.call_function("levenshtein", *texts, allowed) >= 0
+    by_distance = _ends_fit(*texts, allowed) & _distance_fits(*texts, allowed)
     is_link = F.when(is_due, F.when(longer <= _SHORT_CHARS, by_distance).otherwise(are_similar(*texts, min_similarity)))
     same_tile = F.expr("a.signature = b.signature AND a.tile1 = b.tile1 AND a.tile2 = b.tile2")
     # Spark would not move this condition into the join from a filter, and would copy out both texts of every pair.

@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pitchside.files import materialize, scratch_path, scratch_scope
@@ -179,6 +180,52 @@ def test_shortcuts_settle_long_lines_with_scattered_edits(spark):
     assert dict(judged.collect()) == {n_words: True for n_words, _, _ in rows}
 
 
+def test_shortcuts_settle_lines_with_most_terms_respelled(spark):
+    rows = []
+    for n_words in (100, 2000):
+        words = [f"word{no}" for no in range(n_words)]
+        # The misspellings are made up for the test.
+        rows.append((n_words, " ".join(words), " ".join(f"{word}é" for word in words)))
+    pairs = table(spark, rows, "n_words int, a string, b string")
+    judged = pairs.select("n_words", are_similar(pairs["a"], pairs["b"], 0.8, plainly=True))
+    assert dict(judged.collect()) == {100: True, 2000: True}
+
+
+def test_unrelated_lines_fail_without_their_whole_edit_distance(spark):
+    texts = [_normalised(prose(no, 1000))[: (300, 3000)[no % 2]] for no in range(12)]
+    texts += [f"{texts[0][:150]}{texts[2][:150]}", f"{texts[4][150:]}{texts[0][150:]}"]
+    lines = table(spark, list(enumerate(texts)), "node bigint, text string").selectExpr("*", "array(0L) AS signatures")
+    ranked = lines.selectExpr("0L AS signature", "node", "(1 AS count, node AS component) AS rank")
+    visits = ranked.withColumn("n_hosts", F.lit(len(texts)))
+    thread, distance_fits = get_ident(), line_search._distance_fits
+
+    def links_whatever_it_gets(*columns):
+        return F.lit(True) if get_ident() == thread else distance_fits(*columns)
+
+    with patch.object(line_search, "_distance_fits", links_whatever_it_gets):
+        assert line_search._remaining_links(visits, ranked, lines, 0.8).collect() == []
+
+
+def test_bounds_hold_right_at_the_edit_distance(spark):
+    draw, rows = random.Random(6), []
+    for _ in range(3000):
+        # The random strings are made up for the test.
+        letters = draw.choice(["ab ", "aé字𝒜 ", "abcdefghijkl  "])
+        text = draw.choices(letters, k=draw.choice([0, 1, 5, 40, 200]))
+        copy = list(text)
+        for _ in range(draw.randrange(12)):
+            at = draw.choice([0, len(copy), draw.randint(0, len(copy))])
+            copy[at : at + draw.randrange(4)] = draw.choices(letters, k=draw.randrange(4))
+        rows.append(tuple(draw.sample(["".join(text), "".join(copy)], 2)))
+    a, b, distance = F.col("a"), F.col("b"), F.col("distance")
+    derived = {"distance": F.levenshtein(a, b), "a_terms": F.split(a, " "), "b_terms": F.split(b, " ")}
+    outcomes = materialize(table(spark, rows, "a string, b string").withColumns(derived)).select(
+        line_search._ends_fit(a, b, distance),
+        line_search._terms_fit(F.col("a_terms"), F.col("b_terms"), distance - 1),
+    )
+    assert set(outcomes.collect()) == {(True, False)}
+
+
 def test_shortcuts_agree_with_the_edit_distance_where_anchors_repeat(spark):
     draw, rows = random.Random(5), []
     for _ in range(400):
